@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from droughtmart.functions import kpis
 from droughtmart.operators.joins import lookup
 from droughtmart.operators.star import Star, facts_of, since, with_date, with_station
+from droughtmart.operators.validation import violations
+from droughtmart.rules import Rule
 from droughtmart.schemas import DASHBOARD
 
 DASHBOARD_KEY = ["date_complete", "nom_station"]
@@ -35,6 +37,27 @@ def dashboard(star: Star, *extra: str) -> DataFrame:
     return _with_alert_kind(rows, star.alerts).withColumns(bands).select(*DASHBOARD.schema.names, *extra)
 
 
+def dashboard_keys(facts: DataFrame, calendar: DataFrame, stations: DataFrame, regions: DataFrame) -> DataFrame:
+    """The id, date and station name of each fact that the dashboard shows."""
+    shown = lookup(with_date(facts, calendar), regions.select("id_region"), "id_region", "left_semi")
+    return with_station(shown, stations, "nom_station").select("id_releve", *DASHBOARD_KEY)
+
+
+def displaced_facts(star: Star) -> DataFrame:
+    """The facts that share their date and station name with one loaded later, as findings for the audit table.
+
+    Only keys and ids are shuffled to find them, never the wide dashboard rows.
+    """
+    rows = dashboard_keys(star.facts, star.calendar, star.stations, star.regions)
+    contested = (
+        rows.groupBy(*DASHBOARD_KEY)
+        .agg(F.max("id_releve").alias("winner"), F.count("*").alias("rivals"))
+        .where(F.col("rivals") > 1)
+    )
+    loses = Rule("unique", "nom_station", "id_releve < winner", "concat_ws('|', date_complete, nom_station)")
+    return violations(rows.join(contested, DASHBOARD_KEY), [loses], "id_releve")
+
+
 def recent_dashboard(star: Star, as_of: date, days: int = 7) -> DataFrame:
     """The dashboard from ``days`` days before ``as_of`` onward, by zone and newest first."""
     period = since(star.calendar, as_of, days)

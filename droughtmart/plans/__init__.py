@@ -4,17 +4,3 @@ A job that stores something also takes the folder to publish to; without one it
 under ``spark.checkpoint.dir``. Where plain SQL can state a job's result, that statement lies beside
 the job as ``<job name>.sql``, in DuckDB's dialect, and the tests hold the job to it.
 """
-
-import inspect
-from collections.abc import Callable
-from pathlib import Path
-
-from pyspark.sql import DataFrame
-
-Job = Callable[..., DataFrame]
-
-
-def expected_sql(job: Job) -> str | None:
-    """The SQL that states the job's result with its default parameters, if there is one."""
-    path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
-    return path.read_text(encoding="utf-8") if path.exists() else None

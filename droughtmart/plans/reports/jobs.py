@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from droughtmart.operators import bulletins, dashboard, reports
-from droughtmart.operators.star import station_days
 from droughtmart.schemas import ALERT_VIEW
 from droughtmart.sources.tables import open_tables
 
@@ -91,7 +90,7 @@ def regional_kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_risk_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the ten stations most at risk in each zone and month."""
     tables = open_tables(spark, data_dir)
-    return bulletins.top_risk_stations(station_days(tables.facts, tables.calendar), tables.stations)
+    return bulletins.top_risk_stations(tables.station_days, tables.stations)
 
 
 def station_current_status(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -102,8 +101,7 @@ def station_current_status(spark: SparkSession, data_dir: str, as_of: date = DEF
 
 def year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each station's monthly heat and rain beside the same month of the year before."""
-    tables = open_tables(spark, data_dir)
-    return bulletins.year_over_year(station_days(tables.facts, tables.calendar))
+    return bulletins.year_over_year(open_tables(spark, data_dir).station_days)
 
 
 def weekly_area_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,10 +40,15 @@ def _partition_of(folder: str) -> str:
     return "/".join(folder.split("/")[2:])
 
 
+def partition_name(table: Table) -> Column:
+    """The partition of ``table`` that a row falls in, such as ``annee=2024/mois=9``."""
+    levels = [F.concat(F.lit(f"{name}="), F.expr(sql).cast("string")) for name, sql in table.partition_by.items()]
+    return F.concat_ws("/", *levels)
+
+
 def partitions_touched(table: Table, rows: DataFrame) -> set[str]:
     """The partitions of ``table`` that ``rows`` fall in: at most one name per month of the calendar."""
-    levels = [F.concat(F.lit(f"{name}="), F.expr(sql).cast("string")) for name, sql in table.partition_by.items()]
-    return {name for (name,) in rows.select(F.concat_ws("/", *levels)).distinct().collect()}
+    return {name for (name,) in rows.select(partition_name(table)).distinct().collect()}
 
 
 class Version:

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from droughtmart import schemas
-from droughtmart.operators.star import Star
+from droughtmart.operators.star import Star, station_days
 from droughtmart.schemas import Table
 from droughtmart.sources.store import Store
 
@@ -37,6 +37,11 @@ class Tables:
         """The facts and their four dimensions."""
         return Star(self.facts, self.calendar, self.stations, self.regions, self.alerts)
 
+    @property
+    def station_days(self) -> DataFrame:
+        """The last loaded fact of each station and known date."""
+        return station_days(self.facts, self.calendar)
+
 
 def open_tables(spark: SparkSession, data_dir: str) -> Tables:
     """The tables in a folder: each as a load published it there, or else as ``<name>.parquet``."""
