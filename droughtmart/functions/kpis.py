@@ -10,7 +10,7 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from droughtmart.functions.numeric import clip
+from droughtmart.functions.numeric import clip, hundredths
 
 # Water deficit, in mm.
 DEFICIT_MODERATE, DEFICIT_CRITICAL, DEFICIT_CEILING = 50, 100, 500
@@ -124,17 +124,18 @@ class Term:
         return Fraction(self.weight, self.full - self.start)
 
     def progress(self) -> Column:
-        """How far the column has come from ``start``, in its own unit."""
-        value = F.col(self.column).cast("decimal(12,2)")
-        return clip(value, self.start if self.floored else None, self.full) - self.start
+        """How far the column has come from ``start``, in hundredths of its own unit."""
+        beyond_start = hundredths(F.col(self.column)) - self.start * 100
+        capped = F.least(beyond_start, F.lit((self.full - self.start) * 100))
+        return F.when(F.col(self.column).isNotNull(), F.greatest(capped, F.lit(0)) if self.floored else capped)
 
 
 @dataclass(frozen=True)
 class RiskFormula:
     """A composite risk score from 0 to 100, and the heat flag threshold that goes with it.
 
-    Slopes such as 4/15 have no exact decimal form. The score is therefore kept as the fraction
-    ``numerator() / denominator``, and divided only when it is rounded for storage.
+    Slopes such as 4/15 have no exact decimal form. The score, in hundredths, is therefore kept as the
+    fraction of whole numbers ``numerator() / denominator``, and divided only when it is rounded for storage.
     """
 
     terms: tuple[Term, ...]
@@ -145,9 +146,13 @@ class RiskFormula:
         return math.lcm(*(term.slope.denominator for term in self.terms))
 
     def numerator(self) -> Column:
-        """The exact score times ``denominator``; null if any input is null."""
+        """The exact score in hundredths, times ``denominator``; null if any input is null."""
         return reduce(add, (term.progress() * int(term.slope * self.denominator) for term in self.terms))
 
+    def stress_level(self, numerator: Column) -> Column:
+        """The level of the unrounded score."""
+        return stress_level(numerator, self.denominator * 100)
+
     def heat_flag(self) -> Column:
         return F.col("temperature_max") > self.heat_flag_above
 

@@ -1,5 +1,7 @@
 """Exact decimal arithmetic, so that a value on a threshold always falls on the same side of it."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,12 +22,22 @@ def total(measure: Column) -> Column:
     return F.sum(measure.cast("decimal(8,2)"))
 
 
-def rounded_ratio(amount: Column, count: Column, scale: int) -> Column:
-    """``amount / count`` rounded half away from zero; null when ``count`` is 0.
+def hundredths(value: Column) -> Column:
+    """A number with at most two decimals as a whole count of hundredths, which Spark computes with far faster."""
+    return (value * F.expr("100BD")).cast("bigint")
 
-    The quotient carries 16 decimals, so it cannot cross a rounding tie below 10^14 values.
-    """
-    return F.round(F.try_divide(amount.cast("decimal(24,2)"), count), scale)
+
+def rounded_quotient(dividend: Column, divisor: Column, scale: int) -> Column:
+    """Whole hundredths over a whole number, rounded half away from zero to 1 or 2 decimals; null over 0."""
+    unit = F.nullif(divisor, F.lit(0)) * 10 ** (2 - scale)
+    half = F.shiftright(unit, 1)
+    units = F.call_function("div", dividend + F.when(dividend < 0, -half).otherwise(half), unit)
+    return units.cast("decimal(15,0)") * Decimal(1).scaleb(-scale)
+
+
+def rounded_ratio(amount: Column, count: Column, scale: int) -> Column:
+    """``amount / count``, exactly rounded half away from zero to 1 or 2 decimals; null when ``count`` is 0."""
+    return rounded_quotient(hundredths(amount), count, scale)
 
 
 def rounded_mean(measure: Column, scale: int) -> Column:

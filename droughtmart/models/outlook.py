@@ -31,7 +31,8 @@ def transition_matrices(days: DataFrame, stations: DataFrame) -> DataFrame:
 
     def chance(start: int, end: int) -> Column:
         leaving = F.when(F.col("before") == start, F.col("count"))
-        return F.coalesce(F.sum(leaving * (F.col("after") == end).cast("int")) / F.sum(leaving), F.lit(int(start == end)))
+        arriving = F.when(F.col("after") == end, leaving).otherwise(0)
+        return F.coalesce(F.sum(arriving) / F.sum(leaving), F.lit(int(start == end)))
 
     matrix = F.array(*(F.array(*(chance(start, end) for end in _STATES)) for start in _STATES))
     return with_station(moves, stations, "zone_geo").groupBy("zone_geo").agg(matrix.alias("matrix"))

@@ -6,7 +6,6 @@ Readings are first reduced to one row per station and hour, so a station's histo
 calendar however often it reports.
 """
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -54,7 +53,7 @@ def _sensor_days(hourly: DataFrame) -> DataFrame:
     """One row per station, date and sensor, with the day's mean departure, steps, largest jump and longest run."""
     series = Window.partitionBy("id_station").orderBy("time")
     so_far, before = (series.rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))
-    neighbours, runs, figures, sensors = {}, {}, [], []
+    neighbours, runs, figures = {}, {}, []
     for name in SENSORS:
         value, departure = F.col(name), F.col(f"{name}_departure")
         rise, fall, number = (F.col(f"{name}_{part}") for part in ("rise", "fall", "number"))
@@ -76,14 +75,14 @@ def _sensor_days(hourly: DataFrame) -> DataFrame:
             "run_hours": F.max(f"{name}_run_hours"),
             "run_repeats": F.max(f"{name}_run_repeats"),
         }
-        figures.append(F.struct(F.lit(name).alias("capteur"), *(c.alias(part) for part, c in daily.items())).alias(name))
-        sensors.append(name)
+        parts = (figure.alias(part) for part, figure in daily.items())
+        figures.append(F.struct(F.lit(name).alias("capteur"), *parts).alias(name))
     return (
         hourly.withColumns(neighbours)
         .withColumns(runs)
         .groupBy(*STATION_DAY)
         .agg(*figures)
-        .select(*STATION_DAY, F.inline(F.array(*sensors)))
+        .select(*STATION_DAY, F.inline(F.array(*SENSORS)))
         .where(F.col("readings") > 0)
     )
 
@@ -133,7 +132,7 @@ def sensor_faults(readings: DataFrame, stations: DataFrame, sensitivity: Sensiti
 
     # One repeat in twenty is assumed to begin with, so that a sensor stuck from its first day is still caught.
     repeat_chance = (usual(F.sum, "repeats") + 1) / (usual(F.sum, "readings") + 20)
-    odds = F.when(F.col("frozen"), F.col("run_repeats") * -F.log(repeat_chance) / math.log(10))
+    odds = F.when(F.col("frozen"), F.col("run_repeats") * -F.log10(repeat_chance))
     spike = F.when(F.col("capteur") != "wind_speed", F.try_divide("jump", usual(F.avg, "step")))
     evidence = {
         "bloqué": (F.col("run_hours"), odds / sensitivity.stuck_odds),

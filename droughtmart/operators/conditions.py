@@ -13,9 +13,10 @@ SERIOUS = ("Orange", "Rouge")
 def _instants(readings: DataFrame, probes: DataFrame) -> DataFrame:
     """The readings of the station-days that a probe looks at, reduced to one row per instant."""
     day = F.floor(F.col("hour") / 24).alias("day")
-    timed = keyed(readings).withColumnRenamed("st_id", "station_code").withColumn("hour", hour_number(F.col("horodatage")))
     return (
-        timed.select("*", day)
+        keyed(readings)
+        .withColumns({"station_code": F.col("st_id"), "hour": hour_number(F.col("horodatage"))})
+        .select("*", day)
         .join(probes.select("station_code", day).distinct(), ["station_code", "day"], "left_semi")
         .groupBy("station_code", "hour", F.col("horodatage").alias("time"))
         .agg(

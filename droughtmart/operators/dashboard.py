@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from droughtmart.functions import kpis
 from droughtmart.operators.joins import lookup
+from droughtmart.operators.keys import superseded
 from droughtmart.operators.star import Star, facts_of, since, with_date, with_station
-from droughtmart.operators.validation import violations
-from droughtmart.rules import Rule
 from droughtmart.schemas import DASHBOARD
 
 DASHBOARD_KEY = ["date_complete", "nom_station"]
@@ -44,18 +43,14 @@ def dashboard_keys(facts: DataFrame, calendar: DataFrame, stations: DataFrame, r
 
 
 def displaced_facts(star: Star) -> DataFrame:
-    """The facts that share their date and station name with one loaded later, as findings for the audit table.
-
-    Only keys and ids are shuffled to find them, never the wide dashboard rows.
-    """
+    """The facts that share their date and station name with one loaded later, as findings for the audit table."""
     rows = dashboard_keys(star.facts, star.calendar, star.stations, star.regions)
-    contested = (
-        rows.groupBy(*DASHBOARD_KEY)
-        .agg(F.max("id_releve").alias("winner"), F.count("*").alias("rivals"))
-        .where(F.col("rivals") > 1)
+    return superseded(rows, DASHBOARD_KEY, "id_releve").select(
+        "id_releve",
+        F.lit("unique").alias("rule"),
+        F.lit("|".join(DASHBOARD_KEY)).alias("column_name"),
+        F.concat_ws("|", *DASHBOARD_KEY).alias("bad_value"),
     )
-    loses = Rule("unique", "nom_station", "id_releve < winner", "concat_ws('|', date_complete, nom_station)")
-    return violations(rows.join(contested, DASHBOARD_KEY), [loses], "id_releve")
 
 
 def recent_dashboard(star: Star, as_of: date, days: int = 7) -> DataFrame:

@@ -10,6 +10,7 @@ from droughtmart.functions.fields import NO_NUMBER, NUMBER_PATTERN, read_field
 from droughtmart.operators.checks import with_references
 from droughtmart.operators.joins import join_large
 from droughtmart.operators.keys import highest_id, latest
+from droughtmart.operators.partitioning import spread
 from droughtmart.operators.validation import VIOLATIONS, is_sound, with_violations
 from droughtmart.rules import Rule
 from droughtmart.schemas import BOOLEAN, DELIVERED_FACTS, FACT_FIELDS, FACTS, REQUIRED_KEYS, TEXT, Table, columns
@@ -51,7 +52,7 @@ def check_lines(lines: DataFrame, line_rules: Sequence[Rule], **dimensions: Data
 
     ``dimensions`` maps key columns to the tables in which they must exist.
     """
-    marked, reference_rules = with_references(lines, **dimensions)
+    marked, reference_rules = with_references(spread(lines, "id_ligne"), **dimensions)
     typed = marked.withColumnsRenamed({name: f"_raw_{name}" for name in FACT_FIELDS}).withColumns(
         {name: read_field(F.col(f"_raw_{name}"), data_type) for name, data_type in FACTS.types(*FACT_FIELDS).items()}
     )

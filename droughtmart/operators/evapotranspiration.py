@@ -91,6 +91,7 @@ def reference_evapotranspiration(
         "sunlight": F.coalesce(radiation * MEGAJOULES_PER_WATT_DAY, from_range),
     }
     computed, partly_estimated = F.col("et0_mm").isNotNull(), F.col("estimated") != ""
+    method = F.when(~computed, "incalculable").when(partly_estimated, "partielle").otherwise("complète")
     return (
         with_station(days, stations, "latitude", "altitude")
         .withColumns(basics)
@@ -100,7 +101,7 @@ def reference_evapotranspiration(
         .select(
             *STATION_DAY,
             "et0_mm",
-            F.when(~computed, "incalculable").when(partly_estimated, "partielle").otherwise("complète").alias("methode"),
+            method.alias("methode"),
             F.when(computed & partly_estimated, F.col("estimated")).alias("entrees_estimees"),
         )
     )

@@ -40,7 +40,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     shared = roots.where(F.col("left") != F.col("right"))
     if shared.isEmpty():
         return roots.select("node", F.col("left").alias("root"))
-    merged = connected_components(shared.selectExpr("left", "right", f"block div {_BLOCKS_PER_MERGE} AS block").distinct())
+    between_roots = shared.selectExpr("left", "right", f"block div {_BLOCKS_PER_MERGE} AS block").distinct()
+    merged = connected_components(between_roots)
     return lookup(roots, merged.withColumnRenamed("node", "left"), "left", "left").select(
         "node", F.coalesce("root", "left").alias("root")
     )

@@ -3,12 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
-
+from droughtmart.operators.partitioning import stored_size
 
-def _stored_size(rows: DataFrame) -> int:
-    """Spark's size for ``rows``: that of the files behind them, scaled to the columns read."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 
 
 def lookup(rows: DataFrame, dimension: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
@@ -16,7 +13,7 @@ def lookup(rows: DataFrame, dimension: DataFrame, on: str | list[str], how: str
 
     Beyond the limit this is a shuffle join, in which adaptive execution splits a hot key's partition.
     """
-    small = _stored_size(dimension) <= BROADCAST_LIMIT_BYTES
+    small = stored_size(dimension) <= BROADCAST_LIMIT_BYTES
     return rows.join(F.broadcast(dimension) if small else dimension, on, how)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from droughtmart.errors import DataQualityError
+from droughtmart.operators.joins import lookup
 from droughtmart.sources.scratch import materialise
 
 
@@ -20,6 +21,20 @@ def latest(rows: DataFrame, key: Sequence[str], *order: str) -> DataFrame:
     return rows.withColumn("_rank", F.row_number().over(newest_first)).where(F.col("_rank") == 1).drop("_rank")
 
 
+def superseded(rows: DataFrame, key: Sequence[str], id_column: str) -> DataFrame:
+    """The id and key of each row whose key a row with a higher id also has.
+
+    Where repeats are rare, removing these is far cheaper than ``latest``: no wide row is shuffled.
+    """
+    contested = (
+        rows.groupBy(*key)
+        .agg(F.max(id_column).alias("_winner"), F.count("*").alias("_rivals"))
+        .where(F.col("_rivals") > 1)
+    )
+    rivals = lookup(rows, materialise(contested, "repeated-keys"), list(key))
+    return rivals.where(F.col(id_column) < F.col("_winner")).select(id_column, *key)
+
+
 def repeated_keys(rows: DataFrame, key_name: str, *key: str) -> DataFrame:
     """The values of ``key`` that several rows hold, joined by ``|``, with the number of those rows."""
     key_value = F.concat_ws("|", *(F.col(name).cast("string") for name in key))

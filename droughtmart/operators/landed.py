@@ -2,7 +2,7 @@
 
 Each parser returns one row per record, or one row for a file rejected whole. ``motif`` is null on an
 accepted record; on the others it gives the reason, and ``texte`` the text at fault. A file is one
-Parquet value, so its size is bounded and its records are read where they lie, without a shuffle.
+Parquet value, so its size is bounded and its records need no shuffle.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from droughtmart.functions.fields import NO_NUMBER, read_date, read_field, read_id, read_time
-from droughtmart.schemas import INT, NOTIFICATIONS, READINGS, SENSORS, TEXT, Table, columns
+from droughtmart.operators.partitioning import spread
+from droughtmart.schemas import BIGINT, INT, NOTIFICATIONS, READINGS, SENSORS, TEXT, Table, columns
 
 READINGS_HEADER = "timestamp,st_id,temp_c,hum_pct,wind_speed"
 _BYTE_ORDER_MARK = r"\x{FEFF}"
@@ -28,8 +29,12 @@ REJECTED_NOTICES = Table("notifications_recues_rejetees", _REJECTED)
 
 # Spark's JSON reader accepts these two departures from the standard unless told not to.
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-# The two numbers are read as variants, which remember whether they were quoted.
-_NOTICE = columns(date=TEXT, station_code=VariantType(), precip_mm=VariantType(), **NOTIFICATIONS.types(*_NOTICE_TEXTS))
+# A bigint field takes only an unquoted integer. A decimal field would take quoted text too, hence the variant.
+_NOTICE = columns(date=TEXT, station_code=BIGINT, precip_mm=VariantType(), **NOTIFICATIONS.types(*_NOTICE_TEXTS))
+
+
+def _named(files: DataFrame, ending: str) -> DataFrame:
+    return spread(files.where(F.col("nom_fichier").endswith(ending)), "nom_fichier")
 
 
 def _records(files: DataFrame, records: Column) -> DataFrame:
@@ -68,7 +73,7 @@ def parse_readings_files(files: DataFrame) -> DataFrame:
     names = READINGS_HEADER.split(",")
     raw = {name: F.col(f"_raw_{name}") for name in names}
     records = (
-        _records(files.where(F.col("nom_fichier").endswith(".csv")), lines)
+        _records(_named(files, ".csv"), lines)
         .where(F.col("numero").isNull() | ((F.col("numero") > 1) & (line != "")))
         .withColumn("fields", F.split(line, ",", len(names) + 1))
         .withColumns({f"_raw_{name}": _unquoted(F.get(fields, index)) for index, name in enumerate(names)})
@@ -100,9 +105,7 @@ def parse_notification_files(files: DataFrame) -> DataFrame:
     content, wrapped, notice = F.col("contenu"), F.col("wrapped"), F.col("notice")
     seal = F.xxhash64(content).cast("string")
     sealed = F.concat(F.lit("["), content, F.lit(',["'), seal, F.lit('"]]'))
-    parsed = files.where(F.col("nom_fichier").endswith(".json")).withColumn(
-        "wrapped", F.from_json(sealed, "array<array<string>>", _STRICT_JSON)
-    )
+    parsed = _named(files, ".json").withColumn("wrapped", F.from_json(sealed, "array<array<string>>", _STRICT_JSON))
     elements = F.when((F.size(wrapped) == 2) & (F.get(wrapped, 1) == F.array(seal)), F.get(wrapped, 0))
     rain = notice["precip_mm"]
     records = (
@@ -111,9 +114,8 @@ def parse_notification_files(files: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "date_notif": read_date(notice["date"]),
-                "station_code": read_id(F.to_json(notice["station_code"])),
                 "precip_mm": F.when(F.to_json(rain).rlike(r"\A-?[0-9]"), rain.try_cast("decimal(6,2)")),
-                **{name: notice[name] for name in _NOTICE_TEXTS},
+                **{name: notice[name] for name in ("station_code", *_NOTICE_TEXTS)},
             }
         )
     )

@@ -45,7 +45,8 @@ def arrivals_by_day(readings: DataFrame, stations: DataFrame) -> DataFrame:
         "nb_en_retard": arrived - taken > hours(LATE_AFTER_HOURS),
         "nb_en_avance": arrived < taken,
     }
-    per_station = readings.groupBy(arrived.cast("date").alias("date_reception"), F.col("st_id").alias("id_station")).agg(
+    station_day = (arrived.cast("date").alias("date_reception"), F.col("st_id").alias("id_station"))
+    per_station = readings.groupBy(*station_day).agg(
         F.count("*").alias("nb_releves"), *(F.count_if(flaw).alias(name) for name, flaw in flaws.items())
     )
     counts = ("nb_releves", "nb_sans_cle", "nb_inconnus", *list(flaws)[1:])

@@ -106,9 +106,12 @@ def nearest_stations(stations: DataFrame, count: int = 3) -> DataFrame:
     candidates = materialise(_candidates(located, wanted), "neighbour-candidates")
     grids = _grids_to_walk(candidates)
     first_cells = candidates.agg(F.collect_set(_cell(F.lit(grids[0])))).scalar()
+    # Sites are few bytes but much work, so they get more tasks than their size would earn them.
+    tasks = 2 * int(stations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     frontier = (
         located.select(*_SITE)
         .distinct()
+        .repartition(tasks, *_SITE)
         .withColumns({**position_km(F.col("latitude"), F.col("longitude")), "cells": first_cells})
         .withColumn("cell", F.explode("cells"))
     )

@@ -1,0 +1,17 @@
+"""Decisions that depend on how large a table is."""
+
+from pyspark.sql import DataFrame
+
+# Below this much stored data per core, a scan has too few file splits to keep every core busy.
+_BYTES_PER_BUSY_CORE = 16 * 1024 * 1024
+
+
+def stored_size(rows: DataFrame) -> int:
+    """Spark's size for ``rows``, in bytes: that of the files behind them, scaled to the columns read."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def spread(rows: DataFrame, unique_key: str) -> DataFrame:
+    """Deal a small input out to all cores ahead of costly parsing. A large one is left unshuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, unique_key) if stored_size(rows) < cores * _BYTES_PER_BUSY_CORE else rows

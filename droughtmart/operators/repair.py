@@ -11,6 +11,7 @@ from droughtmart.operators.star import STATION_DAY, station_history, with_date,
 from droughtmart.operators.validation import breaks_any
 from droughtmart.rules import RANGES, in_range, ranges, valid
 from droughtmart.schemas import FACTS, MEASURES
+from droughtmart.sources.scratch import materialise
 
 LOOK_BACK_DAYS = 7
 
@@ -68,7 +69,8 @@ def around_outliers(facts: DataFrame, calendar: DataFrame) -> DataFrame:
         .select("id_station", F.explode(F.sequence(F.date_sub(day, LOOK_BACK_DAYS), day)).alias("date_complete"))
         .distinct()
     )
-    return with_date(facts, calendar).join(needed, STATION_DAY, "left_semi").drop("date_complete")
+    needed = materialise(needed, "days-around-outliers")
+    return lookup(with_date(facts, calendar), needed, STATION_DAY, "left_semi").drop("date_complete")
 
 
 def replace_outliers(days: DataFrame) -> DataFrame:
@@ -78,21 +80,20 @@ def replace_outliers(days: DataFrame) -> DataFrame:
     from the original values, so no replacement feeds another. ``replacements`` records what was done.
     """
     week_before = station_history().rangeBetween(-LOOK_BACK_DAYS, -1)
-    history, replaced, records = {}, {}, []
+    records, replaced = {}, {}
     for name, data_type in FACTS.types(*MEASURES).items():
-        history[f"_amount_{name}"] = F.sum(valid(name)).over(week_before)
-        history[f"_values_{name}"] = F.count(valid(name)).over(week_before)
-        outlier, values = ~in_range(name), F.col(f"_values_{name}")
-        average = rounded_ratio(F.col(f"_amount_{name}"), values, 2).cast(_ANY_MEASURE)
-        replaced[name] = F.when(outlier, average.cast(data_type)).otherwise(F.col(name))
+        outlier, values = ~in_range(name), F.count(valid(name)).over(week_before)
+        average = rounded_ratio(F.sum(valid(name)).over(week_before), values, 2).cast(_ANY_MEASURE)
         original = F.col(name).cast(_ANY_MEASURE)
-        records.append(_repair(outlier, name, valeur_origine=original, valeur_corrigee=average, nb_valeurs=values))
+        record = _repair(outlier, name, valeur_origine=original, valeur_corrigee=average, nb_valeurs=values)
+        records[f"_{name}"] = record
+        replaced[name] = F.when(outlier, F.col(f"_{name}.valeur_corrigee").cast(data_type)).otherwise(F.col(name))
     return (
         with_day_number(days)
-        .withColumns(history)
-        .withColumn("replacements", F.when(has_outlier(), F.array(*records)))
+        .withColumns(records)
+        .withColumn("replacements", F.when(has_outlier(), F.array_compact(F.array(*records))))
         .withColumns(replaced)
-        .drop("day", *history)
+        .drop("day", *records)
     )
 
 

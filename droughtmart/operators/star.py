@@ -38,8 +38,8 @@ def facts_of(facts: DataFrame, period: DataFrame) -> DataFrame:
     A join alone reads every fact. The range reaches the Parquet scan, which skips the files and row
     groups outside it. Ids need not follow the dates: the join still decides which facts count.
     """
-    first, last = (period.agg(bound("id_temps")).scalar() for bound in (F.min, F.max))
-    return facts.where((F.col("id_temps") >= first) & (F.col("id_temps") <= last))
+    first, last = period.agg(F.min("id_temps"), F.max("id_temps")).first()
+    return facts.where(F.col("id_temps").between(first, last))
 
 
 def since(calendar: DataFrame, as_of: date, days: int) -> DataFrame:

@@ -13,14 +13,15 @@ from droughtmart.functions.dates import wall_clock
 from droughtmart.functions.numeric import total
 from droughtmart.operators import deliveries
 from droughtmart.operators.deliveries import FACT_GRAIN, REJECTED_LINES
-from droughtmart.operators.keys import latest, require_unique
+from droughtmart.operators.joins import lookup
+from droughtmart.operators.keys import require_unique, superseded
 from droughtmart.operators.stations import REJECTED_STATIONS, check_station_lines, merge_stations
 from droughtmart.operators.validation import is_sound
-from droughtmart.plans.loads.steps import fill_if_empty, quarantine
+from droughtmart.plans.loads.steps import quarantine
 from droughtmart.schemas import FACTS, STATIONS, TEXT, WALL_CLOCK, Table, columns
 from droughtmart.session import together
 from droughtmart.sources.scratch import materialise
-from droughtmart.sources.store import Change, Store, Version, partitions_touched
+from droughtmart.sources.store import Change, Store, Version, gathered, partitions_touched
 from droughtmart.sources.tables import Tables, open_tables
 
 FINISHED_DELIVERIES = Table("livraisons_chargees", columns(recu_le=WALL_CLOCK, run_id=TEXT))
@@ -121,6 +122,12 @@ def append_facts_resumable(
     return delivery_report(restarted.current())
 
 
+def _copy_facts_if_empty(change: Change, facts: DataFrame) -> None:
+    if change.read(FACTS).isEmpty():
+        repeats = materialise(superseded(facts, FACT_GRAIN, "id_releve").select("id_releve"), "superseded-facts")
+        change.replace(FACTS, lookup(facts, repeats, "id_releve", "left_anti"))
+
+
 def upsert_facts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge delivered corrections and new days into the stored facts, and return them all with the action taken.
 
@@ -132,7 +139,7 @@ def upsert_facts(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     with store.change() as change:
         _, checked = together(
             spark,
-            partial(fill_if_empty, change, FACTS, latest(tables.facts, FACT_GRAIN, "id_releve")),
+            partial(_copy_facts_if_empty, change, tables.facts),
             partial(_checked, tables.delivered_facts, tables),
         )
     with store.change() as change:
@@ -141,7 +148,7 @@ def upsert_facts(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
         merged = deliveries.merge_facts(change.read(FACTS, touched), _as_new_facts(change, checked))
         rewritten, _ = together(
             spark,
-            partial(change.replace_partitions, FACTS, merged, "action"),
+            partial(change.replace_partitions, FACTS, gathered(FACTS, merged), "action"),
             partial(quarantine, change, REJECTED_LINES, checked),
         )
     return rewritten.union(untouched.withColumn("action", F.lit("kept")))

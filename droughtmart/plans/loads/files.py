@@ -31,7 +31,7 @@ from droughtmart.schemas import (
 from droughtmart.session import together
 from droughtmart.sources import audit, formats
 from droughtmart.sources.scratch import fresh_folder, materialise
-from droughtmart.sources.store import Change, Store
+from droughtmart.sources.store import Change, Store, gathered
 from droughtmart.sources.tables import Tables, open_tables
 
 _MALFORMED_LINE = Rule("format", "ligne", "ligne IS NOT NULL")
@@ -143,7 +143,7 @@ def load_csv_star(store: Store, files: StarFiles, alerts: DataFrame) -> DataFram
         new_facts = deliveries.as_facts(repaired.where(is_sound()), F.col("id_ligne"))
         facts, *_ = together(
             spark,
-            partial(change.replace, FACTS, new_facts, "id_ligne"),
+            partial(change.replace, FACTS, gathered(FACTS, new_facts), "id_ligne"),
             partial(_log_findings, change, checked, repaired),
             partial(_note_stage_counts, change, checked, repaired),
         )

@@ -142,8 +142,6 @@ FACTS = Table(
 
 STAR_TABLES = (CALENDAR, STATIONS, ALERTS, REGIONS, FACTS)
 
-# The dimension that each key of a fact points to.
-FOREIGN_KEYS = {"id_temps": CALENDAR, "id_station": STATIONS, "id_region": REGIONS, "id_alerte": ALERTS}
 REQUIRED_KEYS = ("id_temps", "id_station", "id_region")
 
 MEASURES = (

@@ -39,13 +39,17 @@ class Folder:
         finally:
             stream.close()
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Rename an entry; raise ``FileExistsError`` instead of replacing another."""
+        if self.exists(new_name) or not self._fs.rename(self._locate(name), self._locate(new_name)):
+            raise FileExistsError(self.path(new_name))
+
     def create_text(self, name: str, text: str) -> None:
         """Make a file appear whole or not at all; raise ``FileExistsError`` if the name is taken."""
-        draft = self._locate(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._fs.create(self._locate(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._fs.rename(draft, self._locate(name)):
-            raise FileExistsError(self.path(name))
+        self.rename(draft, name)

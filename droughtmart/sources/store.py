@@ -40,15 +40,28 @@ def _partition_of(folder: str) -> str:
     return "/".join(folder.split("/")[2:])
 
 
+def _levels(table: Table) -> dict[str, Column]:
+    return {name: F.expr(sql) for name, sql in table.partition_by.items()}
+
+
 def partition_name(table: Table) -> Column:
-    """The partition of ``table`` that a row falls in, such as ``annee=2024/mois=9``."""
-    levels = [F.concat(F.lit(f"{name}="), F.expr(sql).cast("string")) for name, sql in table.partition_by.items()]
-    return F.concat_ws("/", *levels)
+    """The partition of ``table`` that a row with its partition columns falls in, such as ``annee=2024/mois=9``."""
+    return F.format_string("/".join(f"{name}=%d" for name in table.partition_by), *table.partition_by)
 
 
 def partitions_touched(table: Table, rows: DataFrame) -> set[str]:
     """The partitions of ``table`` that ``rows`` fall in: at most one name per month of the calendar."""
-    return {name for (name,) in rows.select(partition_name(table)).distinct().collect()}
+    partitions = rows.withColumns(_levels(table)).select(*table.partition_by).distinct()
+    return {name for (name,) in partitions.select(partition_name(table)).collect()}
+
+
+def gathered(table: Table, rows: DataFrame) -> DataFrame:
+    """Bring each partition's rows together for writing; a large partition is split over several tasks.
+
+    Rows that were shuffled by station need this, or every task would write a small file to every partition.
+    Rows that are still in load order do not.
+    """
+    return rows.withColumns(_levels(table)).hint("rebalance", *table.partition_by)
 
 
 class Version:
@@ -149,13 +162,9 @@ class Change(Version):
         if table.schema:
             rows = formats.conform(rows, table, *extra)
         target = f"{table.name}/write={uuid.uuid4().hex}"
-        if not table.partition_by:
-            formats.writer(rows, table.file_format).save(self.folder.path(target))
-            return rows.schema, [target]
-        levels = {name: F.expr(sql) for name, sql in table.partition_by.items()}
-        # Rebalancing gives each partition few files, and splits a large one over several tasks.
-        laid_out = rows.withColumns(levels).hint("rebalance", *levels)
-        formats.writer(laid_out, table.file_format).partitionBy(*levels).save(self.folder.path(target))
+        levels = _levels(table)
+        writer = formats.writer(rows.withColumns(levels), table.file_format)
+        writer.save(self.folder.path(target), partitionBy=list(levels) or None)
         return rows.schema, self.folder.glob("/".join([target, *(f"{name}=*" for name in levels)]))
 
 

@@ -1,13 +1,16 @@
 """Running a live table, with each batch taking effect exactly once."""
 
 from abc import ABC, abstractmethod
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from droughtmart.functions.dates import wall_clock
 from droughtmart.schemas import Table, columns
+from droughtmart.session import together
+from droughtmart.sources.filesystem import Folder
 from droughtmart.sources.scratch import fresh_folder
 from droughtmart.sources.store import Change, Store, Version, partitions_touched
 
@@ -48,7 +51,7 @@ class LiveTable(ABC):
 
 
 def start(live: LiveTable, inbox_dir: str, store: Store, every: str | None = None) -> StreamingQuery:
-    """Follow the Parquet files that land in ``<inbox_dir>/<feed name>``, resuming where the last run stopped.
+    """Follow the Parquet files that land under ``<inbox_dir>/<feed name>``, resuming where the last run stopped.
 
     With ``every``, such as ``"5 minutes"``, the query keeps running; without, it stops once it has caught
     up. The batch number is published together with the batch's rows, so a batch that Spark repeats after
@@ -66,7 +69,10 @@ def start(live: LiveTable, inbox_dir: str, store: Store, every: str | None = Non
                 live.update(change, batch)
                 change.note(**{progress: number})
 
-    streams = (spark.readStream.schema(table.schema).parquet(f"{inbox_dir}/{table.name}") for table in live.feeds)
+    streams = (
+        spark.readStream.schema(table.schema).parquet(f"{inbox_dir}/{table.name}", recursiveFileLookup=True)
+        for table in live.feeds
+    )
     return (
         live.transform(*streams)
         .writeStream.outputMode(live.output_mode)
@@ -77,21 +83,36 @@ def start(live: LiveTable, inbox_dir: str, store: Store, every: str | None = Non
     )
 
 
+def _arrival_spans(rows: DataFrame, count: int) -> list[Column]:
+    """Conditions that split all arrival times into ``count`` spans, of equal length over those of ``rows``."""
+    arrived = F.col("recu_le")
+    first, last = rows.agg(F.min(arrived), F.max(arrived)).first()
+    cuts = [wall_clock(first + (last - first) * part / count) for part in range(1, count)] if first else []
+    opens = [F.lit(True), *(arrived >= cut for cut in cuts)]
+    closes = [*(arrived < cut for cut in cuts), F.lit(True)]
+    return [opened & not_closed for opened, not_closed in zip(opens, closes, strict=True)]
+
+
 def replay(live: LiveTable, *recorded: DataFrame, batches: int = 3) -> DataFrame:
     """Build a live table in a fresh store from the recorded rows of its feeds, and return it.
 
-    The feeds land in ``batches`` equal spans of arrival time. The stream is started for each and stops
-    when it has caught up, as it would under a scheduler, so every later batch is a restart from the checkpoint.
+    The feeds land in ``batches`` spans of arrival time. The stream is started for each and stops when it
+    has caught up, as it would under a scheduler, so every later batch is a restart from the checkpoint.
     """
     spark = recorded[0].sparkSession
-    store, inbox = Store(spark), fresh_folder(spark, "inbox")
-    arrived = F.col("recu_le")
-    first, last = recorded[0].agg(F.min(arrived), F.max(arrived)).first()
-    cuts = [wall_clock(first + (last - first) * part / batches) for part in range(1, batches)] if first else []
-    not_before = [F.lit(True), *(arrived >= cut for cut in cuts)]
-    before = [*(arrived < cut for cut in cuts), F.lit(True)]
-    for opens, closes in zip(not_before, before, strict=True):
-        for table, rows in zip(live.feeds, recorded, strict=True):
-            rows.where(opens & closes).select(*table.schema.names).write.mode("append").parquet(f"{inbox}/{table.name}")
-        start(live, inbox, store).awaitTermination()
+    store, inbox = Store(spark), Folder(spark, fresh_folder(spark, "inbox"))
+    spans = _arrival_spans(recorded[0], batches)
+    # Spark does not see a folder whose name starts with an underscore, so a span lands when it is renamed.
+    together(
+        spark,
+        *(
+            partial(rows.where(span).select(*table.schema.names).write.parquet, inbox.path(f"{table.name}/_{number}"))
+            for number, span in enumerate(spans)
+            for table, rows in zip(live.feeds, recorded, strict=True)
+        ),
+    )
+    for number in range(len(spans)):
+        for table in live.feeds:
+            inbox.rename(f"{table.name}/_{number}", f"{table.name}/{number}")
+        start(live, inbox.root, store).awaitTermination()
     return live.read(store.current())

@@ -59,8 +59,8 @@ class DrySpell(LiveTable):
         status = (
             earlier.unionByName(batch)
             .groupBy("station_code")
-            .agg(F.max("wet").alias("derniere_pluie"), F.collect_set("dry").alias("jours_secs"))
-            .withColumn("jours_secs", F.sort_array(F.filter(dry_days, lambda day: last_rain.isNull() | (day > last_rain))))
+            .agg(F.max("wet").alias("derniere_pluie"), F.sort_array(F.collect_set("dry")).alias("jours_secs"))
+            .withColumn("jours_secs", F.filter(dry_days, lambda day: last_rain.isNull() | (day > last_rain)))
             .withColumn("derniere_date", F.greatest(last_rain, F.array_max(dry_days)))
             .withColumn("jours_sans_pluie", F.size(dry_days))
             .withColumn("statut_secheresse", kpis.drought_status(F.col("jours_sans_pluie")))
@@ -161,7 +161,8 @@ class ReadingsUnderAlert(LiveTable):
             partial(stored_alongside, change, self.seen_alerts, readings),
             partial(stored_alongside, change, self.seen_readings, alerts),
         )
-        pairs = readings.join(earlier_alerts.union(alerts), STATION_DAY).union(earlier_readings.join(alerts, STATION_DAY))
+        of_new_readings = readings.join(earlier_alerts.union(alerts), STATION_DAY)
+        pairs = of_new_readings.union(earlier_readings.join(alerts, STATION_DAY))
         together(
             change.spark,
             partial(change.append, self.table, pairs.withColumnRenamed("id_station", "st_id")),
