@@ -6,6 +6,9 @@ from pathlib import Path
 import pytest
 
 from droughtmart.session import build_session
+from droughtmart.sources.store import Store
+from tests import awkward
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -40,3 +43,33 @@ def small_data(data_root) -> str:
 def medium_data(data_root) -> str:
     """Fifty stations."""
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward.tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def store(spark, tmp_path) -> Store:
+    return Store(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def settings(spark):
+    """Changes session settings for one test."""
+    original = {}
+
+    def change(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            original.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in original.items():
+        spark.conf.set(name, value)
