@@ -43,7 +43,7 @@ def predict_grades(facts: DataFrame, calendar: DataFrame, stations: DataFrame, f
     grades, grade, features = F.lit(list(GRADES)), F.col("qualite_donnee"), _features()
 
     def described(period: DataFrame) -> DataFrame:
-        rows = with_station(with_date(facts_of(facts, period), period), stations, "capteur_type")
+        rows = with_station(with_date(facts_of(facts, period), period), stations, "capteur_type", skewed=True)
         return rows.withColumns({**features, "qualite_donnee": F.when(grade.isin(*GRADES), grade)})
 
     patterns = (

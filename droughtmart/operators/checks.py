@@ -21,7 +21,7 @@ SOLID_PRECIPITATION = ("Grêle", "Neige")
 def with_references(rows: DataFrame, **dimensions: DataFrame) -> tuple[DataFrame, tuple[Rule, ...]]:
     """Look up each named key in its dimension, and give the rules that an unknown, non-null key breaks."""
     for key, dimension in dimensions.items():
-        rows = mark_known(rows, dimension, key, f"_known_{key}")
+        rows = mark_known(rows, dimension, key, f"_known_{key}", skewed=True)
     return rows, tuple(Rule("reference", key, f"{key} IS NOT NULL AND NOT _known_{key}") for key in dimensions)
 
 

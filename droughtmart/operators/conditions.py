@@ -4,20 +4,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from droughtmart.functions.dates import hour_number, hours
-from droughtmart.operators.daily import keyed
+from droughtmart.operators.daily import located
+from droughtmart.operators.joins import lookup_skewed
+from droughtmart.operators.star import STATION_DAY
 from droughtmart.rules import valid
+from droughtmart.sources.scratch import materialise
 
 SERIOUS = ("Orange", "Rouge")
 
 
-def _instants(readings: DataFrame, probes: DataFrame) -> DataFrame:
-    """The readings of the station-days that a probe looks at, reduced to one row per instant."""
-    day = F.floor(F.col("hour") / 24).alias("day")
+def _instants(readings: DataFrame, alerts: DataFrame, look_back_hours: int) -> DataFrame:
+    """The readings of the station-days that an alert looks back on, reduced to one row per instant."""
+    first, last = (moment.cast("date") for moment in (F.col("recu_le") - hours(look_back_hours), F.col("recu_le")))
+    wanted = alerts.select("station_code", F.explode(F.sequence(first, last))).toDF(*STATION_DAY).distinct()
     return (
-        keyed(readings)
+        lookup_skewed(located(readings), materialise(wanted, "days-before-alerts"), STATION_DAY, "left_semi")
         .withColumns({"station_code": F.col("st_id"), "hour": hour_number(F.col("horodatage"))})
-        .select("*", day)
-        .join(probes.select("station_code", day).distinct(), ["station_code", "day"], "left_semi")
         .groupBy("station_code", "hour", F.col("horodatage").alias("time"))
         .agg(
             F.count("*").alias("nb_releves"),
@@ -40,11 +42,10 @@ def conditions_at_alerts(notifications: DataFrame, readings: DataFrame, look_bac
         raise ValueError("look_back_hours must be at least 1.")
     raised = F.col("recu_le")
     opens_window = F.col("back") == look_back_hours
+    serious = F.col("station_code").isNotNull() & F.col("severity_index").isin(*SERIOUS)
+    alerts = notifications.where(serious).select("station_code", raised).distinct()
     probes = (
-        notifications.where(F.col("station_code").isNotNull() & F.col("severity_index").isin(*SERIOUS))
-        .select("station_code", raised)
-        .distinct()
-        .withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(look_back_hours))))
+        alerts.withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(look_back_hours))))
         .withColumn("hour", hour_number(raised) - F.col("back"))
         .withColumn("time", F.when(opens_window, raised - hours(look_back_hours)).otherwise(raised))
     )
@@ -61,7 +62,7 @@ def conditions_at_alerts(notifications: DataFrame, readings: DataFrame, look_bac
 
     figures = {"nb_releves": F.sum("nb_releves"), "vent_max": F.max("vent_max"), "last": F.max("last")}
     return (
-        probes.unionByName(_instants(readings, probes), allowMissingColumns=True)
+        probes.unionByName(_instants(readings, alerts, look_back_hours), allowMissingColumns=True)
         .withColumns({name: seen(figure) for name, figure in figures.items()})
         .where(F.col("back").isNotNull())
         .groupBy("station_code", "recu_le")

@@ -26,7 +26,7 @@ def dashboard(star: Star, *extra: str) -> DataFrame:
     """
     rows = with_date(star.facts, star.calendar, "annee", "mois", "saison")
     rows = lookup(rows, star.regions.select("id_region", "region_admin"), "id_region")
-    rows = with_station(rows, star.stations, "nom_station", "ville", "zone_geo")
+    rows = with_station(rows, star.stations, "nom_station", "ville", "zone_geo", skewed=True)
     bands = {
         "categorie_idhc": kpis.deficit_category(F.col("idhc_30j")),
         "statut_temperature": kpis.heat_status(F.col("temperature_max")),
@@ -39,7 +39,7 @@ def dashboard(star: Star, *extra: str) -> DataFrame:
 def dashboard_keys(facts: DataFrame, calendar: DataFrame, stations: DataFrame, regions: DataFrame) -> DataFrame:
     """The id, date and station name of each fact that the dashboard shows."""
     shown = lookup(with_date(facts, calendar), regions.select("id_region"), "id_region", "left_semi")
-    return with_station(shown, stations, "nom_station").select("id_releve", *DASHBOARD_KEY)
+    return with_station(shown, stations, "nom_station", skewed=True).select("id_releve", *DASHBOARD_KEY)
 
 
 def displaced_facts(star: Star) -> DataFrame:
@@ -80,7 +80,7 @@ def newest_rows(star: Star, count: int = 10) -> DataFrame:
 
 
 def _alert_rows(facts: DataFrame, calendar: DataFrame, stations: DataFrame, alerts: DataFrame) -> DataFrame:
-    rows = with_station(with_date(facts, calendar), stations, "nom_station", "ville", "zone_geo")
+    rows = with_station(with_date(facts, calendar), stations, "nom_station", "ville", "zone_geo", skewed=True)
     return _with_alert_kind(rows, alerts).select(
         "nom_station",
         "ville",

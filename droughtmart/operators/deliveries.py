@@ -10,10 +10,10 @@ from droughtmart.functions.fields import NO_NUMBER, NUMBER_PATTERN, read_field
 from droughtmart.operators.checks import with_references
 from droughtmart.operators.joins import join_large
 from droughtmart.operators.keys import highest_id, latest
-from droughtmart.operators.partitioning import spread
 from droughtmart.operators.validation import VIOLATIONS, is_sound, with_violations
 from droughtmart.rules import Rule
 from droughtmart.schemas import BOOLEAN, DELIVERED_FACTS, FACT_FIELDS, FACTS, REQUIRED_KEYS, TEXT, Table, columns
+from droughtmart.sizing import spread
 
 FACT_GRAIN = ["id_temps", "id_station"]
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from droughtmart import kernels
 from droughtmart.functions.kpis import DEFICIT_CRITICAL
-from droughtmart.operators.joins import lookup
-from droughtmart.operators.star import with_date, with_station
+from droughtmart.operators.joins import lookup, lookup_skewed
+from droughtmart.operators.star import STATION_DAY, with_date, with_station
 from droughtmart.sources.scratch import materialise
 
 CELLS_PER_DEGREE = 5
@@ -68,12 +68,13 @@ def drought_events(facts: DataFrame, calendar: DataFrame, stations: DataFrame) -
     to cell-days first, so what one task sees is bounded by the map, not by the number of stations.
     """
     node = F.col("node")
-    critical = with_station(
-        with_date(facts.where(F.col("idhc_30j") > DEFICIT_CRITICAL), calendar),
-        stations.dropna(subset=["latitude", "longitude"]),
-        "latitude",
-        "longitude",
-    ).select("id_station", "idhc_30j", _cell_day().alias("node"))
+    station_days = (
+        with_date(facts.where(F.col("idhc_30j") > DEFICIT_CRITICAL), calendar)
+        .groupBy(*STATION_DAY)
+        .agg(F.max("idhc_30j").alias("idhc_30j"))
+    )
+    placed = with_station(station_days, stations.dropna(subset=["latitude", "longitude"]), "latitude", "longitude")
+    critical = materialise(placed.select("id_station", "idhc_30j", _cell_day().alias("node")), "critical-days")
     nodes = materialise(critical.groupBy(node).agg(F.max("idhc_30j").alias("idhc_30j")), "cell-days")
     # Step 0 links each cell-day to itself, so that a lone one is an event too.
     links = (
@@ -82,13 +83,15 @@ def drought_events(facts: DataFrame, calendar: DataFrame, stations: DataFrame) -
         .transform(lookup, nodes.select(node.alias("right")), "right", "left_semi")
         .withColumn("block", F.floor(_day_of(F.col("left")) / _BLOCK_DAYS))
     )
-    events = connected_components(links)
+    events = materialise(connected_components(links), "events")
     extents = (
         nodes.join(events, "node")
         .groupBy("root")
         .agg(F.max(node).alias("last"), F.count("*").alias("nb_cellules_jours"), F.max("idhc_30j").alias("idhc_max"))
     )
-    witnesses = critical.join(events, "node").groupBy("root").agg(F.count_distinct("id_station").alias("nb_stations"))
+    witnesses = (
+        lookup_skewed(critical, events, "node").groupBy("root").agg(F.count_distinct("id_station").alias("nb_stations"))
+    )
     root = F.col("root")
     return extents.join(witnesses, "root").select(
         F.date_from_unix_date(_day_of(root).cast("int")).alias("debut"),

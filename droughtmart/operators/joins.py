@@ -1,25 +1,60 @@
 """How large tables meet their dimensions. This is the only place that asks for a broadcast."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from droughtmart.operators.partitioning import stored_size
+from droughtmart.sizing import stored_size
+
+BROADCAST_LIMIT_BYTES = 16 * 1024**2
+
+# At most this many keys are salted. Any others hold under 0.1% of the rows each.
+_MAX_HOT_KEYS = 1000
 
-BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
+
+def _is_small(dimension: DataFrame) -> bool:
+    return stored_size(dimension) <= BROADCAST_LIMIT_BYTES
 
 
 def lookup(rows: DataFrame, dimension: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a dimension, which is broadcast only while its size is within the limit.
+    """Join ``rows`` to a dimension: by broadcast while its size is within the limit, by shuffle beyond.
+
+    This suits a dimension that does not grow with the data, or rows already reduced to a few per key.
+    """
+    return rows.join(F.broadcast(dimension) if _is_small(dimension) else dimension, on, how)
+
+
+def _hot_keys(rows: DataFrame, key: Column) -> dict[int, int]:
+    """The keys with more rows than an average shuffle partition, and how many partitions each would fill."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_frequent = F.call_function("approx_top_k", key, F.lit(_MAX_HOT_KEYS))
+    frequent, size = rows.agg(most_frequent, F.count("*")).first()
+    return {value: math.ceil(count * partitions / size) for value, count in frequent if count * partitions > size}
+
+
+def lookup_skewed(rows: DataFrame, dimension: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """``lookup`` for raw rows and a growing dimension, where one key may hold much of the table.
 
-    Beyond the limit this is a shuffle join, in which adaptive execution splits a hot key's partition.
+    If the dimension is too large to broadcast, a pass over the key column finds the hot keys. Their rows
+    are dealt out by input partition, and only their dimension rows are copied to meet them. A retried
+    task deals its rows the same way, and any dealing gives the same result.
     """
-    small = stored_size(dimension) <= BROADCAST_LIMIT_BYTES
-    return rows.join(F.broadcast(dimension) if small else dimension, on, how)
+    keys = [on] if isinstance(on, str) else on
+    key = F.xxhash64(*keys)
+    hot = {} if _is_small(dimension) else _hot_keys(rows, key)
+    if not hot:
+        return lookup(rows, dimension, on, how)
+    is_hot, ways = key.isin(list(hot)), 2 * max(hot.values())
+    dealt = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % ways).otherwise(0))
+    copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))))
+    return join_large(dealt, copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def mark_known(rows: DataFrame, dimension: DataFrame, key: str, flag: str) -> DataFrame:
+def mark_known(rows: DataFrame, dimension: DataFrame, key: str, flag: str, skewed: bool = False) -> DataFrame:
     """Add the never-null column ``flag``: whether the dimension, unique by ``key``, has the row's key."""
-    marked = lookup(rows, dimension.select(key, F.lit(True).alias(flag)), key, "left")
+    join = lookup_skewed if skewed else lookup
+    marked = join(rows, dimension.select(key, F.lit(True).alias(flag)), key, "left")
     return marked.withColumn(flag, F.col(flag).isNotNull())
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from droughtmart.errors import DataQualityError
-from droughtmart.operators.joins import lookup
+from droughtmart.operators.joins import lookup_skewed
 from droughtmart.sources.scratch import materialise
 
 
@@ -31,7 +31,7 @@ def superseded(rows: DataFrame, key: Sequence[str], id_column: str) -> DataFrame
         .agg(F.max(id_column).alias("_winner"), F.count("*").alias("_rivals"))
         .where(F.col("_rivals") > 1)
     )
-    rivals = lookup(rows, materialise(contested, "repeated-keys"), list(key))
+    rivals = lookup_skewed(rows, materialise(contested, "repeated-keys"), list(key))
     return rivals.where(F.col(id_column) < F.col("_winner")).select(id_column, *key)
 
 

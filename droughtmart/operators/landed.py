@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from droughtmart.functions.fields import NO_NUMBER, read_date, read_field, read_id, read_time
-from droughtmart.operators.partitioning import spread
 from droughtmart.schemas import BIGINT, INT, NOTIFICATIONS, READINGS, SENSORS, TEXT, Table, columns
+from droughtmart.sizing import spread
 
 READINGS_HEADER = "timestamp,st_id,temp_c,hum_pct,wind_speed"
 _BYTE_ORDER_MARK = r"\x{FEFF}"

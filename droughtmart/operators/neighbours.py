@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from droughtmart.functions.geo import great_circle_km, position_km
-from droughtmart.operators.joins import lookup
+from droughtmart.operators.joins import lookup, lookup_skewed
 from droughtmart.sources.scratch import materialise
 
 _SITE = ["latitude", "longitude"]
@@ -130,7 +130,7 @@ def nearest_stations(stations: DataFrame, count: int = 3) -> DataFrame:
     )
     others = F.slice(F.filter("nearest", lambda other: other["id_voisin"] != F.col("id_station")), 1, count)
     return (
-        located.join(nearest_to_site, _SITE)
+        lookup_skewed(located, materialise(nearest_to_site, "nearest-to-site"), _SITE)
         .select("id_station", F.posexplode(others).alias("index", "other"))
         .select("id_station", (F.col("index") + 1).alias("rang"), "other.id_voisin", "other.distance_km")
     )

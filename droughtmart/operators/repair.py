@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from droughtmart.functions.numeric import rounded_ratio, total
-from droughtmart.operators.joins import lookup
+from droughtmart.operators.joins import lookup, lookup_skewed
 from droughtmart.operators.star import STATION_DAY, station_history, with_date, with_day_number, with_station
 from droughtmart.operators.validation import breaks_any
 from droughtmart.rules import RANGES, in_range, ranges, valid
@@ -70,7 +70,7 @@ def around_outliers(facts: DataFrame, calendar: DataFrame) -> DataFrame:
         .distinct()
     )
     needed = materialise(needed, "days-around-outliers")
-    return lookup(with_date(facts, calendar), needed, STATION_DAY, "left_semi").drop("date_complete")
+    return lookup_skewed(with_date(facts, calendar), needed, STATION_DAY, "left_semi").drop("date_complete")
 
 
 def replace_outliers(days: DataFrame) -> DataFrame:
@@ -125,7 +125,7 @@ def impute(rows: DataFrame, calendar: DataFrame, stations: DataFrame, means: Dat
     Adds ``zone_geo`` and ``saison``. Rows with an unknown station or date pass unchanged.
     """
     placed = lookup(rows, calendar.select("id_temps", "saison"), "id_temps", "left")
-    placed = lookup(placed, stations.select("id_station", "zone_geo"), "id_station", "left")
+    placed = lookup_skewed(placed, stations.select("id_station", "zone_geo"), "id_station", "left")
     filled, records = {}, []
     for name, data_type in FACTS.types(*MEASURES).items():
         average = F.col(f"_mean_{name}")

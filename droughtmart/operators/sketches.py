@@ -29,7 +29,7 @@ def temperature_quantiles(readings: DataFrame, stations: DataFrame) -> DataFrame
     group = Window.partitionBy(*zone_month)
     at_or_below, size = F.col("at_or_below"), F.col("nb_releves")
     return (
-        with_station(located(readings).where(in_range("temp_c")), stations, "zone_geo")
+        with_station(located(readings).where(in_range("temp_c")), stations, "zone_geo", skewed=True)
         .groupBy("zone_geo", F.trunc("date_complete", "month").alias("month"), "temp_c")
         .count()
         .select("*", *year_and_month(F.col("month")))

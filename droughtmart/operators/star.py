@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from droughtmart.operators.joins import lookup
+from droughtmart.operators.joins import lookup, lookup_skewed
 from droughtmart.schemas import MEASURES
 
 STATION_DAY = ["id_station", "date_complete"]
@@ -27,9 +27,13 @@ def with_date(rows: DataFrame, calendar: DataFrame, *attributes: str) -> DataFra
     return lookup(rows, calendar.select("id_temps", "date_complete", *attributes), "id_temps")
 
 
-def with_station(rows: DataFrame, stations: DataFrame, *attributes: str) -> DataFrame:
-    """The rows whose ``id_station`` is known, with the named station attributes."""
-    return lookup(rows, stations.select("id_station", *attributes), "id_station")
+def with_station(rows: DataFrame, stations: DataFrame, *attributes: str, skewed: bool = False) -> DataFrame:
+    """The rows whose ``id_station`` is known, with the named station attributes.
+
+    Pass ``skewed`` for raw facts or readings, of which one station may hold a large part.
+    """
+    join = lookup_skewed if skewed else lookup
+    return join(rows, stations.select("id_station", *attributes), "id_station")
 
 
 def facts_of(facts: DataFrame, period: DataFrame) -> DataFrame:

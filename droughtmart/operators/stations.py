@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from droughtmart.functions import codes
 from droughtmart.operators.deliveries import last_delivered
-from droughtmart.operators.joins import lookup
+from droughtmart.operators.joins import lookup, lookup_skewed
 from droughtmart.operators.keys import highest_id, number_rows
 from droughtmart.operators.validation import VIOLATIONS, is_sound, with_violations
 from droughtmart.rules import STATION_RULES, Rule
@@ -43,7 +43,7 @@ def with_standard_codes(rows: DataFrame) -> DataFrame:
 def match_codes(lines: DataFrame, stations: DataFrame) -> DataFrame:
     """Each delivered line's standardised code, with the id of the station that has it."""
     by_code = stations.groupBy("code_station").agg(F.min("id_station").alias("id_station"))
-    return lookup(with_standard_codes(lines), by_code, "code_station", "left").select(
+    return lookup_skewed(with_standard_codes(lines), by_code, "code_station", "left").select(
         "id_ligne", "code_station", "reconnu", "id_station"
     )
 

@@ -15,7 +15,7 @@ from droughtmart.rules import DEFICIT_WARNING
 from droughtmart.schemas import ALERTS, CALENDAR, DASHBOARD, FACTS, REGIONS, STATIONS, Table
 from droughtmart.session import together
 from droughtmart.sources import audit
-from droughtmart.sources.store import Store, gathered
+from droughtmart.sources.store import Store
 from droughtmart.sources.tables import Tables, open_tables
 
 DOCUMENTED_KPIS = Table("kpis_documentes")
@@ -47,7 +47,7 @@ def load_warehouse(
             partial(change.replace, REJECTED_READINGS, unusable_readings(readings, stations)),
         )
         new_facts = facts_from_feeds(readings, given.notifications, stored.star, change.started_at)
-        facts = change.append(FACTS, gathered(FACTS, new_facts))
+        facts = change.append(FACTS, new_facts)
         validate_and_refresh(change, strict)
     return with_date(facts, stored.calendar).select(
         *STATION_DAY,

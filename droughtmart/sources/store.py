@@ -24,12 +24,17 @@ from pyspark.sql.types import StructType
 
 from droughtmart.errors import ConcurrentChangeError
 from droughtmart.schemas import Table
+from droughtmart.sizing import input_size
 from droughtmart.sources import formats
 from droughtmart.sources.filesystem import Folder
 from droughtmart.sources.scratch import fresh_folder
 
 log = logging.getLogger(__name__)
 
+# A larger write first gathers each partition's rows, splitting large partitions over several tasks.
+# Otherwise every one of its many tasks could leave a small file in every partition.
+GATHER_ABOVE_BYTES = 1024**3
+
 
 def _version_file(number: int) -> str:
     return f"_versions/{number:010d}.json"
@@ -55,15 +60,6 @@ def partitions_touched(table: Table, rows: DataFrame) -> set[str]:
     return {name for (name,) in partitions.select(partition_name(table)).collect()}
 
 
-def gathered(table: Table, rows: DataFrame) -> DataFrame:
-    """Bring each partition's rows together for writing; a large partition is split over several tasks.
-
-    Rows that were shuffled by station need this, or every task would write a small file to every partition.
-    Rows that are still in load order do not.
-    """
-    return rows.withColumns(_levels(table)).hint("rebalance", *table.partition_by)
-
-
 class Version:
     """The tables of a store at one moment, and the notes that jobs have left with them."""
 
@@ -163,8 +159,10 @@ class Change(Version):
             rows = formats.conform(rows, table, *extra)
         target = f"{table.name}/write={uuid.uuid4().hex}"
         levels = _levels(table)
-        writer = formats.writer(rows.withColumns(levels), table.file_format)
-        writer.save(self.folder.path(target), partitionBy=list(levels) or None)
+        laid_out = rows.withColumns(levels)
+        if levels and input_size(rows) > GATHER_ABOVE_BYTES:
+            laid_out = laid_out.hint("rebalance", *levels)
+        formats.writer(laid_out, table.file_format).save(self.folder.path(target), partitionBy=list(levels) or None)
         return rows.schema, self.folder.glob("/".join([target, *(f"{name}=*" for name in levels)]))
 
 

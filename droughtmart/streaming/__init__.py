@@ -1,7 +1,7 @@
 """Live tables, kept current by Structured Streaming as feed files arrive.
 
 Readings and notices can be weeks late and must still count, so no stream has a watermark. Where the
-state that this calls for is small (one row per station, or per zone and window), Spark's state store
-holds it. Where it grows with history, the stored table is the state, and each batch merges into the
-part of it that the batch touches.
+state that this calls for is one plain aggregate per station, Spark's state store holds it. Elsewhere the
+stored table is the state: each batch merges into the part of it that the batch touches, so history lies
+in Parquet instead of on the executors.
 """

@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType, DecimalType
 
 from droughtmart.functions import kpis
 from droughtmart.operators.daily import daily_et0, located
-from droughtmart.operators.joins import join_large
+from droughtmart.operators.joins import join_large, lookup_skewed
 from droughtmart.operators.star import STATION_DAY
 from droughtmart.rules import in_range
 from droughtmart.schemas import BIGINT, DATE, FACTS, INT, NOTIFICATIONS, READINGS, TEXT, Table, columns
@@ -156,16 +156,16 @@ class ReadingsUnderAlert(LiveTable):
         is_alert = F.col("severity_index").isNotNull()
         readings = batch.where(~is_alert).select(*self.seen_readings.schema.names)
         alerts = batch.where(is_alert).select(*self.seen_alerts.schema.names)
-        earlier_alerts, earlier_readings = together(
+        earlier_readings, alerts = together(
             change.spark,
-            partial(stored_alongside, change, self.seen_alerts, readings),
             partial(stored_alongside, change, self.seen_readings, alerts),
+            partial(change.append, self.seen_alerts, alerts),
         )
-        of_new_readings = readings.join(earlier_alerts.union(alerts), STATION_DAY)
-        pairs = of_new_readings.union(earlier_readings.join(alerts, STATION_DAY))
-        together(
+        all_alerts, readings = together(
             change.spark,
-            partial(change.append, self.table, pairs.withColumnRenamed("id_station", "st_id")),
+            partial(stored_alongside, change, self.seen_alerts, readings),
             partial(change.append, self.seen_readings, readings),
-            partial(change.append, self.seen_alerts, alerts),
         )
+        of_new_readings = lookup_skewed(readings, all_alerts, STATION_DAY)
+        pairs = of_new_readings.union(lookup_skewed(earlier_readings, alerts, STATION_DAY))
+        change.append(self.table, pairs.withColumnRenamed("id_station", "st_id"))

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType
 
 from droughtmart.functions import kpis
-from droughtmart.functions.numeric import mean
+from droughtmart.functions.numeric import ratio, total
 from droughtmart.operators.daily import daily_totals, keyed, located, merge_totals, with_means
-from droughtmart.operators.keys import latest
 from droughtmart.operators.star import STATION_DAY, with_station
 from droughtmart.rules import in_range
 from droughtmart.schemas import BIGINT, DATE, FACTS, READINGS, SENSORS, TEXT, WALL_CLOCK, Table, columns
@@ -71,7 +70,13 @@ class HeatAlerts(LiveTable):
 
 
 class ZoneHeatWindows(LiveTable):
-    """Each zone's valid temperatures over 24-hour windows that start every six hours."""
+    """Each zone's valid temperatures over 24-hour windows that start every six hours.
+
+    Readings are first summed per zone and six-hour slot, so only those sums are copied into four windows.
+    The stations are joined per batch, where a hot station can be split, which a streaming join cannot do.
+    """
+
+    LENGTH, SLIDE = "24 hours", "6 hours"
 
     feeds = (feed(READINGS, "st_id", "horodatage", "temp_c"),)
     table = Table(
@@ -83,32 +88,42 @@ class ZoneHeatWindows(LiveTable):
             nb_chauds=BIGINT,
             **FACTS.types("temperature_max"),
             temperature_moy=DoubleType(),
+            temperature_somme=DecimalType(18, 2),
         ),
     )
-    output_mode = "update"
 
     def __init__(self, stations: DataFrame):
         self.stations = stations
 
     def transform(self, readings: DataFrame) -> DataFrame:
+        return located(readings).where(in_range("temp_c")).select("id_station", "horodatage", "temp_c")
+
+    def update(self, change: Change, batch: DataFrame) -> None:
         heat = F.col("temp_c")
-        return (
-            with_station(located(readings).where(in_range("temp_c")), self.stations, "zone_geo")
-            .groupBy("zone_geo", F.window("horodatage", "24 hours", "6 hours"))
+        additions = (
+            with_station(batch, self.stations, "zone_geo", skewed=True)
+            .groupBy("zone_geo", F.window("horodatage", self.SLIDE)["start"].alias("slot"))
             .agg(
                 F.count("*").alias("nb_releves"),
                 F.count_if(heat > kpis.HEAT_ALERT).alias("nb_chauds"),
                 F.max(heat).alias("temperature_max"),
-                mean(heat).alias("temperature_moy"),
+                total(heat).alias("temperature_somme"),
             )
-            .withColumn("debut", F.col("window.start"))
-            .drop("window")
+            .withColumn("debut", F.window("slot", self.LENGTH, self.SLIDE)["start"])
         )
+        windows = (
+            additions.unionByName(change.read(self.table), allowMissingColumns=True)
+            .groupBy("zone_geo", "debut")
+            .agg(
+                *(F.sum(name).alias(name) for name in ("nb_releves", "nb_chauds", "temperature_somme")),
+                F.max("temperature_max").alias("temperature_max"),
+            )
+            .withColumn("temperature_moy", ratio(F.col("temperature_somme"), F.col("nb_releves")))
+        )
+        change.replace(self.table, windows)
 
-    def update(self, change: Change, batch: DataFrame) -> None:
-        # A window's count only grows, so its fullest row is its newest.
-        versions = change.read(self.table).unionByName(batch)
-        change.replace(self.table, latest(versions, ["zone_geo", "debut"], "nb_releves"))
+    def read(self, version: Version) -> DataFrame:
+        return version.read(self.table).drop("temperature_somme")
 
 
 class LatestReading(LiveTable):

@@ -4,9 +4,10 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from droughtmart.operators import joins
-from droughtmart.plans import feeds, indicators, quality, reports, stations
+from droughtmart.plans import feeds, indicators, reports, stations
 from droughtmart.plans.catalogue import JOBS, expected_sql
 from tests.support import assert_same_rows, run_sql
 
@@ -32,6 +33,7 @@ def whole_plans(settings):
 def nothing_is_small(settings, monkeypatch):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    monkeypatch.setattr("droughtmart.sources.store.GATHER_ABOVE_BYTES", -1)
 
 
 @pytest.mark.parametrize("name", ANALYSES)
@@ -41,9 +43,31 @@ def test_large_tables_meet_no_cross_join_broadcast_python_or_global_window(spark
     assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
 
 
-@pytest.mark.parametrize("job", [reports.dashboard_kpis, quality.orphan_facts, stations.nearest_stations])
-def test_results_are_the_same_without_broadcasts(spark, awkward_data, nothing_is_small, job):
-    assert_same_rows(job(spark, awkward_data), run_sql(expected_sql(job), awkward_data))
+@pytest.mark.parametrize(
+    "name",
+    [
+        "conditions_at_alerts",
+        "impute_zone_season",
+        "nearest_stations",
+        "orphan_facts",
+        "publish_dashboard_concurrent",
+        "standardise_codes",
+        "stream_zone_heat_windows",
+    ],
+)
+def test_the_plans_for_large_tables_give_the_same_results(spark, awkward_data, nothing_is_small, name):
+    assert_same_rows(JOBS[name](spark, awkward_data), run_sql(expected_sql(JOBS[name]), awkward_data))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_hot_keys_are_split_over_several_tasks_without_changing_the_join(spark, nothing_is_small, settings, how):
+    settings({"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.enabled": "false"})
+    key = "CASE id % 4 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id END AS key"
+    rows, dimension = spark.range(8000, numPartitions=32).selectExpr("id", key), spark.range(4000).toDF("key")
+    joined = joins.lookup_skewed(rows, dimension, "key", how)
+    assert_same_rows(joined, rows.join(dimension, "key", how))
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < sum(sizes) / 10
 
 
 def test_small_dimensions_spare_the_facts_any_shuffle(spark, small_data):

@@ -55,8 +55,15 @@ def test_a_late_reading_corrects_its_day_and_leaves_other_months_alone(after):
 
 
 @pytest.mark.parametrize("published", [False, True])
-@pytest.mark.parametrize("make", [lambda stations: DailyRollup(), ZoneHeatWindows])
-def test_a_batch_cut_short_before_or_after_publishing_counts_once(spark, after, monkeypatch, make, published):
+@pytest.mark.parametrize(
+    ("make", "shown", "expected"),
+    [
+        (lambda stations: DailyRollup(), ["st_id", "nb_releves", "temperature_moy"], {(1, 2, 15), (2, 1, 30)}),
+        (ZoneHeatWindows, ["nb_releves", "temperature_moy"], {(2, 15)}),
+        (lambda stations: LatestReading(), ["st_id", "temp_c"], {(1, 20), (2, 30)}),
+    ],
+)
+def test_a_batch_cut_short_counts_once(spark, after, monkeypatch, make, shown, expected, published):
     live, create_text = make(frame(spark, STATIONS, [station(1)])), Folder.create_text
 
     def crash(*arguments):
@@ -66,9 +73,9 @@ def test_a_batch_cut_short_before_or_after_publishing_counts_once(spark, after,
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(Folder, "create_text", crash)
-        after(live, [reading(1, "2024-01-05 10:00", 10)])
+        after(live, [reading(1, "2024-01-05 10:00", 10), reading(2, "2024-01-05 10:00", 30)])
     stored = after(live, [reading(1, "2024-01-05 11:00", 20)])
-    assert set(tuples(stored, "nb_releves", "temperature_moy")) == {(2, 15)}
+    assert set(tuples(stored, *shown)) == expected
 
 
 def test_each_heat_level_is_raised_once_in_the_batch_that_first_reaches_it(spark, after):
