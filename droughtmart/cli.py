@@ -10,25 +10,73 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from droughtmart import seeds
 from droughtmart.errors import ConcurrentChangeError, DataQualityError
+from droughtmart.operators import exchange
 from droughtmart.plans.catalogue import JOBS, Job
+from droughtmart.plans.loads.files import StarFiles, load_csv_star
+from droughtmart.plans.loads.setup import set_up
 from droughtmart.session import build_session
 from droughtmart.sources.database import Database
+from droughtmart.sources.store import Store
+from droughtmart.sources.tables import open_tables
 from droughtmart.sources.views import register_views
+from droughtmart.streaming import rain, readings
+from droughtmart.streaming.live import start
+
+LIVE_TABLES = {
+    "daily_rollup": lambda tables: readings.DailyRollup(),
+    "heat_alerts": lambda tables: readings.HeatAlerts(tables.stations),
+    "zone_heat_windows": lambda tables: readings.ZoneHeatWindows(tables.stations),
+    "latest_reading": lambda tables: readings.LatestReading(),
+    "dry_spell": lambda tables: rain.DrySpell(),
+    "water_deficit": lambda tables: rain.WaterDeficit(tables.et0),
+    "readings_under_alert": lambda tables: rain.ReadingsUnderAlert(),
+}
 
 _FROM_TEXT = {str: str, int: int, date: date.fromisoformat, datetime: datetime.fromisoformat, Database: Database}
 
 
 def sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
-    """Run a Spark SQL statement over the warehouse's tables and views."""
+    """Run a SQL statement over the warehouse's tables and views; "double quotes" mark names, as in PostgreSQL."""
+    spark.conf.set("spark.sql.ansi.doubleQuotedIdentifiers", "true")
     register_views(spark, data_dir)
     return spark.sql(statement)
 
 
+def setup(spark: SparkSession, warehouse_dir: str) -> None:
+    """Create an empty warehouse with the built-in region and alert lists."""
+    set_up(Store(spark, warehouse_dir))
+
+
+def load_csv(spark: SparkSession, csv_dir: str, warehouse_dir: str) -> DataFrame:
+    """Load dim_temps.csv, dim_region.csv, dim_station.csv and fait_releves.csv from a folder, with repairs."""
+    layouts = (exchange.CALENDAR_FILE, exchange.REGIONS_FILE, exchange.STATIONS_FILE, exchange.FACTS_FILE)
+    files = StarFiles(*(f"{csv_dir}/{layout.name}.csv" for layout in layouts))
+    return load_csv_star(Store(spark, warehouse_dir), files, seeds.alerts(spark))
+
+
+def follow(
+    spark: SparkSession, live_table: str, data_dir: str, inbox_dir: str, store_dir: str, every: str | None = None
+) -> DataFrame:
+    """Keep a live table current from the feed files in an inbox: once, or at an interval such as "5 minutes"."""
+    live, store = LIVE_TABLES[live_table](open_tables(spark, data_dir)), Store(spark, store_dir)
+    start(live, inbox_dir, store, every).awaitTermination()
+    return live.read(store.current())
+
+
+def stale(spark: SparkSession, warehouse_dir: str) -> None:
+    """Print the folders that the current version no longer uses, for a retention job to remove."""
+    for folder in Store(spark, warehouse_dir).stale_folders():
+        print(folder)
+
+
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind, *_ = typing.get_args(parameter.annotation) or (parameter.annotation,)
     option = "--" + parameter.name.replace("_", "-")
-    if parameter.default is parameter.empty:
+    if parameter.name == "live_table":
+        command.add_argument(parameter.name, choices=LIVE_TABLES)
+    elif parameter.default is parameter.empty:
         command.add_argument(parameter.name, type=_FROM_TEXT[kind])
     elif kind is bool:
         command.add_argument(option, action=argparse.BooleanOptionalAction, default=parameter.default)
@@ -51,7 +99,7 @@ def _parser(commands: dict[str, Job]) -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if the data or a competing job kept it from publishing."""
-    commands = {"sql": sql, **JOBS}
+    commands = {command.__name__: command for command in (setup, load_csv, follow, sql, stale)} | JOBS
     arguments = vars(_parser(commands).parse_args(argv))
     job, output, rows_to_show = commands[arguments.pop("command")], arguments.pop("output"), arguments.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -61,8 +109,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (DataQualityError, ConcurrentChangeError) as failure:
         print(f"droughtmart: {failure}", file=sys.stderr)
         return 1
-    if output:
+    if result is not None and output:
         result.write.parquet(output)
-    else:
+    elif result is not None:
         result.show(rows_to_show, truncate=False)
     return 0

@@ -24,8 +24,9 @@ _SHARE = "zone_geo string, chunk bigint, days array<int>, matrix binary, target
 
 def _date_effects(series: DataFrame, stations_per_chunk: int) -> DataFrame:
     chunk_counts = series.groupBy("zone_geo").agg(F.ceil(F.count("*") / stations_per_chunk).alias("chunks"))
+    chunk_counts = materialise(chunk_counts, "zone-chunks")
     shares = (
-        series.join(chunk_counts, "zone_geo")
+        lookup(series, chunk_counts, "zone_geo")
         .withColumn("chunk", F.pmod(F.xxhash64("id_station"), "chunks"))
         .groupBy("zone_geo", "chunk")
         .applyInPandas(kernels.date_equations, _SHARE)

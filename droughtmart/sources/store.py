@@ -183,6 +183,12 @@ class Store:
         """The table as it is published now."""
         return self.current().read(table)
 
+    def stale_folders(self) -> list[str]:
+        """The folders that the current version does not use: earlier versions, and failed or running writes."""
+        listed = (name for table in self.current().tables.values() for name in table["folders"])
+        in_use = {"/".join(name.split("/")[:2]) for name in listed}
+        return [self.folder.path(name) for name in self.folder.glob("*/write=*") if name not in in_use]
+
     @contextmanager
     def change(self) -> Iterator[Change]:
         """Publish everything written in the block at once, or nothing if the block raises."""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from droughtmart import schemas
 from droughtmart.operators.star import Star, station_days
 from droughtmart.schemas import Table
+from droughtmart.sources.formats import read_whole_files
 from droughtmart.sources.store import Store
 
 
@@ -44,12 +45,17 @@ class Tables:
 
 
 def open_tables(spark: SparkSession, data_dir: str) -> Tables:
-    """The tables in a folder: each as a load published it there, or else as ``<name>.parquet``."""
+    """The tables in a folder: each as a load published it there, or else as ``<name>.parquet``.
+
+    The landed feed files may also lie as they came, in a subfolder ``fichiers_sources``.
+    """
     published = Store(spark, data_dir).current()
 
     def read(table: Table) -> DataFrame:
         if published.has(table):
             return published.read(table)
+        if table is schemas.LANDED_FILES and published.folder.exists(table.name):
+            return read_whole_files(spark, published.folder.path(table.name))
         return spark.read.schema(table.schema).parquet(published.folder.path(f"{table.name}.parquet"))
 
     return Tables(read)

@@ -1,9 +1,12 @@
 """The command line."""
 
+import shutil
+
 import pytest
 
 from droughtmart.cli import main
-from droughtmart.plans.catalogue import JOBS
+from droughtmart.plans.catalogue import JOBS, expected_sql
+from tests.support import assert_same_rows, run_sql
 
 
 def test_help_lists_every_job(capsys):
@@ -31,3 +34,29 @@ def test_sql_runs_on_a_loaded_warehouse(spark, small_data, tmp_path, capsys):
 def test_bad_data_gives_a_message_and_a_failing_status(spark, small_data, capsys):
     assert main(["audit_fact_rules", small_data, "--strict"]) == 1
     assert "droughtmart: Stored facts break their rules" in capsys.readouterr().err
+
+
+def test_a_new_warehouse_takes_csv_files_and_then_names_its_stale_folders(spark, tmp_path, capsys):
+    files = {
+        "dim_temps": "id_temps,date_complete,annee,mois,saison\r\n1,2024-01-01,2024,1,Hiver\r\n",
+        "dim_region": "zone_geo,region_admin,superficie_ha,id_region\r\nVarzane,Varzane-Oumbrel,1200,1\r\n",
+        "dim_station": "id_station,code_station,nom_station,zone_geo\r\n1,STN_VAR_001,Aïn Var,Varzane\r\n",
+        "fait_releves": "id_temps,id_station,id_region,idhc_30j,source_donnee\r\n1,1,1,61.5,Télémesure\r\n",
+    }
+    for name, text in files.items():
+        (tmp_path / f"{name}.csv").write_bytes(text.encode())
+    warehouse = str(tmp_path / "warehouse")
+    assert main(["setup", warehouse]) == main(["load_csv", str(tmp_path), warehouse, "--show", "0"]) == 0
+    main(["sql", warehouse, """SELECT count(*) AS "Modéré" FROM mv_dashboard_kpis WHERE categorie_idhc = 'Modéré'"""])
+    assert "|Modéré|\n+------+\n|1     |" in capsys.readouterr().out
+    main(["stale", warehouse])
+    (seeded_regions,) = capsys.readouterr().out.splitlines()
+    assert seeded_regions.startswith(f"{warehouse}/dim_region/write=")
+
+
+def test_following_an_inbox_catches_up_and_stops(spark, small_data, tmp_path):
+    (tmp_path / "notifications").mkdir()
+    shutil.copy(f"{small_data}/notifications.parquet", tmp_path / "notifications")
+    output = str(tmp_path / "out")
+    assert main(["follow", "water_deficit", small_data, str(tmp_path), str(tmp_path / "live"), "--output", output]) == 0
+    assert_same_rows(spark.read.parquet(output), run_sql(expected_sql(JOBS["stream_water_deficit"]), small_data))

@@ -307,3 +307,10 @@ def test_bad_notices_and_files_are_quarantined_with_their_reason(spark, data, st
     assert tuples(accepted, "nom_fichier", "station_code", "precip_mm", "alert_msg") == [("a.json", 1, 10, None)]
     rejected = store.read(landed.REJECTED_NOTICES).orderBy("nom_fichier", "numero")
     assert [row.motif for row in rejected.collect()] == ["date", "station_code", "precip_mm", *["not a JSON array"] * 8]
+
+
+def test_landed_files_can_be_ingested_from_a_plain_folder(spark, tmp_path):
+    (tmp_path / "fichiers_sources").mkdir()
+    text = f"{landed.READINGS_HEADER}\n2025-01-01 10:00:00,1,2,3,4\n"
+    (tmp_path / "fichiers_sources" / "jour 1.csv").write_bytes(text.encode("utf-8-sig") + b"\xff\n")
+    assert tuples(loads.ingest_readings_csv(spark, str(tmp_path)), "nom_fichier", "wind_speed") == [("jour 1.csv", 4)]
