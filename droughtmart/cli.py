@@ -15,7 +15,8 @@ from droughtmart.errors import ConcurrentChangeError, DataQualityError
 from droughtmart.operators import exchange
 from droughtmart.plans.catalogue import JOBS, Job
 from droughtmart.plans.loads.files import StarFiles, load_csv_star
-from droughtmart.plans.loads.setup import set_up
+from droughtmart.plans.loads.setup import fill_dimensions, set_up
+from droughtmart.schemas import STATIONS
 from droughtmart.session import build_session
 from droughtmart.sources.database import Database
 from droughtmart.sources.store import Store
@@ -44,9 +45,12 @@ def sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
     return spark.sql(statement)
 
 
-def setup(spark: SparkSession, warehouse_dir: str) -> None:
-    """Create an empty warehouse with the built-in region and alert lists."""
-    set_up(Store(spark, warehouse_dir))
+def setup(spark: SparkSession, warehouse_dir: str, demo_stations: bool = False) -> None:
+    """Create an empty warehouse with the built-in region and alert lists, and optionally three stations to try."""
+    store = Store(spark, warehouse_dir)
+    set_up(store)
+    if demo_stations:
+        fill_dimensions(store, [(STATIONS, seeds.stations(spark))])
 
 
 def load_csv(spark: SparkSession, csv_dir: str, warehouse_dir: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """Tomorrow's maximum temperature, as today's plus a learned correction."""
 
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from droughtmart.functions.dates import year_angle
@@ -25,7 +25,7 @@ def _above_own_mean(days: int) -> Column:
     return heat.cast("double") - trailing_sum(heat, days).cast("double") / trailing_sum(F.lit(1), days)
 
 
-def _eves(days: DataFrame, stations: DataFrame) -> DataFrame:
+def eves(days: DataFrame, stations: DataFrame) -> DataFrame:
     """Each valid day that a valid day follows, with features from its own past only, and ``next_max``."""
     history = station_history()
     followed = F.lead("day").over(history) == F.col("day") + 1
@@ -47,21 +47,31 @@ def _eves(days: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def forecast_temperature(days: DataFrame, stations: DataFrame, first_day: date) -> DataFrame:
-    """Learn from the days before ``first_day``, then forecast each later valid day that follows a valid one.
+def learn(training: DataFrame) -> Row | None:
+    """The linear model of the change to the next day; None if ``eves`` are too few to settle it.
 
     A station's own departure from its recent mean is partly noise and fades by the next day, while a
-    departure that its whole zone shares is weather and lasts. One linear model weighs the two and the season.
+    departure that its whole zone shares is weather and lasts. The model weighs the two, and the season.
     """
-    eves = _eves(days, stations).withColumn("date_complete", F.date_add("date_complete", 1))
-    model = least_squares.fit(eves.where(F.col("date_complete") < first_day), FEATURES, "change").first()
+    model = least_squares.fit(training, FEATURES, "change").first()
+    return model if model.examples >= MIN_EXAMPLES and model.intercept is not None else None
+
+
+def apply(model: Row | None, rows: DataFrame) -> DataFrame:
+    """The forecast for the day after each of ``eves``. Without a model, the eve's maximum is repeated."""
     forecast = F.col("temperature_max").cast("double")
-    if model.examples >= MIN_EXAMPLES and model.intercept is not None:
+    if model is not None:
         forecast = reduce(add, (F.col(name) * model[f"coef_{name}"] for name in FEATURES), forecast + model.intercept)
-    return eves.where(F.col("date_complete") >= first_day).select(
+    return rows.select(
         "id_station",
-        "date_complete",
+        F.date_add("date_complete", 1).alias("date_complete"),
         F.col("next_max").alias("temperature_max"),
         F.col("temperature_max").alias("temperature_veille"),
         clip(forecast, *RANGES["temperature_max"]).alias("prevision"),
     )
+
+
+def forecast_temperature(days: DataFrame, stations: DataFrame, first_day: date) -> DataFrame:
+    """Learn from the days before ``first_day``, then forecast each later valid day that follows a valid one."""
+    rows, known_outcome = eves(days, stations), F.col("date_complete") < first_day - timedelta(1)
+    return apply(learn(rows.where(known_outcome)), rows.where(~known_outcome))

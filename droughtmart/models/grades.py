@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -34,29 +35,38 @@ def _features() -> dict[str, Column]:
     }
 
 
-def predict_grades(facts: DataFrame, calendar: DataFrame, stations: DataFrame, first_day: date) -> DataFrame:
-    """Learn from the graded facts dated before ``first_day``, and predict a grade for every later fact.
+def _described(facts: DataFrame, period: DataFrame, stations: DataFrame) -> DataFrame:
+    """The facts of known stations on the dates of ``period``, with their features; a misspelt grade is none."""
+    grade = F.col("qualite_donnee")
+    rows = with_station(with_date(facts_of(facts, period), period), stations, "capteur_type", skewed=True)
+    return rows.withColumns({**_features(), "qualite_donnee": F.when(grade.isin(*GRADES), grade)})
+
 
-    The features are small counts, so the training facts collapse to a few hundred weighted patterns in
-    one pass, and the decision tree is grown on those alone.
+def learn(facts: DataFrame, period: DataFrame, stations: DataFrame) -> PipelineModel | None:
+    """A decision tree for the graded facts on the dates of ``period``; None if there are none.
+
+    The features are small counts, so the facts collapse to a few hundred weighted patterns in one pass,
+    and the tree is grown on those alone.
     """
-    grades, grade, features = F.lit(list(GRADES)), F.col("qualite_donnee"), _features()
-
-    def described(period: DataFrame) -> DataFrame:
-        rows = with_station(with_date(facts_of(facts, period), period), stations, "capteur_type", skewed=True)
-        return rows.withColumns({**features, "qualite_donnee": F.when(grade.isin(*GRADES), grade)})
-
-    patterns = (
-        described(calendar.where(F.col("date_complete") < first_day))
-        .where(grade.isNotNull())
-        .groupBy(*features, (F.array_position(grades, grade) - 1).alias("label"))
-        .count()
-    )
-    patterns = materialise(patterns, "grade-patterns")
-    asked = described(calendar.where(F.col("date_complete") >= first_day))
+    features, grade = list(_features()), F.col("qualite_donnee")
+    label = F.array_position(F.lit(list(GRADES)), grade) - 1
+    graded = _described(facts, period, stations).where(grade.isNotNull())
+    patterns = materialise(graded.groupBy(*features, label.alias("label")).count(), "grade-patterns")
     if patterns.isEmpty():
-        return asked.select("id_releve", grade, F.lit(DEFAULT_GRADE).alias("qualite_predite"))
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    model = DecisionTreeClassifier(weightCol="count", maxDepth=6, seed=0).fit(assembler.transform(patterns))
-    predicted = grades[F.col("prediction").cast("int")]
-    return model.transform(assembler.transform(asked)).select("id_releve", grade, predicted.alias("qualite_predite"))
+        return None
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
+    return Pipeline(stages=[assembler, DecisionTreeClassifier(weightCol="count", maxDepth=6, seed=0)]).fit(patterns)
+
+
+def apply(model: PipelineModel | None, facts: DataFrame, period: DataFrame, stations: DataFrame) -> DataFrame:
+    """The given and the predicted grade of every fact on the dates of ``period``."""
+    rows, predicted = _described(facts, period, stations), F.lit(DEFAULT_GRADE)
+    if model is not None:
+        rows, predicted = model.transform(rows), F.lit(list(GRADES))[F.col("prediction").cast("int")]
+    return rows.select("id_releve", "qualite_donnee", predicted.alias("qualite_predite"))
+
+
+def predict_grades(facts: DataFrame, calendar: DataFrame, stations: DataFrame, first_day: date) -> DataFrame:
+    """Learn from the graded facts dated before ``first_day``, and predict a grade for every later fact."""
+    earlier = F.col("date_complete") < first_day
+    return apply(learn(facts, calendar.where(earlier), stations), facts, calendar.where(~earlier), stations)

@@ -2,6 +2,7 @@
 
 from datetime import date, timedelta
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from droughtmart.functions import kpis
 from droughtmart.functions.dates import year_angle
+from droughtmart.functions.numeric import clip
 from droughtmart.operators.star import STATION_DAY, station_history, trailing_sum, with_day_number, with_station
 from droughtmart.rules import valid
 from droughtmart.sources.scratch import materialise
@@ -40,30 +42,39 @@ def _features() -> dict[str, Column]:
     return features
 
 
-def predict_urgent(days: DataFrame, stations: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """For each day from ``first_day`` to ``last_day`` that is not urgent, the outcome and its predicted chance.
-
-    A logistic regression learns from the days whose whole following week lies before ``first_day``. If
-    those never or always became urgent, or there are none, there is nothing to learn, and the day's
-    nearness to its closest threshold stands in for the chance.
-    """
-    day, features = F.col("date_complete"), _features()
-    next_week = station_history().rangeBetween(1, HORIZON_DAYS)
-    examples = (
+def examples(days: DataFrame, stations: DataFrame) -> DataFrame:
+    """Each day that is not urgent at a known station, with its features and whether the next week is."""
+    features, next_week = _features(), station_history().rangeBetween(1, HORIZON_DAYS)
+    rows = (
         with_day_number(days)
         .withColumn("urgent", F.coalesce(kpis.is_urgent(), F.lit(False)))
         .withColumns({**features, "devient_urgent": F.count_if("urgent").over(next_week) > 0})
-        .where(~F.col("urgent") & (day <= last_day))
+        .where(~F.col("urgent"))
         .select(*STATION_DAY, "devient_urgent", *(F.col(name).cast("float") for name in features))
     )
-    examples = materialise(with_station(examples, stations), "urgency-examples")
-    examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
-    training = examples.where(day < first_day - timedelta(HORIZON_DAYS))
-    asked = examples.where(day >= first_day)
+    return with_station(rows, stations)
+
+
+def learn(training: DataFrame) -> PipelineModel | None:
+    """A logistic regression on ``examples``; None unless they have both outcomes."""
     if training.select("devient_urgent").distinct().count() < 2:
-        chance = F.greatest(*(f"today_{name}" for name in _THRESHOLDS), F.lit(0.0))
-        return asked.select(*STATION_DAY, "devient_urgent", F.least(chance, F.lit(1.0)).alias("probabilite"))
-    learner = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4)
-    model = learner.fit(training.withColumn("label", F.col("devient_urgent").cast("double")))
-    chance = vector_to_array(F.col("probability"))[1]
-    return model.transform(asked).select(*STATION_DAY, "devient_urgent", chance.alias("probabilite"))
+        return None
+    assembler = VectorAssembler(inputCols=list(_features()), outputCol="features")
+    labelled = training.withColumn("label", F.col("devient_urgent").cast("double"))
+    return Pipeline(stages=[assembler, LogisticRegression(regParam=1e-3, maxIter=15)]).fit(labelled)
+
+
+def apply(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
+    """The outcome and its predicted chance. Without a model, nearness to the closest threshold stands in."""
+    if model is None:
+        chance = clip(F.greatest(*(f"today_{name}" for name in _THRESHOLDS)), 0.0, 1.0)
+    else:
+        rows, chance = model.transform(rows), vector_to_array(F.col("probability"))[1]
+    return rows.select(*STATION_DAY, "devient_urgent", chance.alias("probabilite"))
+
+
+def predict_urgent(days: DataFrame, stations: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Predict from ``first_day`` to ``last_day``, having learned from the days whose next week ended before."""
+    day = F.col("date_complete")
+    rows = materialise(examples(days, stations).where(day <= last_day), "urgency-examples")
+    return apply(learn(rows.where(day < first_day - timedelta(HORIZON_DAYS))), rows.where(day >= first_day))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from droughtmart.functions.numeric import clip
-from droughtmart.operators.star import STATION_DAY, with_station
+from droughtmart.operators.star import with_station
 from droughtmart.rules import valid
 
 # The facts give radiation as a daily mean in W/m², and the equation wants MJ/m² per day.
@@ -53,26 +53,19 @@ def _penman_monteith() -> Column:
     return (0.408 * slope * _net_radiation() + drying) / (slope + psychrometric * (1 + 0.34 * wind))
 
 
-def reference_evapotranspiration(
-    days: DataFrame, stations: DataFrame, wind_factor: float = MEAN_WIND_PER_MAXIMUM
-) -> DataFrame:
-    """``et0_mm`` for each day of a known station, with the inputs that had to be estimated.
+def _measured(name: str) -> Column:
+    return valid(name).cast("double")
+
+
+def with_derived_et0(days: DataFrame, stations: DataFrame, wind_factor: float = MEAN_WIND_PER_MAXIMUM) -> DataFrame:
+    """Add ``et0_mm`` to each day of a known station, and how it was arrived at.
 
     Missing or invalid humidity, wind, radiation and altitude are estimated as the paper advises, and
     named in ``entrees_estimees``. Without a latitude, or a valid minimum and maximum in the right order,
     there is no result, and ``methode`` says so.
     """
-    high, low, humidity, wind, radiation, altitude = (
-        valid(name).cast("double")
-        for name in (
-            "temperature_max",
-            "temperature_min",
-            "humidite_moyenne",
-            "wind_speed_max",
-            "radiation_solaire",
-            "altitude",
-        )
-    )
+    high, low, altitude = map(_measured, ("temperature_max", "temperature_min", "altitude"))
+    humidity, wind, radiation = map(_measured, ("humidite_moyenne", "wind_speed_max", "radiation_solaire"))
     optional = {"humidite": humidity, "vent": wind, "radiation": radiation, "altitude": altitude}
     latitude = F.when(F.abs("latitude") <= 90, F.col("latitude"))
     basics = {
@@ -99,7 +92,7 @@ def reference_evapotranspiration(
         .withColumn("unbounded", _penman_monteith())
         .withColumn("et0_mm", clip(F.col("unbounded"), low=0).try_cast("decimal(5,2)"))
         .select(
-            *STATION_DAY,
+            *days.columns,
             "et0_mm",
             method.alias("methode"),
             F.when(computed & partly_estimated, F.col("estimated")).alias("entrees_estimees"),

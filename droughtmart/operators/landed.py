@@ -2,7 +2,7 @@
 
 Each parser returns one row per record, or one row for a file rejected whole. ``motif`` is null on an
 accepted record; on the others it gives the reason, and ``texte`` the text at fault. A file is one
-Parquet value, so its size is bounded and its records need no shuffle.
+value of at most 2 GB, so none can dominate an input that is too large to be spread by record.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -34,7 +34,7 @@ _NOTICE = columns(date=TEXT, station_code=BIGINT, precip_mm=VariantType(), **NOT
 
 
 def _named(files: DataFrame, ending: str) -> DataFrame:
-    return spread(files.where(F.col("nom_fichier").endswith(ending)), "nom_fichier")
+    return files.where(F.col("nom_fichier").endswith(ending))
 
 
 def _records(files: DataFrame, records: Column) -> DataFrame:
@@ -43,10 +43,10 @@ def _records(files: DataFrame, records: Column) -> DataFrame:
         files.select("nom_fichier", records.alias("records"), "contenu")
         .select("nom_fichier", "records", F.when(F.col("records").isNull(), F.col("contenu")).alias("bad_file"))
         .select("nom_fichier", "bad_file", F.posexplode_outer("records").alias("position", "record"))
+        .where(F.col("position").isNotNull() | F.col("bad_file").isNotNull())
+        .select("nom_fichier", (F.col("position") + 1).alias("numero"), F.coalesce("record", "bad_file").alias("texte"))
     )
-    return numbered.where(F.col("position").isNotNull() | F.col("bad_file").isNotNull()).select(
-        "nom_fichier", (F.col("position") + 1).alias("numero"), F.coalesce("record", "bad_file").alias("texte")
-    )
+    return spread(numbered, "nom_fichier", "numero")
 
 
 def _with_verdict(records: DataFrame, table: Table, failures: dict[str, Column]) -> DataFrame:

@@ -99,7 +99,7 @@ def _verdict() -> Column:
 def reconcile(readings: DataFrame, facts: DataFrame, calendar: DataFrame) -> DataFrame:
     """Compare each station-day's stored maximum with the feed's, over the dates that both sides cover.
 
-    That period is found first and pushed into both scans, since it is usually a sliver of either.
+    That period is usually a sliver of either side, so it is found first and only its rows are shuffled.
     """
     day = F.col("date_complete")
     feed_span, fact_span = (

@@ -5,10 +5,6 @@ walks down the grids and keeps only the cells that can still hold one of its nei
 cells per level, whether the site lies in a dense cluster, beside one, or alone in the desert.
 """
 
-from functools import reduce
-from itertools import pairwise
-from operator import add
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,84 +12,94 @@ from droughtmart.functions.geo import great_circle_km, position_km
 from droughtmart.operators.joins import lookup, lookup_skewed
 from droughtmart.sources.scratch import materialise
 
-_SITE = ["latitude", "longitude"]
 _AXES = ("x", "y", "z")
 # A grid is named by the bits it drops from coordinates in millionths of a degree: 32 leaves one cell.
-_GRIDS = range(32, -1, -2)
+_BITS_PER_LEVEL = 2
+_GRIDS = range(32, -1, -_BITS_PER_LEVEL)
 # The walk starts in the finest grid with no more cells than this, and ends where no cell has more candidates.
-_FEW = 16
+_FEW = 32
 # Distances are ranked in whole metres, so a candidate up to one metre further can still win on its id.
 _TIE_KM = 0.0011
 
 
-def _cell(grid: Column) -> Column:
-    row, column = (F.call_function("shiftright", F.col(name), grid) for name in ("north", "east"))
-    return F.shiftleft(row, 32) + column
+def _site() -> Column:
+    """A place as one number: its two coordinates, in millionths of a degree and made positive, side by side."""
+    north, east = (((F.col(name) + 1000) * 10**6).cast("bigint") for name in ("latitude", "longitude"))
+    return F.shiftleft(north, 32) + east
+
+
+def _cell(site: str, grid: int | str) -> Column:
+    """The cell that holds a site, named by its south-west corner."""
+    return F.expr(f"{site} & ~(shiftleft(shiftleft(1L, {grid}) - 1, 32) | (shiftleft(1L, {grid}) - 1))")
 
 
 def _candidates(located: DataFrame, per_site: int) -> DataFrame:
     """The active stations that can be anyone's neighbour: of those at one site, only the lowest ids can."""
+    place = F.row_number().over(Window.partitionBy("site").orderBy("id_station"))
+    eligible = located.where("actif").withColumn("place", place).where(F.col("place") <= per_site)
+    return eligible.select(F.col("id_station").alias("id_voisin"), F.col("site").alias("their_site"), *_AXES)
+
+
+def _cells(candidates: DataFrame) -> DataFrame:
+    """The occupied cells of every grid, with the number of their candidates and the box around them."""
     return (
-        located.where("actif")
-        .withColumn("place", F.row_number().over(Window.partitionBy(*_SITE).orderBy("id_station")))
-        .where(F.col("place") <= per_site)
-        .select(
-            F.col("id_station").alias("id_voisin"),
-            F.col("latitude").alias("their_latitude"),
-            F.col("longitude").alias("their_longitude"),
-            ((F.col("latitude") + 1000) * 10**6).cast("bigint").alias("north"),
-            ((F.col("longitude") + 1000) * 10**6).cast("bigint").alias("east"),
+        candidates.withColumn("grid", F.explode(F.lit(list(_GRIDS))))
+        .groupBy("grid", _cell("their_site", "grid").alias("child"))
+        .agg(
+            F.count("*").alias("members"),
+            *(F.min(axis).alias(f"low_{axis}") for axis in _AXES),
+            *(F.max(axis).alias(f"high_{axis}") for axis in _AXES),
         )
+        .sortWithinPartitions("grid")
     )
 
 
-def _grids_to_walk(candidates: DataFrame) -> list[int]:
+def _grids_to_walk(cells: DataFrame) -> list[int]:
     """The grids worth visiting, coarse to fine, chosen from one row of statistics per grid."""
-    statistics = (
-        candidates.withColumn("grid", F.explode(F.lit(list(_GRIDS))))
-        .groupBy("grid", _cell(F.col("grid")))
-        .count()
-        .groupBy("grid")
-        .agg(F.count("*").alias("cells"), F.max("count").alias("fullest"))
-        .collect()
-    )
+    statistics = cells.groupBy("grid").agg(F.count("*").alias("cells"), F.max("members").alias("fullest")).collect()
     first = min((row.grid for row in statistics if row.cells <= _FEW), default=0)
     last = max((row.grid for row in statistics if row.fullest <= _FEW), default=0)
     return [grid for grid in _GRIDS if min(first, last) <= grid <= first]
 
 
-def _cells(candidates: DataFrame, grid: int, parent_grid: int) -> DataFrame:
-    """The occupied cells of a grid, with the number of their candidates and the box around them."""
-    position = position_km(F.col("their_latitude"), F.col("their_longitude"))
-    return candidates.groupBy(_cell(F.lit(parent_grid)).alias("cell"), _cell(F.lit(grid)).alias("child")).agg(
-        F.count("*").alias("members"),
-        *(F.min(position[axis]).alias(f"low_{axis}") for axis in _AXES),
-        *(F.max(position[axis]).alias(f"high_{axis}") for axis in _AXES),
-    )
+def _within_reach(frontier: DataFrame, wanted: int) -> DataFrame:
+    """Keep the cells that begin within each site's reach, a distance that surely encloses ``wanted`` candidates."""
 
+    def length(component: str) -> Column:
+        return F.expr("sqrt(" + " + ".join(f"pow({component.format(axis)}, 2)" for axis in _AXES) + ")")
 
-def _length(components: list[Column]) -> Column:
-    return F.sqrt(reduce(add, (component * component for component in components)))
+    nearest = length("greatest(low_{0} - {0}, {0} - high_{0}, 0D)")
+    furthest = length("greatest({0} - low_{0}, high_{0} - {0})")
+    whole_site = (Window.unboundedPreceding, Window.unboundedFollowing)
+    outward = Window.partitionBy("site").orderBy("furthest").rowsBetween(*whole_site)
+    one_full_cell = F.min(F.when(F.col("members") >= wanted, F.col("furthest"))).over(outward)
+    enough_cells = F.nth_value("furthest", wanted).over(outward)
+    in_reach = F.col("nearest") <= F.col("reach") + _TIE_KM
+    return (
+        frontier.withColumns({"nearest": nearest, "furthest": furthest})
+        .where(in_reach)
+        .withColumn("reach", F.least("reach", one_full_cell, enough_cells))
+        .where(in_reach)
+        .select("site", *_AXES, "reach", F.col("child").alias("cell"))
+    )
 
 
-def _descend(frontier: DataFrame, cells: DataFrame, wanted: int) -> DataFrame:
-    """Replace each site's cells by those of their children that begin within its reach.
+def _walk(sites: DataFrame, cells: DataFrame, grids: list[int], wanted: int) -> DataFrame:
+    """Each site with the cells of the last grid that hold all of its ``wanted`` nearest candidates."""
+    # Sites are few bytes but much work, so they get more tasks than their size would earn them.
+    tasks = 2 * sites.sparkSession.sparkContext.defaultParallelism
+    first_cells = cells.where(F.col("grid") == grids[0]).agg(F.collect_list(F.struct("*"))).scalar()
+    start = sites.repartition(tasks, "site").withColumns({"reach": F.lit(float("inf")), "cells": first_cells})
+    frontier = _within_reach(start.select("*", F.inline("cells")), wanted)
+    for grid in grids[1:]:
+        children = cells.where(F.col("grid") == grid).withColumn("cell", _cell("child", grid + _BITS_PER_LEVEL))
+        frontier = _within_reach(lookup(frontier, children, "cell"), wanted)
+    return frontier
 
-    The reach is the shortest distance that surely encloses ``wanted`` candidates.
-    """
-    sides = [(F.col(axis) - F.col(f"low_{axis}"), F.col(f"high_{axis}") - F.col(axis)) for axis in _AXES]
-    nearest = _length([F.greatest(-above, -below, F.lit(0.0)) for above, below in sides])
-    furthest = _length([F.greatest(above, below) for above, below in sides])
-    site = Window.partitionBy(*_SITE)
-    outward = site.orderBy("furthest").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        lookup(frontier, cells, "cell")
-        .select(*_SITE, *_AXES, "child", "members", nearest.alias("nearest"), furthest.alias("furthest"))
-        .withColumn("enclosed", F.sum("members").over(outward))
-        .withColumn("reach", F.min(F.when(F.col("enclosed") >= wanted, F.col("furthest"))).over(site))
-        .where(F.col("reach").isNull() | (F.col("nearest") <= F.col("reach") + _TIE_KM))
-        .select(*_SITE, *_AXES, F.col("child").alias("cell"))
-    )
+
+def _distance_km() -> Column:
+    halves = (f"shiftright({site}, {bits}) & 4294967295" for site in ("site", "their_site") for bits in (32, 0))
+    return great_circle_km(*(F.expr(f"(({half}) - 1000000000) / 1e6") for half in halves))
 
 
 def nearest_stations(stations: DataFrame, count: int = 3) -> DataFrame:
@@ -102,35 +108,26 @@ def nearest_stations(stations: DataFrame, count: int = 3) -> DataFrame:
     Stations at one site share a single search, for one candidate more, since a station may find itself.
     """
     wanted = count + 1
-    located = stations.dropna(subset=_SITE)
-    candidates = materialise(_candidates(located, wanted), "neighbour-candidates")
-    grids = _grids_to_walk(candidates)
-    first_cells = candidates.agg(F.collect_set(_cell(F.lit(grids[0])))).scalar()
-    # Sites are few bytes but much work, so they get more tasks than their size would earn them.
-    tasks = 2 * int(stations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    frontier = (
-        located.select(*_SITE)
-        .distinct()
-        .repartition(tasks, *_SITE)
-        .withColumns({**position_km(F.col("latitude"), F.col("longitude")), "cells": first_cells})
-        .withColumn("cell", F.explode("cells"))
+    located = stations.dropna(subset=["latitude", "longitude"]).withColumns(
+        {"site": _site(), **position_km(F.col("latitude"), F.col("longitude"))}
     )
-    for parent_grid, grid in pairwise(grids):
-        frontier = _descend(frontier, _cells(candidates, grid, parent_grid), wanted)
-
-    distance = great_circle_km(*map(F.col, (*_SITE, "their_latitude", "their_longitude")))
-    ranking = Window.partitionBy(*_SITE).orderBy(F.floor(F.col("distance_km") * 1000 + 0.5), "id_voisin")
+    candidates = _candidates(located, wanted)
+    cells = materialise(_cells(candidates), "neighbour-cells")
+    grids = _grids_to_walk(cells)
+    sites = located.groupBy("site").agg(*(F.min(axis).alias(axis) for axis in _AXES))
+    members = candidates.select("id_voisin", "their_site", _cell("their_site", grids[-1]).alias("cell"))
+    ranking = Window.partitionBy("site").orderBy(F.floor(F.col("distance_km") * 1000 + 0.5), "id_voisin")
     nearest_to_site = (
-        lookup(frontier, candidates.withColumn("cell", _cell(F.lit(grids[-1]))), "cell")
-        .select(*_SITE, "id_voisin", distance.alias("distance_km"))
+        lookup(_walk(sites, cells, grids, wanted), members, "cell")
+        .select("site", "id_voisin", _distance_km().alias("distance_km"))
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= wanted)
-        .groupBy(*_SITE)
+        .groupBy("site")
         .agg(F.sort_array(F.collect_list(F.struct("place", "id_voisin", "distance_km"))).alias("nearest"))
     )
     others = F.slice(F.filter("nearest", lambda other: other["id_voisin"] != F.col("id_station")), 1, count)
     return (
-        lookup_skewed(located, materialise(nearest_to_site, "nearest-to-site"), _SITE)
+        lookup_skewed(located, materialise(nearest_to_site, "nearest-to-site"), "site")
         .select("id_station", F.posexplode(others).alias("index", "other"))
         .select("id_station", (F.col("index") + 1).alias("rang"), "other.id_voisin", "other.distance_km")
     )

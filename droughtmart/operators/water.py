@@ -1,7 +1,7 @@
 """The water deficit: evapotranspiration minus rain, added up over time.
 
-``days`` always has one row per station and date. A day counts only if it has both a valid rain and a
-valid evapotranspiration; nothing is made up for the others.
+``days`` always has one row per station and date, with an ``et0_mm`` that is served or derived. A day
+counts only if it has both that and a valid rain; nothing is made up for the others.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,8 +20,9 @@ from droughtmart.schemas import FACTS
 _BLOCK_DAYS = 32
 
 
-def _with_et0(days: DataFrame, et0: DataFrame) -> DataFrame:
-    return with_day_number(join_large(days, daily_et0(et0), STATION_DAY, "left"))
+def with_served_et0(days: DataFrame, et0: DataFrame) -> DataFrame:
+    """Add the outside service's ``et0_mm``, or null."""
+    return join_large(days, daily_et0(et0), STATION_DAY, "left")
 
 
 def _balance() -> Column:
@@ -38,11 +39,11 @@ def _window_deficit(balance: Column) -> Column:
     return F.when(_counted_days(balance) > 0, deficit.cast("decimal(8,2)"))
 
 
-def rolling_deficit(days: DataFrame, et0: DataFrame) -> DataFrame:
+def rolling_deficit(days: DataFrame) -> DataFrame:
     """Each day's 30-day deficit, the days it rests on, its band, and whether it is implausibly large."""
     balance, deficit = F.col("balance"), F.col("idhc_30j")
     return (
-        _with_et0(days, et0)
+        with_day_number(days)
         .withColumn("balance", _balance())
         .select(*STATION_DAY, _window_deficit(balance).alias("idhc_30j"), _counted_days(balance).alias("nb_jours"))
         .withColumn("categorie_idhc", kpis.deficit_category(deficit))
@@ -96,7 +97,8 @@ def restated_deficits(facts: DataFrame, lines: DataFrame, et0: DataFrame, calend
         .first()
     )
     period = calendar.where(F.col("date_complete").between(first, last))
-    days = _with_et0(station_days(facts_of(facts, period), period), et0.where(F.col("date_et0").between(first, last)))
+    days = with_day_number(station_days(facts_of(facts, period), period))
+    days = with_served_et0(days, et0.where(F.col("date_et0").between(first, last)))
     return (
         join_large(days, rain_corrections(lines, calendar), STATION_DAY, "left")
         .withColumns({"before": _balance(), "after": F.coalesce(F.col("et0_mm") - F.col("new_rain"), _balance())})
@@ -109,7 +111,7 @@ def restated_deficits(facts: DataFrame, lines: DataFrame, et0: DataFrame, calend
     )
 
 
-def carried_deficit(days: DataFrame, et0: DataFrame, ceiling: int = kpis.DEFICIT_CEILING) -> DataFrame:
+def carried_deficit(days: DataFrame, ceiling: int = kpis.DEFICIT_CEILING) -> DataFrame:
     """Each station's deficit carried from day to day, bounded to 0..``ceiling`` mm after every day.
 
     The bounds make each day depend on the one before, which no running sum can express. But a whole
@@ -137,7 +139,7 @@ def carried_deficit(days: DataFrame, et0: DataFrame, ceiling: int = kpis.DEFICIT
     )
     earlier_blocks = Window.partitionBy("id_station").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        _with_et0(days, et0)
+        with_day_number(days)
         .select(*STATION_DAY, "day", (_balance() * 100).cast("int").alias("step"))
         .repartition("id_station")
         .groupBy("id_station", F.floor(F.col("day") / _BLOCK_DAYS).alias("block"))

@@ -11,6 +11,7 @@ from droughtmart.plans.indicators.jobs import (
     rescore_facts,
     restate_water_deficit,
     rolling_water_deficit,
+    water_deficit_from_measures,
 )
 
 __all__ = [
@@ -24,4 +25,5 @@ __all__ = [
     "rescore_facts",
     "restate_water_deficit",
     "rolling_water_deficit",
+    "water_deficit_from_measures",
 ]

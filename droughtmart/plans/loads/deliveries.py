@@ -14,7 +14,7 @@ from droughtmart.functions.numeric import total
 from droughtmart.operators import deliveries
 from droughtmart.operators.deliveries import FACT_GRAIN, REJECTED_LINES
 from droughtmart.operators.joins import lookup
-from droughtmart.operators.keys import require_unique, superseded
+from droughtmart.operators.keys import repeated_keys, require_unique, superseded
 from droughtmart.operators.stations import REJECTED_STATIONS, check_station_lines, merge_stations
 from droughtmart.operators.validation import is_sound
 from droughtmart.plans.loads.steps import quarantine
@@ -171,11 +171,7 @@ def upsert_stations(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
             partial(quarantine, change, REJECTED_STATIONS, checked),
         )
         # A code that the target already held twice is not this merge's doing; the dimension audit reports it.
-        new_codes = merged.where(F.col("action") == "inserted").select("code_station")
-        codes = target.select("code_station").distinct().union(new_codes)
-        together(
-            spark,
-            partial(require_unique, merged, STATIONS.name, ["id_station"]),
-            partial(require_unique, codes, STATIONS.name, ["code_station"]),
-        )
+        inherited = repeated_keys(target, "code", "code_station").select(F.col("key_value").alias("code_station"))
+        others = merged.join(inherited, "code_station", "left_anti")
+        require_unique(others, STATIONS.name, ["id_station"], ["code_station"])
     return merged

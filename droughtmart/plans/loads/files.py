@@ -41,12 +41,14 @@ class StarFiles(NamedTuple):
     """The paths of four CSV sources, each a headed file or a folder of them.
 
     A source may hold its table's columns in any order and leave some out, as the exchange layout does.
+    Fact files are split between tasks, unless ``facts_span_lines`` says that quoted fields may hold line breaks.
     """
 
     calendar: str
     regions: str
     stations: str
     facts: str
+    facts_span_lines: bool = False
 
 
 def _load_dimensions(change: Change, files: StarFiles, alerts: DataFrame) -> None:
@@ -69,9 +71,11 @@ def _load_dimensions(change: Change, files: StarFiles, alerts: DataFrame) -> Non
     )
 
 
-def _read_fact_lines(change: Change, path: str) -> DataFrame:
+def _read_fact_lines(change: Change, files: StarFiles) -> DataFrame:
     """The fact lines as text. A file without line ids or delivery times is one delivery, in file order."""
-    lines = formats.read_csv_table(change.spark, path, DELIVERED_FACTS, malformed_column=_MALFORMED_LINE.column)
+    lines = formats.read_csv_table(
+        change.spark, files.facts, DELIVERED_FACTS, files.facts_span_lines, _MALFORMED_LINE.column
+    )
     stand_ins = {"id_ligne": F.monotonically_increasing_id() + 1, "recu_le": wall_clock(change.started_at)}
     lines = lines.withColumns({name: value for name, value in stand_ins.items() if name not in lines.columns})
     return formats.conform(lines, DELIVERED_FACTS, _MALFORMED_LINE.column)
@@ -129,7 +133,7 @@ def load_csv_star(store: Store, files: StarFiles, alerts: DataFrame) -> DataFram
     with store.change() as change:
         stored = Tables(change.read)
         _, lines = together(
-            spark, partial(_load_dimensions, change, files, alerts), partial(_read_fact_lines, change, files.facts)
+            spark, partial(_load_dimensions, change, files, alerts), partial(_read_fact_lines, change, files)
         )
         checked = deliveries.check_lines(
             lines,
@@ -159,10 +163,10 @@ def load_star_from_csv(spark: SparkSession, data_dir: str, warehouse_dir: str |
     tables = open_tables(spark, data_dir)
     inbox = fresh_folder(spark, "csv-inbox")
     sources = (CALENDAR, REGIONS, STATIONS, DELIVERED_FACTS)
-    files = StarFiles(*(f"{inbox}/{table.name}" for table in sources))
+    paths = [f"{inbox}/{table.name}" for table in sources]
     writers = (formats.writer(tables.read(table), "csv") for table in sources)
-    together(spark, *(partial(writer.save, path) for writer, path in zip(writers, files, strict=True)))
-    facts = load_csv_star(Store(spark, warehouse_dir), files, tables.alerts)
+    together(spark, *(partial(writer.save, path) for writer, path in zip(writers, paths, strict=True)))
+    facts = load_csv_star(Store(spark, warehouse_dir), StarFiles(*paths, facts_span_lines=True), tables.alerts)
     return facts.select(*REQUIRED_KEYS, *FACT_FIELDS, "id_ligne")
 
 

@@ -51,7 +51,7 @@ def alert_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = open_tables(spark, data_dir)
     rows = dashboard.alert_priorities(tables.facts, tables.calendar, tables.stations, tables.alerts)
     rows.createOrReplaceTempView(ALERT_VIEW)
-    return spark.table(ALERT_VIEW)
+    return rows
 
 
 def urgent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,13 +36,13 @@ class Table:
     """A table's name and how it is stored.
 
     Without a ``schema`` the table takes that of the rows written to it. ``partition_by`` maps each
-    folder level to an integer SQL expression. ``defaults`` are for columns that a writer leaves out.
+    folder level to an integer SQL expression. ``defaults`` are SQL values for columns that a writer leaves out.
     """
 
     name: str
     schema: StructType | None = None
     partition_by: Mapping[str, str] = field(default_factory=dict)
-    defaults: Mapping[str, object] = field(default_factory=dict)
+    defaults: Mapping[str, str] = field(default_factory=dict)
     file_format: str = "parquet"
 
     def types(self, *names: str) -> dict[str, DataType]:
@@ -81,7 +81,7 @@ STATIONS = Table(
         date_installation=DATE,
         actif=BOOLEAN,
     ),
-    defaults={"actif": True},
+    defaults={"actif": "true"},
 )
 
 ALERTS = Table(
@@ -137,7 +137,7 @@ FACTS = Table(
     # About a month of calendar ids per folder. 1,200 folders hold the longest calendar allowed,
     # and the modulus keeps stray ids from making more.
     partition_by={"bloc_temps": "pmod(id_temps div 32, 1200)"},
-    defaults={"flag_alerte_temperature": False},
+    defaults={"flag_alerte_temperature": "false"},
 )
 
 STAR_TABLES = (CALENDAR, STATIONS, ALERTS, REGIONS, FACTS)

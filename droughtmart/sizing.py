@@ -21,7 +21,7 @@ def input_size(rows: DataFrame) -> int:
     return sum(_bytes(tables.apply(index)) for index in range(tables.size()))
 
 
-def spread(rows: DataFrame, unique_key: str) -> DataFrame:
+def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
     """Deal a small input out to all cores ahead of costly parsing. A large one is left unshuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, unique_key) if input_size(rows) < cores * _BYTES_PER_BUSY_CORE else rows
+    return rows.repartition(cores, *unique_key) if input_size(rows) < cores * _BYTES_PER_BUSY_CORE else rows

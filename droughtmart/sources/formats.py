@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from droughtmart.errors import DataQualityError
 from droughtmart.schemas import BOOLEAN, TEXT, Table
 
 # Headed UTF-8 CSV with doubled quotes (RFC 4180) and outer spaces kept.
@@ -42,40 +43,42 @@ def reader(spark: SparkSession, schema: StructType, file_format: str) -> DataFra
     return spark.read.format(file_format).schema(schema).options(**_READ_OPTIONS[file_format])
 
 
+def _casts(schema: StructType, sources: dict[str, str]) -> list[str]:
+    types = {field.name: field.dataType.simpleString() for field in schema}
+    return [f"CAST({sources.get(name, 'NULL')} AS {data_type}) AS {name}" for name, data_type in types.items()]
+
+
 def conform(rows: DataFrame, table: Table, *extra: str) -> DataFrame:
     """The table's columns, picked by name and cast to its types, followed by the ``extra`` ones.
 
     A column that ``rows`` lacks takes its default, or null. An explicit null stays null.
     """
-    present = set(rows.columns)
-    return rows.select(
-        *(
-            (F.col(name) if name in present else F.lit(table.defaults.get(name))).cast(data_type).alias(name)
-            for name, data_type in table.types().items()
-        ),
-        *extra,
-    )
+    sources = {**table.defaults, **{name: name for name in rows.columns}}
+    return rows.selectExpr(*_casts(table.schema, sources), *extra)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+    return spark.range(0).selectExpr(*_casts(schema, {})).limit(0)
 
 
-def read_csv_table(spark: SparkSession, path: str, table: Table, malformed_column: str | None = None) -> DataFrame:
+def read_csv_table(
+    spark: SparkSession, path: str, table: Table, multi_line: bool = True, malformed_column: str | None = None
+) -> DataFrame:
     """Read headed CSV that holds some of a table's columns, in any order, with the table's types.
 
+    With ``multi_line`` a quoted field may span lines, but a file cannot be split between tasks.
     A line that does not fit fails the read, unless ``malformed_column`` is given to receive its text.
     """
     header = spark.read.options(**_CSV).csv(path).columns
     unknown = [name for name in header if name not in table.schema.names]
     if unknown:
-        raise ValueError(f"{path} has columns that {table.name} lacks: {unknown}")
-    schema = StructType([table.schema[name] for name in header])
-    if malformed_column is None:
-        return reader(spark, schema, "csv").load(path)
-    lenient = reader(spark, schema.add(malformed_column, TEXT), "csv")
-    return lenient.options(mode="PERMISSIVE", columnNameOfCorruptRecord=malformed_column).load(path)
+        raise DataQualityError(f"{path} has columns that {table.name} lacks: {unknown}")
+    schema, options = StructType([table.schema[name] for name in header]), {"multiLine": multi_line}
+    if malformed_column:
+        schema.add(malformed_column, TEXT)
+        options |= {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": malformed_column}
+    return reader(spark, schema, "csv").options(**options).load(path)
 
 
 def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Live tables, kept current by Structured Streaming as feed files arrive.
 
-Readings and notices can be weeks late and must still count, so no stream has a watermark. Where the
-state that this calls for is one plain aggregate per station, Spark's state store holds it. Elsewhere the
-stored table is the state: each batch merges into the part of it that the batch touches, so history lies
-in Parquet instead of on the executors.
+Readings and notices can be weeks late and must still count, so no stream can have a watermark, and
+Spark's state store could never drop anything. The stored table is therefore the state: each batch
+merges into the part of it that the batch touches, and history lies in Parquet, not on the executors.
 """

@@ -35,7 +35,6 @@ class LiveTable(ABC):
 
     feeds: tuple[Table, ...]
     table: Table
-    output_mode = "append"
 
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
@@ -62,10 +61,7 @@ def start(live: LiveTable, inbox_dir: str, store: Store, every: str | None = Non
 
     def publish(batch: DataFrame, number: int) -> None:
         with store.change() as change:
-            if number <= change.notes.get(progress, -1):
-                # The batch must still run for Spark to rebuild its own state.
-                batch.write.format("noop").mode("append").save()
-            else:
+            if number > change.notes.get(progress, -1):
                 live.update(change, batch)
                 change.note(**{progress: number})
 
@@ -75,8 +71,7 @@ def start(live: LiveTable, inbox_dir: str, store: Store, every: str | None = Non
     )
     return (
         live.transform(*streams)
-        .writeStream.outputMode(live.output_mode)
-        .foreachBatch(publish)
+        .writeStream.foreachBatch(publish)
         .option("checkpointLocation", store.folder.path(f"_checkpoints/{live.table.name}"))
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()

@@ -131,15 +131,14 @@ class LatestReading(LiveTable):
 
     feeds = (READINGS,)
     table = Table("derniers_releves", READINGS.schema)
-    output_mode = "update"
-
-    @staticmethod
-    def _newest(readings: DataFrame) -> DataFrame:
-        newest = F.max(F.struct("horodatage", "recu_le", *SENSORS))
-        return readings.groupBy("st_id").agg(newest.alias("reading")).select("st_id", "reading.*")
 
     def transform(self, readings: DataFrame) -> DataFrame:
-        return self._newest(keyed(readings).where(in_range("temp_c")))
+        return keyed(readings).where(in_range("temp_c"))
 
     def update(self, change: Change, batch: DataFrame) -> None:
-        change.replace(self.table, self._newest(change.read(self.table).unionByName(batch)))
+        newest = (
+            batch.unionByName(change.read(self.table))
+            .groupBy("st_id")
+            .agg(F.max(F.struct("horodatage", "recu_le", *SENSORS)).alias("reading"))
+        )
+        change.replace(self.table, newest.select("st_id", "reading.*"))

@@ -1,20 +1,29 @@
 """Every job that has a SQL statement beside it returns what that statement does."""
 
+from functools import partial
+
 import pytest
 
 from droughtmart.plans.catalogue import JOBS, expected_sql
+from droughtmart.session import together
 from tests.support import assert_same_rows, run_sql
 
 WITH_SQL = [name for name, job in JOBS.items() if expected_sql(job)]
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-@pytest.mark.parametrize("data", ["medium_data", "awkward_data", "empty_data"])
-def test_job_matches_its_sql(spark, request, data, name):
-    data_dir = request.getfixturevalue(data)
-    assert_same_rows(JOBS[name](spark, data_dir), run_sql(expected_sql(JOBS[name]), data_dir))
+def test_job_matches_its_sql_on_sample_awkward_and_empty_tables(spark, medium_data, awkward_data, empty_data, name):
+    def check(data_dir: str) -> None:
+        try:
+            assert_same_rows(JOBS[name](spark, data_dir), run_sql(expected_sql(JOBS[name]), data_dir))
+        except AssertionError as difference:
+            raise AssertionError(f"on {data_dir}: {difference}") from difference
+
+    together(spark, *(partial(check, data_dir) for data_dir in (medium_data, awkward_data, empty_data)))
 
 
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - {*WITH_SQL, "approx_feed_coverage"}))
-def test_other_jobs_return_nothing_from_empty_tables(spark, empty_data, name):
-    assert JOBS[name](spark, empty_data).collect() == []
+def test_other_jobs_return_nothing_from_empty_tables_and_survive_awkward_ones(spark, empty_data, awkward_data, name):
+    nothing, something = (JOBS[name](spark, data_dir).toArrow() for data_dir in (empty_data, awkward_data))
+    assert nothing.num_rows == 0
+    assert nothing.schema.types == something.schema.types

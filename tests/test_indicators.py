@@ -1,5 +1,8 @@
 """Hand-computed histories, published examples, and the order of the reports."""
 
+import shutil
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +14,7 @@ from droughtmart.plans.catalogue import expected_sql
 from droughtmart.schemas import CALENDAR, ET0, FACTS, STATIONS
 from droughtmart.sources.tables import open_tables
 from tests.builders import calendar, day, fact, station
-from tests.support import frame, run_sql, tuples
+from tests.support import assert_same_rows, frame, run_sql, tuples
 
 
 def days_of(spark, facts):
@@ -23,7 +26,7 @@ def test_windows_count_calendar_days_across_gaps(spark):
     overruled = fact(2, precipitations_jour=99)
     days = days_of(spark, [overruled, *(fact(when, precipitations_jour=amount) for when, amount in rain.items())])
     served = frame(spark, ET0, [{"id_station": 1, "date_et0": day(when), "et0_mm": 5} for when in range(1, 40)])
-    deficits = water.rolling_deficit(days, served).orderBy("date_complete")
+    deficits = water.rolling_deficit(water.with_served_et0(days, served)).orderBy("date_complete")
     assert [row.idhc_30j for row in deficits.collect()] == [5, 10, 0, 0, 5, 5, 20]
     dry = tuples(spells.dry_spells(days).orderBy("date_complete"), "jours_sans_pluie", "jours_stricts")
     assert dry == [(1, 1), (2, 2), (0, 0), (1, 1), (2, 1), (3, 1), (4, 1)]
@@ -33,7 +36,7 @@ def test_the_carried_deficit_loses_what_lies_beyond_its_bounds(spark):
     weather = {1: (300, 0), 2: (300, 0), 50: (0, 100), 51: (None, 0), 150: (0, 900), 151: (0.01, 0)}
     days = days_of(spark, [fact(when, precipitations_jour=rain) for when, (_, rain) in weather.items()])
     served = [{"id_station": 1, "date_et0": day(when), "et0_mm": lost} for when, (lost, _) in weather.items()]
-    carried = water.carried_deficit(days, frame(spark, ET0, served)).orderBy("date_complete")
+    carried = water.carried_deficit(water.with_served_et0(days, frame(spark, ET0, served))).orderBy("date_complete")
     assert [deficit for (deficit,) in tuples(carried, "deficit")] == [300, 500, 400, 400, 0, 0.01]
 
 
@@ -44,7 +47,7 @@ def test_evapotranspiration_matches_the_published_example_and_names_its_estimate
     changes = [{}, {"radiation_solaire": None, "humidite_moyenne": 999.9}, {"temperature_min": 30}, {}]
     days = days_of(spark, [fact(187, number, **uccle | change) for number, change in enumerate(changes)])
     places = [station(number, latitude=None if number == 3 else 50.8, altitude=100) for number in range(4)]
-    found = evapotranspiration.reference_evapotranspiration(days, frame(spark, STATIONS, places), 0.748 / 3.6)
+    found = evapotranspiration.with_derived_et0(days, frame(spark, STATIONS, places), 0.748 / 3.6)
     assert tuples(found.orderBy("id_station"), "et0_mm", "methode", "entrees_estimees") == [
         (3.88, "complète", None),
         (pytest.approx(3.88, abs=0.4), "partielle", "humidite,radiation"),
@@ -61,6 +64,19 @@ def test_derived_evapotranspiration_follows_the_outside_service(spark, medium_da
     assert abs(bias) < 1
 
 
+def test_the_deficit_from_measures_is_the_rolling_sum_over_derived_evapotranspiration(spark, awkward_data, tmp_path):
+    derived = indicators.derive_evapotranspiration(spark, awkward_data).withColumnRenamed("date_complete", "date_et0")
+    as_if_served = shutil.copytree(awkward_data, tmp_path / "data")
+    pq.write_table(derived.toArrow(), as_if_served / "et0_journalier.parquet")
+    rolling = expected_sql(indicators.rolling_water_deficit)
+    expected = run_sql(f"FROM ({rolling}) SEMI JOIN dim_station USING (id_station)", str(as_if_served))
+    assert_same_rows(indicators.water_deficit_from_measures(spark, awkward_data), expected)
+
+
+def test_the_alert_list_is_offered_as_a_view(spark, small_data):
+    assert_same_rows(reports.alert_priorities(spark, small_data), spark.table("v_alertes_urgentes"))
+
+
 @pytest.mark.parametrize(
     ("job", "order"),
     [
