@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from droughtmart import seeds
 from droughtmart.errors import ConcurrentChangeError, DataQualityError
-from droughtmart.operators import exchange
 from droughtmart.plans.catalogue import JOBS, Job
 from droughtmart.plans.loads.files import StarFiles, load_csv_star
 from droughtmart.plans.loads.setup import fill_dimensions, set_up
@@ -54,10 +53,8 @@ def setup(spark: SparkSession, warehouse_dir: str, demo_stations: bool = False)
 
 
 def load_csv(spark: SparkSession, csv_dir: str, warehouse_dir: str) -> DataFrame:
-    """Load dim_temps.csv, dim_region.csv, dim_station.csv and fait_releves.csv from a folder, with repairs."""
-    layouts = (exchange.CALENDAR_FILE, exchange.REGIONS_FILE, exchange.STATIONS_FILE, exchange.FACTS_FILE)
-    files = StarFiles(*(f"{csv_dir}/{layout.name}.csv" for layout in layouts))
-    return load_csv_star(Store(spark, warehouse_dir), files, seeds.alerts(spark))
+    """Load a CSV export, or dim_temps.csv, dim_region.csv, dim_station.csv and fait_releves.csv, with repairs."""
+    return load_csv_star(Store(spark, warehouse_dir), StarFiles.in_folder(spark, csv_dir), seeds.alerts(spark))
 
 
 def follow(

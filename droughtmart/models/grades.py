@@ -24,43 +24,48 @@ def _count_broken(checks: Sequence[Rule]) -> Column:
     return F.expr(" + ".join(f"IF({rule.broken}, 1, 0)" for rule in checks))
 
 
-def _features() -> dict[str, Column]:
-    """What a grader sees in a fact: gaps, impossible values, contradictions and the kind of sensor."""
+def _flaws() -> dict[str, Column]:
+    """What a grader sees in a fact: gaps, impossible values and contradictions."""
     return {
         "gaps": _count_broken(rules.required(*MEASURES)),
         "no_radiation": _count_broken(rules.required("radiation_solaire")),
         "outliers": _count_broken(rules.ranges(*MEASURES)),
         "contradictions": _count_broken(rules.FACT_ORDER_RULES),
-        "analogue": (F.col("capteur_type") == "Analogique").cast("int"),
     }
 
 
-def _described(facts: DataFrame, period: DataFrame, stations: DataFrame) -> DataFrame:
-    """The facts of known stations on the dates of ``period``, with their features; a misspelt grade is none."""
+def _described(facts: DataFrame, period: DataFrame) -> DataFrame:
+    """The facts on the dates of ``period``, with their flaws; a misspelt grade is none."""
     grade = F.col("qualite_donnee")
-    rows = with_station(with_date(facts_of(facts, period), period), stations, "capteur_type", skewed=True)
-    return rows.withColumns({**_features(), "qualite_donnee": F.when(grade.isin(*GRADES), grade)})
+    rows = with_date(facts_of(facts, period), period)
+    return rows.withColumns({**_flaws(), "qualite_donnee": F.when(grade.isin(*GRADES), grade)})
+
+
+def _sensors(stations: DataFrame) -> DataFrame:
+    return stations.withColumn("analogue", (F.col("capteur_type") == "Analogique").cast("int"))
 
 
 def learn(facts: DataFrame, period: DataFrame, stations: DataFrame) -> PipelineModel | None:
-    """A decision tree for the graded facts on the dates of ``period``; None if there are none.
+    """A decision tree on flaws and sensor type, from the graded facts of ``period``; None if there are none.
 
     The features are small counts, so the facts collapse to a few hundred weighted patterns in one pass,
     and the tree is grown on those alone.
     """
-    features, grade = list(_features()), F.col("qualite_donnee")
-    label = F.array_position(F.lit(list(GRADES)), grade) - 1
-    graded = _described(facts, period, stations).where(grade.isNotNull())
-    patterns = materialise(graded.groupBy(*features, label.alias("label")).count(), "grade-patterns")
-    if patterns.isEmpty():
+    flaws, grade = list(_flaws()), F.col("qualite_donnee")
+    label = (F.array_position(F.lit(list(GRADES)), grade) - 1).alias("label")
+    per_station = _described(facts, period).where(grade.isNotNull()).groupBy("id_station", *flaws, label).count()
+    patterns = with_station(per_station, _sensors(stations), "analogue").groupBy(*flaws, "analogue", "label")
+    weighted = materialise(patterns.agg(F.sum("count").alias("weight")), "grade-patterns")
+    if weighted.isEmpty():
         return None
-    assembler = VectorAssembler(inputCols=features, outputCol="features")
-    return Pipeline(stages=[assembler, DecisionTreeClassifier(weightCol="count", maxDepth=6, seed=0)]).fit(patterns)
+    assembler = VectorAssembler(inputCols=[*flaws, "analogue"], outputCol="features")
+    return Pipeline(stages=[assembler, DecisionTreeClassifier(weightCol="weight", maxDepth=6, seed=0)]).fit(weighted)
 
 
 def apply(model: PipelineModel | None, facts: DataFrame, period: DataFrame, stations: DataFrame) -> DataFrame:
-    """The given and the predicted grade of every fact on the dates of ``period``."""
-    rows, predicted = _described(facts, period, stations), F.lit(DEFAULT_GRADE)
+    """The given and the predicted grade of every fact of a known station on the dates of ``period``."""
+    rows = with_station(_described(facts, period), _sensors(stations), "analogue", skewed=True)
+    predicted = F.lit(DEFAULT_GRADE)
     if model is not None:
         rows, predicted = model.transform(rows), F.lit(list(GRADES))[F.col("prediction").cast("int")]
     return rows.select("id_releve", "qualite_donnee", predicted.alias("qualite_predite"))

@@ -1,14 +1,15 @@
 """The two views that users read: the KPI dashboard and the alert list."""
 
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from droughtmart.functions import kpis
-from droughtmart.operators.joins import lookup
+from droughtmart.operators.joins import lookup, mark_known
 from droughtmart.operators.keys import superseded
-from droughtmart.operators.star import Star, facts_of, since, with_date, with_station
+from droughtmart.operators.star import Star, since, with_date, with_station
 from droughtmart.schemas import DASHBOARD
 
 DASHBOARD_KEY = ["date_complete", "nom_station"]
@@ -25,8 +26,8 @@ def dashboard(star: Star, *extra: str) -> DataFrame:
     fact columns to keep after the dashboard's own.
     """
     rows = with_date(star.facts, star.calendar, "annee", "mois", "saison")
-    rows = lookup(rows, star.regions.select("id_region", "region_admin"), "id_region")
     rows = with_station(rows, star.stations, "nom_station", "ville", "zone_geo", skewed=True)
+    rows = lookup(rows, star.regions.select("id_region", "region_admin"), "id_region")
     bands = {
         "categorie_idhc": kpis.deficit_category(F.col("idhc_30j")),
         "statut_temperature": kpis.heat_status(F.col("temperature_max")),
@@ -36,10 +37,14 @@ def dashboard(star: Star, *extra: str) -> DataFrame:
     return _with_alert_kind(rows, star.alerts).withColumns(bands).select(*DASHBOARD.schema.names, *extra)
 
 
+def _with_date_and_region(facts: DataFrame, calendar: DataFrame, regions: DataFrame) -> DataFrame:
+    return lookup(with_date(facts, calendar), regions.select("id_region"), "id_region", "left_semi")
+
+
 def dashboard_keys(facts: DataFrame, calendar: DataFrame, stations: DataFrame, regions: DataFrame) -> DataFrame:
     """The id, date and station name of each fact that the dashboard shows."""
-    shown = lookup(with_date(facts, calendar), regions.select("id_region"), "id_region", "left_semi")
-    return with_station(shown, stations, "nom_station", skewed=True).select("id_releve", *DASHBOARD_KEY)
+    rows = with_station(_with_date_and_region(facts, calendar, regions), stations, "nom_station", skewed=True)
+    return rows.select("id_releve", *DASHBOARD_KEY)
 
 
 def displaced_facts(star: Star) -> DataFrame:
@@ -55,15 +60,27 @@ def displaced_facts(star: Star) -> DataFrame:
 
 def recent_dashboard(star: Star, as_of: date, days: int = 7) -> DataFrame:
     """The dashboard from ``days`` days before ``as_of`` onward, by zone and newest first."""
-    period = since(star.calendar, as_of, days)
-    rows = dashboard(star._replace(facts=facts_of(star.facts, period), calendar=period))
+    rows = dashboard(star.during(since(star.calendar, as_of, days)))
     # The name is only there to let the sort split one large zone's day over several tasks.
     return rows.orderBy("zone_geo", F.desc("date_complete"), "nom_station")
 
 
+def _rows_per_date(star: Star) -> dict[date, int]:
+    """The size of the dashboard on each date, newest first."""
+    rows = _with_date_and_region(star.facts, star.calendar, star.regions)
+    shown = mark_known(rows, star.stations, "id_station", "known", skewed=True).where("known")
+    return dict(sorted(shown.groupBy("date_complete").count().collect(), reverse=True))
+
+
 def newest_rows(star: Star, count: int = 10) -> DataFrame:
-    """The ``count`` newest dashboard rows, ranked, each with the size of the whole dashboard."""
-    rows = dashboard(star, "id_releve")
+    """The ``count`` newest dashboard rows, ranked, each with the size of the whole dashboard.
+
+    Counting by date needs only the facts' keys, and tells which few dates have to be joined and sorted.
+    """
+    sizes = _rows_per_date(star)
+    newer_rows = accumulate(sizes.values(), initial=0)
+    dates = [day for day, newer in zip(sizes, newer_rows, strict=False) if newer < count]
+    rows = dashboard(star.during(star.calendar.where(F.col("date_complete").isin(dates))), "id_releve")
     order = [F.desc("date_complete"), F.asc("nom_station"), F.desc("id_releve")]
     return (
         rows.orderBy(*order)
@@ -75,7 +92,7 @@ def newest_rows(star: Star, count: int = 10) -> DataFrame:
             "score_risque",
             "categorie_risque",
         )
-        .withColumn("nb_lignes", rows.agg(F.count("*")).scalar())
+        .withColumn("nb_lignes", F.lit(sum(sizes.values())).cast("bigint"))
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from droughtmart.sizing import stored_size
+from droughtmart.sources.scratch import materialise
 
 BROADCAST_LIMIT_BYTES = 16 * 1024**2
 
@@ -52,9 +53,16 @@ def lookup_skewed(rows: DataFrame, dimension: DataFrame, on: str | list[str], ho
 
 
 def mark_known(rows: DataFrame, dimension: DataFrame, key: str, flag: str, skewed: bool = False) -> DataFrame:
-    """Add the never-null column ``flag``: whether the dimension, unique by ``key``, has the row's key."""
-    join = lookup_skewed if skewed else lookup
-    marked = join(rows, dimension.select(key, F.lit(True).alias(flag)), key, "left")
+    """Add the never-null column ``flag``: whether the dimension, unique by ``key``, has the row's key.
+
+    Raw rows, marked ``skewed``, are not shuffled to meet a large dimension. Their distinct keys are, and
+    the rows then look themselves up among the unknown keys, which are normally few.
+    """
+    if skewed and not _is_small(dimension):
+        unknown = materialise(join_large(rows.select(key).distinct(), dimension, key, "left_anti"), "unknown-keys")
+        marked = lookup_skewed(rows, unknown.withColumn(flag, F.lit(False)), key, "left")
+        return marked.withColumn(flag, F.coalesce(flag, F.col(key).isNotNull()))
+    marked = lookup(rows, dimension.select(key, F.lit(True).alias(flag)), key, "left")
     return marked.withColumn(flag, F.col(flag).isNotNull())
 
 

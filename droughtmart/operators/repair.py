@@ -9,7 +9,7 @@ from droughtmart.functions.numeric import rounded_ratio, total
 from droughtmart.operators.joins import lookup, lookup_skewed
 from droughtmart.operators.star import STATION_DAY, station_history, with_date, with_day_number, with_station
 from droughtmart.operators.validation import breaks_any
-from droughtmart.rules import RANGES, in_range, ranges, valid
+from droughtmart.rules import RANGES, in_range, ranges, required, valid
 from droughtmart.schemas import FACTS, MEASURES
 from droughtmart.sources.scratch import materialise
 
@@ -35,6 +35,11 @@ def has_outlier() -> Column:
     return F.coalesce(breaks_any(ranges(*MEASURES)), F.lit(False))
 
 
+def has_gap() -> Column:
+    """Whether any measure of a fact is null."""
+    return breaks_any(required(*MEASURES))
+
+
 def _repair(needed: Column, measure: str, **details: Column) -> Column:
     fields = (value.alias(name) for name, value in details.items())
     return F.when(needed, F.struct(F.lit(measure).alias("mesure"), *fields))
@@ -132,16 +137,33 @@ def impute(rows: DataFrame, calendar: DataFrame, stations: DataFrame, means: Dat
         filled[name] = F.coalesce(name, average.cast(data_type))
         records.append(_repair(F.col(name).isNull(), name, valeur_imputee=average, nb_valeurs=F.col(f"_values_{name}")))
     group = ["zone_geo", "saison"]
-    has_gap = F.expr(" OR ".join(f"{name} IS NULL" for name in MEASURES))
     is_placed = F.col("zone_geo").isNotNull() & F.col("saison").isNotNull()
     return (
         lookup(placed, means, group, "left")
-        .withColumn("imputations", F.when(has_gap & is_placed, F.array(*records)))
+        .withColumn("imputations", F.when(has_gap() & is_placed, F.array(*records)))
         .withColumns(filled)
         .drop(*(name for name in means.columns if name not in group))
     )
 
 
+def estimate_from_neighbours(missing: DataFrame, neighbours: DataFrame, days: DataFrame) -> DataFrame:
+    """Estimate the maximum and the rain of missing station-days from what the neighbours measured that day.
+
+    Valid values are weighted by the inverse square of the distance, taken as at least 1 km. Every missing
+    day keeps its row, with nulls if no neighbour has a value; ``nb_voisins`` counts those that reported.
+    """
+    measures = ("temperature_max", "precipitations_jour")
+    asked = missing.select(*STATION_DAY).join(neighbours, "id_station", "left")
+    measured = days.select(F.col("id_station").alias("id_voisin"), "date_complete", "id_releve", *measures)
+    weight = F.pow(F.greatest("distance_km", F.lit(1.0)), -2)
+    estimates = ((F.sum(weight * valid(name)) / F.sum(F.when(in_range(name), weight))).alias(name) for name in measures)
+    return (
+        lookup_skewed(materialise(asked, "asked-neighbours"), measured, ["id_voisin", "date_complete"], "left")
+        .groupBy(*STATION_DAY)
+        .agg(F.count("id_releve").alias("nb_voisins"), *estimates)
+    )
+
+
 def estimate_temperatures(facts: DataFrame, offsets: Offsets = LOADER_OFFSETS) -> DataFrame:
     """Estimate a missing mean or minimum from a valid maximum, and say whether the three are then in order."""
     highest, average, lowest = F.col("temperature_max"), F.col("temperature_moy"), F.col("temperature_min")

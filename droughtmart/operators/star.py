@@ -21,6 +21,10 @@ class Star(NamedTuple):
     regions: DataFrame
     alerts: DataFrame
 
+    def during(self, period: DataFrame) -> "Star":
+        """The star narrowed to some rows of its calendar."""
+        return self._replace(facts=facts_of(self.facts, period), calendar=period)
+
 
 def with_date(rows: DataFrame, calendar: DataFrame, *attributes: str) -> DataFrame:
     """The rows whose ``id_temps`` is known, with their date and any further calendar attributes."""

@@ -9,7 +9,7 @@ from droughtmart.functions.dates import wall_clock
 from droughtmart.operators.dashboard import DASHBOARD_KEY, dashboard, displaced_facts
 from droughtmart.operators.joins import lookup
 from droughtmart.operators.keys import require_unique
-from droughtmart.operators.star import Star, facts_of
+from droughtmart.operators.star import Star
 from droughtmart.schemas import DASHBOARD, FACTS
 from droughtmart.sources import audit
 from droughtmart.sources.store import Store, partition_name, partitions_touched
@@ -37,9 +37,8 @@ def refresh_months(store: Store, star: Star, loaded_since: datetime) -> set[str]
     newly_loaded = star._replace(facts=star.facts.where(_loaded_since(loaded_since)))
     touched = partitions_touched(DASHBOARD, dashboard(newly_loaded))
     months = star.calendar.where(partition_name(DASHBOARD).isin(touched))
-    rebuilt = dashboard(star._replace(facts=facts_of(star.facts, months), calendar=months))
     with store.change() as change:
-        change.replace_partitions(DASHBOARD, rebuilt)
+        change.replace_partitions(DASHBOARD, dashboard(star.during(months)))
     return touched
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from droughtmart import rules
 from droughtmart.functions.dates import wall_clock
-from droughtmart.operators import deliveries, landed, repair
+from droughtmart.operators import deliveries, exchange, landed, repair
 from droughtmart.operators.checks import dimension_findings
 from droughtmart.operators.keys import require_unique
 from droughtmart.operators.scoring import MISMATCH_RULES, with_kpi_checks
@@ -50,6 +50,15 @@ class StarFiles(NamedTuple):
     facts: str
     facts_span_lines: bool = False
 
+    @classmethod
+    def in_folder(cls, spark: SparkSession, csv_dir: str) -> "StarFiles":
+        """The files of a folder that ``export_star_csv`` wrote, or else its four ``<name>.csv``."""
+        layouts = (exchange.CALENDAR_FILE, exchange.REGIONS_FILE, exchange.STATIONS_FILE, exchange.FACTS_FILE)
+        export = Store(spark, csv_dir).current()
+        if export.has(exchange.FACTS_FILE):
+            return cls(*(export.paths(layout)[0] for layout in layouts), facts_span_lines=True)
+        return cls(*(export.folder.path(f"{layout.name}.csv") for layout in layouts))
+
 
 def _load_dimensions(change: Change, files: StarFiles, alerts: DataFrame) -> None:
     spark = change.spark

@@ -13,6 +13,7 @@ from droughtmart.plans.quality.checks import (
 )
 from droughtmart.plans.quality.repairs import (
     conform_types,
+    estimate_missing_days,
     estimate_missing_temperatures,
     impute_zone_season,
     replace_outliers,
@@ -25,6 +26,7 @@ __all__ = [
     "check_reference_complete",
     "check_unique_keys",
     "conform_types",
+    "estimate_missing_days",
     "estimate_missing_temperatures",
     "impute_zone_season",
     "missing_station_days",

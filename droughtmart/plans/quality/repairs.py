@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from droughtmart.operators import deliveries, repair
+from droughtmart.operators.checks import missing_station_days
+from droughtmart.operators.neighbours import nearest_stations
 from droughtmart.operators.star import station_days
 from droughtmart.operators.validation import is_sound, listed
 from droughtmart.schemas import FACTS
@@ -53,9 +55,9 @@ def impute_zone_season(spark: SparkSession, data_dir: str, warehouse_dir: str |
     tables = open_tables(spark, data_dir)
     facts, calendar, stations = tables.facts, tables.calendar, tables.stations
     means = materialise(repair.zone_season_means(facts, calendar, stations), "zone-season-means")
-    filled = repair.impute(facts, calendar, stations, means)
+    filled = repair.impute(facts.where(repair.has_gap()), calendar, stations, means)
     with Store(spark, warehouse_dir).change() as change:
-        change.replace(FACTS, filled)
+        change.replace(FACTS, facts.where(~repair.has_gap()).union(filled.select(*facts.columns)))
     fills = repair.repairs(filled, "imputations", "id_releve", "zone_geo", "saison")
     return fills.select("id_releve", "mesure", "zone_geo", "saison", "valeur_imputee", "nb_valeurs")
 
@@ -63,3 +65,10 @@ def impute_zone_season(spark: SparkSession, data_dir: str, warehouse_dir: str |
 def estimate_missing_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a missing mean or minimum temperature from the day's maximum, and say whether it is coherent."""
     return repair.estimate_temperatures(open_tables(spark, data_dir).facts)
+
+
+def estimate_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose heat and rain for the days a station never reported, from its three nearest neighbours."""
+    tables = open_tables(spark, data_dir)
+    missing = missing_station_days(tables.facts, tables.calendar, tables.stations)
+    return repair.estimate_from_neighbours(missing, nearest_stations(tables.stations), tables.station_days)

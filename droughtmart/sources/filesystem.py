@@ -10,6 +10,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = str(root).rstrip("/")
+        if set(self.root) & set("*?[]{}"):
+            raise ValueError(f"Spark would read {self.root} as a pattern instead of a folder.")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -22,9 +24,10 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._locate(name))
 
-    def count(self, pattern: str) -> int:
-        """How many entries match a glob pattern."""
-        return len(self._fs.globStatus(self._locate(pattern)) or ())
+    def last(self, pattern: str) -> str | None:
+        """The name of the last entry, in sorted order, that matches a glob pattern."""
+        matches = self._fs.globStatus(self._locate(pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def glob(self, pattern: str) -> list[str]:
         """The entries that match a glob pattern, relative to the folder."""

@@ -13,6 +13,7 @@ Files are never overwritten or removed, so a reader of an older version can alwa
 import copy
 import json
 import logging
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -40,6 +41,11 @@ def _version_file(number: int) -> str:
     return f"_versions/{number:010d}.json"
 
 
+def _write_of(folder: str) -> str:
+    """The ``<table>/write=<id>`` that a folder's name starts with."""
+    return "/".join(folder.split("/")[:2])
+
+
 def _partition_of(folder: str) -> str:
     """What follows ``<table>/write=<id>/`` in a folder's name."""
     return "/".join(folder.split("/")[2:])
@@ -79,6 +85,7 @@ class Version:
         return [self.folder.path(name) for name in self._folders(table)]
 
     def partitions(self, table: Table) -> set[str]:
+        """The names of the table's partitions."""
         return {_partition_of(name) for name in self._folders(table)}
 
     def read(self, table: Table, partitions: set[str] | None = None) -> DataFrame:
@@ -152,7 +159,10 @@ class Change(Version):
         self.notes.update(values)
 
     def _point(self, table: Table, schema: StructType, folders: list[str]) -> None:
-        self.tables[table.name] = {"schema": (table.schema or schema).jsonValue(), "folders": folders}
+        if self.has(table) and self.tables[table.name]["format"] != table.file_format:
+            raise ValueError(f"{self.folder.root} holds {table.name} in another format; export to a folder of its own.")
+        declared = table.schema or schema
+        self.tables[table.name] = {"format": table.file_format, "schema": declared.jsonValue(), "folders": folders}
 
     def _write(self, table: Table, rows: DataFrame, extra: tuple[str, ...]) -> tuple[StructType, list[str]]:
         if table.schema:
@@ -175,9 +185,11 @@ class Store:
 
     def current(self) -> Version:
         """The latest published version."""
-        number = self.folder.count("_versions/*.json")
-        listing = json.loads(self.folder.read_text(_version_file(number))) if number else {"tables": {}, "notes": {}}
-        return Version(self.spark, self.folder, number, **listing)
+        name = self.folder.last("_versions/*.json")
+        if name is None:
+            return Version(self.spark, self.folder, 0, tables={}, notes={})
+        number = int(name.removesuffix(".json"))
+        return Version(self.spark, self.folder, number, **json.loads(self.folder.read_text(_version_file(number))))
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is published now."""
@@ -185,9 +197,12 @@ class Store:
 
     def stale_folders(self) -> list[str]:
         """The folders that the current version does not use: earlier versions, and failed or running writes."""
-        listed = (name for table in self.current().tables.values() for name in table["folders"])
-        in_use = {"/".join(name.split("/")[:2]) for name in listed}
-        return [self.folder.path(name) for name in self.folder.glob("*/write=*") if name not in in_use]
+        listed = {name for table in self.current().tables.values() for name in table["folders"]}
+        in_use = set(map(_write_of, listed))
+        patterns = {re.sub("=[^/]*", "=*", name) for name in listed}
+        replaced = {name for pattern in patterns for name in self.folder.glob(pattern) if _write_of(name) in in_use}
+        stale = (set(self.folder.glob("*/write=*")) - in_use) | (replaced - listed)
+        return sorted(map(self.folder.path, stale))
 
     @contextmanager
     def change(self) -> Iterator[Change]:

@@ -65,10 +65,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
+def _sorted(table: pa.Table) -> pa.Table:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
-    ordered = table.sort_by([(field.name, "ascending") for field in exact_first])
-    return list(zip(*(column.to_pylist() for column in ordered.columns), strict=True))
+    return table.sort_by([(field.name, "ascending") for field in exact_first])
 
 
 def _same_value(left, right) -> bool:
@@ -82,8 +81,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
-    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
-        assert got == wanted or all(map(_same_value, got, wanted)), f"{got} instead of {wanted}"
+    actual, expected = _sorted(actual), _sorted(expected)
+    for name in actual.column_names:
+        if not actual[name].equals(expected[name]):
+            for row, values in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist(), strict=True)):
+                assert _same_value(*values), f"{name} should be {values[1]!r} in {actual.slice(row, 1).to_pylist()}"
 
 
 def tuples(rows: DataFrame, *names: str) -> list[tuple]:

@@ -256,11 +256,11 @@ def test_the_csv_load_repairs_logs_and_accounts_for_every_line(spark, data, stor
     assert store.read(DASHBOARD).count() == 4
 
 
-def test_the_csv_load_reads_the_exchange_layout(spark, data, store, tmp_path):
+@pytest.mark.parametrize("spanning", [True, False])
+def test_the_csv_load_reads_the_exchange_layout(spark, data, store, tmp_path, spanning):
     export = tmp_path / "export"
     exchange.export_star_csv(spark, data(fait_releves_climatiques=[fact(1, temperature_max=31)]), str(export))
-    names = ("dim_temps", "dim_region", "dim_station", "fait_releves")
-    files = StarFiles(*(str(next((export / name).iterdir())) for name in names))
+    files = StarFiles.in_folder(spark, str(export))._replace(facts_span_lines=spanning)
     header, first_line = next(Path(files.facts).glob("*.csv")).read_text(encoding="utf-8").splitlines()
     # A made-up file from another sender: a byte-order mark, CRLF line ends and a line that is cut short.
     foreign = f"{header}\r\n2{first_line[1:]}\r\n3,1,1,20\r\n"

@@ -48,6 +48,8 @@ def test_large_tables_meet_no_cross_join_broadcast_python_or_global_window(spark
     [
         "conditions_at_alerts",
         "impute_zone_season",
+        "latest_readings",
+        "load_star_from_csv",
         "nearest_stations",
         "orphan_facts",
         "publish_dashboard_concurrent",

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from droughtmart.errors import ConcurrentChangeError
+from droughtmart.operators.exchange import STATIONS_FILE
 from droughtmart.schemas import FACTS, STATIONS
 from droughtmart.sources import scratch
 from droughtmart.sources.store import Store, partitions_touched
@@ -67,6 +68,27 @@ def test_replacing_partitions_leaves_the_files_of_the_others(spark, store):
     assert sorted(tuples(store.read(FACTS), "id_temps")) == [(1,), (42,)]
     assert len(before & set(store.read(FACTS).inputFiles())) == 1
     assert tuples(store.current().read(FACTS, partitions_touched(FACTS, update)), "id_temps") == [(42,)]
+    replaced = {file.rpartition("/")[0] for file in before - set(store.read(FACTS).inputFiles())}
+    assert [f"file://{folder}" for folder in store.stale_folders()] == list(replaced)
+
+
+def test_the_latest_version_is_found_after_older_version_files_have_expired(spark, store):
+    for number in range(12):
+        with store.change() as change:
+            change.note(number=number)
+    min(Path(store.folder.path("_versions")).glob("*.json")).unlink()
+    assert store.current().notes == {"number": 11}
+
+
+def test_an_export_cannot_replace_a_warehouse_table_of_the_same_name(spark, store):
+    publish_stations(spark, store, 1)
+    with pytest.raises(ValueError, match="another format"), store.change() as change:
+        change.replace(STATIONS_FILE, store.read(STATIONS))
+
+
+def test_a_folder_name_that_reads_as_a_pattern_is_refused(spark):
+    with pytest.raises(ValueError, match="pattern"):
+        Store(spark, "/data/warehouse[1]")
 
 
 def test_a_published_table_takes_the_place_of_the_plain_file(spark, tmp_path):
