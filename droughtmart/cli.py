@@ -8,6 +8,7 @@ import typing
 from collections.abc import Sequence
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from droughtmart import seeds
@@ -91,6 +92,7 @@ def _parser(commands: dict[str, Job]) -> argparse.ArgumentParser:
     for name, job in commands.items():
         description = inspect.getdoc(job)
         command = subparsers.add_parser(name, help=description.splitlines()[0], description=description)
+        command.formatter_class = argparse.RawDescriptionHelpFormatter
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_parameter(command, parameter)
         command.add_argument("--output", help="write the whole result to this new Parquet folder")
@@ -99,7 +101,7 @@ def _parser(commands: dict[str, Job]) -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if the data or a competing job kept it from publishing."""
+    """Run one command. Missing or bad data, or a competing job, ends it with a message and status 1."""
     commands = {command.__name__: command for command in (setup, load_csv, follow, sql, stale)} | JOBS
     arguments = vars(_parser(commands).parse_args(argv))
     job, output, rows_to_show = commands[arguments.pop("command")], arguments.pop("output"), arguments.pop("show")
@@ -107,7 +109,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("droughtmart").setLevel(logging.INFO)
     try:
         result = job(build_session(), **arguments)
-    except (DataQualityError, ConcurrentChangeError) as failure:
+    except (AnalysisException, DataQualityError, ConcurrentChangeError) as failure:
         print(f"droughtmart: {failure}", file=sys.stderr)
         return 1
     if result is not None and output:

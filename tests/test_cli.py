@@ -36,6 +36,11 @@ def test_bad_data_gives_a_message_and_a_failing_status(spark, small_data, capsys
     assert "droughtmart: Stored facts break their rules" in capsys.readouterr().err
 
 
+def test_a_missing_table_gives_a_message_and_a_failing_status(spark, tmp_path, capsys):
+    assert main(["kpi_summary", str(tmp_path)]) == 1
+    assert "fait_releves_climatiques.parquet" in capsys.readouterr().err
+
+
 def test_a_new_warehouse_takes_csv_files_and_then_names_its_stale_folders(spark, tmp_path, capsys):
     files = {
         "dim_temps": "id_temps,date_complete,annee,mois,saison\r\n1,2024-01-01,2024,1,Hiver\r\n",
