@@ -5,9 +5,11 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from droughtmart.sizing import stored_size
+from droughtmart.sizing import fits_in
 from droughtmart.sources.scratch import materialise
 
+# The session setting for the largest dimension to broadcast, in bytes, and its default.
+BROADCAST_LIMIT_SETTING = "spark.droughtmart.broadcastLimitBytes"
 BROADCAST_LIMIT_BYTES = 16 * 1024**2
 
 # At most this many keys are salted. Any others hold under 0.1% of the rows each.
@@ -15,7 +17,8 @@ _MAX_HOT_KEYS = 1000
 
 
 def _is_small(dimension: DataFrame) -> bool:
-    return stored_size(dimension) <= BROADCAST_LIMIT_BYTES
+    limit = dimension.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(BROADCAST_LIMIT_BYTES))
+    return fits_in(dimension, int(limit))
 
 
 def lookup(rows: DataFrame, dimension: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:

@@ -1,9 +1,16 @@
-"""How large a DataFrame is, from file sizes and without running it."""
+"""How large a DataFrame is, from its files and where possible without running it."""
+
+import re
 
 from pyspark.sql import DataFrame
 
 # Below this much stored data per core, a scan has too few file splits to keep every core busy.
 _BYTES_PER_BUSY_CORE = 16 * 1024**2
+# Up to this many Parquet footers are read one by one sooner than a job can count the rows.
+_MAX_FOOTERS = 8
+_ADDS_ROWS = re.compile(r"\b(Join|Generate|Expand|Union|\w+In(Pandas|Arrow))\b")
+# What a hash table needs for a row beside the row's values.
+_ROW_OVERHEAD_BYTES = 16
 
 
 def _bytes(plan) -> int:
@@ -15,6 +22,43 @@ def stored_size(rows: DataFrame) -> int:
     return _bytes(rows._jdf.queryExecution().optimizedPlan())
 
 
+def _rows_in_files(rows: DataFrame) -> int | None:
+    """How many rows the few Parquet files behind ``rows`` hold, if that is an upper bound of their own number."""
+    files, spark = rows.inputFiles(), rows.sparkSession
+    if not 0 < len(files) <= _MAX_FOOTERS or not all(name.endswith(".parquet") for name in files):
+        return None
+    if _ADDS_ROWS.search(rows._jdf.queryExecution().optimizedPlan().toString()):
+        return None
+    uri, path, input_file, reader = (
+        getattr(spark._jvm, name)
+        for name in (
+            "java.net.URI",
+            "org.apache.hadoop.fs.Path",
+            "org.apache.parquet.hadoop.util.HadoopInputFile",
+            "org.apache.parquet.hadoop.ParquetFileReader",
+        )
+    )
+    total = 0
+    for name in files:
+        footer = reader.open(input_file.fromPath(path(uri(name)), spark._jsc.hadoopConfiguration()))
+        total += footer.getRecordCount()
+        footer.close()
+    return total
+
+
+def fits_in(rows: DataFrame, limit: int) -> bool:
+    """Whether ``rows`` take ``limit`` bytes at most, both as stored and as rows times row width.
+
+    The stored size alone would not do: millions of sorted keys compress to a few megabytes.
+    """
+    if stored_size(rows) > limit:
+        return False
+    most_rows = limit // (rows._jdf.schema().defaultSize() + _ROW_OVERHEAD_BYTES)
+    declared = rows._jdf.queryExecution().optimizedPlan().maxRows()
+    bound = declared.get() if declared.isDefined() else _rows_in_files(rows)
+    return (bound is not None and bound <= most_rows) or rows.count() <= most_rows
+
+
 def input_size(rows: DataFrame) -> int:
     """The total size, in bytes, of the tables that ``rows`` are computed from."""
     tables = rows._jdf.queryExecution().analyzed().collectLeaves()
