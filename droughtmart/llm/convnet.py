@@ -77,6 +77,8 @@ class ConvNet:
         responses = self.kernels[0].T @ inputs
         for offset in range(1, len(self.kernels)):
             responses[:, :-offset] += self.kernels[offset].T @ inputs[:, offset:]
+        # Windows that start late in the padding would reach into the next text.
+        responses[:, tokens.bounds[1:, None] - np.arange(1, len(self.kernels))] = 0
         return responses
 
     def _output(self, peaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
