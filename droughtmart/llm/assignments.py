@@ -10,7 +10,7 @@ _NAME = r"[A-Za-z_][\w.-]*"
 # name, a command-line option, a declaration without an operator, or an XML element.
 _TARGET = re.compile(
     rf"""(?<![\w.-])(?:
-          -{{0,2}}({_NAME}) ["']?\]?[ \t]* (?::[ \t]*[\w.&\[\]]+[ \t]*(?=\s=))? (?::=|=>|=(?!=)|:(?![:/])) [ \t]*
+          -{{0,2}}({_NAME}) ["']?\]?[ \t]* (?::[ \t]*[\w.&\[\]]+[ \t]+(?==))? (?::=|=>|=(?!=)|:(?![:/])) [ \t]*
         | (?:\#define|ENV|ARG)[ \t]+(\w+)[ \t]+(?!=)
     ) | <({_NAME})>(?=[^<\n]*</)""",
     re.VERBOSE | re.ASCII,
