@@ -58,6 +58,11 @@ def _rate(tilt: Column, max_copies: int) -> Column:
     return F.when(exponent >= math.log(max_copies), float(max_copies)).otherwise(F.exp(exponent))
 
 
+def _exact_sum(value: Column) -> Column:
+    """A sum in fixed point, which unlike one of doubles does not depend on the order of the rows."""
+    return F.sum(value.cast("decimal(38,10)")).cast("double")
+
+
 def _solve_tilts(histogram: DataFrame, sources: list, sizes: np.ndarray, targets: np.ndarray, cap: int) -> np.ndarray:
     """Newton's method on the dual. Spark sums the gradient and the diagonal Hessian over the ``histogram``.
 
@@ -72,7 +77,7 @@ def _solve_tilts(histogram: DataFrame, sources: list, sizes: np.ndarray, targets
         sums = (
             _with_plan(histogram, "plan", sources, number=np.arange(len(sources)), tilt=tilt)
             .groupBy("plan.number")
-            .agg(F.sum(words).alias("words"), F.sum(slope).alias("slope"))
+            .agg(_exact_sum(words).alias("words"), _exact_sum(slope).alias("slope"))
             .toArrow()
             .sort_by("number")
         )
