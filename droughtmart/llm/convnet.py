@@ -10,8 +10,9 @@ import pyarrow.compute as pc
 from droughtmart.llm.arrays import bounds_of, owners, reduce_each, run_bounds, scramble, sigmoid
 from droughtmart.llm.texts import hash_strings, slices, split_words, text_bytes, texts_of
 
-# A word is embedded through two hashes of itself, so that one collision is harmless, and one of its stem.
-_HASHES = 3
+# A word is embedded as itself and as its stem. Each is the minimum of two hashed rows, as in a count-min sketch,
+# so that sharing one row with a telling word does not make a harmless one look like it.
+_FORMS = 2
 _STEM_LETTERS = 5
 _BLANK_PUNCTUATION = np.array([ord(" ") if chr(byte) in string.punctuation else byte for byte in range(256)], np.uint8)
 _OTHER_PUNCTUATION = "«»“”„‘’‹›¿¡…–—"
@@ -49,8 +50,9 @@ class Tokens:
         words = split_words(texts_of(_BLANK_PUNCTUATION[data], bounds))
         plain = pc.utf8_trim(pc.utf8_lower(words.vocabulary), _OTHER_PUNCTUATION)
         whole, stem = hash_strings(plain), hash_strings(pc.utf8_slice_codeunits(plain, 0, _STEM_LETTERS))
-        table = (1 + np.column_stack([whole, whole >> 32, scramble(stem)]) % (buckets - 1)).astype(np.int32)
-        rows = np.zeros((len(words.codes) + padding * len(texts), _HASHES), np.int32)
+        halves = np.column_stack([whole, scramble(stem)]).view(np.uint32).reshape(-1, _FORMS, 2)
+        table = (1 + halves % (buckets - 1)).astype(np.int32)
+        rows = np.zeros((len(words.codes) + padding * len(texts), _FORMS, 2), np.int32)
         rows[np.arange(len(words.codes)) + padding * owners(words.bounds)] = table.take(words.codes, axis=0)
         return cls(rows, bounds_of(words.counts + padding))
 
@@ -73,7 +75,8 @@ class ConvNet:
 
     def _responses(self, tokens: Tokens) -> np.ndarray:
         """Each filter's (rows) response to the window that starts at each word (columns)."""
-        inputs = self.embeddings.take(tokens.rows, axis=0).reshape(len(tokens.rows), -1).T
+        first, second = (self.embeddings.take(tokens.rows[..., half], axis=0) for half in range(2))
+        inputs = np.minimum(first, second).reshape(len(tokens.rows), -1).T
         responses = self.kernels[0].T @ inputs
         for offset in range(1, len(self.kernels)):
             responses[:, :-offset] += self.kernels[offset].T @ inputs[:, offset:]
@@ -102,10 +105,11 @@ class ConvNet:
         at_peak = error[:, None] * self.weights * (pooled > 0)
         last = tokens.bounds[1:, None, None] - 1
         rows = tokens.rows[np.minimum(peak_at[:, :, None] + np.arange(len(self.kernels)), last)]
-        inputs = self.embeddings[rows].reshape(*rows.shape[:3], -1)
+        lowest = self.embeddings[rows].min(axis=-2, keepdims=True)
+        inputs = lowest.reshape(*rows.shape[:3], -1)
         dense = [np.einsum("tf,tfoi->oif", at_peak, inputs), at_peak.sum(axis=0), error @ pooled, error.sum()]
-        slopes = np.einsum("tf,oif->tfoi", at_peak, self.kernels).reshape(rows.size, -1)
-        return dense, rows.ravel(), slopes
+        slopes = np.einsum("tf,oif->tfoi", at_peak, self.kernels).reshape(lowest.shape)
+        return dense, rows.ravel(), (slopes * (self.embeddings[rows] == lowest)).reshape(rows.size, -1)
 
 
 def _evidence(documents: list[np.ndarray], labels: np.ndarray, buckets: int, base_rate: float) -> np.ndarray:
@@ -138,7 +142,7 @@ def train(texts: pa.Array, labels: np.ndarray, plan: Training) -> ConvNet:
     base_rate = (labels.sum() + 0.01) / (len(labels) + 1)
     net = ConvNet(
         embeddings=np.zeros((plan.buckets, plan.dimensions), np.float32),
-        kernels=np.float32(random.normal(0, 0.1, (reach, _HASHES * plan.dimensions, len(widths))) * within_width),
+        kernels=np.float32(random.normal(0, 0.1, (reach, _FORMS * plan.dimensions, len(widths))) * within_width),
         biases=np.zeros(len(widths), np.float32),
         weights=np.zeros(len(widths), np.float32),
         intercept=np.array(np.log(base_rate / (1 - base_rate)), np.float32),
@@ -148,7 +152,7 @@ def train(texts: pa.Array, labels: np.ndarray, plan: Training) -> ConvNet:
     encoded = (net.tokens(texts[rows]) for rows in slices(texts))
     documents = [rows for tokens in encoded for rows in np.split(tokens.rows, tokens.bounds[1:-1])]
     net.embeddings[1:, 0] = _evidence(documents, labels, plan.buckets, base_rate)[1:]
-    net.kernels[0, :: plan.dimensions] += 1 / _HASHES
+    net.kernels[0, :: plan.dimensions] += 1 / _FORMS
 
     parameters = [net.kernels, net.biases, net.weights, net.intercept]
     means, squares = ([np.zeros_like(parameter) for parameter in parameters] for _ in range(2))
