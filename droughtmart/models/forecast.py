@@ -16,8 +16,8 @@ from droughtmart.rules import RANGES, in_range
 from droughtmart.sources.scratch import materialise
 
 FEATURES = ("above_two_days", "above_week", "above_month", "zone_above_month", "cos", "sin")
-# With fewer examples than this, the correction would be mostly noise, so today's value is repeated.
-MIN_EXAMPLES = 100
+# The correction is shrunk towards none as if by this many examples, so a short history gives a cautious one.
+RIDGE_PENALTY = 100
 
 
 def _above_own_mean(days: int) -> Column:
@@ -47,21 +47,19 @@ def eves(days: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def learn(training: DataFrame) -> Row | None:
-    """The linear model of the change to the next day; None if ``eves`` are too few to settle it.
+def learn(training: DataFrame) -> Row:
+    """The linear model of the change to the next day, by ridge regression on any number of ``eves``.
 
     A station's own departure from its recent mean is partly noise and fades by the next day, while a
     departure that its whole zone shares is weather and lasts. The model weighs the two, and the season.
     """
-    model = least_squares.fit(training, FEATURES, "change").first()
-    return model if model.examples >= MIN_EXAMPLES and model.intercept is not None else None
+    return least_squares.fit_ridge(training, FEATURES, "change", RIDGE_PENALTY).first()
 
 
-def apply(model: Row | None, rows: DataFrame) -> DataFrame:
-    """The forecast for the day after each of ``eves``. Without a model, the eve's maximum is repeated."""
-    forecast = F.col("temperature_max").cast("double")
-    if model is not None:
-        forecast = reduce(add, (F.col(name) * model[f"coef_{name}"] for name in FEATURES), forecast + model.intercept)
+def apply(model: Row, rows: DataFrame) -> DataFrame:
+    """The forecast for the day after each of ``eves``."""
+    base = F.col("temperature_max").cast("double") + model.intercept
+    forecast = reduce(add, (F.col(name) * model[f"coef_{name}"] for name in FEATURES), base)
     return rows.select(
         "id_station",
         F.date_add("date_complete", 1).alias("date_complete"),

@@ -1,6 +1,7 @@
 """Learning the quality grade that people give to a fact, so that newer facts can be graded without them."""
 
 from collections.abc import Sequence
+import logging
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -15,6 +16,8 @@ from droughtmart.rules import Rule
 from droughtmart.schemas import MEASURES
 from droughtmart.sources.scratch import materialise
 
+log = logging.getLogger(__name__)
+
 GRADES = rules.LABELS["qualite_donnee"]
 # The grade given while nothing has been graded yet.
 DEFAULT_GRADE = "Bonne"
@@ -57,6 +60,7 @@ def learn(facts: DataFrame, period: DataFrame, stations: DataFrame) -> PipelineM
     patterns = with_station(per_station, _sensors(stations), "analogue").groupBy(*flaws, "analogue", "label")
     weighted = materialise(patterns.agg(F.sum("count").alias("weight")), "grade-patterns")
     if weighted.isEmpty():
+        log.warning("No earlier fact has a grade; every fact gets the default one.")
         return None
     assembler = VectorAssembler(inputCols=[*flaws, "analogue"], outputCol="features")
     return Pipeline(stages=[assembler, DecisionTreeClassifier(weightCol="weight", maxDepth=6, seed=0)]).fit(weighted)

@@ -1,4 +1,4 @@
-"""Ordinary least squares for any number of groups at once, from one pass of mergeable aggregates."""
+"""Least squares for any number of groups at once, from one pass of mergeable aggregates."""
 
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
@@ -60,6 +60,20 @@ def fit(rows: DataFrame, features: Sequence[str], target: str, *group: str) -> D
     return _solve(rows.groupBy(*group).agg(*(F.expr(sql).alias(name) for name, sql in aggregates.items())), features)
 
 
+def fit_ridge(rows: DataFrame, features: Sequence[str], target: str, penalty: float) -> DataFrame:
+    """One row with ``coef_<feature>`` and ``intercept``, which all cost ``penalty`` times their square.
+
+    The fit is always unique. It moves smoothly from all zeros, without rows, to the ordinary fit with many.
+    """
+    values, weight = [f"double({name})" for name in (*features, target)], f"(count(*) + double({penalty}))"
+    means = [f"(coalesce(sum({value}), 0) / {weight})" for value in values]
+    moments = {f"_mean_{i}": mean for i, mean in enumerate(means)}
+    for i, j in combinations_with_replacement(range(len(values)), 2):
+        products = f"coalesce(sum({values[i]} * {values[j]}), 0) + {penalty if i == j < len(features) else 0}"
+        moments[_covariance(i, j)] = f"({products}) / {weight} - {means[i]} * {means[j]}"
+    return _solve(rows.agg(*(F.expr(sql).alias(name) for name, sql in moments.items())), features).drop("rmse")
+
+
 def with_fit(rows: DataFrame, features: Sequence[str], target: str, group: WindowSpec) -> DataFrame:
     """Like ``fit``, but adds its columns to every row of the group, which must therefore be bounded."""
     aggregates = {"examples": "count(*)", **_moments([*features, target])}

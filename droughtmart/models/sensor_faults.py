@@ -18,6 +18,12 @@ from droughtmart.rules import RANGES, valid
 from droughtmart.schemas import SENSORS
 from droughtmart.sources.scratch import materialise
 
+_RECENT_DAYS, _EARLIER_DAYS = 7, 60
+# The rest of the network counts as this many stations of a sensor's own zone.
+_NETWORK_AS_PEERS = 1
+# A sensor's usual daily change is half trusted once it has been seen this often.
+_CHANGES_FOR_HALF_TRUST = 5
+
 
 @dataclass(frozen=True)
 class Sensitivity:
@@ -26,14 +32,13 @@ class Sensitivity:
     Stuck: one value for ``stuck_hours``, over so many readings that chance would do it less than once in
     10^``stuck_odds``. Spike: a reading ``spike_steps`` usual steps away from both its neighbours. Drift: a
     week that stands ``drift_steps`` usual daily changes further from the zone than the two months before
-    it, judged only where ``min_peers`` other stations report.
+    it. Where those periods have gaps, the shift must be larger in proportion to its standard error.
     """
 
     stuck_hours: int = 24
     stuck_odds: float = 6
     spike_steps: float = 6
     drift_steps: float = 3
-    min_peers: int = 3
 
 
 def _hourly(readings: DataFrame) -> DataFrame:
@@ -87,28 +92,40 @@ def _sensor_days(hourly: DataFrame) -> DataFrame:
     )
 
 
-def _with_drift(days: DataFrame, sensitivity: Sensitivity) -> DataFrame:
-    """Add ``shift``, how far the week has moved against the zone, and ``wobble``, the day's own such move."""
+def _with_drift(days: DataFrame) -> DataFrame:
+    """Add the week's ``shift`` against the peers, its ``precision`` from 0 to 1, and the day's own ``wobble``.
+
+    The peers' mean is that of the zone, shrunk towards that of the whole network, so a zone may be of any size.
+    Only on a day when no other station reports at all can drift not be told from weather.
+    """
     zone_day = ["zone_geo", "date_complete", "capteur"]
     trusted = F.when(~F.col("frozen"), F.col("departure"))
-    zones = days.groupBy(*zone_day).agg(F.sum(trusted).alias("zone_total"), (F.count(trusted) - 1).alias("peers"))
-    peers_departure = (F.col("zone_total") - trusted) / F.col("peers")
+    network_day = Window.partitionBy("date_complete", "capteur")
+    zones = (
+        days.groupBy(*zone_day)
+        .agg(F.sum(trusted).alias("zone_total"), F.count(trusted).alias("zone_count"))
+        .withColumns({f"network_{part}": F.sum(f"zone_{part}").over(network_day) for part in ("total", "count")})
+    )
+    network = F.try_divide(F.col("network_total") - trusted, F.col("network_count") - 1)
+    peers_total = F.col("zone_total") - trusted + _NETWORK_AS_PEERS * network
     history = Window.partitionBy("id_station", "capteur").orderBy("day")
     offset = F.col("offset")
 
-    def mean_offset(first: int, last: int, min_days: int) -> Column:
-        """The mean from ``first`` to ``last`` days ago, as the difference of two running totals."""
+    def period(first: int, last: int) -> tuple[Column, Column]:
+        """The mean offset from ``first`` to ``last`` days ago and its relative variance, from two running totals."""
         inner, outer = (history.rangeBetween(Window.unboundedPreceding, -ago) for ago in (last, first + 1))
-        count = F.count(offset).over(inner) - F.count(offset).over(outer)
-        amount = F.sum(offset).over(inner) - F.coalesce(F.sum(offset).over(outer), F.lit(0.0))
-        return F.when(count >= min_days, amount / count)
+        variance = F.try_divide(F.lit(1), F.count(offset).over(inner) - F.count(offset).over(outer))
+        return (F.sum(offset).over(inner) - F.coalesce(F.sum(offset).over(outer), F.lit(0.0))) * variance, variance
 
+    recent, recent_variance = period(_RECENT_DAYS - 1, 0)
+    earlier, earlier_variance = period(_RECENT_DAYS + _EARLIER_DAYS - 1, _RECENT_DAYS)
     return (
         with_day_number(lookup(days, materialise(zones, "zone-departures"), zone_day))
-        .withColumn("offset", F.when(F.col("peers") >= sensitivity.min_peers, trusted - peers_departure))
+        .withColumn("offset", trusted - F.try_divide(peers_total, F.col("zone_count") - 1 + _NETWORK_AS_PEERS))
         .withColumns(
             {
-                "shift": F.abs(mean_offset(6, 0, min_days=5) - mean_offset(66, 7, min_days=20)),
+                "shift": F.abs(recent - earlier),
+                "precision": F.sqrt((1 / _RECENT_DAYS + 1 / _EARLIER_DAYS) / (recent_variance + earlier_variance)),
                 "wobble": F.abs(offset - F.lag(offset).over(history)),
             }
         )
@@ -134,17 +151,19 @@ def sensor_faults(readings: DataFrame, stations: DataFrame, sensitivity: Sensiti
     repeat_chance = (usual(F.sum, "repeats") + 1) / (usual(F.sum, "readings") + 20)
     odds = F.when(F.col("frozen"), F.col("run_repeats") * -F.log10(repeat_chance))
     spike = F.when(F.col("capteur") != "wind_speed", F.try_divide("jump", usual(F.avg, "step")))
+    trust = usual(F.count, "wobble") / (usual(F.count, "wobble") + _CHANGES_FOR_HALF_TRUST)
+    drift = trust * F.col("precision") * F.try_divide("shift", usual(F.avg, "wobble"))
     evidence = {
         "bloqué": (F.col("run_hours"), odds / sensitivity.stuck_odds),
         "pic": (F.col("jump"), spike / sensitivity.spike_steps),
-        "dérive": (F.col("shift"), F.try_divide("shift", usual(F.avg, "wobble")) / sensitivity.drift_steps),
+        "dérive": (F.col("shift"), drift / sensitivity.drift_steps),
     }
     suspicions = (
         F.struct(F.lit(fault).alias("defaut"), size.cast("double").alias("ampleur"), score.alias("score"))
         for fault, (size, score) in evidence.items()
     )
     return (
-        _with_drift(days, sensitivity)
+        _with_drift(days)
         .withColumn("suspicions", F.array(*suspicions))
         .select("id_station", "zone_geo", "date_complete", "capteur", F.inline("suspicions"))
         .where(F.col("score") >= 1)

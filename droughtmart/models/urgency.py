@@ -1,5 +1,6 @@
 """The chance that a station under surveillance becomes urgent within a week."""
 
+import logging
 from datetime import date, timedelta
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -16,6 +17,8 @@ from droughtmart.operators.star import STATION_DAY, station_history, trailing_su
 from droughtmart.rules import valid
 from droughtmart.sources.scratch import materialise
 
+log = logging.getLogger(__name__)
+
 HORIZON_DAYS = 7
 
 _THRESHOLDS = {
@@ -58,6 +61,7 @@ def examples(days: DataFrame, stations: DataFrame) -> DataFrame:
 def learn(training: DataFrame) -> PipelineModel | None:
     """A logistic regression on ``examples``; None unless they have both outcomes."""
     if training.select("devient_urgent").distinct().count() < 2:
+        log.warning("The history lacks one of the outcomes; nearness to a threshold stands in for a model.")
         return None
     assembler = VectorAssembler(inputCols=list(_features()), outputCol="features")
     labelled = training.withColumn("label", F.col("devient_urgent").cast("double"))
