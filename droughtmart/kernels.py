@@ -1,6 +1,7 @@
-"""The two computations that run in NumPy, each on a bounded piece of data that Spark hands to a task."""
+"""The few computations that run in NumPy, each on a bounded piece of data that Spark hands to a task."""
 
 import sys
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -28,42 +29,37 @@ def label_block(links: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"block": links["block"].iloc[0], "node": nodes, "root": nodes[root]})
 
 
-def _equation_row(source: pd.DataFrame, days: np.ndarray, matrix: np.ndarray, target: np.ndarray) -> pd.DataFrame:
-    key = source[["zone_geo", "chunk"]].iloc[0]
-    return pd.DataFrame([{**key, "days": days, "matrix": matrix.tobytes(), "target": target}])
-
-
-def date_equations(series: pd.DataFrame) -> pd.DataFrame:
-    """Some stations' share of their zone's normal equations for date effects, station effects eliminated."""
-    days, column = np.unique(np.concatenate(series["days"].tolist()), return_inverse=True)
-    lengths = series["nb_jours"].to_numpy()
-    station = np.repeat(np.arange(len(series)), lengths)
-    reported = np.zeros((len(series), len(days)))
-    reported[station, column] = 1
-    matrix = np.diag(reported.sum(axis=0)) - reported.T @ (reported / lengths[:, None])
-    deviations = np.concatenate(series["values"].tolist()) - series["moyenne_brute"].to_numpy()[station]
-    return _equation_row(series, days, matrix, np.bincount(column, weights=deviations))
-
-
-def add_equations(shares: pd.DataFrame) -> pd.DataFrame:
-    """The sum of several shares from ``date_equations``, over the union of their dates."""
-    days = np.unique(np.concatenate(shares["days"].tolist()))
-    matrix, target = np.zeros((len(days), len(days))), np.zeros(len(days))
-    for share in shares.itertuples():
-        index = np.searchsorted(days, share.days)
-        matrix[np.ix_(index, index)] += np.frombuffer(share.matrix).reshape(len(index), -1)
-        target[index] += share.target
-    return _equation_row(shares, days, matrix, target)
-
-
-def date_effects(shares: pd.DataFrame) -> pd.DataFrame:
-    """Solve one zone's equations for the date effects that average 0 within each linked group of dates.
-
-    The equations leave each group's level free. Adding the group's averaging matrix pins it at 0.
-    """
-    zone = add_equations(shares).iloc[0]
-    matrix = np.frombuffer(zone["matrix"]).reshape(len(zone["days"]), -1)
-    group = lowest_connected(len(matrix), *np.nonzero(matrix))
-    together = group[:, None] == group
-    effects = np.linalg.solve(matrix + together / together.sum(axis=0), zone["target"])
-    return pd.DataFrame({"zone_geo": zone["zone_geo"], "day": zone["days"], "effect": effects})
+def _entries(series: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For some stations' lists of ``dates``: each list's length, and every entry's station and date."""
+    lengths = series["dates"].map(len).to_numpy()
+    return lengths, np.repeat(np.arange(len(series)), lengths), np.concatenate(series["dates"].tolist())
+
+
+def station_departures(batches: Iterator[pd.DataFrame], effects: np.ndarray) -> Iterator[pd.DataFrame]:
+    """For each date, the sum over a task's stations of its effect less the mean effect of that station's dates."""
+    total = np.zeros(len(effects))
+    for series in batches:
+        lengths, station, date = _entries(series)
+        usual = np.bincount(station, effects[date]) / lengths
+        total += np.bincount(date, effects[date] - usual[station], len(effects))
+    yield pd.DataFrame({"date": np.flatnonzero(total), "total": total[total != 0]})
+
+
+def linked_dates(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
+    """For each date, the lowest that a task's stations link it to, unless that is the date itself."""
+    dates = root = np.arange(size)
+    for series in batches:
+        lengths, station, date = _entries(series)
+        first = date[np.cumsum(lengths) - lengths][station]
+        root = lowest_connected(size, np.concatenate([dates, date]), np.concatenate([root, first]))
+    yield pd.DataFrame({"date": dates[dates != root], "root": root[dates != root]})
+
+
+def mean_of(effects: np.ndarray) -> Callable[[pd.Series], pd.Series]:
+    """A function from lists of dates to the mean effect of each list."""
+
+    def means(dates: pd.Series) -> pd.Series:
+        lengths, station, date = _entries(dates.to_frame("dates"))
+        return pd.Series(np.bincount(station, effects[date]) / lengths)
+
+    return means

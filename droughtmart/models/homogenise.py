@@ -1,66 +1,91 @@
 """Station means that can be compared although the stations reported on different days.
 
 Within a zone, a day's maximum is modelled as a station effect plus a date effect. Eliminating the
-station effects leaves one equation per date, to which every station adds a share. Chunks of stations
-work out their shares in parallel, a tree adds them up, and each zone's system is solved exactly.
-
-A task holds one chunk of stations or a few square matrices with one row per date (2 MB for 16 months,
-100 MB for ten years). Neither grows with the number of stations in a zone.
+station effects leaves one equation per zone and date. Their matrix is never built: conjugate gradients
+only need its product with a vector, which is one pass over the stations, spread over any number of tasks.
+The driver and each task hold a few numbers per zone and date, however many stations there are.
 """
 
+from collections.abc import Callable
+from functools import partial
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from droughtmart import kernels
 from droughtmart.functions.numeric import mean
 from droughtmart.operators.joins import lookup
-from droughtmart.operators.star import with_day_number, with_station
+from droughtmart.operators.keys import number_rows
+from droughtmart.operators.star import with_station
 from droughtmart.rules import in_range
 from droughtmart.sources.scratch import materialise
 
-_SHARES_PER_TASK = 8
-_SHARE = "zone_geo string, chunk bigint, days array<int>, matrix binary, target array<double>"
+# The solve ends when no date's mean residual is above this, in degrees.
+_TOLERANCE = 1e-10
 
 
-def _date_effects(series: DataFrame, stations_per_chunk: int) -> DataFrame:
-    chunk_counts = series.groupBy("zone_geo").agg(F.ceil(F.count("*") / stations_per_chunk).alias("chunks"))
-    chunk_counts = materialise(chunk_counts, "zone-chunks")
-    shares = (
-        lookup(series, chunk_counts, "zone_geo")
-        .withColumn("chunk", F.pmod(F.xxhash64("id_station"), "chunks"))
-        .groupBy("zone_geo", "chunk")
-        .applyInPandas(kernels.date_equations, _SHARE)
-    )
-    most_shares = chunk_counts.agg(F.max("chunks")).first()[0] or 0
-    while most_shares > _SHARES_PER_TASK:
-        parents = shares.withColumn("chunk", F.floor(F.col("chunk") / _SHARES_PER_TASK))
-        shares = parents.groupBy("zone_geo", "chunk").applyInPandas(kernels.add_equations, _SHARE)
-        most_shares /= _SHARES_PER_TASK
-    return shares.groupBy("zone_geo").applyInPandas(kernels.date_effects, "zone_geo string, day int, effect double")
+def _by_date(totals: DataFrame, size: int) -> np.ndarray:
+    """The sums of ``total`` for the dates 0 to ``size - 1``."""
+    sums = totals.groupBy("date").agg(F.sum("total")).toArrow()
+    return np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), size)
+
+
+def _conjugate_gradients(product: Callable, target: np.ndarray, scale: np.ndarray, max_passes: int) -> np.ndarray:
+    """A solution of ``product(x) = target`` for a semidefinite product whose diagonal is about ``scale``."""
+    solution, direction, residual, previous = np.zeros(len(target)), np.zeros(len(target)), target, 1.0
+    for _ in range(max_passes):
+        if np.abs(residual / scale).max(initial=0) <= _TOLERANCE:
+            return solution
+        energy = residual @ (residual / scale)
+        direction = residual / scale + energy / previous * direction
+        image = product(direction)
+        step = energy / (direction @ image)
+        solution, residual, previous = solution + step * direction, residual - step * image, energy
+    raise ArithmeticError(f"The date effects did not converge in {max_passes} passes.")
+
+
+def _date_effects(series: DataFrame, reporters: np.ndarray, max_passes: int) -> np.ndarray:
+    """The effect of each numbered date, averaging 0 within each group of dates that stations link."""
+    size, lists = len(reporters), series.select("dates")
+
+    def product(effects: np.ndarray) -> np.ndarray:
+        shares = lists.mapInPandas(partial(kernels.station_departures, effects=effects), "date bigint, total double")
+        return _by_date(shares, size)
+
+    entries = series.selectExpr("moyenne_brute", "inline(arrays_zip(dates, maxima))")
+    target = _by_date(entries.selectExpr("dates AS date", "maxima - moyenne_brute AS total"), size)
+    links = lists.mapInPandas(partial(kernels.linked_dates, size=size), "date bigint, root bigint").distinct().toArrow()
+    group = kernels.lowest_connected(size, links["date"].to_numpy(), links["root"].to_numpy())
+
+    def centred(values: np.ndarray) -> np.ndarray:
+        return values - np.bincount(group, values)[group] / np.bincount(group)[group]
+
+    return centred(_conjugate_gradients(product, centred(target), reporters, max_passes))
 
 
-def adjusted_means(days: DataFrame, stations: DataFrame, stations_per_chunk: int = 2000) -> DataFrame:
+def adjusted_means(days: DataFrame, stations: DataFrame, max_passes: int = 500) -> DataFrame:
     """Each known station's raw mean maximum, and the mean it would have over all the dates of its group.
 
-    A group is the stations of a zone that shared dates link, directly or through others.
+    A group is the stations of a zone that shared dates link, directly or through others. Stations that
+    mostly overlap need about ten passes; if ``max_passes`` do not suffice, ``ArithmeticError`` is raised.
     """
     heat = F.col("temperature_max")
+    placed = with_station(days.where(in_range("temperature_max")), stations, "zone_geo")
+    kept = materialise(placed.select("id_station", heat, F.struct("zone_geo", "date_complete").alias("key")), "maxima")
+    numbered = number_rows(kept.groupBy("key").count(), "key", "date").withColumn("date", F.col("date") - 1)
     series = (
-        with_day_number(days.where(in_range("temperature_max")))
-        .repartition("id_station")
+        lookup(kept, numbered.select("key", "date"), "key")
         .groupBy("id_station")
-        .agg(
-            F.count("*").alias("nb_jours"),
-            mean(heat).alias("moyenne_brute"),
-            F.collect_list(F.struct("day", heat.cast("double").alias("value"))).alias("history"),
-        )
-        .withColumns({"days": F.col("history.day"), "values": F.col("history.value")})
-        .drop("history")
+        .agg(mean(heat).alias("moyenne_brute"), F.collect_list(F.struct("date", heat)).alias("history"))
+        .selectExpr("id_station", "moyenne_brute", "history.date AS dates", "history.temperature_max AS maxima")
+        .transform(materialise, "station-series")
     )
-    series = materialise(with_station(series, stations, "zone_geo"), "station-series")
-    effects = materialise(_date_effects(series, stations_per_chunk), "date-effects")
-    return (
-        lookup(series.withColumn("day", F.explode("days")), effects, ["zone_geo", "day"])
-        .groupBy("id_station", "nb_jours", "moyenne_brute")
-        .agg((F.col("moyenne_brute") - F.avg("effect")).alias("moyenne_ajustee"))
+    reporters = numbered.select("date", "count").toArrow().sort_by("date")["count"].to_numpy()
+    effects = _date_effects(series, reporters, max_passes)
+    return series.select(
+        "id_station",
+        F.size("dates").cast("bigint").alias("nb_jours"),
+        "moyenne_brute",
+        (F.col("moyenne_brute") - F.pandas_udf(kernels.mean_of(effects), "double")("dates")).alias("moyenne_ajustee"),
     )

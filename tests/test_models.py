@@ -133,7 +133,8 @@ def test_adjusted_means_match_the_full_two_way_fit(spark, data_dir):
     assert found.moyenne_ajustee.to_dict() == pytest.approx(adjusted_by_brute_force(kept), rel=1e-8)
 
 
-def test_adjusted_means_follow_long_chains_and_separate_groups_across_many_chunks(spark):
+def test_adjusted_means_follow_long_chains_and_separate_groups_across_many_batches(spark, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
     draw = random.Random(1)
     chain = [(number, when) for number in range(1, 41) for when in range(2 * number, 2 * number + 3)]
     alike = [(number, when) for number in (50, 51) for when in (200, 201, 205)]
@@ -141,8 +142,9 @@ def test_adjusted_means_follow_long_chains_and_separate_groups_across_many_chunk
     kept["value"] = [draw.randrange(400) / 10 for _ in range(len(kept))]
     facts = [fact(row.day, row.id_station, temperature_max=row.value) for row in kept.itertuples()]
     stations = frame(spark, STATIONS, [station(number) for number in range(70)])
-    found = homogenise.adjusted_means(days_of(spark, facts), stations, stations_per_chunk=2).toPandas()
-    found = found.set_index("id_station")
+    with pytest.raises(ArithmeticError, match="3 passes"):
+        homogenise.adjusted_means(days_of(spark, facts), stations, max_passes=3)
+    found = homogenise.adjusted_means(days_of(spark, facts), stations).toPandas().set_index("id_station")
     assert found.moyenne_ajustee.to_dict() == pytest.approx(adjusted_by_brute_force(kept), rel=1e-7)
     np.testing.assert_allclose(found.moyenne_ajustee[[50, 51, 60]], found.moyenne_brute[[50, 51, 60]])
 
@@ -222,6 +224,18 @@ def test_forecast_covers_every_day_after_a_valid_one_and_beats_repeating_it(spar
     assert abs(predicted - actual).mean() < 0.97 * abs(repeated - actual).mean()
 
 
+@pytest.mark.parametrize("examples", [0, 1, 76, 1000])
+def test_forecast_is_the_same_ridge_regression_for_any_length_of_history(spark, small_data, examples):
+    tables = open_tables(spark, small_data)
+    eves = forecast.eves(tables.station_days, tables.stations)
+    training = eves.orderBy("date_complete", "id_station").limit(examples)
+    rows = np.array(tuples(training, *forecast.FEATURES, "change")).reshape(examples, len(forecast.FEATURES) + 1)
+    design = np.column_stack([np.ones(examples), rows[:, :-1]])
+    expected = np.linalg.solve(design.T @ design + forecast.RIDGE_PENALTY * np.eye(7), design.T @ rows[:, -1])
+    model = forecast.learn(training)
+    assert [model.intercept, *(model[f"coef_{name}"] for name in forecast.FEATURES)] == pytest.approx(expected)
+
+
 def changed_from(days, first_changed: date):
     later = F.col("date_complete") >= first_changed
     return days.withColumn("temperature_max", F.col("temperature_max") + F.when(later, 5).otherwise(0))
@@ -323,3 +337,18 @@ def test_sensor_faults_finds_the_planted_faults_and_nothing_else(spark):
     assert stuck == [day(41), day(43)]
     assert spike == [day(50), day(50)]
     assert day(95) < drift[0] < day(115) and drift[1] == day(120)
+
+
+def test_drift_is_found_in_zones_of_one_and_two_stations_and_in_a_sparse_history(spark):
+    # Made-up weather, with a drift planted in stations 0 and 2. Station 2 has half the days, so needs a larger one.
+    draw, readings = random.Random(3), []
+    for number in range(1, 101):
+        weather = 20 + draw.gauss(0, 3)
+        for id_station in (n for n in range(9) if n != 2 or number % 2):
+            drift = max(0, number - 80) * {0: 0.2, 2: 0.3}.get(id_station, 0)
+            readings.append(reading(id_station, f"{day(number)} 12:00", round(weather + drift + draw.gauss(0, 0.5), 2)))
+    zones = ["Pair", "Pair", "Alone", *["Varzane"] * 6]
+    stations = frame(spark, STATIONS, [station(number, zone_geo=zone) for number, zone in enumerate(zones)])
+    found = sensor_faults.sensor_faults(frame(spark, READINGS, readings), stations).collect()
+    assert {(row.id_station, row.defaut) for row in found} == {(0, "dérive"), (2, "dérive")}
+    assert min(row.date_complete for row in found) > day(80)
