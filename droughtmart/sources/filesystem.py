@@ -18,6 +18,10 @@ class Folder:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def location(self) -> str:
+        """The folder's full URI, which is the same however its path was spelt."""
+        return self._fs.makeQualified(self._hadoop_path(self.root)).toString()
+
     def _locate(self, name: str):
         return self._hadoop_path(self.path(name))
 
@@ -44,6 +48,7 @@ class Folder:
 
     def rename(self, name: str, new_name: str) -> None:
         """Rename an entry; raise ``FileExistsError`` instead of replacing another."""
+        self._fs.mkdirs(self._locate(new_name).getParent())
         if self.exists(new_name) or not self._fs.rename(self._locate(name), self._locate(new_name)):
             raise FileExistsError(self.path(new_name))
 

@@ -15,9 +15,11 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +37,11 @@ log = logging.getLogger(__name__)
 # A larger write first gathers each partition's rows, splitting large partitions over several tasks.
 # Otherwise every one of its many tasks could leave a small file in every partition.
 GATHER_ABOVE_BYTES = 1024**3
+# A partition that appends have spread over more folders than this is worth rewriting.
+MAX_FOLDERS_PER_PARTITION = 16
+
+# For each session, the views that follow a store: by name, the store's location and how to build the view.
+_views: WeakKeyDictionary[SparkSession, dict[str, tuple[str, Callable[[], DataFrame]]]] = WeakKeyDictionary()
 
 
 def _version_file(number: int) -> str:
@@ -61,7 +68,7 @@ def partition_name(table: Table) -> Column:
 
 
 def partitions_touched(table: Table, rows: DataFrame) -> set[str]:
-    """The partitions of ``table`` that ``rows`` fall in: at most one name per month of the calendar."""
+    """The partitions of ``table`` that ``rows`` fall in: at most one name per day of the calendar."""
     partitions = rows.withColumns(_levels(table)).select(*table.partition_by).distinct()
     return {name for (name,) in partitions.select(partition_name(table)).collect()}
 
@@ -145,13 +152,37 @@ class Change(Version):
         self._point(table, schema, kept + written)
         return self._load(table, schema, written)
 
+    def compact(self, table: Table) -> None:
+        """Rewrite the partitions that have gathered too many folders."""
+        folders = Counter(map(_partition_of, self._folders(table)))
+        if scattered := {name for name, count in folders.items() if count > MAX_FOLDERS_PER_PARTITION}:
+            self.replace_partitions(table, self.read(table, scattered).hint("rebalance"))
+
+    def stage(self, table: Table, rows: DataFrame, batch: Column) -> dict[str, list[str]]:
+        """Write rows in one pass without adding them to the table, and return the folders of each ``batch``.
+
+        A batch's name is made of digits. This change or a later one can then ``adopt`` the batches one by one.
+        """
+        prefix, levels = f"{uuid.uuid4().hex}-", _levels(table)
+        named = formats.conform(rows.withColumn("write", F.concat(F.lit(prefix), batch)), table, "write")
+        writer = formats.writer(named.withColumns(levels).hint("rebalance", "write", *levels), table.file_format)
+        writer.save(self.folder.path(table.name), mode="append", partitionBy=["write", *levels])
+        batches = defaultdict(list)
+        for name in self.folder.glob("/".join([f"{table.name}/write={prefix}*", *(f"{level}=*" for level in levels)])):
+            batches[_write_of(name).rpartition("-")[2]].append(name)
+        return batches
+
+    def adopt(self, table: Table, folders: list[str]) -> None:
+        """Add folders that are already written to a declared table."""
+        self._point(table, table.schema, self._folders(table) + folders)
+
     def split(self, rows: DataFrame, passes: Column, accepted: Table, rejected: Table) -> None:
-        """Replace two declared, unpartitioned tables in one pass over ``rows``, which has the columns of both."""
+        """Append to two declared, unpartitioned tables in one pass over ``rows``, which has the columns of both."""
         target = f"{accepted.name}/write={uuid.uuid4().hex}"
         routed = rows.withColumn("_table", F.when(passes, accepted.name).otherwise(rejected.name))
         routed.write.partitionBy("_table").parquet(self.folder.path(target))
         for table in (accepted, rejected):
-            self._point(table, table.schema, self.folder.glob(f"{target}/_table={table.name}"))
+            self.adopt(table, self.folder.glob(f"{target}/_table={table.name}"))
 
     def note(self, **values: object) -> None:
         """Log small JSON values and publish them with the tables; they stay until noted anew."""
@@ -195,6 +226,16 @@ class Store:
         """The table as it is published now."""
         return self.current().read(table)
 
+    def offer_view(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """Register a view and return its rows. It is built anew whenever this session publishes to the store."""
+        rows = build()
+        rows.createOrReplaceTempView(name)
+        views = _views.setdefault(self.spark, {})
+        # Views are rebuilt in the order offered, so one may be defined over those before it.
+        views.pop(name, None)
+        views[name] = (self.folder.location(), build)
+        return rows
+
     def stale_folders(self) -> list[str]:
         """The folders that the current version does not use: earlier versions, and failed or running writes."""
         listed = {name for table in self.current().tables.values() for name in table["folders"]}
@@ -218,3 +259,6 @@ class Store:
         except FileExistsError as taken:
             raise ConcurrentChangeError(f"{self.folder.root} changed during run {change.run_id}") from taken
         log.info("run %s: published version %d of %s", change.run_id, change.number, self.folder.root)
+        for name, (location, build) in list(_views.get(self.spark, {}).items()):
+            if location == self.folder.location():
+                build().createOrReplaceTempView(name)

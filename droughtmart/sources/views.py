@@ -1,28 +1,45 @@
 """The warehouse as SQL views, for those who would rather write their own queries."""
 
-from pyspark.sql import SparkSession
+from functools import partial
 
-from droughtmart.operators.dashboard import alert_priorities, dashboard
-from droughtmart.schemas import ALERT_VIEW, DASHBOARD, STAR_TABLES
+from pyspark.sql import DataFrame, SparkSession
+
+from droughtmart.functions import kpis
+from droughtmart.operators.dashboard import dashboard
+from droughtmart.schemas import ALERT_VIEW, DASHBOARD, STAR_TABLES, Table
 from droughtmart.sources.audit import AUDIT
 from droughtmart.sources.store import Store
 from droughtmart.sources.tables import open_tables
 
+ALERT_VIEW_SQL = f"""
+    SELECT nom_station, ville, zone_geo, date_complete, temperature_max, idhc_30j, jours_sans_pluie, score_risque,
+           severity_index, code_couleur,
+           IF(temperature_max > {kpis.HEAT_ALERT} OR idhc_30j > {kpis.DEFICIT_CRITICAL}
+              OR score_risque > {kpis.SCORE_CRITICAL}, 'URGENT', 'SURVEILLANCE') AS priorite
+    FROM fait_releves_climatiques
+    JOIN dim_temps USING (id_temps)
+    JOIN dim_station USING (id_station)
+    LEFT JOIN dim_alerte USING (id_alerte)
+    ORDER BY priorite DESC, score_risque DESC NULLS FIRST, date_complete, nom_station
+"""
+
 
 def register_views(spark: SparkSession, data_dir: str) -> None:
     """Offer the five tables, the audit table, ``mv_dashboard_kpis`` and ``v_alertes_urgentes`` to ``spark.sql``.
 
-    All views show the version that is current now; call again to see a later load. The dashboard is
-    the stored one, or is computed on the fly for a folder that has none.
+    The views follow every load that this session publishes to the folder; call again to see one that another
+    application has published. The dashboard is the stored one, or is computed on the fly for a folder that has none.
     """
-    tables = open_tables(spark, data_dir)
-    published = Store(spark, data_dir).current()
-    star = tables.star
-    views = {
-        **{table.name: tables.read(table) for table in STAR_TABLES},
-        AUDIT.name: published.read(AUDIT),
-        DASHBOARD.name: published.read(DASHBOARD) if published.has(DASHBOARD) else dashboard(star),
-        ALERT_VIEW: alert_priorities(star.facts, star.calendar, star.stations, star.alerts),
-    }
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
+    store = Store(spark, data_dir)
+
+    def read(table: Table) -> DataFrame:
+        return open_tables(spark, data_dir).read(table)
+
+    def any_dashboard() -> DataFrame:
+        return store.read(DASHBOARD) if store.current().has(DASHBOARD) else dashboard(open_tables(spark, data_dir).star)
+
+    for table in STAR_TABLES:
+        store.offer_view(table.name, partial(read, table))
+    store.offer_view(AUDIT.name, partial(store.read, AUDIT))
+    store.offer_view(DASHBOARD.name, any_dashboard)
+    store.offer_view(ALERT_VIEW, partial(spark.sql, ALERT_VIEW_SQL))

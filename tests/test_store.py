@@ -72,6 +72,18 @@ def test_replacing_partitions_leaves_the_files_of_the_others(spark, store):
     assert [f"file://{folder}" for folder in store.stale_folders()] == list(replaced)
 
 
+def test_compacting_rewrites_only_the_scattered_partitions(spark, store, monkeypatch):
+    monkeypatch.setattr("droughtmart.sources.store.MAX_FOLDERS_PER_PARTITION", 2)
+    with store.change() as change:
+        for facts in ([fact(1), fact(40)], [fact(2), fact(41)], [fact(3)]):
+            change.append(FACTS, frame(spark, FACTS, facts))
+        before = set(change.paths(FACTS))
+        change.compact(FACTS)
+    after = set(store.current().paths(FACTS))
+    assert (len(before), len(after), len(before & after)) == (5, 3, 2)
+    assert sorted(tuples(store.read(FACTS), "id_temps")) == [(1,), (2,), (3,), (40,), (41,)]
+
+
 def test_the_latest_version_is_found_after_older_version_files_have_expired(spark, store):
     for number in range(12):
         with store.change() as change:
