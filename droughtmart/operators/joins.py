@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from droughtmart.sizing import fits_in
+from droughtmart.sizing import fits_in, row_size, stored_size
 from droughtmart.sources.scratch import materialise
 
 # The session setting for the largest dimension to broadcast, in bytes, and its default.
@@ -16,17 +16,24 @@ BROADCAST_LIMIT_BYTES = 16 * 1024**2
 _MAX_HOT_KEYS = 1000
 
 
-def _is_small(dimension: DataFrame) -> bool:
-    limit = dimension.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(BROADCAST_LIMIT_BYTES))
-    return fits_in(dimension, int(limit))
+def _is_small(dimension: DataFrame, count: int | None = None) -> bool:
+    limit = int(dimension.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(BROADCAST_LIMIT_BYTES)))
+    return fits_in(dimension, limit) if count is None else count * row_size(dimension) <= limit
 
 
-def lookup(rows: DataFrame, dimension: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, dimension: DataFrame, on: str | list[str], how: str = "inner", count: int | None = None
+) -> DataFrame:
     """Join ``rows`` to a dimension: by broadcast while its size is within the limit, by shuffle beyond.
 
     This suits a dimension that does not grow with the data, or rows already reduced to a few per key.
+    Where a dimension of fixed-width columns is a small part of its files, pass its known row ``count``.
     """
-    return rows.join(F.broadcast(dimension) if _is_small(dimension) else dimension, on, how)
+    if _is_small(dimension, count):
+        return rows.join(F.broadcast(dimension), on, how)
+    # Spark would broadcast well-compressed files by itself. What it takes for large it may still measure at run time.
+    misjudged = stored_size(dimension) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return join_large(rows, dimension, on, how) if misjudged else rows.join(dimension, on, how)
 
 
 def _hot_keys(rows: DataFrame, key: Column) -> dict[int, int]:
@@ -46,7 +53,9 @@ def lookup_skewed(rows: DataFrame, dimension: DataFrame, on: str | list[str], ho
     """
     keys = [on] if isinstance(on, str) else on
     key = F.xxhash64(*keys)
-    hot = {} if _is_small(dimension) else _hot_keys(rows, key)
+    if _is_small(dimension):
+        return rows.join(F.broadcast(dimension), on, how)
+    hot = _hot_keys(rows, key)
     if not hot:
         return lookup(rows, dimension, on, how)
     is_hot, ways = key.isin(list(hot)), 2 * max(hot.values())

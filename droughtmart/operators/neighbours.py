@@ -54,12 +54,13 @@ def _cells(candidates: DataFrame) -> DataFrame:
     )
 
 
-def _grids_to_walk(cells: DataFrame) -> list[int]:
-    """The grids worth visiting, coarse to fine, chosen from one row of statistics per grid."""
+def _grids_to_walk(cells: DataFrame) -> dict[int, int]:
+    """The grids worth visiting, coarse to fine, with their numbers of cells."""
     statistics = cells.groupBy("grid").agg(F.count("*").alias("cells"), F.max("members").alias("fullest")).collect()
     first = min((row.grid for row in statistics if row.cells <= _FEW), default=0)
     last = max((row.grid for row in statistics if row.fullest <= _FEW), default=0)
-    return [grid for grid in _GRIDS if min(first, last) <= grid <= first]
+    sizes = {row.grid: row.cells for row in statistics}
+    return {grid: sizes.get(grid, 0) for grid in _GRIDS if min(first, last) <= grid <= first}
 
 
 def _within_reach(frontier: DataFrame, wanted: int) -> DataFrame:
@@ -84,16 +85,16 @@ def _within_reach(frontier: DataFrame, wanted: int) -> DataFrame:
     )
 
 
-def _walk(sites: DataFrame, cells: DataFrame, grids: list[int], wanted: int) -> DataFrame:
+def _walk(sites: DataFrame, cells: DataFrame, grids: dict[int, int], wanted: int) -> DataFrame:
     """Each site with the cells of the last grid that hold all of its ``wanted`` nearest candidates."""
     # Sites are few bytes but much work, so they get more tasks than their size would earn them.
     tasks = 2 * sites.sparkSession.sparkContext.defaultParallelism
-    first_cells = cells.where(F.col("grid") == grids[0]).agg(F.collect_list(F.struct("*"))).scalar()
+    first_cells = cells.where(F.col("grid") == max(grids)).agg(F.collect_list(F.struct("*"))).scalar()
     start = sites.repartition(tasks, "site").withColumns({"reach": F.lit(float("inf")), "cells": first_cells})
     frontier = _within_reach(start.select("*", F.inline("cells")), wanted)
-    for grid in grids[1:]:
+    for grid, size in list(grids.items())[1:]:
         children = cells.where(F.col("grid") == grid).withColumn("cell", _cell("child", grid + _BITS_PER_LEVEL))
-        frontier = _within_reach(lookup(frontier, children, "cell"), wanted)
+        frontier = _within_reach(lookup(frontier, children, "cell", count=size), wanted)
     return frontier
 
 
@@ -115,7 +116,7 @@ def nearest_stations(stations: DataFrame, count: int = 3) -> DataFrame:
     cells = materialise(_cells(candidates), "neighbour-cells")
     grids = _grids_to_walk(cells)
     sites = located.groupBy("site").agg(*(F.min(axis).alias(axis) for axis in _AXES))
-    members = candidates.select("id_voisin", "their_site", _cell("their_site", grids[-1]).alias("cell"))
+    members = candidates.select("id_voisin", "their_site", _cell("their_site", min(grids)).alias("cell"))
     ranking = Window.partitionBy("site").orderBy(F.floor(F.col("distance_km") * 1000 + 0.5), "id_voisin")
     nearest_to_site = (
         lookup(_walk(sites, cells, grids, wanted), members, "cell")

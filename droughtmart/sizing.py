@@ -46,6 +46,11 @@ def _rows_in_files(rows: DataFrame) -> int | None:
     return total
 
 
+def row_size(rows: DataFrame) -> int:
+    """The bytes that one row takes in a hash table, going by its types."""
+    return rows._jdf.schema().defaultSize() + _ROW_OVERHEAD_BYTES
+
+
 def fits_in(rows: DataFrame, limit: int) -> bool:
     """Whether ``rows`` take ``limit`` bytes at most, both as stored and as rows times row width.
 
@@ -53,7 +58,7 @@ def fits_in(rows: DataFrame, limit: int) -> bool:
     """
     if stored_size(rows) > limit:
         return False
-    most_rows = limit // (rows._jdf.schema().defaultSize() + _ROW_OVERHEAD_BYTES)
+    most_rows = limit // row_size(rows)
     declared = rows._jdf.queryExecution().optimizedPlan().maxRows()
     bound = declared.get() if declared.isDefined() else _rows_in_files(rows)
     return (bound is not None and bound <= most_rows) or rows.count() <= most_rows
