@@ -2,36 +2,30 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from droughtmart.functions.dates import calendar_attributes
+from droughtmart.operators.joins import lookup
+from droughtmart.operators.keys import highest_id, number_rows
 from droughtmart.rules import RANGES
 
 FIRST_DAY = date(RANGES["annee"][0], 1, 1)
 LAST_DAY = date(RANGES["annee"][1], 12, 31)
 
 
-def _calendar_rows(source: DataFrame, days: Column, last_id: Column) -> DataFrame:
-    """One calendar row per element of ``days``, numbered on from ``last_id``; both aggregate ``source``."""
-    return (
-        source.agg(days.alias("days"), last_id.cast("bigint").alias("last_id"))
-        .select("last_id", F.posexplode("days").alias("position", "day"))
-        .select((F.col("last_id") + F.col("position") + 1).alias("id_temps"), *calendar_attributes(F.col("day")))
-    )
-
-
-def calendar_covering(rows: DataFrame, day: Column) -> DataFrame:
-    """A new calendar from the first to the last ``day`` of ``rows``, with ids from 1 in date order."""
-    return _calendar_rows(rows, F.sequence(F.min(day), F.max(day)), F.lit(0))
+def calendar_of(days: DataFrame) -> DataFrame:
+    """A new calendar of the values of ``date_complete`` that occur. An id is the day's number, from 1 for the first."""
+    day = F.col("date_complete")
+    number = F.datediff(day, days.agg(F.min(day)).scalar()) + 1
+    return days.select(day).distinct().select(number.cast("bigint").alias("id_temps"), *calendar_attributes(day))
 
 
 def missing_days(calendar: DataFrame, first: date = FIRST_DAY, last: date = LAST_DAY) -> DataFrame:
-    """The rows that ``calendar`` lacks from ``first`` to ``last``, with new ids in date order.
-
-    The days of the range fit in one array: the longest calendar allowed has 36,890.
-    """
-    day = F.col("date_complete")
-    present = F.collect_set(F.when(day.between(first, last), day))
-    lacking = F.array_except(F.sequence(F.lit(first), F.lit(last)), present)
-    return _calendar_rows(calendar, F.sort_array(lacking), F.coalesce(F.max("id_temps"), F.lit(0)))
+    """The rows that ``calendar`` lacks from ``first`` to ``last``, with new ids in date order."""
+    every_day = calendar.sparkSession.range((last - first).days + 1).select(
+        F.date_add(F.lit(first), F.col("id").cast("int")).alias("date_complete")
+    )
+    lacking = lookup(every_day, calendar.select("date_complete"), "date_complete", "left_anti")
+    new_id = (highest_id(calendar, "id_temps") + F.col("number")).alias("id_temps")
+    return number_rows(lacking, "date_complete", "number").select(new_id, *calendar_attributes(F.col("date_complete")))

@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 from droughtmart.functions import kpis
 from droughtmart.functions.dates import wall_clock
-from droughtmart.operators.checks import with_references
-from droughtmart.operators.daily import daily_weather, with_alert_id, with_means
-from droughtmart.operators.joins import lookup
+from droughtmart.operators.daily import daily_notices, with_alert_id, with_means
+from droughtmart.operators.joins import join_large, lookup, lookup_skewed
 from droughtmart.operators.keys import highest_id
 from droughtmart.operators.scoring import with_scores
 from droughtmart.operators.spells import with_dry_days
-from droughtmart.operators.star import Star, with_station
+from droughtmart.operators.star import STATION_DAY, Star, with_station
 from droughtmart.operators.stations import with_region
 from droughtmart.operators.validation import VIOLATIONS, breaks_any, with_violations
-from droughtmart.rules import READING_KEY_RULES
+from droughtmart.rules import READING_KEY_RULES, Rule
 from droughtmart.schemas import READINGS, Table, columns
+from droughtmart.sources.scratch import materialise
 
 REJECTED_READINGS = Table("releves_meteo_rejetes", columns(**READINGS.types(), violations=VIOLATIONS))
 
@@ -26,28 +26,35 @@ FEED_GRADE = "Bonne"
 FEED_SOURCE = "ETL Minimal"
 
 
-def unusable_readings(readings: DataFrame, stations: DataFrame) -> DataFrame:
-    """The readings that can be part of no fact, for want of a time or a known station, with the reason."""
-    marked, unknown_station = with_references(readings, st_id=stations.select(F.col("id_station").alias("st_id")))
-    rules = (*READING_KEY_RULES, *unknown_station)
-    return with_violations(marked.where(breaks_any(rules)), rules)
+def unusable_readings(readings: DataFrame, totals: DataFrame, stations: DataFrame) -> DataFrame:
+    """The readings that can be part of no fact, for want of a time or a known station, with the reason.
+
+    Their ``daily_totals`` already tell which stations are unknown. Those are normally few, so the readings
+    are scanned once and not shuffled, however many stations there are.
+    """
+    unknown = lookup(totals.select("id_station").distinct(), stations.select("id_station"), "id_station", "left_anti")
+    unknown = materialise(unknown.selectExpr("id_station AS st_id", "true AS _unknown"), "unknown-stations")
+    rules = (*READING_KEY_RULES, Rule("reference", "st_id", "_unknown"))
+    return with_violations(lookup_skewed(readings, unknown, "st_id", "left").where(breaks_any(rules)), rules)
 
 
-def facts_from_feeds(readings: DataFrame, notifications: DataFrame, star: Star, loaded_at: datetime) -> DataFrame:
-    """One fact per known station and date with a reading, keyed to the dimensions of ``star``.
+def facts_from_feeds(totals: DataFrame, notifications: DataFrame, star: Star, loaded_at: datetime) -> DataFrame:
+    """One fact for each of the readings' ``daily_totals`` at a known station, keyed to the dimensions of ``star``.
 
-    Indicators come from the unrounded measures, which are then stored to one decimal. A fact's id is
-    its place in the grid of station ids and calendar ids, so every run and retry gives the same one.
+    Indicators come from the unrounded measures, which are then stored to one decimal. The stations must have
+    their ``rang`` by id. A fact's id is its place in the grid of those ranks and the calendar ids, so every run
+    and retry gives the same one, and no station id is too large.
     """
-    days = with_alert_id(with_means(daily_weather(readings, notifications), scale=1), star.alerts)
+    weather = join_large(totals, daily_notices(notifications), STATION_DAY, "left")
+    days = with_alert_id(with_means(weather, scale=1), star.alerts)
     days = with_dry_days(days).withColumn("idhc_30j", kpis.deficit_from_rain(F.col("precipitations_jour")))
-    days = with_region(with_station(days, star.stations, "zone_geo"), star.regions)
+    days = with_region(with_station(days, star.stations, "zone_geo", "rang"), star.regions)
     days = lookup(days, star.calendar.select("date_complete", "id_temps"), "date_complete")
     unrounded = ("temperature_max", "temperature_min", "precipitations_jour", "wind_speed_max", "idhc_30j")
     return with_scores(days, kpis.LOADER_FORMULA).withColumns(
         {
             **{name: F.round(name, 1) for name in unrounded},
-            "id_releve": (F.col("id_station") - 1) * highest_id(star.calendar, "id_temps") + F.col("id_temps"),
+            "id_releve": (F.col("rang") - 1) * highest_id(star.calendar, "id_temps") + F.col("id_temps"),
             "qualite_donnee": F.lit(FEED_GRADE),
             "source_donnee": F.lit(FEED_SOURCE),
             "date_chargement": wall_clock(loaded_at),

@@ -5,6 +5,9 @@ accepted record; on the others it gives the reason, and ``texte`` the text at fa
 value of at most 2 GB, so none can dominate an input that is too large to be spread by record.
 """
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
@@ -19,11 +22,16 @@ _BYTE_ORDER_MARK = r"\x{FEFF}"
 _NOTICE_TEXTS = ("type_precip", "severity_index", "alert_msg")
 _REJECTED = columns(nom_fichier=TEXT, numero=INT, motif=TEXT, texte=TEXT)
 
-LANDED_READINGS = Table("releves_recus", columns(nom_fichier=TEXT, **READINGS.types("horodatage", "st_id", *SENSORS)))
+INGESTED_FILES = Table("fichiers_ingeres", columns(nom_fichier=TEXT, empreinte=TEXT))
+LANDED_READINGS = Table(
+    "releves_recus", columns(nom_fichier=TEXT, **READINGS.types("horodatage", "st_id", *SENSORS, "recu_le"))
+)
 REJECTED_READING_LINES = Table("releves_recus_rejetes", _REJECTED)
 LANDED_NOTICES = Table(
     "notifications_recues",
-    columns(nom_fichier=TEXT, **NOTIFICATIONS.types("date_notif", "station_code", "precip_mm", *_NOTICE_TEXTS)),
+    columns(
+        nom_fichier=TEXT, **NOTIFICATIONS.types("date_notif", "station_code", "precip_mm", *_NOTICE_TEXTS, "recu_le")
+    ),
 )
 REJECTED_NOTICES = Table("notifications_recues_rejetees", _REJECTED)
 
@@ -33,18 +41,20 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NOTICE = columns(date=TEXT, station_code=BIGINT, precip_mm=VariantType(), **NOTIFICATIONS.types(*_NOTICE_TEXTS))
 
 
-def _named(files: DataFrame, ending: str) -> DataFrame:
+def named(files: DataFrame, ending: str) -> DataFrame:
+    """The files whose name has this ending."""
     return files.where(F.col("nom_fichier").endswith(ending))
 
 
 def _records(files: DataFrame, records: Column) -> DataFrame:
     """One row per element of ``records``, numbered from 1; where it is null, one row with a null number."""
+    file = ("nom_fichier", "recu_le")
     numbered = (
-        files.select("nom_fichier", records.alias("records"), "contenu")
-        .select("nom_fichier", "records", F.when(F.col("records").isNull(), F.col("contenu")).alias("bad_file"))
-        .select("nom_fichier", "bad_file", F.posexplode_outer("records").alias("position", "record"))
+        files.select(*file, records.alias("records"), "contenu")
+        .select(*file, "records", F.when(F.col("records").isNull(), F.col("contenu")).alias("bad_file"))
+        .select(*file, "bad_file", F.posexplode_outer("records").alias("position", "record"))
         .where(F.col("position").isNotNull() | F.col("bad_file").isNotNull())
-        .select("nom_fichier", (F.col("position") + 1).alias("numero"), F.coalesce("record", "bad_file").alias("texte"))
+        .select(*file, (F.col("position") + 1).alias("numero"), F.coalesce("record", "bad_file").alias("texte"))
     )
     return spread(numbered, "nom_fichier", "numero")
 
@@ -73,7 +83,7 @@ def parse_readings_files(files: DataFrame) -> DataFrame:
     names = READINGS_HEADER.split(",")
     raw = {name: F.col(f"_raw_{name}") for name in names}
     records = (
-        _records(_named(files, ".csv"), lines)
+        _records(named(files, ".csv"), lines)
         .where(F.col("numero").isNull() | ((F.col("numero") > 1) & (line != "")))
         .withColumn("fields", F.split(line, ",", len(names) + 1))
         .withColumns({f"_raw_{name}": _unquoted(F.get(fields, index)) for index, name in enumerate(names)})
@@ -101,12 +111,17 @@ def parse_notification_files(files: DataFrame) -> DataFrame:
     The array is first split into the text of its elements, and each is then read on its own, so a bad
     record cannot spoil its neighbours. Spark stops reading after the first JSON value. To notice text
     beyond it, the file is wrapped in an outer array that must end on a seal made from its hash.
+
+    The elements are taken from a variant, which keeps the quotes of a string and the digits of a number.
+    Only a file too large for a variant is split by the plain reader, which rounds numbers to doubles.
     """
     content, wrapped, notice = F.col("contenu"), F.col("wrapped"), F.col("notice")
     seal = F.xxhash64(content).cast("string")
     sealed = F.concat(F.lit("["), content, F.lit(',["'), seal, F.lit('"]]'))
-    parsed = _named(files, ".json").withColumn("wrapped", F.from_json(sealed, "array<array<string>>", _STRICT_JSON))
-    elements = F.when((F.size(wrapped) == 2) & (F.get(wrapped, 1) == F.array(seal)), F.get(wrapped, 0))
+    parsed = named(files, ".json").withColumn("wrapped", F.from_json(sealed, "array<array<string>>", _STRICT_JSON))
+    well_formed = (F.size(wrapped) == 2) & (F.get(wrapped, 1) == F.array(seal))
+    exact = F.transform(F.try_parse_json(content).try_cast("array<variant>"), lambda element: F.to_json(element))
+    elements = F.when(well_formed, F.coalesce(exact, F.get(wrapped, 0)))
     rain = notice["precip_mm"]
     records = (
         _records(parsed, elements)
@@ -126,3 +141,16 @@ def parse_notification_files(files: DataFrame) -> DataFrame:
         "precip_mm": F.col("precip_mm").isNull() & rain.isNotNull() & ~F.is_variant_null(rain),
     }
     return _with_verdict(records, LANDED_NOTICES, failures)
+
+
+class Feed(NamedTuple):
+    """A kind of landed file: how to tell and read it, and where its records go."""
+
+    ending: str
+    parse: Callable[[DataFrame], DataFrame]
+    accepted: Table
+    rejected: Table
+
+
+READINGS_FILES = Feed(".csv", parse_readings_files, LANDED_READINGS, REJECTED_READING_LINES)
+NOTICE_FILES = Feed(".json", parse_notification_files, LANDED_NOTICES, REJECTED_NOTICES)

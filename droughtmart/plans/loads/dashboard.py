@@ -28,14 +28,16 @@ def _loaded_since(moment: datetime) -> Column:
     return F.col("date_chargement") >= wall_clock(moment)
 
 
-def refresh_months(store: Store, star: Star, loaded_since: datetime) -> set[str]:
+def refresh_months(store: Store, star: Star, loaded_since: datetime, corrections: bool = False) -> set[str]:
     """Rebuild the months that facts loaded since a moment belong to, and return their partition names.
 
+    With ``corrections``, facts that were changed since then count too.
     Whole months are recomputed instead of new rows appended, so repeating the update is harmless.
     The files of other months are neither read nor written.
     """
-    newly_loaded = star._replace(facts=star.facts.where(_loaded_since(loaded_since)))
-    touched = partitions_touched(DASHBOARD, dashboard(newly_loaded))
+    corrected = F.lit(corrections) & (F.col("date_maj") >= wall_clock(loaded_since))
+    news = star._replace(facts=star.facts.where(_loaded_since(loaded_since) | corrected))
+    touched = partitions_touched(DASHBOARD, dashboard(news))
     months = star.calendar.where(partition_name(DASHBOARD).isin(touched))
     with store.change() as change:
         change.replace_partitions(DASHBOARD, dashboard(star.during(months)))
@@ -75,12 +77,17 @@ def publish_dashboard_concurrent(spark: SparkSession, data_dir: str, warehouse_d
 
 
 def refresh_dashboard_incremental(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, last_refresh: datetime = DEFAULT_LAST_REFRESH
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    last_refresh: datetime = DEFAULT_LAST_REFRESH,
+    corrections: bool = False,
 ) -> DataFrame:
     """Bring the stored dashboard up to date by rewriting only the months that newly loaded facts touch.
 
     A warehouse without a dashboard first gets the one that stood at ``last_refresh``. Returns, per month,
-    the rows before and after, the critical rows, and whether the month was rewritten.
+    the rows before and after, the critical rows, and whether the month was rewritten. Pass ``corrections``
+    after a merge, which changes facts without loading them anew.
     """
     star = open_tables(spark, data_dir).star
     store = Store(spark, warehouse_dir)
@@ -88,7 +95,7 @@ def refresh_dashboard_incremental(
     if before.isEmpty():
         earlier = star.facts.where(F.col("date_chargement").isNull() | ~_loaded_since(last_refresh))
         before = refresh(store, star._replace(facts=earlier))
-    rewritten = refresh_months(store, star, last_refresh)
+    rewritten = refresh_months(store, star, last_refresh, corrections)
     final = F.col("final")
     return (
         before.withColumn("final", F.lit(False))

@@ -1,14 +1,11 @@
 """Loading delivered fact and station lines, by appending or by merging."""
 
-import math
-from collections.abc import Sequence
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from droughtmart.errors import DataQualityError
+from droughtmart.errors import ConcurrentChangeError, DataQualityError
 from droughtmart.functions.dates import wall_clock
 from droughtmart.functions.numeric import total
 from droughtmart.operators import deliveries
@@ -17,7 +14,7 @@ from droughtmart.operators.joins import lookup
 from droughtmart.operators.keys import repeated_keys, require_unique, superseded
 from droughtmart.operators.stations import REJECTED_STATIONS, check_station_lines, merge_stations
 from droughtmart.operators.validation import is_sound
-from droughtmart.plans.loads.steps import quarantine
+from droughtmart.plans.loads.steps import not_yet_quarantined, quarantine
 from droughtmart.schemas import FACTS, STATIONS, TEXT, WALL_CLOCK, Table, columns
 from droughtmart.session import together
 from droughtmart.sources.scratch import materialise
@@ -43,50 +40,49 @@ def _as_new_facts(change: Change, checked: DataFrame) -> DataFrame:
     return deliveries.as_facts(checked.where(is_sound()), deliveries.new_fact_id(change.read(FACTS), checked))
 
 
-def _oldest_unfinished(version: Version, lines: DataFrame, count: int) -> Sequence[datetime]:
-    unfinished = lines.select("recu_le").distinct().join(version.read(FINISHED_DELIVERIES), "recu_le", "left_anti")
-    return [row.recu_le for row in unfinished.orderBy("recu_le").take(count)]
-
-
-def _append(change: Change, checked: DataFrame) -> None:
-    finished = checked.select("recu_le", F.lit(change.run_id).alias("run_id")).distinct()
-    together(
-        change.spark,
-        partial(change.append, FACTS, _as_new_facts(change, checked)),
-        partial(quarantine, change, REJECTED_LINES, checked),
-        partial(change.append, FINISHED_DELIVERIES, finished),
+def _stage(draft: Change, checked: DataFrame) -> dict[str, list[tuple[Table, list[str]]]]:
+    """Write a backlog's facts, rejected lines and completion records, and list the folders of each delivery."""
+    # The digits of a time sort as the time does.
+    delivery = F.regexp_replace(F.col("recu_le").cast("string"), r"\D", "")
+    outputs = (
+        (FACTS, _as_new_facts(draft, checked)),
+        (REJECTED_LINES, not_yet_quarantined(draft, REJECTED_LINES, checked)),
+        (FINISHED_DELIVERIES, checked.select("recu_le", F.lit(draft.run_id).alias("run_id")).distinct()),
     )
+    staged = together(draft.spark, *(partial(draft.stage, table, rows, delivery) for table, rows in outputs))
+    return {
+        name: [(table, folders[name]) for (table, _), folders in zip(outputs, staged, strict=True)]
+        for name in sorted(staged[-1])
+    }
 
 
-def append_deliveries(
-    store: Store, tables: Tables, strict: bool = False, stop_after: int | None = None, per_commit: int = 40
-) -> int:
-    """Append the unfinished deliveries, oldest first, and return how many were finished.
+def append_deliveries(store: Store, tables: Tables, strict: bool = False, stop_after: int | None = None) -> int:
+    """Append the unfinished deliveries one by one, oldest first, and return how many were finished.
 
     A delivery is all lines with one ``recu_le``. Its facts, its rejected lines and the record that it
     is finished are published together, so a run can stop at any point and the next one neither loses
-    nor doubles a line. To catch up on a backlog, up to ``per_commit`` deliveries share one pass.
+    nor doubles a line. A backlog is parsed and written in one pass, however many deliveries it has.
 
     If ``strict``, a bad line fails its whole delivery: those before it are kept, and the run raises.
     """
-    lines = tables.delivered_facts
-    allowed = math.inf if stop_after is None else stop_after
-    finished = 0
-    while finished < allowed:
-        wanted = min(per_commit, allowed - finished)
+    draft, lines = Change(store.current()), tables.delivered_facts
+    delivered = lines.select("recu_le").dropna().distinct()
+    waiting = lookup(delivered, draft.read(FINISHED_DELIVERIES), "recu_le", "left_anti")
+    due = materialise(waiting if stop_after is None else waiting.orderBy("recu_le").limit(stop_after), "deliveries")
+    if due.isEmpty():
+        return 0
+    checked = _checked(lookup(lines, due, "recu_le"), tables)
+    failed = checked.where(~is_sound()).agg(F.min("recu_le")).first()[0] if strict else None
+    backlog = _stage(draft, checked.where(F.col("recu_le") < wall_clock(failed)) if failed else checked)
+    for number, delivery in enumerate(backlog.values(), start=draft.number):
         with store.change() as change:
-            group = _oldest_unfinished(change, lines, wanted)
-            if not group:
-                break
-            checked = _checked(lines.where(F.col("recu_le").isin([wall_clock(time) for time in group])), tables)
-            failed = checked.where(~is_sound()).agg(F.min("recu_le")).first()[0] if strict else None
-            _append(change, checked.where(F.col("recu_le") < wall_clock(failed)) if failed else checked)
-        if failed:
-            raise DataQualityError(f"The delivery of {failed} has lines that break the fact rules.")
-        finished += len(group)
-        if len(group) < wanted:
-            break
-    return finished
+            if change.number != number:
+                raise ConcurrentChangeError(f"{store.folder.root} changed during run {draft.run_id}")
+            for table, folders in delivery:
+                change.adopt(table, folders)
+    if failed:
+        raise DataQualityError(f"The delivery of {failed} has lines that break the fact rules.")
+    return len(backlog)
 
 
 def delivery_report(version: Version) -> DataFrame:

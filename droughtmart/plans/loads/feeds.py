@@ -3,18 +3,20 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from droughtmart.operators.calendar import calendar_covering
+from droughtmart.operators.calendar import calendar_of
+from droughtmart.operators.daily import daily_totals
 from droughtmart.operators.facts import REJECTED_READINGS, facts_from_feeds, unusable_readings
-from droughtmart.operators.star import STATION_DAY, with_date
+from droughtmart.operators.keys import number_rows
+from droughtmart.operators.star import STATION_DAY, with_date, with_station
 from droughtmart.operators.validation import violations
 from droughtmart.operators.water import documented_kpis
-from droughtmart.plans.loads.steps import fill_if_empty, validate_and_refresh
+from droughtmart.plans.loads.steps import audit_dimensions, fill_if_empty, validate_and_refresh
 from droughtmart.rules import DEFICIT_WARNING
 from droughtmart.schemas import ALERTS, CALENDAR, DASHBOARD, FACTS, REGIONS, STATIONS, Table
 from droughtmart.session import together
 from droughtmart.sources import audit
+from droughtmart.sources.scratch import materialise
 from droughtmart.sources.store import Store
 from droughtmart.sources.tables import Tables, open_tables
 
@@ -30,24 +32,31 @@ def load_warehouse(
     Readings without a time or a known station are quarantined. Everything is published at once, so
     a load that fails raises, leaves the earlier warehouse in place, and can simply be run again.
 
-    Every fact has its date and station by construction. It lacks its region only if the default region
-    is not listed, which ``strict`` turns from a warning into a failure.
+    The readings, those ingested from files included, are scanned twice: for their daily totals, and for the
+    rejects. The calendar gets the dates that have facts. A dimension row that breaks a rule is logged, and so is a
+    default region that is not listed; ``strict`` turns both into a failure.
     """
-    given = open_tables(spark, data_dir)
+    given = open_tables(spark, data_dir, warehouse_dir)
     readings, stations = given.readings, given.stations
     with Store(spark, warehouse_dir).change() as change:
         stored = Tables(change.read)
         change.truncate(FACTS, DASHBOARD, CALENDAR, STATIONS)
-        together(
+        totals, ranked, *_ = together(
             spark,
-            partial(change.append, CALENDAR, calendar_covering(readings, F.col("horodatage").cast("date"))),
+            partial(materialise, daily_totals(readings), "daily-totals"),
+            partial(number_rows, stations.select("id_station", "zone_geo"), "id_station", "rang"),
             partial(change.append, STATIONS, stations),
             partial(fill_if_empty, change, REGIONS, given.regions),
             partial(fill_if_empty, change, ALERTS, given.alerts),
-            partial(change.replace, REJECTED_READINGS, unusable_readings(readings, stations)),
         )
-        new_facts = facts_from_feeds(readings, given.notifications, stored.star, change.started_at)
-        facts = change.append(FACTS, new_facts)
+        change.append(CALENDAR, calendar_of(with_station(totals, stations)))
+        star = stored.star._replace(stations=ranked)
+        facts, *_ = together(
+            spark,
+            lambda: change.append(FACTS, facts_from_feeds(totals, given.notifications, star, change.started_at)),
+            lambda: change.replace(REJECTED_READINGS, unusable_readings(readings, totals, stations)),
+            partial(audit_dimensions, change, strict),
+        )
         validate_and_refresh(change, strict)
     return with_date(facts, stored.calendar).select(
         *STATION_DAY,
@@ -74,7 +83,7 @@ def load_documented_kpis(spark: SparkSession, data_dir: str, warehouse_dir: str
     The main load only approximates the deficit from one day's rain. Deficits above 500 mm are kept, and
     logged as warnings. Each run replaces the table.
     """
-    tables = open_tables(spark, data_dir)
+    tables = open_tables(spark, data_dir, warehouse_dir)
     rows = documented_kpis(tables.readings, tables.notifications, tables.et0, tables.stations)
     with Store(spark, warehouse_dir).change() as change:
         stored = change.replace(DOCUMENTED_KPIS, rows)

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from droughtmart import rules
 from droughtmart.functions.dates import wall_clock
 from droughtmart.operators import deliveries, exchange, landed, repair
-from droughtmart.operators.checks import dimension_findings
+from droughtmart.operators.joins import lookup
 from droughtmart.operators.keys import require_unique
 from droughtmart.operators.scoring import MISMATCH_RULES, with_kpi_checks
 from droughtmart.operators.star import with_date
 from droughtmart.operators.stations import with_standard_codes
 from droughtmart.operators.validation import is_sound, listed, violations, with_violations
-from droughtmart.plans.loads.steps import fill_if_empty, validate_and_refresh
+from droughtmart.plans.loads.steps import audit_dimensions, fill_if_empty, validate_and_refresh
 from droughtmart.rules import Rule
 from droughtmart.schemas import (
     ALERTS,
@@ -26,10 +26,10 @@ from droughtmart.schemas import (
     REGIONS,
     REQUIRED_KEYS,
     STATIONS,
-    Table,
 )
-from droughtmart.session import together
+from droughtmart.session import setting, together
 from droughtmart.sources import audit, formats
+from droughtmart.sources.filesystem import Folder
 from droughtmart.sources.scratch import fresh_folder, materialise
 from droughtmart.sources.store import Change, Store
 from droughtmart.sources.tables import Tables, open_tables
@@ -54,10 +54,10 @@ class StarFiles(NamedTuple):
     def in_folder(cls, spark: SparkSession, csv_dir: str) -> "StarFiles":
         """The files of a folder that ``export_star_csv`` wrote, or else its four ``<name>.csv``."""
         layouts = (exchange.CALENDAR_FILE, exchange.REGIONS_FILE, exchange.STATIONS_FILE, exchange.FACTS_FILE)
-        export = Store(spark, csv_dir).current()
-        if export.has(exchange.FACTS_FILE):
-            return cls(*(export.paths(layout)[0] for layout in layouts), facts_span_lines=True)
-        return cls(*(export.folder.path(f"{layout.name}.csv") for layout in layouts))
+        folder = Folder(spark, csv_dir)
+        if folder.exists(exchange.FACTS_FILE.name):
+            return cls(*(folder.path(layout.name) for layout in layouts), facts_span_lines=True)
+        return cls(*(folder.path(f"{layout.name}.csv") for layout in layouts))
 
 
 def _load_dimensions(change: Change, files: StarFiles, alerts: DataFrame) -> None:
@@ -100,16 +100,13 @@ def _repaired(lines: DataFrame, stored: Tables) -> DataFrame:
 
 
 def _log_findings(change: Change, checked: DataFrame, repaired: DataFrame) -> None:
-    stored = Tables(change.read)
     mismatches = violations(with_kpi_checks(repaired.where(is_sound())), MISMATCH_RULES, "id_ligne")
-    about_dimensions = dimension_findings(stored.calendar, stored.stations, stored.regions, stored.alerts)
     audit.record(
         change,
         audit.entries(DELIVERED_FACTS, listed(checked, "id_ligne").union(listed(repaired, "id_ligne")), "rejected"),
         audit.entries(DELIVERED_FACTS, repair.replaced_values(repaired, "id_ligne"), "replaced"),
         audit.entries(DELIVERED_FACTS, repair.filled_gaps(repaired, "id_ligne"), "imputed"),
         audit.entries(DELIVERED_FACTS, mismatches, "kept"),
-        *(audit.entries(table, findings, "kept") for table, findings in about_dimensions),
     )
 
 
@@ -128,7 +125,7 @@ def _note_stage_counts(change: Change, checked: DataFrame, repaired: DataFrame)
     )
 
 
-def load_csv_star(store: Store, files: StarFiles, alerts: DataFrame) -> DataFrame:
+def load_csv_star(store: Store, files: StarFiles, alerts: DataFrame, strict: bool = False) -> DataFrame:
     """Replace the star by the one in ``files``, and return the stored facts with their ``id_ligne``.
 
     Lines that cannot be read or keyed are rejected, and of the rest the last per station-day is kept.
@@ -136,7 +133,8 @@ def load_csv_star(store: Store, files: StarFiles, alerts: DataFrame) -> DataFram
     season. What is still out of range or order is rejected too. Rejections, repairs, indicators that
     contradict their own measures and flaws of the dimensions all go to the audit table.
 
-    A repeated id or date in a dimension fails the load, since it would multiply facts.
+    A repeated id or date in a dimension fails the load, since it would multiply facts. If ``strict``, so does
+    any other broken rule of a dimension, such as a repeated station code.
     """
     spark = store.spark
     with store.change() as change:
@@ -144,6 +142,7 @@ def load_csv_star(store: Store, files: StarFiles, alerts: DataFrame) -> DataFram
         _, lines = together(
             spark, partial(_load_dimensions, change, files, alerts), partial(_read_fact_lines, change, files)
         )
+        audit_dimensions(change, strict)
         checked = deliveries.check_lines(
             lines,
             (_MALFORMED_LINE, *deliveries.FORM_RULES),
@@ -164,7 +163,9 @@ def load_csv_star(store: Store, files: StarFiles, alerts: DataFrame) -> DataFram
     return facts
 
 
-def load_star_from_csv(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def load_star_from_csv(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Put the dimensions and the delivered fact lines through the CSV load, with all its checks and repairs.
 
     They are laid out as the files a sender would deliver, and ``load_csv_star`` reads only those.
@@ -175,23 +176,33 @@ def load_star_from_csv(spark: SparkSession, data_dir: str, warehouse_dir: str |
     paths = [f"{inbox}/{table.name}" for table in sources]
     writers = (formats.writer(tables.read(table), "csv") for table in sources)
     together(spark, *(partial(writer.save, path) for writer, path in zip(writers, paths, strict=True)))
-    facts = load_csv_star(Store(spark, warehouse_dir), StarFiles(*paths, facts_span_lines=True), tables.alerts)
+    facts = load_csv_star(Store(spark, warehouse_dir), StarFiles(*paths, facts_span_lines=True), tables.alerts, strict)
     return facts.select(*REQUIRED_KEYS, *FACT_FIELDS, "id_ligne")
 
 
-def _ingest(store: Store, records: DataFrame, accepted: Table, rejected: Table) -> DataFrame:
-    with store.change() as change:
-        change.split(records, F.col("motif").isNull(), accepted, rejected)
-    return change.read(accepted)
+def _ingest(store: Store, files: DataFrame, feed: landed.Feed) -> DataFrame:
+    """Add the records of the files that no earlier run has taken, and return all accepted so far.
+
+    A file is known by its name and content, so one that is sent again adds nothing and a corrected one is read.
+    """
+    identity = landed.INGESTED_FILES.schema.names
+    # Otherwise one record that repeats a key would keep its whole JSON file from being read exactly.
+    with store.change() as change, setting(store.spark, "spark.sql.variant.allowDuplicateKeys", "true"):
+        marked = landed.named(files, feed.ending).withColumn("empreinte", F.sha2("contenu", 256))
+        new = lookup(marked, change.read(landed.INGESTED_FILES), identity, "left_anti")
+        together(
+            store.spark,
+            partial(change.split, feed.parse(new), F.col("motif").isNull(), feed.accepted, feed.rejected),
+            partial(change.append, landed.INGESTED_FILES, new),
+        )
+    return change.read(feed.accepted).drop("recu_le")
 
 
 def ingest_readings_csv(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store the lines of the landed CSV files as typed readings, and quarantine bad lines and files."""
-    records = landed.parse_readings_files(open_tables(spark, data_dir).landed_files)
-    return _ingest(Store(spark, warehouse_dir), records, landed.LANDED_READINGS, landed.REJECTED_READING_LINES)
+    """Add the lines of new CSV files to the readings that the loads use, and quarantine bad lines and files."""
+    return _ingest(Store(spark, warehouse_dir), open_tables(spark, data_dir).landed_files, landed.READINGS_FILES)
 
 
 def ingest_notifications_json(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store the records of the landed JSON files as typed notices, and quarantine bad records and files."""
-    records = landed.parse_notification_files(open_tables(spark, data_dir).landed_files)
-    return _ingest(Store(spark, warehouse_dir), records, landed.LANDED_NOTICES, landed.REJECTED_NOTICES)
+    """Add the records of new JSON files to the notices that the loads use, and quarantine bad records and files."""
+    return _ingest(Store(spark, warehouse_dir), open_tables(spark, data_dir).landed_files, landed.NOTICE_FILES)

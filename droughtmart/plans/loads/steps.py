@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 
 from droughtmart.errors import DataQualityError
 from droughtmart.operators import reports
+from droughtmart.operators.checks import dimension_findings
 from droughtmart.operators.dashboard import dashboard
 from droughtmart.operators.validation import is_sound
 from droughtmart.schemas import DASHBOARD, Table
 from droughtmart.session import together
+from droughtmart.sources import audit
 from droughtmart.sources.store import Change
 from droughtmart.sources.tables import Tables
 
@@ -24,10 +26,23 @@ def fill_if_empty(change: Change, table: Table, offered: DataFrame) -> bool:
     return empty
 
 
+def not_yet_quarantined(change: Change, table: Table, checked: DataFrame) -> DataFrame:
+    """The failing lines with their violations, except those that an earlier run has already set aside."""
+    return checked.where(~is_sound()).join(change.read(table).select("id_ligne"), "id_ligne", "left_anti")
+
+
 def quarantine(change: Change, table: Table, checked: DataFrame) -> None:
-    """Set aside the failing lines with their violations, except those that an earlier run already has."""
-    rejected = checked.where(~is_sound())
-    change.append(table, rejected.join(change.read(table).select("id_ligne"), "id_ligne", "left_anti"))
+    """Set aside the failing lines, each once."""
+    change.append(table, not_yet_quarantined(change, table, checked))
+
+
+def audit_dimensions(change: Change, strict: bool) -> None:
+    """Log the flaws of the new star's dimensions. If ``strict``, any flaw but an unlisted zone fails the load."""
+    stored = Tables(change.read)
+    findings = dimension_findings(stored.calendar, stored.stations, stored.regions, stored.alerts)
+    logged = audit.record(change, *(audit.entries(table, rows, "kept") for table, rows in findings))
+    if strict and (flaw := logged.where("rule != 'reference'").first()):
+        raise DataQualityError(f"{flaw.table_name} breaks a {flaw.rule} rule: {flaw.column_name} = {flaw.bad_value}")
 
 
 def validate_and_refresh(change: Change, strict: bool = True) -> None:

@@ -1,21 +1,23 @@
 """Indicator reports, alert lists, health checks and bulletins."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from droughtmart.operators import bulletins, dashboard, reports
 from droughtmart.schemas import ALERT_VIEW
+from droughtmart.sources.store import Store
 from droughtmart.sources.tables import open_tables
 
 # Reports never read the clock, so that a run can be repeated; a scheduler passes its own date.
 DEFAULT_AS_OF = date(2024, 9, 15)
+DEFICIT_REPORT_DAYS, RECENT_DAYS = 30, 7
 
 
 def water_deficit_by_zone(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Rank the zones by their mean water deficit since 30 days ago, to see where irrigation is due."""
-    tables = open_tables(spark, data_dir)
-    return reports.water_deficit_by_zone(tables.facts, tables.calendar, tables.stations, as_of)
+    tables = open_tables(spark, data_dir, facts_from=as_of - timedelta(DEFICIT_REPORT_DAYS))
+    return reports.water_deficit_by_zone(tables.facts, tables.calendar, tables.stations, as_of, DEFICIT_REPORT_DAYS)
 
 
 def extreme_heat_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,15 +45,18 @@ def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_dashboard(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Show the dashboard since seven days ago, by zone and newest first."""
-    return dashboard.recent_dashboard(open_tables(spark, data_dir).star, as_of)
+    tables = open_tables(spark, data_dir, facts_from=as_of - timedelta(RECENT_DAYS))
+    return dashboard.recent_dashboard(tables.star, as_of, RECENT_DAYS)
 
 
 def alert_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag every fact URGENT or SURVEILLANCE, and offer the list as the view ``v_alertes_urgentes``."""
-    tables = open_tables(spark, data_dir)
-    rows = dashboard.alert_priorities(tables.facts, tables.calendar, tables.stations, tables.alerts)
-    rows.createOrReplaceTempView(ALERT_VIEW)
-    return rows
+
+    def build() -> DataFrame:
+        tables = open_tables(spark, data_dir)
+        return dashboard.alert_priorities(tables.facts, tables.calendar, tables.stations, tables.alerts)
+
+    return Store(spark, data_dir).offer_view(ALERT_VIEW, build)
 
 
 def urgent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

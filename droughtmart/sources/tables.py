@@ -1,14 +1,21 @@
 """The input tables of a job, by name and with their declared schemas."""
 
 from collections.abc import Callable
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from droughtmart import schemas
+from droughtmart.operators.landed import LANDED_NOTICES, LANDED_READINGS
 from droughtmart.operators.star import Star, station_days
 from droughtmart.schemas import Table
-from droughtmart.sources.formats import read_whole_files
-from droughtmart.sources.store import Store
+from droughtmart.sources.formats import conform, read_whole_files
+from droughtmart.sources.store import Store, partitions_touched
+
+# For each feed, the table of its records that came as files.
+_INGESTED = {schemas.READINGS.name: LANDED_READINGS, schemas.NOTIFICATIONS.name: LANDED_NOTICES}
 
 
 def _table(table: Table) -> property:
@@ -44,18 +51,34 @@ class Tables:
         return station_days(self.facts, self.calendar)
 
 
-def open_tables(spark: SparkSession, data_dir: str) -> Tables:
+def open_tables(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, facts_from: date | None = None
+) -> Tables:
     """The tables in a folder: each as a load published it there, or else as ``<name>.parquet``.
 
-    The landed feed files may also lie as they came, in a subfolder ``fichiers_sources``.
+    The readings and notifications include the records that were ingested from landed files, into this
+    folder or into ``warehouse_dir``. Those files may also lie as they came, in a subfolder ``fichiers_sources``.
+    A job that needs no fact before ``facts_from`` says so, and published folders of older facts are not opened.
     """
     published = Store(spark, data_dir).current()
+    folder = published.folder
+
+    def ingested(table: Table) -> list[DataFrame]:
+        versions = [published, Store(spark, warehouse_dir).current()] if warehouse_dir else [published]
+        distinct = {version.folder.location(): version for version in versions if version.has(table)}
+        return [version.read(table) for version in distinct.values()]
 
     def read(table: Table) -> DataFrame:
+        if table is schemas.FACTS and facts_from and published.has(table):
+            period = read(schemas.CALENDAR).where(F.col("date_complete") >= facts_from)
+            return published.read(table, partitions_touched(table, period))
         if published.has(table):
             return published.read(table)
-        if table is schemas.LANDED_FILES and published.folder.exists(table.name):
-            return read_whole_files(spark, published.folder.path(table.name))
-        return spark.read.schema(table.schema).parquet(published.folder.path(f"{table.name}.parquet"))
+        if table is schemas.LANDED_FILES and folder.exists(table.name):
+            return read_whole_files(spark, folder.path(table.name))
+        parts = [conform(rows, table) for rows in ingested(_INGESTED[table.name])] if table.name in _INGESTED else []
+        if not parts or folder.exists(f"{table.name}.parquet"):
+            parts.append(spark.read.schema(table.schema).parquet(folder.path(f"{table.name}.parquet")))
+        return reduce(DataFrame.union, parts)
 
     return Tables(read)

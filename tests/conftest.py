@@ -8,6 +8,7 @@ import pytest
 from droughtmart.session import build_session
 from droughtmart.sources.store import Store
 from tests import awkward
+from tests.builders import dimensions
 from tests.support import write_tables
 
 
@@ -55,6 +56,13 @@ def empty_data(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def data(tmp_path):
+    """Writes the sound dimensions and any further tables to a new folder."""
+    folders = (tmp_path / f"data-{number}" for number in range(9))
+    return lambda **tables: write_tables(next(folders), {**dimensions(), **tables})
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "warehouse"))

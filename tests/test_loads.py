@@ -1,5 +1,6 @@
 """What the loads store besides their results, and how they behave when repeated, stopped or failed."""
 
+import json
 from datetime import datetime
 from pathlib import Path
 
@@ -21,16 +22,10 @@ from droughtmart.plans.loads.setup import set_up
 from droughtmart.schemas import ALERTS, CALENDAR, DASHBOARD, FACTS, REGIONS, STATIONS
 from droughtmart.sources.audit import AUDIT
 from droughtmart.sources.filesystem import Folder
+from droughtmart.sources.store import Store
 from droughtmart.sources.tables import open_tables
-from tests.builders import calendar, day, dimensions, fact, line, notice, reading, station
-from tests.support import assert_same_rows, tuples, write_tables
-
-
-@pytest.fixture
-def data(tmp_path):
-    """Writes the sound dimensions and any further tables to a new folder."""
-    folders = (tmp_path / f"data-{number}" for number in range(9))
-    return lambda **tables: write_tables(next(folders), {**dimensions(), **tables})
+from tests.builders import calendar, day, fact, line, notice, reading, station
+from tests.support import assert_same_rows, tuples
 
 
 @pytest.fixture
@@ -63,6 +58,15 @@ def test_a_new_star_has_an_empty_dashboard_and_alert_view(spark, data):
     assert (len(spark.table("v_alertes_urgentes").columns), spark.table("v_alertes_urgentes").count()) == (11, 0)
 
 
+def test_the_views_follow_every_load_into_their_warehouse_and_no_other(spark, small_data, data, store):
+    loads.create_star(spark, small_data, store.folder.root)
+    count = loads.load_warehouse(spark, small_data, f"file://{store.folder.root}/").count()
+    loads.load_warehouse(spark, data())
+    views = ("v_alertes_urgentes", "mv_dashboard_kpis", "fait_releves_climatiques")
+    assert count > 0 and [spark.table(name).count() for name in views] == [count] * 3
+    assert spark.table("v_alertes_urgentes").collect() == reports.alert_priorities(spark, store.folder.root).collect()
+
+
 def test_the_extended_calendar_keeps_existing_ids_and_is_complete(spark, data, store):
     folder = data()
     loads.extend_calendar(spark, folder, store.folder.root)
@@ -85,7 +89,7 @@ def test_the_main_load_stores_a_whole_warehouse_and_can_be_rerun(spark, data, st
     folder, root = data(releves_meteo=readings, notifications=rain), store.folder.root
     loads.load_warehouse(spark, folder, root)
     first = store.read(FACTS).orderBy("id_releve")
-    assert tuples(first, "id_releve", "id_temps", "id_alerte") == [(1, 1, 7), (4, 4, None), (9, 4, None)]
+    assert tuples(first, "id_releve", "id_temps", "id_alerte") == [(1, 1, 7), (4, 4, None), (8, 4, None)]
     assert first.where("date_chargement IS NULL OR date_maj IS NULL").isEmpty()
     assert sorted(tuples(listed(store.read(REJECTED_READINGS)), "rule", "column_name")) == [
         ("reference", "st_id"),
@@ -93,7 +97,7 @@ def test_the_main_load_stores_a_whole_warehouse_and_can_be_rerun(spark, data, st
         ("required", "st_id"),
     ]
     notes = store.current().notes
-    assert notes["integrity"]["integre"] and notes["statistics"].items() >= {"dates": 5, "releves": 3}.items()
+    assert notes["integrity"]["integre"] and notes["statistics"].items() >= {"dates": 2, "releves": 3}.items()
     assert store.read(DASHBOARD).count() == 3
     assert tuples(reports.urgent_alerts(spark, root), "temperature_max") == [(41,)]
 
@@ -106,6 +110,26 @@ def test_the_main_load_stores_a_whole_warehouse_and_can_be_rerun(spark, data, st
     assert_same_rows(*(facts.drop("date_chargement", "date_maj") for facts in (store.read(FACTS), first)))
 
 
+def test_the_main_load_takes_any_station_id_and_only_the_dates_that_have_facts(spark, data, store):
+    readings = [reading(2**62, "2024-03-01 10:00", 30), reading(-(2**62), "1999-12-31 10:00", 5)]
+    stations = [station(2**62, code_station="STN_VAR_001"), station(-(2**62), code_station="STN_VAR_002")]
+    folder = data(releves_meteo=[*readings, reading(9, "1900-01-01 10:00", 5)], dim_station=stations)
+    loads.load_warehouse(spark, folder, store.folder.root)
+    assert sorted(tuples(store.read(FACTS), "id_releve", "id_station")) == [(1, -(2**62)), (2 * 8828, 2**62)]
+    assert sorted(tuples(store.read(CALENDAR), "id_temps", "annee")) == [(1, 1999), (8828, 2024)]
+    assert tuples(store.read(AUDIT), "table_name", "column_name", "bad_value") == [("dim_temps", "annee", "1999")]
+    with pytest.raises(DataQualityError, match="annee = 1999"):
+        loads.load_warehouse(spark, folder, strict=True)
+
+
+def test_reports_on_recent_days_open_only_the_folders_of_those_days(spark, data, store):
+    readings = [reading(1, f"2024-{month:02d}-10 10:00", 30) for month in range(1, 10)]
+    loads.load_warehouse(spark, data(releves_meteo=readings), store.folder.root)
+    for report in (reports.recent_dashboard, reports.water_deficit_by_zone):
+        rows = report(spark, store.folder.root)
+        assert rows.count() == len([file for file in rows.inputFiles() if FACTS.name in file]) == 1
+
+
 def test_a_strict_main_load_fails_when_the_default_region_is_not_listed(spark, data, store):
     folder = data(releves_meteo=[reading(1, "2024-03-01 10:00", 30)], dim_region=[])
     with pytest.raises(DataQualityError, match="'erreurs_region': 1"):
@@ -153,6 +177,16 @@ def test_the_incremental_refresh_rewrites_only_touched_months_and_equals_a_full_
     assert "mois=1/" in untouched
 
 
+def test_the_incremental_refresh_can_follow_corrections(spark, data):
+    facts = [fact(number, idhc_30j=1, date_chargement="2024-03-01 00:00") for number in (1, 40)]
+    folder = data(fait_releves_climatiques=facts, faits_livres=[line(40, idhc_30j="120")])
+    loads.refresh_dashboard(spark, folder, folder)
+    loads.upsert_facts(spark, folder, folder)
+    report = loads.refresh_dashboard_incremental(spark, folder, folder, corrections=True)
+    assert sorted(tuples(report, "mois", "reecrit")) == [(1, False), (2, True)]
+    assert_same_rows(Store(spark, folder).read(DASHBOARD), reports.dashboard_kpis(spark, folder))
+
+
 @pytest.fixture
 def three_deliveries(spark, data):
     lines = [
@@ -168,16 +202,31 @@ def test_appending_resumes_after_a_stop_or_crash_with_each_line_stored_once(stor
     assert append_deliveries(store, three_deliveries, stop_after=1) == 1
     assert tuples(store.read(FINISHED_DELIVERIES), "recu_le") == [(datetime(2024, 10, 2, 5),)]
     crashing(append_deliveries, store, three_deliveries)
-    assert append_deliveries(store, three_deliveries, per_commit=1) == 2
+    assert append_deliveries(store, three_deliveries) == 2
     assert append_deliveries(store, three_deliveries) == 0
     report = delivery_report(store.current()).orderBy("recu_le")
     assert tuples(report, "nb_charges", "nb_rejets", "pluie_totale") == [(1, 0, 1), (1, 1, 2), (1, 0, 4)]
-    assert sorted(tuples(store.read(FACTS), "id_releve", "precipitations_jour")) == [(1, 1), (2, 2), (3, 4)]
+    assert sorted(tuples(store.read(FACTS), "id_releve", "precipitations_jour")) == [(1, 1), (2, 4), (4, 2)]
     assert tuples(store.read(REJECTED_LINES), "texte.precipitations_jour", "violations.rule") == [
         ("2,5", ["format", "reference"])
     ]
 
 
+def test_a_crash_within_a_backlog_keeps_exactly_the_deliveries_before_it(store, three_deliveries, monkeypatch):
+    def publish_twice(*arguments):
+        if store.current().number == 2:
+            raise ConnectionError
+        create_text(*arguments)
+
+    create_text = Folder.create_text
+    monkeypatch.setattr(Folder, "create_text", publish_twice)
+    with pytest.raises(ConnectionError):
+        append_deliveries(store, three_deliveries)
+    report = delivery_report(store.current()).orderBy("recu_le")
+    assert tuples(report) == [(datetime(2024, 10, 2, 5), 1, 0, 1), (datetime(2024, 10, 3, 5), 1, 1, 2)]
+    assert store.read(FACTS).count() == 2
+
+
 def test_in_strict_mode_one_bad_line_fails_its_delivery_and_those_after_it_wait(store, three_deliveries):
     with pytest.raises(DataQualityError, match="2024-10-03"):
         append_deliveries(store, three_deliveries, strict=True)
@@ -278,6 +327,13 @@ def test_the_csv_load_refuses_a_repeated_station_id(spark, data, store):
     assert store.current().number == 0
 
 
+def test_a_strict_csv_load_refuses_a_repeated_station_code(spark, data, store):
+    folder = data(dim_station=[station(1), station(2, code_station="stn var 1")])
+    with pytest.raises(DataQualityError, match="code_station = STN_VAR_001"):
+        loads.load_star_from_csv(spark, folder, store.folder.root, strict=True)
+    assert store.current().number == 0
+
+
 def landed_files(contents: dict[str, str]) -> list[dict]:
     return [{"nom_fichier": name, "recu_le": "2025-01-01 00:00", "contenu": text} for name, text in contents.items()]
 
@@ -314,3 +370,27 @@ def test_landed_files_can_be_ingested_from_a_plain_folder(spark, tmp_path):
     text = f"{landed.READINGS_HEADER}\n2025-01-01 10:00:00,1,2,3,4\n"
     (tmp_path / "fichiers_sources" / "jour 1.csv").write_bytes(text.encode("utf-8-sig") + b"\xff\n")
     assert tuples(loads.ingest_readings_csv(spark, str(tmp_path)), "nom_fichier", "wind_speed") == [("jour 1.csv", 4)]
+
+
+def test_a_notice_must_be_an_object_and_its_rain_is_rounded_once(spark, data):
+    # Made-up records; the last repeats a key.
+    exact = '{"date": "2025-01-01", "station_code": 1, "precip_mm": 1.00499999999999999999}'
+    records = [json.dumps(exact), exact, exact.replace("499999999999999999", "5"), '{"date": 1, "date": 2}']
+    folder = data(fichiers_sources=landed_files({"a.json": f"[{','.join(records)}]"}))
+    assert sorted(tuples(loads.ingest_notifications_json(spark, folder), "precip_mm")) == [(1.0,), (1.01,)]
+
+
+def test_landed_files_add_up_count_once_and_reach_the_dashboard(spark, data, store):
+    first = {"a.csv": f"{landed.READINGS_HEADER}\n2025-01-01 10:00:00,1,20,50,4\nbroken"}
+    second = {
+        "b.csv": f"{landed.READINGS_HEADER}\n2025-01-01 14:00:00,1,41,50,4",
+        "a.json": '[{"date": "2025-01-01", "station_code": 1, "precip_mm": 2.5}]',
+    }
+    for files in (first, first | second):
+        folder = data(fichiers_sources=landed_files(files))
+        loads.ingest_readings_csv(spark, folder, store.folder.root)
+        loads.ingest_notifications_json(spark, folder, store.folder.root)
+    loads.load_warehouse(spark, folder, store.folder.root)
+    shown = tuples(store.read(DASHBOARD), "temperature_moy", "statut_temperature", "precipitations_jour")
+    assert shown == [(30.5, "Alerte", 2.5)]
+    assert store.read(landed.REJECTED_READING_LINES).count() == 1

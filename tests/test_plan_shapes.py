@@ -4,11 +4,15 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from droughtmart.operators import joins
-from droughtmart.plans import feeds, indicators, reports, stations
+from droughtmart.operators.neighbours import nearest_stations
+from droughtmart.plans import feeds, indicators, loads, reports, stations
 from droughtmart.plans.catalogue import JOBS, expected_sql
+from droughtmart.sizing import stored_size
+from droughtmart.sources.scratch import materialise
 from tests.support import assert_same_rows, run_sql
 
 ANALYSES = sorted({*reports.__all__, *indicators.__all__, *feeds.__all__, *stations.__all__})
@@ -72,6 +76,37 @@ def test_hot_keys_are_split_over_several_tasks_without_changing_the_join(spark,
     assert max(sizes) < sum(sizes) / 10
 
 
+def test_millions_of_keys_are_not_broadcast_however_well_they_compress(spark):
+    keys = materialise(spark.range(8_000_000).selectExpr("id div 500 AS id_station", "id % 500 AS day"), "keys")
+    rows = spark.range(10**9).selectExpr("id AS id_station", "id AS day")
+    assert stored_size(keys) < joins.BROADCAST_LIMIT_BYTES
+    assert "Broadcast" not in plan_of(joins.lookup(rows, keys, ["id_station", "day"]))
+
+
+def test_the_broadcast_limit_is_a_session_setting(spark, small_data):
+    session = spark.newSession()
+    session.conf.set(joins.BROADCAST_LIMIT_SETTING, "0")
+    assert "Broadcast" not in plan_of(reports.dashboard_kpis(session, small_data))
+
+
+def test_a_coarse_grid_is_broadcast_although_all_grids_together_are_too_large(spark, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 200_000)
+    coordinates = {"latitude": "21 + id % 100 / 7", "longitude": "-1 - id div 100 / 4"}
+    network = spark.range(5000).selectExpr(
+        "id AS id_station", "true AS actif", *(f"CAST({sql} AS DECIMAL(9, 6)) {n}" for n, sql in coordinates.items())
+    )
+    decisions, is_small = [], joins._is_small
+
+    def recording(dimension, count=None):
+        decisions.append(("grid" in dimension.columns, is_small(dimension), is_small(dimension, count)))
+        return decisions[-1][-1]
+
+    monkeypatch.setattr(joins, "_is_small", recording)
+    assert nearest_stations(network).count() == 15_000
+    assert decisions[0] == (True, False, True)
+
+
 def test_small_dimensions_spare_the_facts_any_shuffle(spark, small_data):
     plan = plan_of(reports.dashboard_kpis(spark, small_data))
     assert plan.count("BroadcastHashJoin") == 4
@@ -103,3 +138,22 @@ def test_daily_feeds_are_joined_without_a_further_shuffle(spark, small_data):
 @pytest.mark.parametrize("job", [reports.kpi_summary, reports.integrity_report, reports.regional_kpi_rollup])
 def test_summaries_read_the_facts_once(spark, small_data, job):
     assert len(scans(plan_of(job(spark, small_data)), "fait_releves_climatiques")) == 1
+
+
+def test_the_main_load_scans_the_readings_twice_even_with_many_stations(spark, small_data, monkeypatch):
+    plans = []
+
+    def recording(action, rows_of):
+        def run(target, *rest, **options):
+            plans.append(plan_of(rows_of(target)))
+            return action(target, *rest, **options)
+
+        return run
+
+    is_small = joins._is_small
+    monkeypatch.setattr(joins, "_is_small", lambda rows, *count: "id_station" not in rows.columns and is_small(rows))
+    monkeypatch.setattr(joins, "_hot_keys", recording(joins._hot_keys, lambda rows: rows))
+    for name in ("save", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name), lambda writer: writer._df))
+    loads.load_warehouse(spark, small_data)
+    assert len(scans("\n".join(plans), "releves_meteo")) == 2
