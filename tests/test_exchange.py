@@ -6,12 +6,15 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from droughtmart.operators import exchange as layouts
 from droughtmart.plans import exchange
+from droughtmart.plans.loads.setup import set_up
 from droughtmart.schemas import FACTS
 from droughtmart.sources.database import Database, embedded_database
+from droughtmart.sources.exports import export
 from droughtmart.sources.formats import no_rows
 from droughtmart.sources.tables import open_tables
 from tests.awkward import TEXTS
@@ -20,7 +23,7 @@ from tests.support import assert_same_rows, frame, tuples, write_tables
 
 
 def exported_files(store, layout) -> list[Path]:
-    return [file for folder in store.current().paths(layout) for file in Path(folder).glob("part-*")]
+    return list(Path(store.folder.path(layout.name)).rglob("part-*"))
 
 
 def exported_lines(store, layout) -> list[str]:
@@ -43,6 +46,17 @@ def test_the_star_is_exported_in_the_exchange_layout_and_a_rerun_replaces_it(spa
     ]
 
 
+def test_a_failed_export_leaves_the_earlier_one_and_a_warehouse_is_refused(spark, small_data, store):
+    root = store.folder.root
+    count = exchange.export_station_master(spark, small_data, root).count()
+    with pytest.raises(Exception, match="midway"):
+        export(spark, root, [(layouts.STATION_MASTER, spark.range(1).selectExpr("raise_error('midway') AS Ville"))])
+    assert spark.read.csv(f"{root}/stations_master", header=True).count() == count
+    set_up(store)
+    with pytest.raises(ValueError, match="is a warehouse"):
+        exchange.export_star_csv(spark, small_data, root)
+
+
 def test_another_csv_reader_gets_hostile_names_back_from_the_station_master(spark, tmp_path, store):
     stations = [station(number, nom_station=name) for number, name in enumerate(TEXTS)]
     exchange.export_station_master(spark, write_tables(tmp_path, {"dim_station": stations}), store.folder.root)
@@ -93,6 +107,17 @@ def test_the_sample_is_the_lowest_hashes_however_the_input_is_laid_out(spark, sm
     assert layouts.sample(facts, 10_000, seed=1).count() == facts.count()
 
 
+def test_several_tasks_write_to_the_database_and_each_fact_arrives_once(spark, small_data, monkeypatch):
+    def counting_save(writer):
+        tasks.append(writer._df.select(F.spark_partition_id()).distinct().count())
+        save(writer)
+
+    tasks, save = [], DataFrameWriter.save
+    monkeypatch.setattr(DataFrameWriter, "save", counting_save)
+    assert_same_rows(exchange.database_round_trip(spark, small_data), open_tables(spark, small_data).facts)
+    assert tasks == [4]
+
+
 def test_rows_that_a_lost_task_already_committed_reach_the_database_once(spark, monkeypatch):
     facts = [fact(number) for number in range(1, 21)]
     database = embedded_database(spark)
