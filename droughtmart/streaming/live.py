@@ -1,6 +1,7 @@
 """Running a live table, with each batch taking effect exactly once."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -8,21 +9,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from droughtmart.functions.dates import wall_clock
+from droughtmart.operators.joins import lookup
 from droughtmart.schemas import Table, columns
 from droughtmart.session import together
 from droughtmart.sources.filesystem import Folder
-from droughtmart.sources.scratch import fresh_folder
+from droughtmart.sources.formats import conform
+from droughtmart.sources.scratch import fresh_folder, materialise
 from droughtmart.sources.store import Change, Store, Version, partitions_touched
 
+# A backlog is worked off in batches of this size per feed, so that a failure repeats little.
+MAX_BATCH_BYTES = 64 * 1024**3
+_STATION_FOLDERS = 16
+
 
 def feed(table: Table, *names: str) -> Table:
     """The columns of a feed that a live table reads, as the stream's declared schema."""
     return Table(table.name, columns(**table.types(*names)))
 
 
-def by_month(day: str) -> dict[str, str]:
-    """A table layout with one folder per month of the named date column."""
-    return {"periode": f"year({day}) * 100 + month({day})"}
+def by_day(column: str) -> dict[str, str]:
+    """A table layout with one folder per day of the named date or time column."""
+    return {"periode": f"year({column}) * 10000 + month({column}) * 100 + day({column})"}
+
+
+def by_station(column: str) -> dict[str, str]:
+    """A table layout that spreads the stations over a few folders."""
+    return {"lot": f"pmod(hash({column}), {_STATION_FOLDERS})"}
 
 
 def stored_alongside(version: Version, table: Table, rows: DataFrame) -> DataFrame:
@@ -30,6 +42,19 @@ def stored_alongside(version: Version, table: Table, rows: DataFrame) -> DataFra
     return version.read(table, partitions_touched(table, rows) if version.has(table) else None)
 
 
+def update_stations(
+    change: Change, table: Table, key: str, news: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
+) -> None:
+    """Replace the rows of the stations in ``news`` by ``merge`` of their stored rows and the news.
+
+    Only those stations' folders are read. The other stations there are copied, without being merged.
+    """
+    news = materialise(news, "news")
+    stored, touched = stored_alongside(change, table, news), news.select(key).distinct()
+    merged = conform(merge(lookup(stored, touched, key, "left_semi"), news), table)
+    change.replace_partitions(table, merged.unionByName(lookup(stored, touched, key, "left_anti")))
+
+
 class LiveTable(ABC):
     """A stored table that follows one or more feeds."""
 
@@ -65,8 +90,9 @@ def start(live: LiveTable, inbox_dir: str, store: Store, every: str | None = Non
                 live.update(change, batch)
                 change.note(**{progress: number})
 
+    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": MAX_BATCH_BYTES}
     streams = (
-        spark.readStream.schema(table.schema).parquet(f"{inbox_dir}/{table.name}", recursiveFileLookup=True)
+        spark.readStream.schema(table.schema).options(**options).parquet(f"{inbox_dir}/{table.name}")
         for table in live.feeds
     )
     return (

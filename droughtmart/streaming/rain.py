@@ -1,7 +1,5 @@
 """Live tables that follow the rain notifications."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DecimalType
@@ -12,9 +10,8 @@ from droughtmart.operators.joins import join_large, lookup_skewed
 from droughtmart.operators.star import STATION_DAY
 from droughtmart.rules import in_range
 from droughtmart.schemas import BIGINT, DATE, FACTS, INT, NOTIFICATIONS, READINGS, TEXT, Table, columns
-from droughtmart.session import together
 from droughtmart.sources.store import Change, Version
-from droughtmart.streaming.live import LiveTable, by_month, feed, stored_alongside
+from droughtmart.streaming.live import LiveTable, by_day, by_station, feed, stored_alongside, update_stations
 
 _RAIN_FEED = feed(NOTIFICATIONS, "station_code", "date_notif", "precip_mm")
 
@@ -43,6 +40,7 @@ class DrySpell(LiveTable):
             statut_secheresse=TEXT,
             jours_secs=ArrayType(DATE),
         ),
+        by_station("station_code"),
     )
 
     def transform(self, notifications: DataFrame) -> DataFrame:
@@ -52,12 +50,14 @@ class DrySpell(LiveTable):
         )
 
     def update(self, change: Change, batch: DataFrame) -> None:
+        update_stations(change, self.table, "station_code", batch.distinct(), self._merge)
+
+    @staticmethod
+    def _merge(stored: DataFrame, news: DataFrame) -> DataFrame:
         last_rain, dry_days = F.col("derniere_pluie"), F.col("jours_secs")
-        earlier = change.read(self.table).select(
-            "station_code", last_rain.alias("wet"), F.explode_outer(dry_days).alias("dry")
-        )
-        status = (
-            earlier.unionByName(batch)
+        return (
+            stored.select("station_code", last_rain.alias("wet"), F.explode_outer(dry_days).alias("dry"))
+            .unionByName(news)
             .groupBy("station_code")
             .agg(F.max("wet").alias("derniere_pluie"), F.sort_array(F.collect_set("dry")).alias("jours_secs"))
             .withColumn("jours_secs", F.filter(dry_days, lambda day: last_rain.isNull() | (day > last_rain)))
@@ -65,7 +65,6 @@ class DrySpell(LiveTable):
             .withColumn("jours_sans_pluie", F.size(dry_days))
             .withColumn("statut_secheresse", kpis.drought_status(F.col("jours_sans_pluie")))
         )
-        change.replace(self.table, status)
 
     def read(self, version: Version) -> DataFrame:
         return version.read(self.table).drop("jours_secs")
@@ -89,6 +88,7 @@ class WaterDeficit(LiveTable):
             categorie_idhc=TEXT,
             bilans=ArrayType(columns(date_complete=DATE, bilan=DecimalType(7, 2))),
         ),
+        by_station("station_code"),
     )
 
     def __init__(self, et0: DataFrame):
@@ -104,12 +104,16 @@ class WaterDeficit(LiveTable):
         return days.selectExpr("id_station AS station_code", "date_complete", "et0_mm - precip_mm AS bilan")
 
     def update(self, change: Change, batch: DataFrame) -> None:
-        earlier = change.read(self.table).select("station_code", F.inline("bilans"))
+        update_stations(change, self.table, "station_code", self._balances(batch), self._merge)
+
+    @staticmethod
+    def _merge(stored: DataFrame, news: DataFrame) -> DataFrame:
         window_start = F.date_sub("derniere_date", kpis.DEFICIT_WINDOW_DAYS - 1)
         amount = F.lit(0).cast("decimal(9,2)")
         deficit = F.aggregate("bilans.bilan", amount, lambda so_far, balance: (so_far + balance).cast("decimal(9,2)"))
-        status = (
-            earlier.unionByName(self._balances(batch))
+        return (
+            stored.select("station_code", F.inline("bilans"))
+            .unionByName(news)
             .repartition("station_code")
             .groupBy("station_code", "date_complete")
             .agg(F.min("bilan").alias("bilan"))
@@ -122,7 +126,6 @@ class WaterDeficit(LiveTable):
             .withColumns({"nb_jours": F.size("bilans"), "idhc_30j": F.greatest(deficit, amount)})
             .withColumn("categorie_idhc", kpis.deficit_category(F.col("idhc_30j")))
         )
-        change.replace(self.table, status)
 
     def read(self, version: Version) -> DataFrame:
         return version.read(self.table).drop("bilans")
@@ -132,20 +135,20 @@ class ReadingsUnderAlert(LiveTable):
     """Every pair of a reading and a rain alert for its station and date, whichever came first.
 
     Spark's own stream-to-stream join would keep every reading in its state store for ever, with a busy
-    station-day in one task. Here both sides are kept as monthly Parquet instead, and a batch joins its new
-    rows to the months they fall in: new readings to all alerts, and earlier readings to new alerts.
+    station-day in one task. Here both sides are kept as daily Parquet instead, and a batch joins its new
+    rows to the days they fall in: new readings to all alerts, and earlier readings to new alerts.
     """
 
     _READING = READINGS.types("horodatage", "temp_c", "wind_speed")
     _ALERT = NOTIFICATIONS.types("severity_index", "precip_mm")
 
     feeds = (feed(READINGS, "st_id", *_READING), feed(NOTIFICATIONS, "station_code", "date_notif", *_ALERT))
-    table = Table("releves_sous_alerte", columns(st_id=BIGINT, **_READING, **_ALERT))
+    table = Table("releves_sous_alerte", columns(st_id=BIGINT, **_READING, **_ALERT), by_day("horodatage"))
     seen_readings = Table(
-        "releves_vus", columns(id_station=BIGINT, date_complete=DATE, **_READING), by_month("date_complete")
+        "releves_vus", columns(id_station=BIGINT, date_complete=DATE, **_READING), by_day("date_complete")
     )
     seen_alerts = Table(
-        "alertes_vues", columns(id_station=BIGINT, date_complete=DATE, **_ALERT), by_month("date_complete")
+        "alertes_vues", columns(id_station=BIGINT, date_complete=DATE, **_ALERT), by_day("date_complete")
     )
 
     def transform(self, readings: DataFrame, notifications: DataFrame) -> DataFrame:
@@ -156,16 +159,12 @@ class ReadingsUnderAlert(LiveTable):
         is_alert = F.col("severity_index").isNotNull()
         readings = batch.where(~is_alert).select(*self.seen_readings.schema.names)
         alerts = batch.where(is_alert).select(*self.seen_alerts.schema.names)
-        earlier_readings, alerts = together(
-            change.spark,
-            partial(stored_alongside, change, self.seen_readings, alerts),
-            partial(change.append, self.seen_alerts, alerts),
-        )
-        all_alerts, readings = together(
-            change.spark,
-            partial(stored_alongside, change, self.seen_alerts, readings),
-            partial(change.append, self.seen_readings, readings),
-        )
+        alerts = change.append(self.seen_alerts, alerts)
+        earlier_readings = stored_alongside(change, self.seen_readings, alerts)
+        readings = change.append(self.seen_readings, readings)
+        all_alerts = stored_alongside(change, self.seen_alerts, readings)
         of_new_readings = lookup_skewed(readings, all_alerts, STATION_DAY)
         pairs = of_new_readings.union(lookup_skewed(earlier_readings, alerts, STATION_DAY))
         change.append(self.table, pairs.withColumnRenamed("id_station", "st_id"))
+        for table in (self.seen_alerts, self.seen_readings, self.table):
+            change.compact(table)

@@ -1,5 +1,7 @@
 """Live tables that follow the readings feed."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType
@@ -10,8 +12,9 @@ from droughtmart.operators.daily import daily_totals, keyed, located, merge_tota
 from droughtmart.operators.star import STATION_DAY, with_station
 from droughtmart.rules import in_range
 from droughtmart.schemas import BIGINT, DATE, FACTS, READINGS, SENSORS, TEXT, WALL_CLOCK, Table, columns
+from droughtmart.sources.scratch import materialise
 from droughtmart.sources.store import Change, Version
-from droughtmart.streaming.live import LiveTable, by_month, feed, stored_alongside
+from droughtmart.streaming.live import LiveTable, by_day, by_station, feed, stored_alongside, update_stations
 
 _DAILY_MEASURES = ("temperature_max", "temperature_min", "temperature_moy", "humidite_moyenne", "wind_speed_max")
 
@@ -29,15 +32,16 @@ class DailyRollup(LiveTable):
             **dict.fromkeys(("temperature_somme", "humidite_somme"), DecimalType(18, 2)),
             **FACTS.types("temperature_max", "temperature_min", "wind_speed_max"),
         ),
-        partition_by=by_month("date_complete"),
+        partition_by=by_day("date_complete"),
     )
 
     def transform(self, readings: DataFrame) -> DataFrame:
         return located(readings)
 
     def update(self, change: Change, batch: DataFrame) -> None:
-        earlier = stored_alongside(change, self.table, batch)
-        change.replace_partitions(self.table, merge_totals(earlier.unionByName(daily_totals(batch))))
+        totals = materialise(daily_totals(batch), "news")
+        earlier = stored_alongside(change, self.table, totals)
+        change.replace_partitions(self.table, merge_totals(earlier.unionByName(totals)))
 
     def read(self, version: Version) -> DataFrame:
         days = with_means(version.read(self.table))
@@ -51,7 +55,7 @@ class HeatAlerts(LiveTable):
     table = Table(
         "alertes_chaleur",
         columns(id_station=BIGINT, date_complete=DATE, statut_temperature=TEXT, nom_station=TEXT, zone_geo=TEXT),
-        partition_by=by_month("date_complete"),
+        partition_by=by_day("date_complete"),
     )
 
     def __init__(self, stations: DataFrame):
@@ -65,8 +69,10 @@ class HeatAlerts(LiveTable):
         return hot.select(*STATION_DAY, F.explode(levels).alias("statut_temperature"))
 
     def update(self, change: Change, batch: DataFrame) -> None:
-        new = batch.distinct().join(stored_alongside(change, self.table, batch), batch.columns, "left_anti")
+        raised = materialise(batch.distinct(), "news")
+        new = raised.join(stored_alongside(change, self.table, raised), batch.columns, "left_anti")
         change.append(self.table, with_station(new, self.stations, "nom_station", "zone_geo"))
+        change.compact(self.table)
 
 
 class ZoneHeatWindows(LiveTable):
@@ -130,15 +136,15 @@ class LatestReading(LiveTable):
     """Each station's newest reading with a valid temperature; an older one that comes late cannot displace it."""
 
     feeds = (READINGS,)
-    table = Table("derniers_releves", READINGS.schema)
+    table = Table("derniers_releves", READINGS.schema, by_station("st_id"))
 
     def transform(self, readings: DataFrame) -> DataFrame:
         return keyed(readings).where(in_range("temp_c"))
 
+    @staticmethod
+    def _newest(*readings: DataFrame) -> DataFrame:
+        newest = F.max(F.struct("horodatage", "recu_le", *SENSORS)).alias("reading")
+        return reduce(DataFrame.unionByName, readings).groupBy("st_id").agg(newest).select("st_id", "reading.*")
+
     def update(self, change: Change, batch: DataFrame) -> None:
-        newest = (
-            batch.unionByName(change.read(self.table))
-            .groupBy("st_id")
-            .agg(F.max(F.struct("horodatage", "recu_le", *SENSORS)).alias("reading"))
-        )
-        change.replace(self.table, newest.select("st_id", "reading.*"))
+        update_stations(change, self.table, "st_id", self._newest(batch), self._newest)

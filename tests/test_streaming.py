@@ -45,9 +45,9 @@ def after(land, store):
     return catch_up
 
 
-def test_a_late_reading_corrects_its_day_and_leaves_other_months_alone(after):
+def test_a_late_reading_corrects_its_day_and_leaves_other_days_alone(after):
     live = DailyRollup()
-    first = after(live, [reading(1, "2024-01-05 10:00", 10), reading(1, "2024-03-05 10:00", 30)])
+    first = after(live, [reading(1, "2024-01-05 10:00", 10), reading(1, "2024-01-06 10:00", 30)])
     second = after(live, [reading(1, "2024-01-05 11:00", 10.01), reading(1, "2024-01-05 12:00", 99.9)])
     assert tuples(first.orderBy("date_complete"), "nb_releves", "temperature_moy") == [(1, 10), (1, 30)]
     assert tuples(second.orderBy("date_complete"), "nb_releves", "temperature_moy") == [(3, 10.01), (1, 30)]
@@ -119,6 +119,24 @@ def test_readings_and_alerts_pair_up_whichever_comes_first(after):
     assert [after(live, *batch).count() for batch in batches] == [0, 1, 2, 6]
 
 
+def test_a_new_alert_reads_only_the_readings_of_its_date(after, store):
+    live = ReadingsUnderAlert()
+    after(live, [reading(1, "2024-01-01 10:00", 10), reading(1, "2024-01-02 10:00", 20)])
+    # The other day's file is corrupted on purpose, so that opening it would fail the batch.
+    (other_day,) = Path(store.folder.path(live.seen_readings.name)).glob("*/periode=20240101/*.parquet")
+    other_day.write_bytes(b"not Parquet")
+    assert tuples(after(live, notices=[notice(1, day(2), 20, severity_index="Jaune")]), "temp_c") == [(20,)]
+
+
+def test_a_notice_rewrites_only_the_folder_of_its_station(after, store):
+    live = DrySpell()
+    after(live, notices=[notice(number, day(1), 0) for number in range(60)])
+    before = set(store.current().paths(live.table))
+    status = dict(tuples(after(live, notices=[notice(7, day(2), 0)]), "station_code", "jours_sans_pluie"))
+    assert status == {**dict.fromkeys(range(60), 1), 7: 2}
+    assert len(before) > 10 and len(before - set(store.current().paths(live.table))) == 1
+
+
 def test_a_running_stream_picks_up_files_as_they_land(land, store):
     live = DrySpell()
     query = start(live, land(notices=[notice(1, day(1), 0)]), store, every="100 milliseconds")
