@@ -32,6 +32,10 @@ def station(id_station: int, **changes) -> dict:
     }
 
 
+def region(id_region: int, zone_geo: str, **changes) -> dict:
+    return {"id_region": id_region, "zone_geo": zone_geo, "region_admin": "Oumbrel", **changes}
+
+
 def fact(id_temps: int, id_station: int = 1, **changes) -> dict:
     """A fact loaded after all those made before it."""
     keys = {"id_releve": next(_ids), "id_temps": id_temps, "id_station": id_station, "id_region": 1}

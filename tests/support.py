@@ -60,8 +60,8 @@ def write_tables(folder: Path, rows_by_name: dict[str, list[dict]]) -> str:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB, with the folder's tables as views."""
     with duckdb.connect() as connection:
-        for table in INPUT_TABLES:
-            connection.read_parquet(f"{data_dir}/{table.name}.parquet").create_view(table.name)
+        for file in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(file)).create_view(file.stem)
         return pa.table(connection.sql(sql))
 
 
