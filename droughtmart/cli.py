@@ -86,12 +86,12 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         command.add_argument(option, type=_FROM_TEXT[kind], default=parameter.default, help="default: %(default)s")
 
 
-def _parser(commands: dict[str, Job]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="droughtmart", description="A drought and heat warehouse for farm zones.")
+def _parser(program: str, description: str, commands: dict[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description=description)
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in commands.items():
-        description = inspect.getdoc(job)
-        command = subparsers.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = inspect.getdoc(job).splitlines()[0].replace("%", "%%")
+        command = subparsers.add_parser(name, help=summary, description=inspect.getdoc(job))
         command.formatter_class = argparse.RawDescriptionHelpFormatter
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_parameter(command, parameter)
@@ -100,20 +100,25 @@ def _parser(commands: dict[str, Job]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def run_command(program: str, description: str, commands: dict[str, Job], argv: Sequence[str] | None = None) -> int:
     """Run one command. Missing or bad data, or a competing job, ends it with a message and status 1."""
-    commands = {command.__name__: command for command in (setup, load_csv, follow, sql, stale)} | JOBS
-    arguments = vars(_parser(commands).parse_args(argv))
+    arguments = vars(_parser(program, description, commands).parse_args(argv))
     job, output, rows_to_show = commands[arguments.pop("command")], arguments.pop("output"), arguments.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("droughtmart").setLevel(logging.INFO)
     try:
         result = job(build_session(), **arguments)
     except (AnalysisException, DataQualityError, ConcurrentChangeError) as failure:
-        print(f"droughtmart: {failure}", file=sys.stderr)
+        print(f"{program}: {failure}", file=sys.stderr)
         return 1
     if result is not None and output:
         result.write.parquet(output)
     elif result is not None:
         result.show(rows_to_show, truncate=False)
     return 0
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one of the warehouse's commands."""
+    commands = {command.__name__: command for command in (setup, load_csv, follow, sql, stale)} | JOBS
+    return run_command("droughtmart", "A drought and heat warehouse for farm zones.", commands, argv)
