@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from droughtmart.session import setting
 from droughtmart.sources.scratch import materialise
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -14,13 +15,8 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     Nothing needs the step's shuffle files afterwards, so Spark is asked to free them at once. An operator
     of many steps then needs the executors' disks for its largest step only.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLE_FILES)
-    settings.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    with setting(rows.sparkSession, _FREE_SHUFFLE_FILES, "true"):
         return materialise(rows, label)
-    finally:
-        settings.set(_FREE_SHUFFLE_FILES, before)
 
 
 def spare_name(rows: DataFrame, stem: str) -> str:

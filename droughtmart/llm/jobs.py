@@ -120,3 +120,17 @@ def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
 def pack_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into as few sequences of 4,096 tokens as possible, cutting only the longer ones."""
     return sequence_layout(read_table(spark, data_dir, "documents"), tokenizer_dir)
+
+
+JOBS = (
+    score_toxicity,
+    score_quality,
+    identify_languages,
+    scan_secrets,
+    group_near_duplicates,
+    remove_repeated_passages,
+    exact_neighbours,
+    approximate_neighbours,
+    mix_sources,
+    pack_sequences,
+)
