@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 _NAME = r"[A-Za-z_][\w.-]*"
 # What stands before a value: "name =", "name: type =", "name:", "name :=", "name =>", a quoted or subscripted
@@ -27,7 +28,7 @@ _INTERPOLATION = re.compile(r"\$?\{([\w.]+)\}|\$(\w+)")
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _PLACEHOLDER = re.compile(r"(?is)true|false|null|none|change_?me|redacted|your[_ -].*|<.*>|\[.*\]|\$?\{.*\}|\$\w+|%s")
 
-# How surely a name holds a secret, by its words alone or run together with the word before.
+# How surely a name holds a secret, by its words; "key" and "string" also count with the word before.
 SENSITIVE_WORDS = {
     **dict.fromkeys(("password", "passwd", "passphrase", "pwd", "secret", "credential", "credentials"), 1.0),
     **dict.fromkeys(("apikey", "accesskey", "privatekey", "secretkey", "signingkey", "encryptionkey"), 1.0),
@@ -102,7 +103,8 @@ def name_weight(name: str) -> float:
     words = [word.lower() for word in _NAME_PART.findall(name)]
     if not words or words[-1] in DESCRIBING_WORDS:
         return 0.0
-    return max(SENSITIVE_WORDS.get(word, 0.0) for word in (*words, *map(str.__add__, words, words[1:])))
+    compounds = (first + second for first, second in pairwise(words) if second in ("key", "string"))
+    return max(SENSITIVE_WORDS.get(word, 0.0) for word in (*words, *compounds))
 
 
 def value_weight(value: str, quoted: bool) -> float:
