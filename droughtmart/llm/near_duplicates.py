@@ -18,7 +18,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from droughtmart.kernels import lowest_connected
@@ -28,7 +28,6 @@ from droughtmart.llm.frames import deal, parts, spare_name, stored
 from droughtmart.llm.superminhash import band_keys, shingle_sets, signatures_of
 from droughtmart.llm.texts import per_text
 from droughtmart.operators.joins import join_large, lookup, lookup_skewed
-from droughtmart.operators.keys import latest
 
 _COLUMNS_AT_ONCE = 2048
 
@@ -252,4 +251,6 @@ def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> Da
     """
     dropped = stored(near_duplicate_groups(docs, rule).where(~F.col("kept")).select("doc_id"), "dropped")
     firsts = lookup(docs.where(F.col("doc_id").isNotNull()), dropped, "doc_id", "left_anti")
-    return docs.where(F.col("doc_id").isNull()).unionByName(latest(firsts, ["doc_id"], "text"))
+    copy, by_id = spare_name(docs, "copy"), Window.partitionBy("doc_id").orderBy(F.desc("text"))
+    once = firsts.withColumn(copy, F.row_number().over(by_id)).where(F.col(copy) == 1).drop(copy)
+    return docs.where(F.col("doc_id").isNull()).unionByName(once)
