@@ -44,26 +44,29 @@ def _hot_keys(rows: DataFrame, key: Column) -> dict[int, int]:
     return {value: math.ceil(count * partitions / size) for value, count in frequent if count * partitions > size}
 
 
-def lookup_skewed(rows: DataFrame, dimension: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
-    """``lookup`` for raw rows and a growing dimension, where one key may hold much of the table.
+def join_skewed(rows: DataFrame, other: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """``join_large`` for rows of which one key may hold a large part.
 
-    If the dimension is too large to broadcast, a pass over the key column finds the hot keys. Their rows
-    are dealt out by input partition, and only their dimension rows are copied to meet them. A retried
-    task deals its rows the same way, and any dealing gives the same result.
+    A pass over the key column finds the hot keys. Their rows are dealt out by input partition, and only
+    their matches in ``other`` are copied to meet them. A retried task deals its rows the same way, and
+    any dealing gives the same result.
     """
     keys = [on] if isinstance(on, str) else on
     key = F.xxhash64(*keys)
-    if _is_small(dimension):
-        return rows.join(F.broadcast(dimension), on, how)
     hot = _hot_keys(rows, key)
     if not hot:
-        return lookup(rows, dimension, on, how)
+        return join_large(rows, other, on, how)
     is_hot, ways = key.isin(list(hot)), 2 * max(hot.values())
     dealt = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % ways).otherwise(0))
-    copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))))
+    copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))))
     return join_large(dealt, copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def lookup_skewed(rows: DataFrame, dimension: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """``lookup`` for raw rows and a growing dimension: by broadcast within the limit, by ``join_skewed`` beyond."""
+    return rows.join(F.broadcast(dimension), on, how) if _is_small(dimension) else join_skewed(rows, dimension, on, how)
+
+
 def mark_known(rows: DataFrame, dimension: DataFrame, key: str, flag: str, skewed: bool = False) -> DataFrame:
     """Add the never-null column ``flag``: whether the dimension, unique by ``key``, has the row's key.
 
