@@ -105,6 +105,12 @@ def parse_readings_files(files: DataFrame) -> DataFrame:
     return _with_verdict(records, LANDED_READINGS, failures)
 
 
+def _element_text(variant: Column, plain: Column) -> Column:
+    """An array element as JSON text. A variant would print the station code 1.0 as if it were an integer."""
+    code_type = F.schema_of_variant(F.try_variant_get(variant, "$.station_code", "variant"))
+    return F.when(code_type != "BIGINT", plain).otherwise(F.to_json(variant))
+
+
 def parse_notification_files(files: DataFrame) -> DataFrame:
     """The records of the ``.json`` files. A file must be one well-formed array.
 
@@ -120,7 +126,7 @@ def parse_notification_files(files: DataFrame) -> DataFrame:
     sealed = F.concat(F.lit("["), content, F.lit(',["'), seal, F.lit('"]]'))
     parsed = named(files, ".json").withColumn("wrapped", F.from_json(sealed, "array<array<string>>", _STRICT_JSON))
     well_formed = (F.size(wrapped) == 2) & (F.get(wrapped, 1) == F.array(seal))
-    exact = F.transform(F.try_parse_json(content).try_cast("array<variant>"), lambda element: F.to_json(element))
+    exact = F.zip_with(F.try_parse_json(content).try_cast("array<variant>"), F.get(wrapped, 0), _element_text)
     elements = F.when(well_formed, F.coalesce(exact, F.get(wrapped, 0)))
     rain = notice["precip_mm"]
     records = (
