@@ -118,10 +118,14 @@ def _evidence(documents: list[np.ndarray], labels: np.ndarray, buckets: int, bas
     One telling word explains a document's label, so its other words should not share the blame. After a first even
     count, a document therefore counts for a bucket only as far as that bucket is among its strongest.
     """
-    ordered = (np.sort(rows, axis=None) for rows in documents)
-    present = [rows[run_bounds(rows)[:-1]] for rows in ordered]
-    clean, marked = ([rows for rows, label in zip(present, labels, strict=True) if label == side] for side in (0, 1))
-    against = np.log1p(np.bincount(np.concatenate(clean), minlength=buckets) / (_PRIOR_DOCUMENTS * (1 - base_rate)))
+    clean, marked = np.zeros(buckets, np.int32), []
+    for rows, label in zip(documents, labels, strict=True):
+        if label:
+            marked.append(np.unique(rows))
+        else:
+            # A repeated index adds only once, so this counts documents.
+            clean[rows] += 1
+    against = np.log1p(clean / (_PRIOR_DOCUMENTS * (1 - base_rate)))
     rows, bounds = np.concatenate(marked), bounds_of([len(rows) for rows in marked])
     blame = np.ones(len(rows))
     for _ in range(_BLAME_ROUNDS):

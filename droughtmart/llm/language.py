@@ -7,6 +7,7 @@ A *gram* is a byte with the bytes before it, packed into one integer with the ne
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from droughtmart.llm.arrays import reduce_each, run_bounds
 from droughtmart.llm.frames import stored, with_fields
-from droughtmart.llm.texts import per_text, sliced, text_bytes
+from droughtmart.llm.texts import over_slices, per_text, text_bytes
 
 UNDETERMINED = "und"
 MAX_ORDER = 6
@@ -130,7 +131,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
             columns = {"lang": pa.repeat(lang, total.num_rows), "gram": total["gram"], "count": total["count_sum"]}
             yield from pa.table(columns).to_batches()
 
-    for batch in sliced(batches, _SLICE_BYTES):
+    for batch in batches:
         for lang in batch["lang"].unique().to_pylist():
             grams, _ = byte_grams(batch["text"].filter(pc.equal(batch["lang"], lang)), order)
             pending[lang].append(pa.table(list(np.unique(grams, return_counts=True)), ["gram", "count"]))
@@ -159,8 +160,8 @@ def fit_languages(docs: DataFrame, order: int = 3, max_entries: int = 2_000_000)
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be from 0 to {MAX_ORDER}.")
-    labelled = docs.select("lang", "text").dropna()
-    shares = labelled.mapInArrow(lambda batches: _count_grams(batches, order), "lang string, gram bigint, count bigint")
+    labelled, count = docs.select("lang", "text").dropna(), partial(_count_grams, order=order)
+    shares = over_slices(labelled, count, "lang string, gram bigint, count bigint", _SLICE_BYTES)
     total = F.sum("count").alias("count")
     context = Window.partitionBy("lang", "depth", F.shiftright("gram", 8))
     entries = (

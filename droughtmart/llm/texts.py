@@ -1,20 +1,25 @@
 """Running array code over a text column in slices of bounded size, and splitting such a slice into words."""
 
-from collections.abc import Callable, Iterable, Iterator
+import ctypes
+import sys
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from droughtmart.llm.arrays import bounds_of, run_bounds
 
 SLICE_BYTES = 2**20
 
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 * 2**20
+
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts and their bounds; a null text is empty."""
@@ -34,23 +39,61 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(*ends) for ends in pairwise(run_bounds(starts // limit).tolist()))
 
 
-def sliced(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batches, cut by the size of their ``text`` column."""
-    return (batch[rows] for batch in batches for rows in slices(batch["text"], limit))
+def _bound_batches(spark: SparkSession) -> None:
+    """Make Spark hand Python a few megabytes at a time instead of 64, unless the session has chosen a size.
+
+    Every worker keeps the memory of its largest batch several times over, outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
+def _return_freed_memory() -> None:
+    """Give the system what Arrow's allocator and the C library's hold in reserve.
+
+    Neither reuses the other's reserve, so in a worker that lives through many kinds of task the two add up.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def over_slices(
+    rows: DataFrame,
+    task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str,
+    limit: int = SLICE_BYTES,
+) -> DataFrame:
+    """Replace each task's rows, which it gets in slices by the size of their ``text``, by those it yields."""
+    _bound_batches(rows.sparkSession)
+
+    def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _return_freed_memory()
+            yield from (batch[some] for some in slices(batch["text"], limit))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(sliced(batches))
+        _return_freed_memory()
+
+    return rows.mapInArrow(run, schema)
 
 
 def map_slices(rows: DataFrame, kernel: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
     """Replace each slice of rows by the rows that ``kernel`` makes of it."""
-    return rows.mapInArrow(lambda batches: map(kernel, sliced(batches)), schema)
+    return over_slices(rows, partial(map, kernel), schema)
 
 
 def per_text(kernel: Callable[..., pa.Array], result_type: str, limit: int = SLICE_BYTES) -> Callable[..., Column]:
     """A column function that gives ``kernel`` slices of a text column, and of any further columns."""
+    _bound_batches(SparkSession.active())
 
-    def over_slices(*columns: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(*(column[rows] for column in columns)) for rows in slices(columns[0], limit)])
+    def slice_by_slice(*columns: pa.Array) -> pa.Array:
+        results = [kernel(*(column[rows] for column in columns)) for rows in slices(columns[0], limit)]
+        _return_freed_memory()
+        return pa.concat_arrays(results)
 
-    return F.arrow_udf(over_slices, result_type)
+    return F.arrow_udf(slice_by_slice, result_type)
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from droughtmart.llm.arrays import bounds_of, owners, positions
-from droughtmart.llm.texts import sliced, split_words
+from droughtmart.llm.texts import over_slices, split_words
 
-_SLICE_BYTES = 4 * 2**20
+_SLICE_BYTES = 2 * 2**20
 _REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 100
 # A control character that texts hardly ever have, put between words to encode many in one call.
@@ -87,7 +87,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in sliced(batches, _SLICE_BYTES):
+        for batch in batches:
             encoder = encoder or (_WordEncoder if by_word else _TextEncoder)(definition)
             ids, bounds = encoder.encode(batch["text"])
             ids, sizes = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False), np.diff(bounds) + 1
@@ -99,4 +99,4 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
             columns = [batch["doc_id"].take(text), number.astype(np.int32), number * capacity, length, packed]
             yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(cut, _PIECES)
+    return over_slices(docs.select(F.col("doc_id").cast("bigint"), "text"), cut, _PIECES, _SLICE_BYTES)

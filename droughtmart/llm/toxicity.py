@@ -37,7 +37,10 @@ def fit_toxicity(
     Copies of a text count once. Rows with a null text or label are not used.
     """
     sample = _sample(labelled.select("text", "label").dropna(), max_examples, max_bytes)
-    return train(sample["text"].combine_chunks(), sample["label"].to_numpy(), plan)
+    texts, labels = sample["text"].combine_chunks(), sample["label"].to_numpy()
+    del sample
+    pa.default_memory_pool().release_unused()
+    return train(texts, labels, plan)
 
 
 def with_toxicity(docs: DataFrame, net: ConvNet) -> DataFrame:
@@ -58,7 +61,7 @@ def language_thresholds(scored: DataFrame) -> DataFrame:
     cost = F.sum(F.col("count") * mistake.otherwise(0)) + _INERTIA * F.abs(step / _STEPS - DEFAULT_THRESHOLD)
     return (
         scored.select("lang", "label", F.floor(F.col("score") * _STEPS).alias("level"))
-        .dropna()
+        .dropna(subset=["lang", "label"])
         .groupBy("lang", "label", "level")
         .count()
         .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(_STEPS - 1))))
