@@ -69,14 +69,16 @@ class _Market:
         return True
 
 
-def improve(bins: Bins, lengths: list[int], capacity: int, patience: int = 2) -> Bins:
+def improve(bins: Bins, lengths: list[int], capacity: int, patience: int = 2, gather: bool = False) -> Bins:
     """Empty bins by moving items, or swapping one or two for one or two, between underfull bins.
 
     Every step raises the sum of squared fills, which gathers the free room until a bin is all room. Each sweep takes
     the bins from the emptiest up. The search ends when the total length allows no fewer bins, when no step is left,
-    or after ``patience`` sweeps in a row that emptied none.
+    or after ``patience`` sweeps in a row that emptied none. With ``gather`` it goes on at the fewest bins too, to
+    leave the room in as few of them as it can.
     """
-    market, fewest, idle = _Market(bins, lengths, capacity), -(-sum(lengths) // capacity), 0
+    market, idle = _Market(bins, lengths, capacity), 0
+    fewest = 0 if gather else -(-sum(lengths) // capacity)
     while idle < patience:
         before = market.fills.copy()
         for donor in np.argsort(before, kind="stable"):

@@ -1,36 +1,63 @@
 """Packing pieces of documents into training sequences of a fixed length, with as little padding as possible."""
 
 import math
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from droughtmart.llm.arrays import bounds_of, owners
+from droughtmart.llm.arrays import bounds_of, owners, run_bounds
 from droughtmart.llm.bins import best_fit, improve
 from droughtmart.llm.frames import deal, spare_name, stored
 from droughtmart.operators.joins import join_large
 
 GROUP_PIECES = 8_192
 
+# A sequence that its group leaves less full than this meets those of the other groups.
+_FULL_ENOUGH = 0.98
+# Another round follows only if such sequences hold no more than this share of the pieces.
+_WORTH_A_ROUND = 0.9
+_PLACES = "row bigint, length bigint, sequence_id bigint, offset bigint, fill bigint"
+
 
 def _pack_group(pieces: pa.Table, capacity: int) -> pa.Table:
-    # A fixed order lets a retried task repeat its packing. A sequence is named after its first piece.
-    pieces = pieces.sort_by("row")
-    lengths = pieces["length"].to_pylist()
-    bins = improve(best_fit(lengths, capacity), lengths, capacity)
+    """Improve the sequences that the pieces have, or else their best fit. A sequence is named after its first row."""
+    # A fixed order lets a retried task repeat its packing.
+    pieces = pieces.sort_by([("sequence_id", "ascending"), ("row", "ascending")])
+    lengths, sequences = pieces["length"].to_pylist(), pieces["sequence_id"]
+    if sequences.null_count:
+        bins = improve(best_fit(lengths, capacity), lengths, capacity)
+    else:
+        so_far = [list(range(*ends)) for ends in pairwise(run_bounds(sequences.to_numpy()))]
+        bins = improve(so_far, lengths, capacity, gather=True)
     placed, bounds = pieces.take(np.concatenate(bins)), bounds_of([len(items) for items in bins])
-    first, before = bounds[owners(bounds)], bounds_of(placed["length"].to_numpy())[:-1]
-    return pa.table({"row": placed["row"], "sequence_id": placed["row"].take(first), "offset": before - before[first]})
+    first, end, before = bounds[owners(bounds)], bounds[owners(bounds) + 1], bounds_of(placed["length"].to_numpy())
+    places = {"sequence_id": placed["row"].take(first), "offset": before[:-1] - before[first]}
+    return pa.table({"row": placed["row"], "length": placed["length"], **places, "fill": before[end] - before[first]})
+
+
+def _places(pieces: DataFrame, count: int, capacity: int, group_pieces: int, again: bool = False) -> DataFrame:
+    """Pack ``count`` pieces in groups, and then the groups' underfull sequences, for as long as they get fewer.
+
+    Later rounds deal whole sequences, into groups of twice the size, so that each sequence finds more partners.
+    """
+    dealt_by, size = ("sequence_id", 2 * group_pieces) if again else ("row", group_pieces)
+    groups = pieces.groupBy(deal(max(1, math.ceil(count / size)), dealt_by))
+    placed = stored(groups.applyInArrow(lambda group: _pack_group(group, capacity), _PLACES), "places")
+    full = F.col("fill") >= _FULL_ENOUGH * capacity
+    if count <= size or (left := placed.where(~full).count()) > _WORTH_A_ROUND * count:
+        return placed
+    return placed.where(full).union(_places(placed.where(~full), left, capacity, group_pieces, again=True))
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIECES) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there. Sequences have no gaps and ``capacity`` at most.
 
     The pieces are dealt at random into groups of about ``group_pieces``, so each has the corpus's mix of lengths. A
-    group is packed by best fit and improved by swaps. Only the lengths go through Python. Splitting costs less than
-    one sequence per group where the groups pack tightly.
+    group is packed by best fit and improved by swaps. The sequences that are still underfull are then dealt into
+    new groups and improved again, which wins back what the splitting lost. Only the lengths go through Python.
 
     Every row is placed once, repeated rows separately. A ``length`` must be from 1 to ``capacity``; other columns
     may hold anything. An empty table gives no rows.
@@ -40,12 +67,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIEC
     count, fitting = numbered.agg(F.count("*"), F.count_if(F.col("length").between(1, capacity))).first()
     if fitting < count:
         raise ValueError(f"{count - fitting} piece(s) have no length from 1 to {capacity}.")
-    places = (
-        numbered.select(F.col(row).alias("row"), "length")
-        .groupBy(deal(max(1, math.ceil(count / group_pieces)), "row"))
-        .applyInArrow(lambda group: _pack_group(group, capacity), "row bigint, sequence_id bigint, offset bigint")
-    )
-    return join_large(numbered, places.withColumnRenamed("row", row), row).drop(row)
+    loose = numbered.selectExpr(f"{row} AS row", "bigint(length) AS length", "bigint(NULL) AS sequence_id")
+    places = _places(loose, count, capacity, group_pieces)
+    return join_large(numbered, places.select(F.col("row").alias(row), "sequence_id", "offset"), row).drop(row)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -55,6 +55,11 @@ def test_every_text_comes_back_from_the_sequences(spark, tokenizer_dir, file, by
     assert max(sizes) == 64 and sum(sizes) == sum(len(ids) for _, ids in encoded) > 0.99 * 64 * len(sizes)
 
 
+def test_the_leftovers_of_many_groups_are_merged(spark):
+    pieces = spark.range(600).selectExpr("1 + id * 7 % 10 AS length")
+    assert pack_pieces(pieces, 100, group_pieces=30).select("sequence_id").distinct().count() <= 3300 / 100 + 1
+
+
 def test_a_piece_that_cannot_fit_is_refused(spark):
     with pytest.raises(ValueError, match="2 piece"):
         pack_pieces(spark.createDataFrame([(3,), (11,), (None,)], "length bigint"), 10)
