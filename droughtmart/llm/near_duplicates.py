@@ -153,6 +153,16 @@ def _open_buckets(members: DataFrame, rule: Similarity) -> DataFrame:
     return stored(buckets.where("open").drop("open"), "open-buckets")
 
 
+def _pooled(members: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The members of the open buckets, with those that hold a large component merged by their pivot.
+
+    A large group of near copies fills a bucket in every band. Merged, its sets move a few times, not once a band.
+    """
+    pool = F.when(F.col("settled") > 1, F.xxhash64("pivot")).otherwise(F.col("bucket"))
+    merged = lookup_skewed(members, buckets, "bucket").withColumn("bucket", pool)
+    return stored(merged.select(*members.columns).distinct(), "members")
+
+
 def _without_loners(members: DataFrame, crowded: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Take from the crowded buckets each node with too many shingles of its own to be similar to another there.
 
@@ -208,8 +218,11 @@ def _similar_nodes(nodes: DataFrame, texts: DataFrame, rule: Similarity) -> Data
     roots = lowest_roots(_judge_cells(at_home.withColumn("label", F.col("node")), sets, rule.percent))
 
     labels = lookup(homes, roots, "node", "left").select("node", "home", F.coalesce("root", "node").alias("label"))
-    members = stored(join_large(members.drop("pivot"), labels, "node"), "members")
+    members = stored(join_large(members, labels, "node"), "members")
     buckets = _open_buckets(members, rule)
+    if not buckets.where("settled > 1").isEmpty():
+        members = _pooled(members, buckets)
+        buckets = _open_buckets(members, rule)
     crowded = buckets.where("loose > 1").select("bucket")
     if not crowded.isEmpty():
         members = _without_loners(members, crowded, sets, rule.percent)
@@ -249,8 +262,10 @@ def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> Da
 
     Rows with a null id all stay.
     """
-    dropped = stored(near_duplicate_groups(docs, rule).where(~F.col("kept")).select("doc_id"), "dropped")
-    firsts = lookup(docs.where(F.col("doc_id").isNotNull()), dropped, "doc_id", "left_anti")
-    copy, by_id = spare_name(docs, "copy"), Window.partitionBy("doc_id").orderBy(F.desc("text"))
-    once = firsts.withColumn(copy, F.row_number().over(by_id)).where(F.col(copy) == 1).drop(copy)
-    return docs.where(F.col("doc_id").isNull()).unionByName(once)
+    by_id = near_duplicate_groups(docs, rule).dropna().groupBy("doc_id", "kept").count()
+    special = stored(by_id.where(~F.col("kept") | (F.col("count") > 1)), "dropped")
+    # Only the texts of repeated ids are shuffled to choose among them.
+    repeated = lookup(docs, special.where("kept").select("doc_id"), "doc_id", "left_semi")
+    copy, greatest_first = spare_name(docs, "copy"), Window.partitionBy("doc_id").orderBy(F.desc("text"))
+    once = repeated.withColumn(copy, F.row_number().over(greatest_first)).where(F.col(copy) == 1).drop(copy)
+    return lookup(docs, special.select("doc_id"), "doc_id", "left_anti").unionByName(once)
