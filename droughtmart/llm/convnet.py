@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from droughtmart.llm.arrays import bounds_of, owners, reduce_each, run_bounds, scramble, sigmoid
+from droughtmart.llm.arrays import bounds_of, owners, reduce_each, scramble, sigmoid
 from droughtmart.llm.texts import hash_strings, slices, split_words, text_bytes, texts_of
 
 # A word is embedded as itself and as its stem. Each is the minimum of two hashed rows, as in a count-min sketch,

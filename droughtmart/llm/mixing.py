@@ -21,7 +21,7 @@ from droughtmart.operators.joins import lookup_skewed
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
-# The driver holds a few numbers per source, so more sources than this are refused.
+# Spark's driver holds a few numbers per source, so more sources than this are refused.
 MAX_SOURCES = 1_000_000
 ROUNDING_GROUP_ROWS = 4_096
 

@@ -76,7 +76,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     """Encode each whole ``text``, append ``end_id``, and cut what exceeds ``capacity`` into pieces of that length.
 
     A piece has its ``doc_id``, its number ``piece`` from 0, the ``start`` and ``length`` of its tokens in the document,
-    and its ``ids`` as little-endian unsigned 32-bit integers. Only the driver needs to see ``tokenizer_file``.
+    and its ``ids`` as little-endian unsigned 32-bit integers. Executors need no access to ``tokenizer_file``.
 
     ``by_word`` is several times faster. Set it only for a tokenizer that drops white space and lets no token span it.
 
