@@ -3,7 +3,7 @@
 Within a zone, a day's maximum is modelled as a station effect plus a date effect. Eliminating the
 station effects leaves one equation per zone and date. Their matrix is never built: conjugate gradients
 only need its product with a vector, which is one pass over the stations, spread over any number of tasks.
-The driver and each task hold a few numbers per zone and date, however many stations there are.
+The solver and each task hold a few numbers per zone and date, however many stations there are.
 """
 
 from collections.abc import Callable
