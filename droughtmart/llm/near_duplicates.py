@@ -123,6 +123,7 @@ def _memberships(nodes: DataFrame) -> DataFrame:
         .where(F.col("pivot") < F.col("last"))
         .groupBy("pivot", "content")
         .agg(F.min("bucket").alias("bucket"))
+        .drop("content")
     )
     return stored(lookup_skewed(banded, stored(buckets, "buckets"), "bucket").drop("set_key"), "members")
 
@@ -153,14 +154,20 @@ def _open_buckets(members: DataFrame, rule: Similarity) -> DataFrame:
     return stored(buckets.where("open").drop("open"), "open-buckets")
 
 
-def _pooled(members: DataFrame, buckets: DataFrame) -> DataFrame:
-    """The members of the open buckets, with those that hold a large component merged by their pivot.
+def _pooled(members: DataFrame, large: DataFrame) -> DataFrame:
+    """Merge the ``large`` buckets in which the same ``leader`` is the commonest.
 
-    A large group of near copies fills a bucket in every band. Merged, its sets move a few times, not once a band.
+    A large group of similar documents fills a bucket in every band. Merged, it is judged once, not once a band.
     """
-    pool = F.when(F.col("settled") > 1, F.xxhash64("pivot")).otherwise(F.col("bucket"))
-    merged = lookup_skewed(members, buckets, "bucket").withColumn("bucket", pool)
-    return stored(merged.select(*members.columns).distinct(), "members")
+    pools = (
+        lookup_skewed(members, large, "bucket")
+        .groupBy("bucket", "leader")
+        .count()
+        .groupBy("bucket")
+        .agg(F.xxhash64(F.max_by("leader", F.struct("count", "leader"))).alias("pool"))
+    )
+    merged = lookup_skewed(members, stored(pools, "pools"), "bucket", "left")
+    return stored(merged.withColumn("bucket", F.coalesce("pool", "bucket")).drop("pool").distinct(), "members")
 
 
 def _without_loners(members: DataFrame, crowded: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -217,11 +224,12 @@ def _similar_nodes(nodes: DataFrame, texts: DataFrame, rule: Similarity) -> Data
     at_home = homes.select(F.col("home").alias("cell"), F.explode(F.array("node", "pivot")).alias("node")).distinct()
     roots = lowest_roots(_judge_cells(at_home.withColumn("label", F.col("node")), sets, rule.percent))
 
-    labels = lookup(homes, roots, "node", "left").select("node", "home", F.coalesce("root", "node").alias("label"))
-    members = stored(join_large(members, labels, "node"), "members")
+    labels = lookup(homes, roots, "node", "left").selectExpr("node", "home", "pivot leader", "nvl(root, node) label")
+    members = stored(join_large(members.drop("pivot"), labels, "node"), "members")
     buckets = _open_buckets(members, rule)
-    if not buckets.where("settled > 1").isEmpty():
-        members = _pooled(members, buckets)
+    large = buckets.where("settled > 1 OR loose > 1").select("bucket")
+    if not large.isEmpty():
+        members = _pooled(members, large)
         buckets = _open_buckets(members, rule)
     crowded = buckets.where("loose > 1").select("bucket")
     if not crowded.isEmpty():

@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 
+from droughtmart.llm import near_duplicates
 from droughtmart.llm.arrays import GOLDEN_GAMMA, bounds_of, scramble
 from droughtmart.llm.components import lowest_roots
 from droughtmart.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
@@ -86,6 +87,18 @@ def test_crowded_buckets_lose_no_link_in_small_blocks_and_without_broadcast(spar
     assert 20 < len(set(lowest.values())) < 200
 
 
+def test_a_large_group_is_judged_once_rather_than_once_a_band(spark, monkeypatch):
+    def counting(cells, *rest):
+        moved.append(cells.count())
+        return judge_cells(cells, *rest)
+
+    moved, judge_cells = [], near_duplicates._judge_cells
+    monkeypatch.setattr(near_duplicates, "_judge_cells", counting)
+    rows = [(n, f"{prose(100, 7)} {prose(40, n) if n % 30 == 29 else n}") for n in range(300)]
+    assert_as_all_pairs(spark, rows, Similarity(block_nodes=50))
+    assert 0 < moved[1] < 2 * len(rows)
+
+
 def test_components_of_a_long_chain_and_a_hub_in_small_groups(spark):
     chain = random.Random(5).sample(range(1000), 200)
     links = [*zip(chain, chain[1:]), *((5000, n) for n in range(2000, 2150)), (7000, 7000), (8001, 8000), (8001, 8000)]
