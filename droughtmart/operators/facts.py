@@ -26,15 +26,15 @@ FEED_GRADE = "Bonne"
 FEED_SOURCE = "ETL Minimal"
 
 
-def unusable_readings(readings: DataFrame, totals: DataFrame, stations: DataFrame) -> DataFrame:
-    """The readings that can be part of no fact, for want of a time or a known station, with the reason.
+def unusable_readings(readings: DataFrame, totals: DataFrame, stations: DataFrame, *more_rules: Rule) -> DataFrame:
+    """The readings that lack a time or a known station, or break one of ``more_rules``, with the reason.
 
     Their ``daily_totals`` already tell which stations are unknown. Those are normally few, so the readings
     are scanned once and not shuffled, however many stations there are.
     """
     unknown = lookup(totals.select("id_station").distinct(), stations.select("id_station"), "id_station", "left_anti")
     unknown = materialise(unknown.selectExpr("id_station AS st_id", "true AS _unknown"), "unknown-stations")
-    rules = (*READING_KEY_RULES, Rule("reference", "st_id", "_unknown"))
+    rules = (*READING_KEY_RULES, Rule("reference", "st_id", "_unknown"), *more_rules)
     return with_violations(lookup_skewed(readings, unknown, "st_id", "left").where(breaks_any(rules)), rules)
 
 

@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from droughtmart.errors import DataQualityError
-from droughtmart.operators.joins import lookup_skewed
+from droughtmart.operators.joins import lookup, lookup_skewed
 from droughtmart.sources.scratch import materialise
 
+_LARGEST_ID = 2**63 - 1
+
 
 def latest(rows: DataFrame, key: Sequence[str], *order: str) -> DataFrame:
     """For each key, the row that is highest in the ``order`` columns.
@@ -71,3 +73,17 @@ def number_rows(rows: DataFrame, order: str, number_column: str) -> DataFrame:
     offset = F.lit(list(offsets)).cast("array<bigint>")[F.col("_range")]
     within = F.row_number().over(Window.partitionBy("_range").orderBy(order))
     return ranged.withColumn(number_column, offset + within).drop("_range")
+
+
+def with_unused_ids(rows: DataFrame, order: str, in_use: DataFrame, id_column: str) -> DataFrame:
+    """Give the rows, in the order of a unique column, values of ``id_column`` that ``in_use`` does not hold.
+
+    The ids follow the highest in use. Where that would overflow they start lower, and skip those that are taken.
+    """
+    taken = materialise(in_use.select(id_column).distinct(), "ids-in-use")
+    numbered = number_rows(rows.drop(id_column), order, "_position")
+    highest, count = taken.agg(F.greatest(F.max(id_column), F.lit(0)), F.count("*")).first()
+    enough = count + numbered.count()
+    first = min(highest + 1, _LARGEST_ID - enough)
+    free = lookup(rows.sparkSession.range(first, first + enough).toDF(id_column), taken, id_column, "left_anti")
+    return lookup(numbered, number_rows(free, id_column, "_position"), "_position").drop("_position")

@@ -6,6 +6,8 @@ value of at most 2 GB, so none can dominate an input that is too large to be spr
 """
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from droughtmart.functions.fields import NO_NUMBER, read_date, read_field, read_id, read_time
-from droughtmart.schemas import BIGINT, INT, NOTIFICATIONS, READINGS, SENSORS, TEXT, Table, columns
+from droughtmart.schemas import BIGINT, INT, LANDED_FILES, NOTIFICATIONS, READINGS, SENSORS, TEXT, Table, columns
 from droughtmart.sizing import spread
 
 READINGS_HEADER = "timestamp,st_id,temp_c,hum_pct,wind_speed"
@@ -22,7 +24,7 @@ _BYTE_ORDER_MARK = r"\x{FEFF}"
 _NOTICE_TEXTS = ("type_precip", "severity_index", "alert_msg")
 _REJECTED = columns(nom_fichier=TEXT, numero=INT, motif=TEXT, texte=TEXT)
 
-INGESTED_FILES = Table("fichiers_ingeres", columns(nom_fichier=TEXT, empreinte=TEXT))
+INGESTED_FILES = Table("fichiers_ingeres", columns(**LANDED_FILES.types("nom_fichier", "recu_le")))
 LANDED_READINGS = Table(
     "releves_recus", columns(nom_fichier=TEXT, **READINGS.types("horodatage", "st_id", *SENSORS, "recu_le"))
 )
@@ -41,9 +43,9 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NOTICE = columns(date=TEXT, station_code=BIGINT, precip_mm=VariantType(), **NOTIFICATIONS.types(*_NOTICE_TEXTS))
 
 
-def named(files: DataFrame, ending: str) -> DataFrame:
-    """The files whose name has this ending."""
-    return files.where(F.col("nom_fichier").endswith(ending))
+def named(files: DataFrame, *endings: str) -> DataFrame:
+    """The files whose name has one of these endings."""
+    return files.where(reduce(or_, map(F.col("nom_fichier").endswith, endings)))
 
 
 def _records(files: DataFrame, records: Column) -> DataFrame:

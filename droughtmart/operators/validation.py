@@ -17,6 +17,11 @@ def breaks_any(rules: Sequence[Rule]) -> Column:
     return F.expr(" OR ".join(f"({rule.broken})" for rule in rules))
 
 
+def keeps_all(rules: Sequence[Rule]) -> Column:
+    """True on rows that break no rule, and false on the others."""
+    return ~F.coalesce(breaks_any(rules), F.lit(False))
+
+
 def _verdicts(rules: Sequence[Rule]) -> Column:
     """An array with one element per rule: its violation, or null."""
     verdicts = (

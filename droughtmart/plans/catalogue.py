@@ -1,6 +1,7 @@
 """Every job by topic and by name."""
 
 import inspect
+import re
 from collections.abc import Callable
 from pathlib import Path
 
@@ -15,6 +16,11 @@ JOBS: dict[str, Job] = {name: getattr(topic, name) for topic in TOPICS for name
 
 
 def expected_sql(job: Job) -> str | None:
-    """The SQL that states the job's result with its default parameters, if there is one."""
+    """The SQL that states the job's result with its default parameters, if there is one.
+
+    A job that chains others writes ``${name}`` for the statement of each.
+    """
     path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
-    return path.read_text(encoding="utf-8") if path.exists() else None
+    if not path.exists():
+        return None
+    return re.sub(r"\$\{(\w+)\}", lambda named: expected_sql(JOBS[named[1]]), path.read_text(encoding="utf-8"))

@@ -8,6 +8,7 @@ from droughtmart.plans.indicators.jobs import (
     drought_events,
     dry_spell,
     heat_waves,
+    map_water_deficit,
     rescore_facts,
     restate_water_deficit,
     rolling_water_deficit,
@@ -22,6 +23,7 @@ __all__ = [
     "drought_events",
     "dry_spell",
     "heat_waves",
+    "map_water_deficit",
     "rescore_facts",
     "restate_water_deficit",
     "rolling_water_deficit",

@@ -1,5 +1,6 @@
 """Loads: creating the warehouse, filling it from feeds, files and deliveries, and storing the dashboard."""
 
+from droughtmart.plans.loads.constrained import load_star_constrained
 from droughtmart.plans.loads.dashboard import (
     publish_dashboard_concurrent,
     refresh_dashboard,
@@ -7,7 +8,9 @@ from droughtmart.plans.loads.dashboard import (
 )
 from droughtmart.plans.loads.deliveries import append_facts_resumable, upsert_facts, upsert_stations
 from droughtmart.plans.loads.feeds import load_documented_kpis, load_warehouse
-from droughtmart.plans.loads.files import ingest_notifications_json, ingest_readings_csv, load_star_from_csv
+from droughtmart.plans.loads.files import load_star_from_csv
+from droughtmart.plans.loads.landed import ingest_notifications_json, ingest_readings_csv, load_landed_files
+from droughtmart.plans.loads.serving import serve_live_views
 from droughtmart.plans.loads.setup import create_star, extend_calendar, load_dimensions_if_empty
 
 __all__ = [
@@ -18,11 +21,14 @@ __all__ = [
     "ingest_readings_csv",
     "load_dimensions_if_empty",
     "load_documented_kpis",
+    "load_landed_files",
+    "load_star_constrained",
     "load_star_from_csv",
     "load_warehouse",
     "publish_dashboard_concurrent",
     "refresh_dashboard",
     "refresh_dashboard_incremental",
+    "serve_live_views",
     "upsert_facts",
     "upsert_stations",
 ]

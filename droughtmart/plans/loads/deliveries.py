@@ -24,7 +24,7 @@ from droughtmart.sources.tables import Tables, open_tables
 FINISHED_DELIVERIES = Table("livraisons_chargees", columns(recu_le=WALL_CLOCK, run_id=TEXT))
 
 
-def _checked(lines: DataFrame, dimensions: Tables) -> DataFrame:
+def checked_lines(lines: DataFrame, dimensions: Tables) -> DataFrame:
     """The lines under every fact rule, parsed once for all the steps that follow."""
     checked = deliveries.check_lines(
         lines,
@@ -71,7 +71,7 @@ def append_deliveries(store: Store, tables: Tables, strict: bool = False, stop_a
     due = materialise(waiting if stop_after is None else waiting.orderBy("recu_le").limit(stop_after), "deliveries")
     if due.isEmpty():
         return 0
-    checked = _checked(lookup(lines, due, "recu_le"), tables)
+    checked = checked_lines(lookup(lines, due, "recu_le"), tables)
     failed = checked.where(~is_sound()).agg(F.min("recu_le")).first()[0] if strict else None
     backlog = _stage(draft, checked.where(F.col("recu_le") < wall_clock(failed)) if failed else checked)
     for number, delivery in enumerate(backlog.values(), start=draft.number):
@@ -118,12 +118,27 @@ def append_facts_resumable(
     return delivery_report(restarted.current())
 
 
-def _copy_facts_if_empty(change: Change, facts: DataFrame) -> None:
+def copy_facts_if_empty(change: Change, facts: DataFrame) -> None:
+    """Give a warehouse without facts the last loaded one of each station-day."""
     if change.read(FACTS).isEmpty():
         repeats = materialise(superseded(facts, FACT_GRAIN, "id_releve").select("id_releve"), "superseded-facts")
         change.replace(FACTS, lookup(facts, repeats, "id_releve", "left_anti"))
 
 
+def merge_lines(store: Store, checked: DataFrame) -> DataFrame:
+    """Merge the sound ``checked_lines`` into the stored facts, quarantine the others, and return all the facts."""
+    with store.change() as change:
+        touched = partitions_touched(FACTS, checked.where(is_sound()))
+        untouched = change.read(FACTS, change.partitions(FACTS) - touched)
+        merged = deliveries.merge_facts(change.read(FACTS, touched), _as_new_facts(change, checked))
+        rewritten, _ = together(
+            store.spark,
+            partial(change.replace_partitions, FACTS, merged, "action"),
+            partial(quarantine, change, REJECTED_LINES, checked),
+        )
+    return rewritten.union(untouched.withColumn("action", F.lit("kept")))
+
+
 def upsert_facts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge delivered corrections and new days into the stored facts, and return them all with the action taken.
 
@@ -135,19 +150,10 @@ def upsert_facts(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     with store.change() as change:
         _, checked = together(
             spark,
-            partial(_copy_facts_if_empty, change, tables.facts),
-            partial(_checked, tables.delivered_facts, tables),
+            partial(copy_facts_if_empty, change, tables.facts),
+            partial(checked_lines, tables.delivered_facts, tables),
         )
-    with store.change() as change:
-        touched = partitions_touched(FACTS, checked.where(is_sound()))
-        untouched = change.read(FACTS, change.partitions(FACTS) - touched)
-        merged = deliveries.merge_facts(change.read(FACTS, touched), _as_new_facts(change, checked))
-        rewritten, _ = together(
-            spark,
-            partial(change.replace_partitions, FACTS, merged, "action"),
-            partial(quarantine, change, REJECTED_LINES, checked),
-        )
-    return rewritten.union(untouched.withColumn("action", F.lit("kept")))
+    return merge_lines(store, checked)
 
 
 def upsert_stations(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -17,12 +17,39 @@ from droughtmart.schemas import ALERTS, CALENDAR, DASHBOARD, FACTS, REGIONS, STA
 from droughtmart.session import together
 from droughtmart.sources import audit
 from droughtmart.sources.scratch import materialise
-from droughtmart.sources.store import Store
+from droughtmart.sources.store import Change, Store
 from droughtmart.sources.tables import Tables, open_tables
 
 DOCUMENTED_KPIS = Table("kpis_documentes")
 
 
+def store_dimensions(change: Change, given: Tables) -> DataFrame:
+    """Replace the stations, fill the regions and alerts if empty, and return the stations with their ``rang`` by id."""
+    stations, *_ = together(
+        change.spark,
+        lambda: change.replace(STATIONS, number_rows(given.stations, "id_station", "rang"), "rang"),
+        partial(fill_if_empty, change, REGIONS, given.regions),
+        partial(fill_if_empty, change, ALERTS, given.alerts),
+    )
+    return stations
+
+
+def store_facts(change: Change, totals: DataFrame, notices: DataFrame, stations: DataFrame, strict: bool) -> DataFrame:
+    """Replace the calendar, facts and dashboard by those of the readings' daily totals, and return the facts.
+
+    ``stations`` is what ``store_dimensions`` returned.
+    """
+    change.replace(CALENDAR, calendar_of(with_station(totals, stations)))
+    star = Tables(change.read).star._replace(stations=stations)
+    facts, _ = together(
+        change.spark,
+        lambda: change.replace(FACTS, facts_from_feeds(totals, notices, star, change.started_at)),
+        partial(audit_dimensions, change, strict),
+    )
+    validate_and_refresh(change, strict)
+    return facts
+
+
 def load_warehouse(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -37,28 +64,20 @@ def load_warehouse(
     default region that is not listed; ``strict`` turns both into a failure.
     """
     given = open_tables(spark, data_dir, warehouse_dir)
-    readings, stations = given.readings, given.stations
+    readings = given.readings
     with Store(spark, warehouse_dir).change() as change:
-        stored = Tables(change.read)
         change.truncate(FACTS, DASHBOARD, CALENDAR, STATIONS)
-        totals, ranked, *_ = together(
+        totals, stations = together(
             spark,
             partial(materialise, daily_totals(readings), "daily-totals"),
-            partial(number_rows, stations.select("id_station", "zone_geo"), "id_station", "rang"),
-            partial(change.append, STATIONS, stations),
-            partial(fill_if_empty, change, REGIONS, given.regions),
-            partial(fill_if_empty, change, ALERTS, given.alerts),
+            partial(store_dimensions, change, given),
         )
-        change.append(CALENDAR, calendar_of(with_station(totals, stations)))
-        star = stored.star._replace(stations=ranked)
-        facts, *_ = together(
+        facts, _ = together(
             spark,
-            lambda: change.append(FACTS, facts_from_feeds(totals, given.notifications, star, change.started_at)),
+            partial(store_facts, change, totals, given.notifications, stations, strict),
             lambda: change.replace(REJECTED_READINGS, unusable_readings(readings, totals, stations)),
-            partial(audit_dimensions, change, strict),
         )
-        validate_and_refresh(change, strict)
-    return with_date(facts, stored.calendar).select(
+    return with_date(facts, change.read(CALENDAR)).select(
         *STATION_DAY,
         "id_region",
         "temperature_max",

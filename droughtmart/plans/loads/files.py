@@ -1,4 +1,4 @@
-"""Loads that start from files: a star delivered as CSV, and the feed files as they landed."""
+"""Loading a star that is delivered as CSV files."""
 
 from functools import partial
 from typing import NamedTuple
@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from droughtmart import rules
 from droughtmart.functions.dates import wall_clock
-from droughtmart.operators import deliveries, exchange, landed, repair
-from droughtmart.operators.joins import lookup
+from droughtmart.operators import deliveries, exchange, repair
 from droughtmart.operators.keys import require_unique
 from droughtmart.operators.scoring import MISMATCH_RULES, with_kpi_checks
 from droughtmart.operators.star import with_date
@@ -27,7 +26,7 @@ from droughtmart.schemas import (
     REQUIRED_KEYS,
     STATIONS,
 )
-from droughtmart.session import setting, together
+from droughtmart.session import together
 from droughtmart.sources import audit, formats
 from droughtmart.sources.filesystem import Folder
 from droughtmart.sources.scratch import fresh_folder, materialise
@@ -178,31 +177,3 @@ def load_star_from_csv(
     together(spark, *(partial(writer.save, path) for writer, path in zip(writers, paths, strict=True)))
     facts = load_csv_star(Store(spark, warehouse_dir), StarFiles(*paths, facts_span_lines=True), tables.alerts, strict)
     return facts.select(*REQUIRED_KEYS, *FACT_FIELDS, "id_ligne")
-
-
-def _ingest(store: Store, files: DataFrame, feed: landed.Feed) -> DataFrame:
-    """Add the records of the files that no earlier run has taken, and return all accepted so far.
-
-    A file is known by its name and content, so one that is sent again adds nothing and a corrected one is read.
-    """
-    identity = landed.INGESTED_FILES.schema.names
-    # Otherwise one record that repeats a key would keep its whole JSON file from being read exactly.
-    with store.change() as change, setting(store.spark, "spark.sql.variant.allowDuplicateKeys", "true"):
-        marked = landed.named(files, feed.ending).withColumn("empreinte", F.sha2("contenu", 256))
-        new = lookup(marked, change.read(landed.INGESTED_FILES), identity, "left_anti")
-        together(
-            store.spark,
-            partial(change.split, feed.parse(new), F.col("motif").isNull(), feed.accepted, feed.rejected),
-            partial(change.append, landed.INGESTED_FILES, new),
-        )
-    return change.read(feed.accepted).drop("recu_le")
-
-
-def ingest_readings_csv(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Add the lines of new CSV files to the readings that the loads use, and quarantine bad lines and files."""
-    return _ingest(Store(spark, warehouse_dir), open_tables(spark, data_dir).landed_files, landed.READINGS_FILES)
-
-
-def ingest_notifications_json(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Add the records of new JSON files to the notices that the loads use, and quarantine bad records and files."""
-    return _ingest(Store(spark, warehouse_dir), open_tables(spark, data_dir).landed_files, landed.NOTICE_FILES)

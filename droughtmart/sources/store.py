@@ -103,6 +103,10 @@ class Version:
         wanted = [name for name in self._folders(table) if partitions is None or _partition_of(name) in partitions]
         return self._load(table, schema, wanted)
 
+    def read_appended(self, table: Table, known_folders: int) -> DataFrame:
+        """The rows added to a declared table, which is only ever appended to, since it had that many ``paths``."""
+        return self._load(table, table.schema, self._folders(table)[known_folders:])
+
     def _folders(self, table: Table) -> list[str]:
         return self.tables[table.name]["folders"] if self.has(table) else []
 
@@ -176,13 +180,17 @@ class Change(Version):
         """Add folders that are already written to a declared table."""
         self._point(table, table.schema, self._folders(table) + folders)
 
-    def split(self, rows: DataFrame, passes: Column, accepted: Table, rejected: Table) -> None:
+    def split(self, rows: DataFrame, passes: Column, accepted: Table, rejected: Table) -> list[DataFrame]:
         """Append to two declared, unpartitioned tables in one pass over ``rows``, which has the columns of both."""
         target = f"{accepted.name}/write={uuid.uuid4().hex}"
         routed = rows.withColumn("_table", F.when(passes, accepted.name).otherwise(rejected.name))
         routed.write.partitionBy("_table").parquet(self.folder.path(target))
+        added = []
         for table in (accepted, rejected):
-            self.adopt(table, self.folder.glob(f"{target}/_table={table.name}"))
+            written = self.folder.glob(f"{target}/_table={table.name}")
+            self.adopt(table, written)
+            added.append(self._load(table, table.schema, written))
+        return added
 
     def note(self, **values: object) -> None:
         """Log small JSON values and publish them with the tables; they stay until noted anew."""

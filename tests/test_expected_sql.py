@@ -9,6 +9,8 @@ from droughtmart.session import together
 from tests.support import assert_same_rows, run_sql
 
 WITH_SQL = [name for name, job in JOBS.items() if expected_sql(job)]
+# A session has one set of view names, so a job that reads by name cannot run beside itself.
+READ_BY_NAME = {"serve_live_views"}
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
@@ -19,7 +21,12 @@ def test_job_matches_its_sql_on_sample_awkward_and_empty_tables(spark, medium_da
         except AssertionError as difference:
             raise AssertionError(f"on {data_dir}: {difference}") from difference
 
-    together(spark, *(partial(check, data_dir) for data_dir in (medium_data, awkward_data, empty_data)))
+    folders = (medium_data, awkward_data, empty_data)
+    if name in READ_BY_NAME:
+        for data_dir in folders:
+            check(data_dir)
+    else:
+        together(spark, *(partial(check, data_dir) for data_dir in folders))
 
 
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - {*WITH_SQL, "approx_feed_coverage"}))
