@@ -11,18 +11,34 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from droughtmart.llm.arrays import bounds_of, owners, positions
-from droughtmart.llm.texts import over_slices, split_words
+from droughtmart.llm.texts import hash_strings, over_slices, split_words
 
 _SLICE_BYTES = 2 * 2**20
 _REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 100
 # A control character that texts hardly ever have, put between words to encode many in one call.
 _SEPARATOR = "\x01"
+# The letters of ASCII, Latin-1 and basic Cyrillic: none combines with another or takes its case from its neighbours.
+_LETTERS = "".join(filter(str.isalpha, map(chr, chain(range(0x80), range(0xC0, 0x100), range(0x410, 0x450)))))
+_MARKS = ".,;:!?"
+_STEM, _VARIANT = f"^[{_LETTERS.lower()}]+$", f"^[{_LETTERS}]+[{_MARKS}]?$"
+_PROBE = " ".join(f"{letter}an{letter}{mark}" for letter in _LETTERS for mark in ("", *_MARKS))
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 
+def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    lists = [tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
+    return np.fromiter(chain.from_iterable(lists), np.uint32), bounds_of(np.fromiter(map(len, lists), np.int64))
+
+
+def _in_groups(words: pa.Array) -> Iterator[list[str]]:
+    listed = words.to_numpy(zero_copy_only=False).tolist()
+    return (listed[start : start + _WORDS_PER_CALL] for start in range(0, len(listed), _WORDS_PER_CALL))
+
+
 class _TextEncoder:
     """Encodes each text as a whole."""
 
@@ -33,42 +49,99 @@ class _TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
 
-    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        lists = [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
-        return np.fromiter(chain.from_iterable(lists), np.uint32), bounds_of(np.fromiter(map(len, lists), np.int64))
-
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts laid end to end, and their bounds."""
-        return self._encode_each(texts.fill_null("").to_pylist())
+        return _encode_each(self._tokenizer, texts.fill_null("").to_pylist())
+
+
+class _WordMemory:
+    """Words and their ``ids`` in order of arrival. Sorted hashes find a word, and its spelling confirms it."""
+
+    def __init__(self):
+        self._words, self.ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
+        self._hashes, self._places = np.empty(0, np.uint64), np.empty(0, np.int32)
+
+    def find(self, words: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """The place of each word, or -1."""
+        if not len(self._words):
+            return np.full(len(words), -1)
+        order, places = np.argsort(hashes), np.empty(len(words), np.int32)
+        places[order] = self._places.take(np.searchsorted(self._hashes, hashes[order]), mode="clip")
+        return np.where(pc.equal(self._words.take(places), words).to_numpy(zero_copy_only=False), places, -1)
+
+    def add(self, words: pa.Array, hashes: np.ndarray, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Remember new words, and return their places."""
+        places, order = len(self._words) + np.arange(len(words)), np.argsort(hashes)
+        slots = np.searchsorted(self._hashes, hashes[order])
+        self._hashes = np.insert(self._hashes, slots, hashes[order])
+        self._places = np.insert(self._places, slots, places[order])
+        self._words = pa.concat_arrays([self._words, words])
+        self.ids = pa.concat_arrays([self.ids, pa.LargeListArray.from_arrays(bounds, ids)])
+        return places
+
+    def keep_oldest(self, count: int) -> None:
+        """Forget all but the first words, among which are the common ones."""
+        kept = self._places < count
+        self._hashes, self._places = self._hashes[kept], self._places[kept]
+        self._words, self.ids = self._words[:count], self.ids[:count]
 
 
 class _WordEncoder(_TextEncoder):
-    """Encodes each distinct word once and remembers a bounded number of them."""
+    """Encodes each distinct word once and remembers a bounded number of them.
+
+    Two shortcuts spare most words the tokenizer's costly normalising and splitting. A *stem*, of small letters only,
+    goes straight to the merges. A *variant*, which adds capitals or a final mark to a stem, takes the ids of its
+    parts. Both are used only if the tokenizer marks word ends, and gives a probe the same ids without them.
+    """
 
     def __init__(self, definition: str):
         super().__init__(definition)
-        self._separator = self._encode_each([_SEPARATOR])[0]
-        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
-
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        groups = (words[start : start + _WORDS_PER_CALL] for start in range(0, len(words), _WORDS_PER_CALL))
-        ids, _ = self._encode_each([f" {_SEPARATOR} ".join([*group, ""]) for group in groups])
+        self._separator, self._memory = _encode_each(self._tokenizer, [_SEPARATOR])[0], _WordMemory()
+        self._merges = Tokenizer(self._tokenizer.model)
+        self._merges.pre_tokenizer = WhitespaceSplit()
+        splitter = self._tokenizer.pre_tokenizer or WhitespaceSplit()
+        self._spelling = str.maketrans({c: splitter.pre_tokenize_str(c)[0][0] for c in _LETTERS} | {" ": " "})
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab() if suffix else {}
+        self._word_ends = np.array([number for token, number in vocabulary.items() if token.endswith(suffix)])
+        self._shortcuts = {_STEM: self._encode_stems, _VARIANT: self._encode_variants} if suffix else {}
+        probe = pa.array([_PROBE])
+        if not np.array_equal(self.encode(probe)[0], super().encode(probe)[0]):
+            self._shortcuts, self._memory = {}, _WordMemory()
+
+    def _encode_stems(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, _ = _encode_each(self._merges, [" ".join(group).translate(self._spelling) for group in _in_groups(words)])
+        return ids, np.append(0, np.flatnonzero(np.isin(ids, self._word_ends)) + 1)
+
+    def _encode_variants(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        stems, marks = pc.ascii_rtrim(pc.utf8_lower(words), _MARKS), pc.utf8_ltrim(words, _LETTERS)
+        parts = pa.concat_arrays([stems, marks]).dictionary_encode()
+        by_part = self._ids_of(parts.dictionary).take(parts.indices.to_numpy().reshape(2, -1).T.ravel())
+        return by_part.flatten().to_numpy(), by_part.offsets.to_numpy()[::2]
+
+    def _encode_others(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, _ = _encode_each(self._tokenizer, [f" {_SEPARATOR} ".join([*group, ""]) for group in _in_groups(words)])
         ends = np.flatnonzero(np.isin(ids, self._separator))
         if len(ends) != len(words):
-            return self._encode_each(words)
+            return _encode_each(self._tokenizer, words.to_pylist())
         return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
 
+    def _ids_of(self, words: pa.Array) -> pa.LargeListArray:
+        """The ids of distinct words."""
+        hashes = hash_strings(words)
+        places = self._memory.find(words, hashes)
+        for pattern, encode in (*self._shortcuts.items(), ("", self._encode_others)):
+            new = np.flatnonzero(places < 0)
+            chosen = new[pc.match_substring_regex(words.take(new), pattern).to_numpy(zero_copy_only=False)]
+            if len(chosen):
+                unknown = words.take(chosen)
+                places[chosen] = self._memory.add(unknown, hashes[chosen], *encode(unknown))
+        return self._memory.ids.take(places)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts.cast(pa.large_string()))
-        # Common words come early, so the oldest are the ones to keep.
-        self._words, self._ids = self._words[:_REMEMBERED_WORDS], self._ids[:_REMEMBERED_WORDS]
-        place = pc.index_in(words.vocabulary, self._words).fill_null(-1).to_numpy().copy()
-        unknown = words.vocabulary.filter(place < 0)
-        place[place < 0] = len(self._words) + np.arange(len(unknown))
-        ids, bounds = self._encode_words(unknown.to_numpy(zero_copy_only=False).tolist())
-        self._words = pa.concat_arrays([self._words, unknown])
-        self._ids = pa.concat_arrays([self._ids, pa.LargeListArray.from_arrays(bounds, ids)])
-        by_word = self._ids.take(place[words.codes])
+        self._memory.keep_oldest(_REMEMBERED_WORDS)
+        by_word = self._ids_of(words.vocabulary).take(words.codes)
         return by_word.flatten().to_numpy(), by_word.offsets.to_numpy()[words.bounds]
 
 

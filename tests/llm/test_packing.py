@@ -1,12 +1,15 @@
 """Tokenising, the swap search, and a round trip from texts to sequences and back."""
 
+import json
 import random
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from droughtmart.llm import tokens
 from droughtmart.llm.bins import best_fit, improve
 from droughtmart.llm.packing import assemble_sequences, pack_pieces
 from droughtmart.llm.tokens import token_pieces
@@ -55,6 +58,24 @@ def test_every_text_comes_back_from_the_sequences(spark, tokenizer_dir, file, by
     assert max(sizes) == 64 and sum(sizes) == sum(len(ids) for _, ids in encoded) > 0.99 * 64 * len(sizes)
 
 
+@pytest.mark.parametrize("hindrance", ["none", "small memory", "equal hashes", "case kept"])
+def test_words_get_the_ids_that_the_whole_text_gives_them(tokenizer_dir, monkeypatch, hindrance):
+    definition = json.loads((tokenizer_dir / "word_bpe_49k.json").read_text(encoding="utf-8"))
+    if hindrance == "small memory":
+        monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 7)
+    elif hindrance == "equal hashes":
+        monkeypatch.setattr(tokens, "hash_strings", lambda words: np.zeros(len(words), np.uint64))
+    elif hindrance == "case kept":
+        definition["normalizer"] = None
+    encoder, tokenizer = tokens._WordEncoder(json.dumps(definition)), Tokenizer.from_str(json.dumps(definition))
+    nearly_plain = "It's DONE, done? done.. Done,. .done a.b J\u030c x1. , <|endoftext|> <|ENDOFTEXT|> end</w>"
+    nearly_plain += " Été. día àÿ STRAßE, Йод! и\u0306 a×b"
+    for texts in ([None, ""], [nearly_plain, prose(300, 1)], [prose(300, 2), *AWKWARD, nearly_plain], ["DONE,"], [""]):
+        ids, bounds = encoder.encode(pa.array(texts, pa.string()))
+        expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+        assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
+
+
 def test_the_leftovers_of_many_groups_are_merged(spark):
     pieces = spark.range(600).selectExpr("1 + id * 7 % 10 AS length")
     assert pack_pieces(pieces, 100, group_pieces=30).select("sequence_id").distinct().count() <= 3300 / 100 + 1
