@@ -1,16 +1,21 @@
 """How large a DataFrame is, from its files and where possible without running it."""
 
 import re
+from collections import Counter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 # Below this much stored data per core, a scan has too few file splits to keep every core busy.
 _BYTES_PER_BUSY_CORE = 16 * 1024**2
-# Up to this many Parquet footers are read one by one sooner than a job can count the rows.
+# Up to this many Parquet footers are read one by one sooner than a job can measure the rows.
 _MAX_FOOTERS = 8
 _ADDS_ROWS = re.compile(r"\b(Join|Generate|Expand|Union|\w+In(Pandas|Arrow))\b")
-# What a hash table needs for a row beside the row's values.
-_ROW_OVERHEAD_BYTES = 16
+# What a hash table needs for a row beside its values: half-empty slots, a record header and a copy of the key.
+_ROW_OVERHEAD_BYTES = 80
+# Every value has a slot of this size in its row. Text and lists take further bytes behind the slots.
+_SLOT_BYTES = 8
 
 
 def _bytes(plan) -> int:
@@ -22,13 +27,45 @@ def stored_size(rows: DataFrame) -> int:
     return _bytes(rows._jdf.queryExecution().optimizedPlan())
 
 
-def _rows_in_files(rows: DataFrame) -> int | None:
-    """How many rows the few Parquet files behind ``rows`` hold, if that is an upper bound of their own number."""
+def _fixed_size(data_type: DataType) -> int:
+    fields = data_type.fields if isinstance(data_type, StructType) else ()
+    return _SLOT_BYTES + sum(_fixed_size(field.dataType) for field in fields)
+
+
+def _varies(data_type: DataType) -> bool:
+    if isinstance(data_type, StructType):
+        return any(_varies(field.dataType) for field in data_type)
+    return isinstance(data_type, StringType | BinaryType | ArrayType | MapType)
+
+
+def _varying_size(value: Column, data_type: DataType) -> Column:
+    """The bytes that a value takes beyond the ``_fixed_size`` of its type."""
+    size = F.lit(0).cast("bigint")
+    if isinstance(data_type, StringType | BinaryType):
+        size += F.octet_length(value)
+    elif isinstance(data_type, StructType):
+        size = sum((_varying_size(value[f.name], f.dataType) for f in data_type if _varies(f.dataType)), size)
+    elif isinstance(data_type, MapType):
+        entry = StructType().add("key", data_type.keyType).add("value", data_type.valueType)
+        size = _varying_size(F.map_entries(value), ArrayType(entry))
+    elif isinstance(data_type, ArrayType):
+        element = data_type.elementType
+        size = F.array_size(value).cast("bigint") * _fixed_size(element)
+        if _varies(element):
+            size = F.aggregate(value, size, lambda so_far, item: so_far + _varying_size(item, element))
+    return F.coalesce(size, F.lit(0))
+
+
+def row_size(rows: DataFrame) -> int:
+    """The bytes that one row takes in a hash table, without the contents of its texts and lists."""
+    return _fixed_size(rows.schema) + _ROW_OVERHEAD_BYTES
+
+
+def _row_groups(rows: DataFrame) -> list | None:
+    """The row groups of the few Parquet files behind ``rows``, as their footers describe them."""
     files, spark = rows.inputFiles(), rows.sparkSession
     if not 0 < len(files) <= _MAX_FOOTERS or not all(name.endswith(".parquet") for name in files):
         return None
-    if _ADDS_ROWS.search(rows._jdf.queryExecution().optimizedPlan().toString()):
-        return None
     uri, path, input_file, reader = (
         getattr(spark._jvm, name)
         for name in (
@@ -38,30 +75,49 @@ def _rows_in_files(rows: DataFrame) -> int | None:
             "org.apache.parquet.hadoop.ParquetFileReader",
         )
     )
-    total = 0
+    groups = []
     for name in files:
         footer = reader.open(input_file.fromPath(path(uri(name)), spark._jsc.hadoopConfiguration()))
-        total += footer.getRecordCount()
+        listed = footer.getRowGroups()
+        groups += map(listed.get, range(listed.size()))
         footer.close()
-    return total
+    return groups
 
 
-def row_size(rows: DataFrame) -> int:
-    """The bytes that one row takes in a hash table, going by its types."""
-    return rows._jdf.schema().defaultSize() + _ROW_OVERHEAD_BYTES
+def _size_bound(rows: DataFrame) -> int | None:
+    """An upper bound of the rows' size in a hash table, where the footers of their files prove one.
+
+    They do if no step adds rows and every text is a stored one, which cannot be longer than its column's chunk.
+    """
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    varying = {index: field for index, field in enumerate(rows.schema) if _varies(field.dataType)}
+    if (declared := plan.maxRows()).isDefined() and not (varying and declared.get()):
+        return declared.get() * row_size(rows)
+    scanned, output = plan.collectLeaves().head().outputSet(), plan.output()
+    stored_texts = all(f.dataType == StringType() and scanned.contains(output.apply(i)) for i, f in varying.items())
+    if not stored_texts or _ADDS_ROWS.search(plan.toString()) or (groups := _row_groups(rows)) is None:
+        return None
+    bound = 0
+    for group in groups:
+        chunks, lengths = group.getColumns(), Counter()
+        for chunk in map(chunks.get, range(chunks.size() if varying else 0)):
+            lengths[chunk.getPath().toDotString().lower()] += chunk.getTotalUncompressedSize()
+        bound += group.getRowCount() * (row_size(rows) + sum(lengths[f.name.lower()] for f in varying.values()))
+    return bound
 
 
 def fits_in(rows: DataFrame, limit: int) -> bool:
-    """Whether ``rows`` take ``limit`` bytes at most, both as stored and as rows times row width.
+    """Whether ``rows`` take ``limit`` bytes at most, both as stored and in a hash table.
 
-    The stored size alone would not do: millions of sorted keys compress to a few megabytes.
+    The stored size alone would not do: millions of sorted keys, or long and regular lists and texts, compress to a
+    few megabytes. Unless the files' footers settle it, a job therefore adds up the true width of every row.
     """
     if stored_size(rows) > limit:
         return False
-    most_rows = limit // row_size(rows)
-    declared = rows._jdf.queryExecution().optimizedPlan().maxRows()
-    bound = declared.get() if declared.isDefined() else _rows_in_files(rows)
-    return (bound is not None and bound <= most_rows) or rows.count() <= most_rows
+    if (bound := _size_bound(rows)) is not None and bound <= limit:
+        return True
+    width = row_size(rows) + _varying_size(F.struct("*"), rows.schema)
+    return (rows.select(width.alias("width")).agg(F.sum("width")).collect()[0][0] or 0) <= limit
 
 
 def input_size(rows: DataFrame) -> int:

@@ -11,7 +11,7 @@ from droughtmart.operators import joins
 from droughtmart.operators.neighbours import nearest_stations
 from droughtmart.plans import feeds, indicators, loads, reports, stations
 from droughtmart.plans.catalogue import JOBS, expected_sql
-from droughtmart.sizing import stored_size
+from droughtmart.sizing import fits_in, stored_size
 from droughtmart.sources.scratch import materialise
 from tests.support import assert_same_rows, run_sql
 
@@ -86,6 +86,27 @@ def test_millions_of_keys_are_not_broadcast_however_well_they_compress(spark):
     assert "Broadcast" not in plan_of(joins.lookup(rows, keys, ["id_station", "day"]))
 
 
+@pytest.mark.parametrize(
+    "wide",
+    [
+        "array_repeat(named_struct('start', id, 'n_words', 50), 200)",
+        "repeat('a', 4000)",
+        "named_struct('texts', array(repeat('a', 2000), NULL, repeat('b', 2000)))",
+        "map(1, binary(repeat('a', 4000)))",
+    ],
+)
+def test_long_lists_and_texts_are_not_broadcast_however_well_they_compress(spark, wide):
+    table = materialise(spark.range(10_000).selectExpr("id", f"{wide} AS wide"), "wide")
+    assert stored_size(table) < joins.BROADCAST_LIMIT_BYTES / 10
+    assert "Broadcast" not in plan_of(joins.lookup(spark.range(10**9), table, "id"))
+    assert "Broadcast" in plan_of(joins.lookup(spark.range(10**9), table.where("id < 1000"), "id"))
+
+
+def test_a_text_that_is_computed_is_measured_rather_than_judged_by_its_file(spark):
+    table = materialise(spark.range(1000).selectExpr("id", "'a' AS text"), "narrow")
+    assert fits_in(table, 2**20) and not fits_in(table.withColumn("text", F.repeat("text", 2000)), 2**20)
+
+
 def test_the_broadcast_limit_is_a_session_setting(spark, small_data):
     session = spark.newSession()
     session.conf.set(joins.BROADCAST_LIMIT_SETTING, "0")
