@@ -1,30 +1,44 @@
 """The corpus operators applied to a folder of tables, each reduced to a report that can be compared between runs.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic) for some of
-them, and ``embeddings`` (vec_id, embedding), each as ``<name>.parquet``. A quarter of the documents is held out from
-all learning, so that every report on a model also shows how well it does.
+them, ``embeddings`` (vec_id, embedding), ``pages`` (page_id, url, html) and ``conversations`` (conv_id, turn, role,
+text), each as ``<name>.parquet``. A quarter of the documents is held out from all learning, so that every report on a
+model also shows how well it does.
 """
 
+import hashlib
 import os
+from collections.abc import Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from droughtmart.llm.bit_search import build_index, nearest
+from droughtmart.llm.boilerplate import extract_main_text
+from droughtmart.llm.conversations import PrefixTrie, prefix_trie
 from droughtmart.llm.exact_search import top_inner_products
 from droughtmart.llm.language import fit_languages, with_language
 from droughtmart.llm.mixing import plan_mix
 from droughtmart.llm.near_duplicates import Similarity, near_duplicate_groups
 from droughtmart.llm.packing import pack_pieces
 from droughtmart.llm.passages import remove_repeats
+from droughtmart.llm.periodic import collapse_runs
 from droughtmart.llm.quality import KEEP_SCORE, rank_quality
 from droughtmart.llm.secret_scan import BASE_KINDS, with_secrets
 from droughtmart.llm.tokens import token_pieces
 from droughtmart.llm.toxicity import DEFAULT_THRESHOLD, screen_toxicity
+from droughtmart.operators.joins import join_large
 
 MIX_WEIGHTS, MIX_SCALE, MIX_MAX_COPIES = (3, 1, 2), 1.5, 2
 TOKENIZER_FILE, SEQUENCE_TOKENS, END_OF_DOCUMENT = "word_bpe_49k.json", 4096, 1
 
+# A list of ids is put together from pieces that span this many bits of the id.
+_ID_PIECE_BITS = 12
+_DIGESTS_AT_ONCE = 10_000
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the folder."""
@@ -39,6 +53,11 @@ def _predicted(threshold: float) -> Column:
     return (F.col("score") >= threshold).cast("int").alias("predicted")
 
 
+def _digest_of_words() -> Column:
+    """The SHA-256 of a text's words, joined by single spaces."""
+    return F.sha2(F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]{2,}|[\t-\r]", " ")), 256)
+
+
 def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     """One column of ``labels`` as ``label``, for the documents that are not held out."""
     return read_table(spark, data_dir, "labels").where(~_held_out()).select("doc_id", F.col(column).alias("label"))
@@ -78,8 +97,7 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the runs of 50 words that an earlier document has, and give a digest of each document's other words."""
     cleaned = remove_repeats(read_table(spark, data_dir, "documents"), window=50)
-    single_spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]{2,}|[\t-\r]", " "))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+    return cleaned.select("doc_id", "n_words", "n_removed", _digest_of_words().alias("kept_sha256"))
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,13 +140,75 @@ def pack_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return sequence_layout(read_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
+def _digest_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The SHA-256 of each path's pieces of ``ids``, which come in order and are never held together."""
+
+    def digests() -> Iterator[dict]:
+        for path_id, pieces in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("path_id")):
+            digest = hashlib.sha256(next(pieces)["ids"].encode())
+            for piece in pieces:
+                digest.update(f",{piece['ids']}".encode())
+            yield {"path_id": path_id, "ends_sha256": digest.hexdigest()}
+
+    rows = digests()
+    while some := list(islice(rows, _DIGESTS_AT_ONCE)):
+        yield pa.RecordBatch.from_pylist(some)
+
+
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """Every node's counts, with a digest of the ascending ids of the conversations that end there."""
+    digests = (
+        trie.endings.groupBy("path_id", F.shiftright("conv_id", _ID_PIECE_BITS).alias("piece"))
+        .agg(F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",").alias("ids"))
+        .repartition("path_id")
+        .sortWithinPartitions("path_id", "piece")
+        .mapInArrow(_digest_pieces, "path_id binary, ends_sha256 string")
+    )
+    inner = trie.nodes.where("path_id IS NULL").withColumn("ends_sha256", F.sha2(F.lit(""), 256))
+    shown = ("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256")
+    return join_large(trie.nodes, digests, "path_id").unionByName(inner).select(*shown)
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every distinct opening of the conversations, with how many share it and the words that sharing saves."""
+    return trie_report(prefix_trie(read_table(spark, data_dir, "conversations")))
+
+
+def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every web page, and count the blocks that went as repeats or by their markup."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "n_repeated", "n_marked")
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Every document's number of runs and its longest one, with digests of all its runs and of what they leave."""
+    longest = F.array_min(F.transform("runs", lambda run: F.struct(-run["length"], run.alias("run"))))["run"]
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    return collapse_runs(docs, min_length=6, min_exponent=4).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        *(longest[name].alias(name) for name in ("start", "length", "period")),
+        F.call_function("div", 1000 * longest["length"], longest["period"]).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        _digest_of_words().alias("collapsed_sha256"),
+    )
+
+
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find where a document repeats itself four times or more in a row, as text generators do when they get stuck."""
+    return run_report(read_table(spark, data_dir, "documents"))
+
+
 JOBS = (
+    extract_pages,
     score_toxicity,
     score_quality,
     identify_languages,
     scan_secrets,
     group_near_duplicates,
     remove_repeated_passages,
+    periodic_runs,
+    conversation_prefixes,
     exact_neighbours,
     approximate_neighbours,
     mix_sources,

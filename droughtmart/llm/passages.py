@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from droughtmart.llm.arrays import owners, positions, run_bounds, sliding, window_hashes
 from droughtmart.llm.frames import deal, parts, spare_name, stored, with_fields
-from droughtmart.llm.texts import Words, count_words, map_slices, per_text, split_words
+from droughtmart.llm.texts import Words, count_words, map_slices, per_text, split_words, without_words
 from droughtmart.operators.joins import join_large, lookup, lookup_skewed
 
 SHARD_CHARACTERS = 2**20
@@ -34,7 +34,6 @@ _TEXT_PER_PATTERN = 4
 # A window's place is one number: the task that cut its stretch, the stretch in that task, the offset in the stretch.
 _STRETCH_BITS, _OFFSET_BITS = 27, 12
 _TEXT_KEY = ["doc_id", "text_hash"]
-_IS_SOLID = np.array([not bytes([byte]).isspace() for byte in range(256)])
 
 
 @dataclass(frozen=True)
@@ -212,19 +211,10 @@ def find_repeats(docs: DataFrame, window: int = 50, shard_characters: int = SHAR
     return Repeats(passages.drop("owner"), _locate(passages, stretches, shard_characters))
 
 
-def _without(text: bytes, spans: list[dict]) -> tuple[bytes, int]:
-    """The text without the spans' words and the white space after each, and the number of those words."""
-    data = np.frombuffer(text, np.uint8)
-    starts = np.append(np.flatnonzero(np.diff(_IS_SOLID[data].view(np.int8), prepend=0) > 0), len(data))
-    kept = np.ones(len(starts) - 1, bool)
-    for span in spans:
-        kept[span["start"] : span["start"] + span["n_words"]] = False
-    return text[: starts[0]] + data[starts[0] :][np.repeat(kept, np.diff(starts))].tobytes(), int((~kept).sum())
-
-
 def _cut_spans(texts: pa.Array, spans: pa.Array) -> pa.StructArray:
-    pairs = zip(texts.cast(pa.large_binary()).to_pylist(), spans.to_pylist(), strict=True)
-    left, removed = zip(*(_without(text, found) if found else (text, 0) for text, found in pairs), strict=True)
+    ranges = ([(span["start"], span["start"] + span["n_words"]) for span in found or ()] for found in spans.to_pylist())
+    pairs = zip(texts.cast(pa.large_binary()).to_pylist(), ranges, strict=True)
+    left, removed = zip(*(without_words(text, found) if found else (text, 0) for text, found in pairs), strict=True)
     fields = [pa.array(left, pa.string()), count_words(texts), pa.array(removed, pa.int64())]
     return pa.StructArray.from_arrays(fields, ["text", "n_words", "n_removed"])
 

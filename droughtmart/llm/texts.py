@@ -2,7 +2,7 @@
 
 import ctypes
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -19,6 +19,7 @@ from droughtmart.llm.arrays import bounds_of, run_bounds
 SLICE_BYTES = 2**20
 
 _BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 * 2**20
+_IS_SOLID = np.array([not bytes([byte]).isspace() for byte in range(256)])
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -136,3 +137,13 @@ def split_words(texts: pa.Array) -> Words:
 def count_words(texts: pa.Array) -> pa.Array:
     """The number of words in each text; 0 for null."""
     return pa.array(np.diff(_split(texts)[2]))
+
+
+def without_words(text: bytes, spans: Iterable[tuple[int, int]]) -> tuple[bytes, int]:
+    """The text without the words in some ranges and the white space after each, and the number of those words."""
+    data = np.frombuffer(text, np.uint8)
+    starts = np.append(np.flatnonzero(np.diff(_IS_SOLID[data].view(np.int8), prepend=np.int8(0)) > 0), len(data))
+    kept = np.ones(len(starts) - 1, bool)
+    for first, end in spans:
+        kept[first:end] = False
+    return text[: starts[0]] + data[starts[0] :][np.repeat(kept, np.diff(starts))].tobytes(), int((~kept).sum())

@@ -14,7 +14,7 @@ from droughtmart.session import together
 from tests.llm.corpus import document_table
 from tests.support import assert_same_rows, run_sql, tuples
 
-TABLES = ("documents", "labels", "embeddings")
+TABLES = ("documents", "labels", "embeddings", "pages", "conversations")
 
 
 @pytest.mark.parametrize("job", [jobs.exact_neighbours, jobs.remove_repeated_passages, jobs.group_near_duplicates])
@@ -58,4 +58,4 @@ def test_every_job_returns_nothing_from_empty_tables(spark, small_data, tmp_path
     for name in TABLES:
         pq.write_table(pq.read_schema(f"{small_data}/{name}.parquet").empty_table(), tmp_path / f"{name}.parquet")
     runs = (partial(lambda job: job(spark, str(tmp_path)).collect(), job) for job in jobs.JOBS)
-    assert together(spark, *runs) == [[]] * 10
+    assert together(spark, *runs) == [[]] * 13
