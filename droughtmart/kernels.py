@@ -1,15 +1,23 @@
-"""The few computations that run in NumPy, each on a bounded piece of data that Spark hands to a task."""
+"""The few computations that run in Python, each on a bounded piece of data that Spark hands to a task."""
 
+import json
+import re
 import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.sql.streaming.state import GroupState
 
 # Tasks receive these functions as code, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_JSON_PUNCTUATION = re.compile(r"[ \t\r\n]*([\[,\]]?)[ \t\r\n]*")
+_JSON_STRING_OR_BRACKET = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"|[\[\]{}]')
+_ELEMENTS_PER_BATCH = 10_000
+
 
 def lowest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each of the nodes 0 to ``size - 1``, the lowest node that the links connect it to."""
@@ -63,3 +71,125 @@ def mean_of(effects: np.ndarray) -> Callable[[pd.Series], pd.Series]:
         return pd.Series(np.bincount(station, effects[date]) / lengths)
 
     return means
+
+
+def heaviest_forest(links: pd.DataFrame) -> pd.DataFrame:
+    """The links, from ``left`` to ``right``, that make a spanning forest of the greatest total ``weight``."""
+    links, parent, kept = links.sort_values(["weight", "left", "right"], ascending=False), {}, []
+
+    def root(node: int) -> int:
+        while (above := parent.setdefault(node, node)) != node:
+            parent[node] = node = parent[above]
+        return node
+
+    for left, right in zip(links["left"].tolist(), links["right"].tolist(), strict=True):
+        kept.append(root(left) != root(right))
+        parent[root(left)] = root(right)
+    return links[np.array(kept, bool)]
+
+
+def task_forest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The ``heaviest_forest`` of a task's links, which never holds more of them than there are nodes."""
+    forest = []
+    for links in batches:
+        forest = [heaviest_forest(pd.concat([*forest, links]))]
+    yield from forest
+
+
+def _end_of_nesting(text: str, start: int) -> int:
+    """Where the brackets that open at ``start`` close, by their depth outside quotes."""
+    depth = 0
+    for token in _JSON_STRING_OR_BRACKET.finditer(text, start):
+        depth += (token[0] in "[{") - (token[0] in "]}")
+        if not depth:
+            return token.end()
+    raise ValueError("A bracket is never closed.")
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"JSON has no {constant}.")
+
+
+def array_elements(content: bytes, field: str) -> list[tuple[int, int, bytes | None]]:
+    """The byte range of each element of one JSON array, and the digits of its ``field``, just as they were sent.
+
+    The digits are null where the field is absent or null, and empty where it is no number. Anything but one
+    well-formed array raises ``ValueError``.
+    """
+    # With a character for each byte, positions are offsets. Numbers stay text, so none is ever rounded.
+    text, elements = content.decode("latin-1"), []
+    decode = json.JSONDecoder(parse_float=str.encode, parse_int=str.encode, parse_constant=_refuse).raw_decode
+    mark = _JSON_PUNCTUATION.match(text)
+    if mark[1] != "[":
+        raise ValueError("The text is not an array.")
+    if text.startswith("]", mark.end()):
+        mark = _JSON_PUNCTUATION.match(text, mark.end())
+    while mark[1] == ("," if elements else "["):
+        try:
+            value, end = decode(text, mark.end())
+        except RecursionError:
+            value, end = None, _end_of_nesting(text, mark.end())
+        digits = value.get(field) if isinstance(value, dict) else None
+        elements.append((mark.end(), end, digits if isinstance(digits, bytes | None) else b""))
+        mark = _JSON_PUNCTUATION.match(text, end)
+    if mark[1] != "]" or mark.end() < len(text):
+        raise ValueError("The array does not end with the text.")
+    return elements
+
+
+def split_arrays(batches: Iterator[pa.RecordBatch], field: str) -> Iterator[pa.RecordBatch]:
+    """Replace each file's ``contenu`` by its ``array_elements``, as their ``numero`` from 1, ``texte`` and ``digits``.
+
+    A file that is no array gives one row with its whole text and a null number.
+    """
+    types = {"numero": pa.int64(), "texte": pa.string(), "digits": pa.string()}
+
+    def batch_of(files: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
+        file, *values = zip(*rows, strict=True)
+        named = files.drop_columns("contenu").take(list(file))
+        return pa.record_batch([*named.columns, *map(pa.array, values, types.values())], [*named.column_names, *types])
+
+    for files in batches:
+        rows = []
+        for file, content in enumerate(files["contenu"].cast(pa.large_binary())):
+            if (content := content.as_py()) is None:
+                continue
+            try:
+                elements = array_elements(content, field)
+            except ValueError:
+                elements = []
+                rows.append((file, None, content, None))
+            for number, (start, end, digits) in enumerate(elements, start=1):
+                rows.append((file, number, content[start:end], digits))
+                if len(rows) >= _ELEMENTS_PER_BATCH:
+                    yield batch_of(files, rows)
+                    rows = []
+        if rows:
+            yield batch_of(files, rows)
+
+
+def since_last_zero(days: np.ndarray, values: np.ndarray) -> int:
+    """The place of the last day whose value is zero, or of the first day if there is none."""
+    return int(np.flatnonzero(values == 0).max(initial=0))
+
+
+def within_last(days: np.ndarray, values: np.ndarray, length: int) -> int:
+    """The place of the first day among the ``length`` calendar days that end with the last."""
+    return int(np.searchsorted(days, days[-1] - length + 1))
+
+
+def track_days(
+    key: tuple, news: Iterator[pd.DataFrame], state: GroupState, first_needed: Callable[[np.ndarray, np.ndarray], int]
+) -> Iterator[pd.DataFrame]:
+    """Merge a station's new days into its state, with the lowest ``value`` of each ``day``, and sum up what is left.
+
+    The days before ``first_needed`` are forgotten, so that place must never move back when more days come.
+    """
+    known = [np.array(state.get, np.int64)] if state.exists else []
+    merged = np.hstack([*known, *(np.array([some["day"], some["value"]], np.int64) for some in news)])
+    merged = merged[:, np.lexsort(merged[::-1])]
+    merged = merged[:, np.unique(merged[0], return_index=True)[1]]
+    days, values = merged[:, first_needed(*merged) :]
+    state.update((days.tolist(), values.tolist()))
+    summary = [*key, days[0], days[-1], len(days), values.sum()]
+    yield pd.DataFrame([summary], columns=["station_code", "first_day", "last_day", "count", "total"])

@@ -1,28 +1,31 @@
 """Reading landed feed files, given as one row per file, into typed records.
 
 Each parser returns one row per record, or one row for a file rejected whole. ``motif`` is null on an
-accepted record; on the others it gives the reason, and ``texte`` the text at fault. A file is one
-value of at most 2 GB, so none can dominate an input that is too large to be spread by record.
+accepted record; on the others it gives the reason, and ``texte`` the text at fault. A CSV file in a
+folder may be of any size and is read by as many tasks as it has blocks. Any other file is one value of at most 2 GB.
 """
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
 
+from droughtmart import kernels
 from droughtmart.functions.fields import NO_NUMBER, read_date, read_field, read_id, read_time
-from droughtmart.schemas import BIGINT, INT, LANDED_FILES, NOTIFICATIONS, READINGS, SENSORS, TEXT, Table, columns
+from droughtmart.operators.joins import lookup_skewed
+from droughtmart.schemas import BIGINT, LANDED_FILES, NOTIFICATIONS, READINGS, SENSORS, TEXT, Table, columns
 from droughtmart.sizing import spread
+from droughtmart.sources import landing
+from droughtmart.sources.scratch import materialise
 
 READINGS_HEADER = "timestamp,st_id,temp_c,hum_pct,wind_speed"
 _BYTE_ORDER_MARK = r"\x{FEFF}"
 
 _NOTICE_TEXTS = ("type_precip", "severity_index", "alert_msg")
-_REJECTED = columns(nom_fichier=TEXT, numero=INT, motif=TEXT, texte=TEXT)
+_REJECTED = columns(nom_fichier=TEXT, numero=BIGINT, motif=TEXT, texte=TEXT)
 
 INGESTED_FILES = Table("fichiers_ingeres", columns(**LANDED_FILES.types("nom_fichier", "recu_le")))
 LANDED_READINGS = Table(
@@ -37,10 +40,10 @@ LANDED_NOTICES = Table(
 )
 REJECTED_NOTICES = Table("notifications_recues_rejetees", _REJECTED)
 
-# Spark's JSON reader accepts these two departures from the standard unless told not to.
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-# A bigint field takes only an unquoted integer. A decimal field would take quoted text too, hence the variant.
-_NOTICE = columns(date=TEXT, station_code=BIGINT, precip_mm=VariantType(), **NOTIFICATIONS.types(*_NOTICE_TEXTS))
+# A bigint field takes only an unquoted integer.
+_NOTICE = columns(date=TEXT, station_code=BIGINT, **NOTIFICATIONS.types(*_NOTICE_TEXTS))
+_FILE = LANDED_FILES.types("nom_fichier", "recu_le")
+_ELEMENTS = columns(**_FILE, numero=BIGINT, texte=TEXT, digits=TEXT)
 
 
 def named(files: DataFrame, *endings: str) -> DataFrame:
@@ -48,17 +51,28 @@ def named(files: DataFrame, *endings: str) -> DataFrame:
     return files.where(reduce(or_, map(F.col("nom_fichier").endswith, endings)))
 
 
-def _records(files: DataFrame, records: Column) -> DataFrame:
-    """One row per element of ``records``, numbered from 1; where it is null, one row with a null number."""
-    file = ("nom_fichier", "recu_le")
-    numbered = (
-        files.select(*file, records.alias("records"), "contenu")
-        .select(*file, "records", F.when(F.col("records").isNull(), F.col("contenu")).alias("bad_file"))
-        .select(*file, "bad_file", F.posexplode_outer("records").alias("position", "record"))
+def _lines_of_values(files: DataFrame) -> DataFrame:
+    """The lines of files given as values, numbered from 1; a file without the header is one row with no number."""
+    content = F.col("contenu")
+    lines = F.when(content.rlike(rf"\A{_BYTE_ORDER_MARK}?{READINGS_HEADER}(\r?\n|\z)"), F.split(content, r"\r?\n"))
+    number = (F.col("position") + 1).cast("bigint")
+    return (
+        files.select(*_FILE, lines.alias("lines"), content)
+        .select(*_FILE, "lines", F.when(F.col("lines").isNull(), content).alias("bad_file"))
+        .select(*_FILE, "bad_file", F.posexplode_outer("lines").alias("position", "line"))
         .where(F.col("position").isNotNull() | F.col("bad_file").isNotNull())
-        .select(*file, (F.col("position") + 1).alias("numero"), F.coalesce("record", "bad_file").alias("texte"))
+        .select(*_FILE, number.alias("numero"), F.coalesce("line", "bad_file").alias("texte"))
     )
-    return spread(numbered, "nom_fichier", "numero")
+
+
+def _lines_in_folder(files: DataFrame, paths: list[str]) -> DataFrame:
+    """The same for files in a folder. One without the header stays there, so its row holds only its first line."""
+    lines = landing.read_lines(files, paths)
+    first_lines = lines.where("block = 0 AND numero = 1").select("nom_fichier", "texte")
+    headers = files.select(*_FILE).join(first_lines, "nom_fichier", "left").fillna("", "texte")
+    bad_files = materialise(headers.where(F.col("texte") != READINGS_HEADER), "bad-files")
+    sound = lookup_skewed(lines.drop("block"), bad_files.select("nom_fichier"), "nom_fichier", "left_anti")
+    return sound.unionByName(bad_files, allowMissingColumns=True)
 
 
 def _with_verdict(records: DataFrame, table: Table, failures: dict[str, Column]) -> DataFrame:
@@ -80,12 +94,12 @@ def parse_readings_files(files: DataFrame) -> DataFrame:
     No acceptable field holds a comma or a quote, so splitting at every comma rejects the same lines as
     a full CSV parser would, and an unclosed quote cannot swallow the lines after it.
     """
-    content, line, fields = F.col("contenu"), F.col("texte"), F.col("fields")
-    lines = F.when(content.rlike(rf"\A{_BYTE_ORDER_MARK}?{READINGS_HEADER}(\r?\n|\z)"), F.split(content, r"\r?\n"))
+    files, line, fields = named(files, ".csv"), F.col("texte"), F.col("fields")
+    lines = _lines_in_folder(files, paths) if (paths := landing.paths_of(files)) else _lines_of_values(files)
     names = READINGS_HEADER.split(",")
     raw = {name: F.col(f"_raw_{name}") for name in names}
     records = (
-        _records(named(files, ".csv"), lines)
+        spread(lines, "nom_fichier", "numero")
         .where(F.col("numero").isNull() | ((F.col("numero") > 1) & (line != "")))
         .withColumn("fields", F.split(line, ",", len(names) + 1))
         .withColumns({f"_raw_{name}": _unquoted(F.get(fields, index)) for index, name in enumerate(names)})
@@ -107,37 +121,28 @@ def parse_readings_files(files: DataFrame) -> DataFrame:
     return _with_verdict(records, LANDED_READINGS, failures)
 
 
-def _element_text(variant: Column, plain: Column) -> Column:
-    """An array element as JSON text. A variant would print the station code 1.0 as if it were an integer."""
-    code_type = F.schema_of_variant(F.try_variant_get(variant, "$.station_code", "variant"))
-    return F.when(code_type != "BIGINT", plain).otherwise(F.to_json(variant))
+def _rain(digits: Column) -> Column:
+    """A JSON number rounded once to the rain's type. An absurd exponent is settled first, as it would fail the cast."""
+    magnitude = F.abs(digits.try_cast("double"))
+    return F.when(magnitude < 1e-3, "0").when(magnitude < 1e5, digits).try_cast("decimal(6,2)")
 
 
 def parse_notification_files(files: DataFrame) -> DataFrame:
     """The records of the ``.json`` files. A file must be one well-formed array.
 
-    The array is first split into the text of its elements, and each is then read on its own, so a bad
-    record cannot spoil its neighbours. Spark stops reading after the first JSON value. To notice text
-    beyond it, the file is wrapped in an outer array that must end on a seal made from its hash.
-
-    The elements are taken from a variant, which keeps the quotes of a string and the digits of a number.
-    Only a file too large for a variant is split by the plain reader, which rounds numbers to doubles.
+    The array is first split into the unchanged text of its elements, and each is then read on its own. So a bad
+    record cannot spoil its neighbours, and nothing depends on the size of the file. Spark's reader would take the
+    rain through a double or from a quoted text, so that is rounded from its digits as they were sent.
     """
-    content, wrapped, notice = F.col("contenu"), F.col("wrapped"), F.col("notice")
-    seal = F.xxhash64(content).cast("string")
-    sealed = F.concat(F.lit("["), content, F.lit(',["'), seal, F.lit('"]]'))
-    parsed = named(files, ".json").withColumn("wrapped", F.from_json(sealed, "array<array<string>>", _STRICT_JSON))
-    well_formed = (F.size(wrapped) == 2) & (F.get(wrapped, 1) == F.array(seal))
-    exact = F.zip_with(F.try_parse_json(content).try_cast("array<variant>"), F.get(wrapped, 0), _element_text)
-    elements = F.when(well_formed, F.coalesce(exact, F.get(wrapped, 0)))
-    rain = notice["precip_mm"]
+    split, notice = partial(kernels.split_arrays, field="precip_mm"), F.col("notice")
+    elements = landing.only(named(files, ".json")).select(*_FILE, "contenu").mapInArrow(split, _ELEMENTS)
     records = (
-        _records(parsed, elements)
-        .withColumn("notice", F.from_json("texte", _NOTICE, _STRICT_JSON))
+        spread(elements, "nom_fichier", "numero")
+        .withColumn("notice", F.from_json("texte", _NOTICE))
         .withColumns(
             {
                 "date_notif": read_date(notice["date"]),
-                "precip_mm": F.when(F.to_json(rain).rlike(r"\A-?[0-9]"), rain.try_cast("decimal(6,2)")),
+                "precip_mm": _rain(F.col("digits")),
                 **{name: notice[name] for name in ("station_code", *_NOTICE_TEXTS)},
             }
         )
@@ -146,7 +151,7 @@ def parse_notification_files(files: DataFrame) -> DataFrame:
         "not a JSON array": F.col("numero").isNull(),
         "date": F.col("date_notif").isNull(),
         "station_code": F.col("station_code").isNull(),
-        "precip_mm": F.col("precip_mm").isNull() & rain.isNotNull() & ~F.is_variant_null(rain),
+        "precip_mm": F.col("precip_mm").isNull() & F.col("digits").isNotNull(),
     }
     return _with_verdict(records, LANDED_NOTICES, failures)
 

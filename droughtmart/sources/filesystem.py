@@ -28,6 +28,14 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._locate(name))
 
+    def make(self, name: str) -> None:
+        """Create a subfolder unless it exists."""
+        self._fs.mkdirs(self._locate(name))
+
+    def size(self, name: str) -> int:
+        """The bytes of all files under an entry."""
+        return self._fs.getContentSummary(self._locate(name)).getLength()
+
     def last(self, pattern: str) -> str | None:
         """The name of the last entry, in sorted order, that matches a glob pattern."""
         matches = self._fs.globStatus(self._locate(pattern))

@@ -79,13 +79,3 @@ def read_csv_table(
         schema.add(malformed_column, TEXT)
         options |= {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": malformed_column}
     return reader(spark, schema, "csv").options(**options).load(path)
-
-
-def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of UTF-8 files as the landed-files table: each file's name, time and whole text."""
-    files = spark.read.format("binaryFile").load(folder)
-    return files.select(
-        F.substring_index("path", "/", -1).alias("nom_fichier"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("recu_le"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("contenu"),
-    )

@@ -11,7 +11,8 @@ from droughtmart import schemas
 from droughtmart.operators.landed import LANDED_NOTICES, LANDED_READINGS
 from droughtmart.operators.star import Star, station_days
 from droughtmart.schemas import Table
-from droughtmart.sources.formats import conform, read_whole_files
+from droughtmart.sources.formats import conform, no_rows
+from droughtmart.sources.landing import read_whole_files
 from droughtmart.sources.store import Store, partitions_touched
 
 # For each feed, the table of its records that came as files.
@@ -45,6 +46,12 @@ class Tables:
         """The facts and their four dimensions."""
         return Star(self.facts, self.calendar, self.stations, self.regions, self.alerts)
 
+    @property
+    def dimensions(self) -> Star:
+        """The four dimensions as a star without facts, for which no folder of the facts is listed."""
+        dimensions = self.calendar, self.stations, self.regions, self.alerts
+        return Star(no_rows(dimensions[0].sparkSession, schemas.FACTS.schema), *dimensions)
+
     @property
     def station_days(self) -> DataFrame:
         """The last loaded fact of each station and known date."""
