@@ -26,6 +26,7 @@ SCORE_STEPS = (25, 50, 75)
 SCORE_CRITICAL = SCORE_STEPS[-1]
 
 # Labels of each scale, mildest first.
+DEFICIT_CATEGORIES = ("Normal", "Modéré", "Critique")
 HEAT_STATUSES = ("Normal", "Alerte", "Extrême")
 DROUGHT_STATUSES = ("Normal", "Sécheresse modérée", "Sécheresse sévère")
 SEVERITIES = ("RAS", "Jaune", "Orange", "Rouge")
@@ -43,9 +44,8 @@ def _highest_step_exceeded(value: Column, steps: Sequence[int], scale: Sequence[
 
 def deficit_category(deficit: Column) -> Column:
     """Normal below 50 mm, Modéré up to 100 mm, else Critique. An unknown deficit is taken as the worst."""
-    return (
-        F.when(deficit < DEFICIT_MODERATE, "Normal").when(deficit <= DEFICIT_CRITICAL, "Modéré").otherwise("Critique")
-    )
+    normal, moderate, critical = DEFICIT_CATEGORIES
+    return F.when(deficit < DEFICIT_MODERATE, normal).when(deficit <= DEFICIT_CRITICAL, moderate).otherwise(critical)
 
 
 def deficit_from_rain(rain: Column) -> Column:

@@ -60,7 +60,7 @@ def serve_live_views(spark: SparkSession, data_dir: str, warehouse_dir: str | No
 
     The stages are: 1 set up, 2 load the calendar, stations and facts, 3 refresh the dashboard, 4 merge the
     delivered lines, 5 refresh the months that they touch. The names are registered once, in stage 1, and stay
-    in the session. The alert view shows each change at once, and the dashboard only after a refresh.
+    in the catalog. The alert view shows each change at once, and the dashboard only after a refresh.
     """
     given, store = open_tables(spark, data_dir), Store(spark, warehouse_dir)
     stored = Tables(store.read)

@@ -17,6 +17,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from droughtmart.functions import kpis
+
 BIGINT = LongType()
 BOOLEAN = BooleanType()
 DATE = DateType()
@@ -37,6 +39,8 @@ class Table:
 
     Without a ``schema`` the table takes that of the rows written to it. ``partition_by`` maps each
     folder level to an integer SQL expression. ``defaults`` are SQL values for columns that a writer leaves out.
+    With ``bucket_by``, a partition has a file for each hash bucket of that column, ordered by the SQL expressions in
+    ``cluster_by``. A table's id, if it has one, is its first column.
     """
 
     name: str
@@ -44,12 +48,24 @@ class Table:
     partition_by: Mapping[str, str] = field(default_factory=dict)
     defaults: Mapping[str, str] = field(default_factory=dict)
     file_format: str = "parquet"
+    bucket_by: str | None = None
+    cluster_by: tuple[str, ...] = ()
 
     def types(self, *names: str) -> dict[str, DataType]:
         """The types of the named columns, or of all columns, in order."""
         return {name: self.schema[name].dataType for name in names or self.schema.names}
 
 
+def by_month(column: str) -> dict[str, str]:
+    """A table layout with one folder per month of the named date column."""
+    return {"periode": f"year({column}) * 100 + month({column})"}
+
+
+def _bits(*conditions: str) -> str:
+    """SQL for the number whose binary digits, highest first, say which of the conditions hold."""
+    return " + ".join(f"if({condition}, {2**place}, 0)" for place, condition in enumerate(reversed(conditions)))
+
+
 CALENDAR = Table(
     "dim_temps",
     columns(
@@ -138,6 +154,24 @@ FACTS = Table(
     # and the modulus keeps stray ids from making more.
     partition_by={"bloc_temps": "pmod(id_temps div 32, 1200)"},
     defaults={"flag_alerte_temperature": "false"},
+    bucket_by="id_station",
+    # Two levels of a Z-order over the three indicators, with the region between them. The first splits each
+    # indicator at its urgent threshold, and the second splits both halves again.
+    cluster_by=(
+        _bits(
+            f"temperature_max > {kpis.HEAT_ALERT}",
+            f"idhc_30j > {kpis.DEFICIT_CRITICAL}",
+            f"score_risque > {kpis.SCORE_CRITICAL}",
+        ),
+        "id_region",
+        _bits(
+            f"temperature_max > if(temperature_max > {kpis.HEAT_ALERT}, {kpis.HEAT_EXTREME}, 30)",
+            f"idhc_30j > if(idhc_30j > {kpis.DEFICIT_CRITICAL}, 150, {kpis.DEFICIT_MODERATE})",
+            f"score_risque > if(score_risque > {kpis.SCORE_CRITICAL}, 90, 50)",
+        ),
+        "id_station",
+        "id_temps",
+    ),
 )
 
 STAR_TABLES = (CALENDAR, STATIONS, ALERTS, REGIONS, FACTS)
@@ -174,6 +208,20 @@ DASHBOARD = Table(
 
 ALERT_VIEW = "v_alertes_urgentes"
 
+AUDIT = Table(
+    "audit",
+    columns(
+        run_id=TEXT,
+        table_name=TEXT,
+        row_key=TEXT,
+        rule=TEXT,
+        column_name=TEXT,
+        bad_value=TEXT,
+        action=TEXT,
+        logged_at=WALL_CLOCK,
+    ),
+)
+
 READINGS = Table(
     "releves_meteo",
     columns(

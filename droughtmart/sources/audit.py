@@ -6,23 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from droughtmart.functions.dates import wall_clock
-from droughtmart.schemas import TEXT, WALL_CLOCK, Table, columns
+from droughtmart.schemas import AUDIT, Table
 from droughtmart.sources.store import Change
 
-AUDIT = Table(
-    "audit",
-    columns(
-        run_id=TEXT,
-        table_name=TEXT,
-        row_key=TEXT,
-        rule=TEXT,
-        column_name=TEXT,
-        bad_value=TEXT,
-        action=TEXT,
-        logged_at=WALL_CLOCK,
-    ),
-)
-
 _FINDING = ("rule", "column_name", "bad_value")
 
 

@@ -7,7 +7,8 @@ folders that make up each table, and the highest number is the current version::
     <root>/_versions/0000000007.json
 
 A job that fails or stops before that file appears has changed nothing, however many tables it wrote.
-Files are never overwritten or removed, so a reader of an older version can always finish.
+Files are never overwritten or removed, so a reader of an older version can always finish. A long series
+of appends publishes only the folders that each one adds, and a reader goes back to the last full list.
 """
 
 import copy
@@ -15,8 +16,8 @@ import json
 import logging
 import re
 import uuid
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from weakref import WeakKeyDictionary
@@ -28,7 +29,7 @@ from pyspark.sql.types import StructType
 from droughtmart.errors import ConcurrentChangeError
 from droughtmart.schemas import Table
 from droughtmart.sizing import input_size
-from droughtmart.sources import formats
+from droughtmart.sources import catalog, formats, names
 from droughtmart.sources.filesystem import Folder
 from droughtmart.sources.scratch import fresh_folder
 
@@ -100,6 +101,8 @@ class Version:
         schema = StructType.fromJson(self.tables[table.name]["schema"]) if self.has(table) else table.schema
         if schema is None:
             raise KeyError(f"{self.folder.root} has no table {table.name}")
+        if partitions is None and self._buckets(table):
+            return self.spark.table(self.catalog_table(table)).select(*schema.names)
         wanted = [name for name in self._folders(table) if partitions is None or _partition_of(name) in partitions]
         return self._load(table, schema, wanted)
 
@@ -107,6 +110,20 @@ class Version:
         """The rows added to a declared table, which is only ever appended to, since it had that many ``paths``."""
         return self._load(table, table.schema, self._folders(table)[known_folders:])
 
+    def catalog_table(self, table: Table) -> str:
+        """The name in Spark's catalog of exactly this version of a declared table that has rows."""
+        partitions = [name.partition("/")[2] for name in self._folders(table)]
+        location = f"{self.folder.location()}/{table.name}"
+        return catalog.table_over(self.spark, table, location, partitions, self._buckets(table))
+
+    def highest_id(self, table: Table) -> int:
+        """The table's high-water mark: no id above it is in use. Without a stored mark, the ids are scanned."""
+        marked = self.tables.get(table.name, {}).get("highest_id")
+        return self.read(table).agg(F.max(table.schema.names[0])).first()[0] or 0 if marked is None else marked
+
+    def _buckets(self, table: Table) -> int | None:
+        return self.tables[table.name].get("buckets") if self._folders(table) else None
+
     def _folders(self, table: Table) -> list[str]:
         return self.tables[table.name]["folders"] if self.has(table) else []
 
@@ -119,6 +136,11 @@ class Version:
         return reader.load([self.folder.path(name) for name in folders]).select(*schema.names)
 
 
+def stored_alongside(version: Version, table: Table, rows: DataFrame) -> DataFrame:
+    """The stored rows of the partitions that ``rows`` fall in; the rest of history is not read."""
+    return version.read(table, partitions_touched(table, rows) if version.paths(table) else None)
+
+
 class Change(Version):
     """The next version while it is being written. It reads its own writes; nobody else sees them.
 
@@ -138,47 +160,64 @@ class Change(Version):
 
     def replace(self, table: Table, rows: DataFrame, *extra: str) -> DataFrame:
         """Make ``rows`` the whole table."""
-        schema, written = self._write(table, rows, extra)
-        self._point(table, schema, written)
-        return self._load(table, schema, written)
+        self.drop_partitions(table, self.partitions(table))
+        return self.append(table, rows, *extra)
 
     def append(self, table: Table, rows: DataFrame, *extra: str) -> DataFrame:
         """Add ``rows`` to the table, matching columns by name."""
-        schema, written = self._write(table, rows, extra)
-        self._point(table, schema, self._folders(table) + written)
-        return self._load(table, schema, written)
+        return self._put(table, rows, extra, lambda written: self._folders(table))
 
     def replace_partitions(self, table: Table, rows: DataFrame, *extra: str) -> DataFrame:
         """Replace the partitions that ``rows`` fall in; the others keep their files."""
-        schema, written = self._write(table, rows, extra)
-        replaced = {_partition_of(name) for name in written}
-        kept = [name for name in self._folders(table) if _partition_of(name) not in replaced]
-        self._point(table, schema, kept + written)
-        return self._load(table, schema, written)
-
-    def compact(self, table: Table) -> None:
-        """Rewrite the partitions that have gathered too many folders."""
-        folders = Counter(map(_partition_of, self._folders(table)))
-        if scattered := {name for name, count in folders.items() if count > MAX_FOLDERS_PER_PARTITION}:
-            self.replace_partitions(table, self.read(table, scattered).hint("rebalance"))
+        return self._put(table, rows, extra, lambda written: self._outside(table, set(map(_partition_of, written))))
+
+    def drop_partitions(self, table: Table, partitions: set[str]) -> None:
+        """Leave the named partitions without rows."""
+        if self.has(table):
+            self.tables[table.name]["folders"] = self._outside(table, partitions)
+
+    def mark_ids(self, table: Table, highest: int) -> None:
+        """Store the table's high-water mark. A later write may bring any ids, so it clears the mark again."""
+        self.tables[table.name]["highest_id"] = highest
+
+    def compact(self, table: Table, reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Merge the newer folders of the partitions that have gathered too many, passing their rows through ``reduce``.
+
+        A folder larger than all after it stays, so a row is rewritten only each time its partition has doubled.
+        A table that has far outgrown its buckets is rewritten whole, with more.
+        """
+        by_partition = defaultdict(list)
+        for name in self._folders(table):
+            by_partition[_partition_of(name)].append(name)
+        crowded = (folders for folders in by_partition.values() if len(folders) > MAX_FOLDERS_PER_PARTITION)
+        if not (merged := {name for folders in crowded for name in self._newer_tier(folders)}):
+            return
+        entry, buckets = self.tables[table.name], self._buckets(table)
+        if buckets and catalog.bucket_count(sum(map(self.folder.size, entry["folders"]))) > 2 * buckets:
+            merged = set(entry["folders"])
+        rows = self._load(table, StructType.fromJson(entry["schema"]), sorted(merged))
+        entry["folders"] = [name for name in entry["folders"] if name not in merged]
+        self.append(table, reduce(rows) if table.bucket_by else reduce(rows).hint("rebalance"))
+        if "highest_id" in entry:
+            self.mark_ids(table, entry["highest_id"])
 
     def stage(self, table: Table, rows: DataFrame, batch: Column) -> dict[str, list[str]]:
         """Write rows in one pass without adding them to the table, and return the folders of each ``batch``.
 
-        A batch's name is made of digits. This change or a later one can then ``adopt`` the batches one by one.
+        A batch's name is made of digits. This change can then ``adopt`` one, and ``Store.extend`` publish the others.
         """
-        prefix, levels = f"{uuid.uuid4().hex}-", _levels(table)
+        prefix, levels = f"{uuid.uuid4().hex}-", list(table.partition_by)
         named = formats.conform(rows.withColumn("write", F.concat(F.lit(prefix), batch)), table, "write")
-        writer = formats.writer(named.withColumns(levels).hint("rebalance", "write", *levels), table.file_format)
-        writer.save(self.folder.path(table.name), mode="append", partitionBy=["write", *levels])
+        buckets = self._save(table, named, table.name, ["write", *levels], gather=True)
+        self._point(table, table.schema, self._folders(table), buckets)
         batches = defaultdict(list)
         for name in self.folder.glob("/".join([f"{table.name}/write={prefix}*", *(f"{level}=*" for level in levels)])):
             batches[_write_of(name).rpartition("-")[2]].append(name)
         return batches
 
     def adopt(self, table: Table, folders: list[str]) -> None:
-        """Add folders that are already written to a declared table."""
-        self._point(table, table.schema, self._folders(table) + folders)
+        """Add folders that this change has already written to a declared table."""
+        self._point(table, table.schema, self._folders(table) + folders, self.tables.get(table.name, {}).get("buckets"))
 
     def split(self, rows: DataFrame, passes: Column, accepted: Table, rejected: Table) -> list[DataFrame]:
         """Append to two declared, unpartitioned tables in one pass over ``rows``, which has the columns of both."""
@@ -197,22 +236,42 @@ class Change(Version):
         log.info("run %s: %s", self.run_id, values)
         self.notes.update(values)
 
-    def _point(self, table: Table, schema: StructType, folders: list[str]) -> None:
+    def _outside(self, table: Table, partitions: set[str]) -> list[str]:
+        return [name for name in self._folders(table) if _partition_of(name) not in partitions]
+
+    def _newer_tier(self, folders: list[str]) -> list[str]:
+        sizes = list(map(self.folder.size, folders))
+        while len(sizes) > 2 and sizes[0] > sum(sizes[1:]):
+            sizes = sizes[1:]
+        return folders[-len(sizes) :]
+
+    def _point(self, table: Table, schema: StructType, folders: list[str], buckets: int | None = None) -> None:
         if self.has(table) and self.tables[table.name]["format"] != table.file_format:
             raise ValueError(f"{self.folder.root} holds {table.name} in another format; export to a folder of its own.")
-        declared = table.schema or schema
-        self.tables[table.name] = {"format": table.file_format, "schema": declared.jsonValue(), "folders": folders}
+        layout = {"format": table.file_format, "schema": (table.schema or schema).jsonValue(), "buckets": buckets}
+        self.tables[table.name] = {**layout, "folders": folders}
 
-    def _write(self, table: Table, rows: DataFrame, extra: tuple[str, ...]) -> tuple[StructType, list[str]]:
+    def _put(self, table: Table, rows: DataFrame, extra: tuple[str, ...], kept: Callable[[list], list]) -> DataFrame:
+        """Write the rows, and make the table their folders and those that are ``kept`` beside them."""
         if table.schema:
             rows = formats.conform(rows, table, *extra)
-        target = f"{table.name}/write={uuid.uuid4().hex}"
-        levels = _levels(table)
-        laid_out = rows.withColumns(levels)
-        if levels and input_size(rows) > GATHER_ABOVE_BYTES:
-            laid_out = laid_out.hint("rebalance", *levels)
-        formats.writer(laid_out, table.file_format).save(self.folder.path(target), partitionBy=list(levels) or None)
-        return rows.schema, self.folder.glob("/".join([target, *(f"{name}=*" for name in levels)]))
+        target, levels = f"{table.name}/write={uuid.uuid4().hex}", list(table.partition_by)
+        buckets = self._save(table, rows, target, levels, gather=bool(levels) and input_size(rows) > GATHER_ABOVE_BYTES)
+        written = self.folder.glob("/".join([target, *(f"{name}=*" for name in levels)]))
+        self._point(table, rows.schema, kept(written) + written, buckets)
+        return self._load(table, rows.schema, written)
+
+    def _save(self, table: Table, rows: DataFrame, target: str, levels: list[str], gather: bool) -> int | None:
+        """Add files under ``target`` and return their number of buckets: that of the table's other files, if any."""
+        laid_out, buckets = rows.withColumns(_levels(table)), self._buckets(table)
+        if table.bucket_by and not self._folders(table):
+            buckets = catalog.bucket_count(input_size(rows))
+        if buckets:
+            catalog.write_bucketed(laid_out, table, buckets, f"{self.folder.location()}/{target}", levels)
+        else:
+            writer = formats.writer(laid_out.hint("rebalance", *levels) if gather else laid_out, table.file_format)
+            writer.save(self.folder.path(target), mode="append", partitionBy=levels or None)
+        return buckets
 
 
 class Store:
@@ -228,14 +287,20 @@ class Store:
         if name is None:
             return Version(self.spark, self.folder, 0, tables={}, notes={})
         number = int(name.removesuffix(".json"))
-        return Version(self.spark, self.folder, number, **json.loads(self.folder.read_text(_version_file(number))))
+        additions = []
+        while "added" in (listing := json.loads(self.folder.read_text(_version_file(number - len(additions))))):
+            additions.append(listing["added"])
+        for added in reversed(additions):
+            for table, folders in added.items():
+                listing["tables"][table]["folders"] += folders
+        return Version(self.spark, self.folder, number, **listing)
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is published now."""
         return self.current().read(table)
 
     def offer_view(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """Register a view and return its rows. It is built anew whenever this session publishes to the store."""
+        """Register a temporary view and return its rows. It is built anew whenever this session publishes here."""
         rows = build()
         rows.createOrReplaceTempView(name)
         views = _views.setdefault(self.spark, {})
@@ -244,6 +309,11 @@ class Store:
         views[name] = (self.folder.location(), build)
         return rows
 
+    def withdraw_view(self, name: str) -> None:
+        """Drop this session's temporary view of that name, which would hide a permanent one."""
+        _views.get(self.spark, {}).pop(name, None)
+        self.spark.catalog.dropTempView(name)
+
     def stale_folders(self) -> list[str]:
         """The folders that the current version does not use: earlier versions, and failed or running writes."""
         listed = {name for table in self.current().tables.values() for name in table["folders"]}
@@ -259,14 +329,34 @@ class Store:
         base = self.current()
         change = Change(base)
         yield change
-        if (change.tables, change.notes) == (base.tables, base.notes):
-            return
-        listing = json.dumps({"tables": change.tables, "notes": change.notes}, default=str)
+        if (change.tables, change.notes) != (base.tables, base.notes):
+            self.publish(change)
+
+    def publish(self, change: Change) -> None:
+        """Make a change the current version, unless another job has published since it began."""
+        self._create_version(change.number, {"tables": change.tables, "notes": change.notes}, change.run_id)
+        self._update_views(change)
+
+    def extend(self, published: Change, additions: Iterable[dict[str, list[str]]]) -> None:
+        """Publish a version for each of some further sets of folders, by table name, that a change has staged.
+
+        Such a version costs one small file, however many came before. Views follow when the last one is out.
+        """
         try:
-            self.folder.create_text(_version_file(change.number), listing)
+            for number, added in enumerate(additions, start=published.number + 1):
+                self._create_version(number, {"added": added}, published.run_id)
+        finally:
+            self._update_views(self.current())
+
+    def _create_version(self, number: int, listing: dict, run_id: str) -> None:
+        try:
+            self.folder.create_text(_version_file(number), json.dumps(listing, default=str))
         except FileExistsError as taken:
-            raise ConcurrentChangeError(f"{self.folder.root} changed during run {change.run_id}") from taken
-        log.info("run %s: published version %d of %s", change.run_id, change.number, self.folder.root)
+            raise ConcurrentChangeError(f"{self.folder.root} changed during run {run_id}") from taken
+        log.info("run %s: published version %d of %s", run_id, number, self.folder.root)
+
+    def _update_views(self, version: Version) -> None:
+        names.follow(version)
         for name, (location, build) in list(_views.get(self.spark, {}).items()):
             if location == self.folder.location():
                 build().createOrReplaceTempView(name)

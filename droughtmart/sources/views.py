@@ -1,45 +1,27 @@
-"""The warehouse as SQL views, for those who would rather write their own queries."""
+"""The warehouse by name, for those who would rather write their own SQL."""
 
-from functools import partial
+from pyspark.sql import SparkSession
 
-from pyspark.sql import DataFrame, SparkSession
-
-from droughtmart.functions import kpis
-from droughtmart.operators.dashboard import dashboard
-from droughtmart.schemas import ALERT_VIEW, DASHBOARD, STAR_TABLES, Table
-from droughtmart.sources.audit import AUDIT
+from droughtmart.errors import DataQualityError
+from droughtmart.schemas import FACTS
+from droughtmart.sources import catalog, names
 from droughtmart.sources.store import Store
-from droughtmart.sources.tables import open_tables
-
-ALERT_VIEW_SQL = f"""
-    SELECT nom_station, ville, zone_geo, date_complete, temperature_max, idhc_30j, jours_sans_pluie, score_risque,
-           severity_index, code_couleur,
-           IF(temperature_max > {kpis.HEAT_ALERT} OR idhc_30j > {kpis.DEFICIT_CRITICAL}
-              OR score_risque > {kpis.SCORE_CRITICAL}, 'URGENT', 'SURVEILLANCE') AS priorite
-    FROM fait_releves_climatiques
-    JOIN dim_temps USING (id_temps)
-    JOIN dim_station USING (id_station)
-    LEFT JOIN dim_alerte USING (id_alerte)
-    ORDER BY priorite DESC, score_risque DESC NULLS FIRST, date_complete, nom_station
-"""
 
 
-def register_views(spark: SparkSession, data_dir: str) -> None:
-    """Offer the five tables, the audit table, ``mv_dashboard_kpis`` and ``v_alertes_urgentes`` to ``spark.sql``.
+def register_views(spark: SparkSession, data_dir: str, database: str | None = None) -> None:
+    """Put the five tables, ``audit``, ``mv_dashboard_kpis`` and ``v_alertes_urgentes`` into Spark's catalog.
 
-    The views follow every load that this session publishes to the folder; call again to see one that another
-    application has published. The dashboard is the stored one, or is computed on the fly for a folder that has none.
+    They become permanent views in ``database``, or in the current one. Every session that shares the catalog finds
+    them, and sees each load that any of those sessions publishes to the folder, without a further call. With a
+    metastore that includes other applications. The dashboard is the stored one, or is computed on the fly for a
+    folder that has none.
     """
-    store = Store(spark, data_dir)
-
-    def read(table: Table) -> DataFrame:
-        return open_tables(spark, data_dir).read(table)
-
-    def any_dashboard() -> DataFrame:
-        return store.read(DASHBOARD) if store.current().has(DASHBOARD) else dashboard(open_tables(spark, data_dir).star)
-
-    for table in STAR_TABLES:
-        store.offer_view(table.name, partial(read, table))
-    store.offer_view(AUDIT.name, partial(store.read, AUDIT))
-    store.offer_view(DASHBOARD.name, any_dashboard)
-    store.offer_view(ALERT_VIEW, partial(spark.sql, ALERT_VIEW_SQL))
+    store, database = Store(spark, data_dir), database or spark.catalog.currentDatabase()
+    version = store.current()
+    if not version.tables and not store.folder.exists(f"{FACTS.name}.parquet"):
+        raise DataQualityError(f"{data_dir} holds no warehouse.")
+    names.define(version)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    for name in names.NAMES:
+        store.withdraw_view(name)
+        catalog.define_view(spark, f"`{database}`.{name}", f"SELECT * FROM {names.own_name(version, name)}")

@@ -5,8 +5,7 @@ import pytest
 from droughtmart.errors import DataQualityError
 from droughtmart.operators.keys import with_unused_ids
 from droughtmart.plans import loads
-from droughtmart.schemas import DASHBOARD, FACTS, STATIONS
-from droughtmart.sources.audit import AUDIT
+from droughtmart.schemas import AUDIT, DASHBOARD, FACTS, STATIONS
 from tests.builders import calendar, fact, region, station
 from tests.support import tuples
 

@@ -6,8 +6,7 @@ from droughtmart.errors import DataQualityError
 from droughtmart.operators import repair
 from droughtmart.operators.deliveries import TYPED_LINES, UNREADABLE_LINES
 from droughtmart.plans import feeds, quality, stations
-from droughtmart.schemas import FACTS
-from droughtmart.sources.audit import AUDIT
+from droughtmart.schemas import AUDIT, FACTS
 from tests.builders import calendar, dimensions, fact, line, reading, station
 from tests.support import frame, tuples, write_tables
 

@@ -1,9 +1,11 @@
 """What a reader sees by name while the warehouse changes."""
 
-from droughtmart.plans import loads
-from droughtmart.schemas import ALERT_VIEW, DASHBOARD
+from droughtmart.plans import loads, reports
+from droughtmart.schemas import ALERT_VIEW, DASHBOARD, FACTS, STAR_TABLES
+from droughtmart.sources.store import Store
+from droughtmart.sources.views import register_views
 from tests.builders import day, fact, line
-from tests.support import tuples
+from tests.support import assert_same_rows, tuples
 
 
 def test_the_alert_view_follows_at_once_and_the_dashboard_at_each_refresh(spark, data, store):
@@ -20,3 +22,32 @@ def test_the_alert_view_follows_at_once_and_the_dashboard_at_each_refresh(spark,
     assert stages(DASHBOARD.name) == [empty, empty, loaded, loaded, merged]
     assert tuples(spark.sql("SELECT count(*) FROM fait_releves_climatiques")) == [(4,)]
     assert ALERT_VIEW not in store.current().tables
+
+
+def test_another_session_finds_all_names_and_sees_each_load_without_a_call(spark, data, tmp_path):
+    root, reader, loader = str(tmp_path / "l'entrepôt 100%"), spark.newSession(), spark.newSession()
+    lines = [line(1), line(2, recu_le="2024-10-03 05:00"), line(3, recu_le="2024-10-04 05:00")]
+    folder, names = data(faits_livres=lines), [*(table.name for table in (*STAR_TABLES, DASHBOARD)), ALERT_VIEW]
+
+    def counts() -> list[int]:
+        return list(reader.sql("SELECT " + ", ".join(f"(SELECT count(*) FROM {name})" for name in names)).first())
+
+    loads.create_star(spark, folder, root)
+    assert not any(reader.catalog.getTable(name).isTemporary for name in names)
+    assert counts() == [0, 0, 1, 1, 0, 0, 0]
+    loads.load_dimensions_if_empty(loader, folder, root, runs=1)
+    loads.append_facts_resumable(loader, folder, root)
+    assert counts() == [366, 2, 1, 1, 3, 0, 3]
+    earlier = reader.table(FACTS.name)
+    loads.upsert_facts(loader, data(faits_livres=[line(4)]), root)
+    loads.refresh_dashboard(loader, root, root)
+    assert counts() == [366, 2, 1, 1, 4, 4, 4] and earlier.count() == 3
+    for table in (FACTS, DASHBOARD):
+        assert_same_rows(reader.table(table.name), Store(spark, root).read(table))
+
+
+def test_plain_files_can_be_served_in_a_database_of_their_own(spark, awkward_data):
+    register_views(spark, awkward_data, database="essai")
+    reader = spark.newSession()
+    assert_same_rows(reader.table(f"essai.{DASHBOARD.name}"), reports.dashboard_kpis(spark, awkward_data))
+    assert_same_rows(reader.table(f"essai.{ALERT_VIEW}"), reports.alert_priorities(spark, awkward_data))
