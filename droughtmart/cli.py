@@ -35,7 +35,8 @@ LIVE_TABLES = {
     "readings_under_alert": lambda tables: rain.ReadingsUnderAlert(),
 }
 
-_FROM_TEXT = {str: str, int: int, date: date.fromisoformat, datetime: datetime.fromisoformat, Database: Database}
+_FROM_TEXT = {kind: kind for kind in (str, int, float, Database)}
+_FROM_TEXT |= {kind: kind.fromisoformat for kind in (date, datetime)}
 
 
 def sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
@@ -63,7 +64,7 @@ def follow(
 ) -> DataFrame:
     """Keep a live table current from the feed files in an inbox: once, or at an interval such as "5 minutes"."""
     live, store = LIVE_TABLES[live_table](open_tables(spark, data_dir)), Store(spark, store_dir)
-    start(live, inbox_dir, store, every).awaitTermination()
+    start(live, inbox_dir, store, every).wait()
     return live.read(store.current())
 
 

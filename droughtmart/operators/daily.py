@@ -106,6 +106,15 @@ def daily_notices(notifications: DataFrame) -> DataFrame:
     )
 
 
+def merge_notices(days: DataFrame) -> DataFrame:
+    """Combine ``daily_notices`` of separate sets of notices into those of all the notices."""
+    return days.groupBy(*STATION_DAY).agg(
+        *(F.max(name).alias(name) for name in ("precipitations_jour", "niveau_urgence")),
+        F.min("governing").alias("governing"),
+        F.sum("nb_notifications").alias("nb_notifications"),
+    )
+
+
 def daily_et0(et0: DataFrame) -> DataFrame:
     """Per station-day, the largest valid ``et0_mm``."""
     return (

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from droughtmart.functions import kpis
@@ -38,26 +38,34 @@ def unusable_readings(readings: DataFrame, totals: DataFrame, stations: DataFram
     return with_violations(lookup_skewed(readings, unknown, "st_id", "left").where(breaks_any(rules)), rules)
 
 
-def facts_from_feeds(totals: DataFrame, notifications: DataFrame, star: Star, loaded_at: datetime) -> DataFrame:
-    """One fact for each of the readings' ``daily_totals`` at a known station, keyed to the dimensions of ``star``.
+def scored_days(
+    weather: DataFrame, star: Star, loaded_at: datetime, *station_columns: str, dry_days_before: Column | int = 0
+) -> DataFrame:
+    """Facts without their two ids, from ``daily_totals`` joined to ``daily_notices``, at the stations of ``star``.
 
-    Indicators come from the unrounded measures, which are then stored to one decimal. The stations must have
-    their ``rang`` by id. A fact's id is its place in the grid of those ranks and the calendar ids, so every run
-    and retry gives the same one, and no station id is too large.
+    Indicators come from the unrounded measures, which are then stored to one decimal.
     """
-    weather = join_large(totals, daily_notices(notifications), STATION_DAY, "left")
-    days = with_alert_id(with_means(weather, scale=1), star.alerts)
-    days = with_dry_days(days).withColumn("idhc_30j", kpis.deficit_from_rain(F.col("precipitations_jour")))
-    days = with_region(with_station(days, star.stations, "zone_geo", "rang"), star.regions)
-    days = lookup(days, star.calendar.select("date_complete", "id_temps"), "date_complete")
+    days = with_dry_days(with_alert_id(with_means(weather, scale=1), star.alerts), dry_days_before)
+    days = days.withColumn("idhc_30j", kpis.deficit_from_rain(F.col("precipitations_jour")))
+    days = with_region(with_station(days, star.stations, "zone_geo", *station_columns), star.regions)
     unrounded = ("temperature_max", "temperature_min", "precipitations_jour", "wind_speed_max", "idhc_30j")
     return with_scores(days, kpis.LOADER_FORMULA).withColumns(
         {
             **{name: F.round(name, 1) for name in unrounded},
-            "id_releve": (F.col("rang") - 1) * highest_id(star.calendar, "id_temps") + F.col("id_temps"),
             "qualite_donnee": F.lit(FEED_GRADE),
             "source_donnee": F.lit(FEED_SOURCE),
             "date_chargement": wall_clock(loaded_at),
             "date_maj": wall_clock(loaded_at),
         }
     )
+
+
+def facts_from_feeds(totals: DataFrame, notifications: DataFrame, star: Star, loaded_at: datetime) -> DataFrame:
+    """For an emptied warehouse, one fact for each of the readings' ``daily_totals`` at a station of ``star``.
+
+    The stations must have their ``rang`` by id. A fact's id is its place in the grid of those ranks and the calendar
+    ids, so it costs no shuffle, every retry gives the same one, and no station id is too large.
+    """
+    days = scored_days(join_large(totals, daily_notices(notifications), STATION_DAY, "left"), star, loaded_at, "rang")
+    days = lookup(days, star.calendar.select("date_complete", "id_temps"), "date_complete")
+    return days.withColumn("id_releve", (F.col("rang") - 1) * highest_id(star.calendar, "id_temps") + F.col("id_temps"))

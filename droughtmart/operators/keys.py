@@ -61,18 +61,25 @@ def highest_id(rows: DataFrame, id_column: str) -> Column:
     return rows.agg(F.coalesce(F.max(id_column), F.lit(0))).scalar()
 
 
-def number_rows(rows: DataFrame, order: str, number_column: str) -> DataFrame:
-    """Number the rows 1, 2, 3... in the order of a unique column, without passing them through one task.
+def issue_ids(rows: DataFrame, order: Sequence[str], id_column: str, highest: int) -> tuple[DataFrame, int]:
+    """Give the rows the ids after ``highest`` in a unique ``order``, and return them with the new highest id.
 
-    The rows are split into ranges and stored, which fixes the ranges whatever is recomputed later.
-    Only one count per range is collected; each range is then numbered on its own from its offset.
+    The rows do not pass through one task. They are split into ranges and stored, which fixes the ranges whatever is
+    recomputed later. Only one count per range is collected; each range is then numbered on its own from its offset.
     """
-    ranged = materialise(rows.repartitionByRange(order).withColumn("_range", F.spark_partition_id()), "ranges")
+    ranged = materialise(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")
     sizes = dict(ranged.groupBy("_range").count().collect())
-    offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
-    offset = F.lit(list(offsets)).cast("array<bigint>")[F.col("_range")]
-    within = F.row_number().over(Window.partitionBy("_range").orderBy(order))
-    return ranged.withColumn(number_column, offset + within).drop("_range")
+    *offsets, last = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0) + 1)), initial=highest)
+    if last > _LARGEST_ID:
+        raise DataQualityError(f"There is no room for {last - highest} more values of {id_column} above {highest}.")
+    offset = F.lit(offsets).cast("array<bigint>")[F.col("_range")]
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return ranged.withColumn(id_column, offset + within).drop("_range"), last
+
+
+def number_rows(rows: DataFrame, order: str, number_column: str) -> DataFrame:
+    """Number the rows 1, 2, 3... in the order of a unique column."""
+    return issue_ids(rows, [order], number_column, 0)[0]
 
 
 def with_unused_ids(rows: DataFrame, order: str, in_use: DataFrame, id_column: str) -> DataFrame:

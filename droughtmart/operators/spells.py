@@ -20,10 +20,13 @@ def _so_far(aggregate: Column) -> Column:
     return aggregate.over(station_history().rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
 
-def with_dry_days(days: DataFrame) -> DataFrame:
-    """Set ``jours_sans_pluie``, the dry days since the last wet one. Unknown days neither count nor reset."""
+def with_dry_days(days: DataFrame, before: Column | int = 0) -> DataFrame:
+    """Set ``jours_sans_pluie``, the dry days since the last wet one. Unknown days neither count nor reset.
+
+    ``before`` is the count that a station had reached before its first row, or null.
+    """
     dry_so_far = F.col("_dry_so_far")
-    at_last_rain = F.coalesce(_so_far(F.max(F.when(_is_wet(), dry_so_far))), F.lit(0))
+    at_last_rain = F.coalesce(_so_far(F.max(F.when(_is_wet(), dry_so_far))), -F.lit(before), F.lit(0))
     return (
         with_day_number(days)
         .withColumn("_dry_so_far", _so_far(F.count_if(_is_dry())))

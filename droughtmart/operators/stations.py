@@ -11,8 +11,11 @@ from droughtmart.operators.validation import VIOLATIONS, is_sound, with_violatio
 from droughtmart.rules import STATION_RULES, Rule
 from droughtmart.schemas import DELIVERED_STATIONS, STATION_ATTRIBUTES, STATIONS, Table, columns
 from droughtmart.sources.formats import conform
+from droughtmart.sources.scratch import materialise
 
 DEFAULT_REGION = 1
+# What tells one station from another for those who read the reports.
+IDENTITY = ("nom_station", "ville", "zone_geo")
 
 # For rows from ``with_standard_codes``.
 CODE_RULE = Rule("format", "code_station", "NOT reconnu")
@@ -127,3 +130,11 @@ def merge_stations(stations: DataFrame, sound_lines: DataFrame) -> DataFrame:
         conform(rows, STATIONS).withColumn("action", F.lit(action)) for action, rows in outcomes.items()
     )
     return kept.union(updated).union(inserted)
+
+
+def duplicate_stations(stations: DataFrame) -> DataFrame:
+    """The id and code of each station that shares its ``IDENTITY``, with the lowest such id as ``id_survivant``."""
+    named = stations.select("id_station", "code_station", F.struct(*IDENTITY).alias("identity"))
+    groups = named.groupBy("identity").agg(F.min("id_station").alias("id_survivant"), F.count("*").alias("members"))
+    shared = materialise(groups.where("members > 1").drop("members"), "shared-identities")
+    return lookup_skewed(named, shared, "identity").drop("identity")

@@ -1,27 +1,74 @@
 """Storing the dashboard: in full, by month, or with its unique key enforced."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from droughtmart.functions.dates import wall_clock
+from droughtmart.operators.changes import facts_showing_changes, shown_dimensions, with_shown_dimensions
 from droughtmart.operators.dashboard import DASHBOARD_KEY, dashboard, displaced_facts
 from droughtmart.operators.joins import lookup
 from droughtmart.operators.keys import require_unique
-from droughtmart.operators.star import Star
-from droughtmart.schemas import DASHBOARD, FACTS
+from droughtmart.operators.star import Star, with_date
+from droughtmart.schemas import DASHBOARD, FACTS, Table
+from droughtmart.session import together
 from droughtmart.sources import audit
-from droughtmart.sources.store import Store, partition_name, partitions_touched
-from droughtmart.sources.tables import open_tables
+from droughtmart.sources.store import Change, Store, partition_name, partitions_touched, stored_alongside
+from droughtmart.sources.tables import Tables, open_tables
 
 DEFAULT_LAST_REFRESH = datetime(2024, 9, 10)
 
+# The dimensions as the stored dashboard shows them, which is how a later refresh tells what has changed.
+SHOWN_DIMENSIONS = Table("mv_dashboard_dimensions")
+
+
+def _replace_months(change: Change, months: set[str], rows: DataFrame, star: Star) -> DataFrame:
+    """Put ``rows`` in the place of the named partitions, and remember the dimensions that the dashboard then shows."""
+    change.drop_partitions(DASHBOARD, months)
+    written, _ = together(
+        change.spark,
+        partial(change.append, DASHBOARD, rows),
+        partial(change.replace, SHOWN_DIMENSIONS, shown_dimensions(star).hint("rebalance")),
+    )
+    return written
+
+
+def store_dashboard(change: Change, star: Star) -> DataFrame:
+    """Replace the whole dashboard within a change, and return it."""
+    return _replace_months(change, change.partitions(DASHBOARD), dashboard(star), star)
+
+
+def follow_dimensions(change: Change, changed_facts: DataFrame | None = None, given: Star | None = None) -> set[str]:
+    """Rebuild the dashboard's months that a changed dimension row shows in, and those of ``changed_facts``.
+
+    The dimensions are compared with those that the dashboard was stored from, so it does not matter which job changed
+    them, or how often. A row counts if it was added, removed or changed in what the dashboard shows. Whole months are
+    recomputed, so repeating the update is harmless, and the files of other months are neither read nor written.
+    The star is the change's own unless one is ``given``. Returns the partition names of the rebuilt months.
+    """
+    star = given or Tables(change.read).star
+    if not change.has(SHOWN_DIMENSIONS):
+        store_dashboard(change, star)
+        return change.partitions(DASHBOARD)
+    months, shown = set(), change.read(SHOWN_DIMENSIONS)
+    if changed_facts is not None:
+        months |= partitions_touched(DASHBOARD, with_date(changed_facts, star.calendar, "annee", "mois"))
+    if (affected := facts_showing_changes(star, shown)) is not None:
+        now = star._replace(facts=affected)
+        months |= partitions_touched(DASHBOARD, dashboard(now).union(dashboard(with_shown_dimensions(now, shown))))
+    if months or affected is not None:
+        period = star.calendar.where(partition_name(DASHBOARD).isin(months))
+        part = given or star._replace(facts=stored_alongside(change, FACTS, period))
+        _replace_months(change, months, dashboard(part.during(period)), star)
+    return months
+
 
 def refresh(store: Store, star: Star) -> DataFrame:
     """Replace the whole stored dashboard and return it."""
     with store.change() as change:
-        return change.replace(DASHBOARD, dashboard(star))
+        return store_dashboard(change, star)
 
 
 def _loaded_since(moment: datetime) -> Column:
@@ -29,19 +76,14 @@ def _loaded_since(moment: datetime) -> Column:
 
 
 def refresh_months(store: Store, star: Star, loaded_since: datetime, corrections: bool = False) -> set[str]:
-    """Rebuild the months that facts loaded since a moment belong to, and return their partition names.
+    """Rebuild the months of the facts loaded since a moment and of changed dimension rows; return their names.
 
     With ``corrections``, facts that were changed since then count too.
-    Whole months are recomputed instead of new rows appended, so repeating the update is harmless.
-    The files of other months are neither read nor written.
     """
     corrected = F.lit(corrections) & (F.col("date_maj") >= wall_clock(loaded_since))
     news = star._replace(facts=star.facts.where(_loaded_since(loaded_since) | corrected))
-    touched = partitions_touched(DASHBOARD, dashboard(news))
-    months = star.calendar.where(partition_name(DASHBOARD).isin(touched))
     with store.change() as change:
-        change.replace_partitions(DASHBOARD, dashboard(star.during(months)))
-    return touched
+        return follow_dimensions(change, dashboard(news, "id_temps").select("id_temps"), star)
 
 
 def publish_unique(store: Store, star: Star) -> DataFrame:
@@ -54,7 +96,7 @@ def publish_unique(store: Store, star: Star) -> DataFrame:
         logged = audit.record(change, audit.entries(FACTS, displaced_facts(star), "displaced"))
         losers = logged.select(F.col("row_key").cast("bigint").alias("id_releve"))
         winners = lookup(star.facts, losers, "id_releve", "left_anti")
-        written = change.replace(DASHBOARD, dashboard(star._replace(facts=winners)))
+        written = store_dashboard(change, star._replace(facts=winners))
         require_unique(written, DASHBOARD.name, DASHBOARD_KEY)
     return store.read(DASHBOARD)
 
@@ -83,7 +125,7 @@ def refresh_dashboard_incremental(
     last_refresh: datetime = DEFAULT_LAST_REFRESH,
     corrections: bool = False,
 ) -> DataFrame:
-    """Bring the stored dashboard up to date by rewriting only the months that newly loaded facts touch.
+    """Bring the stored dashboard up to date by rewriting only the months that new facts or changed dimensions touch.
 
     A warehouse without a dashboard first gets the one that stood at ``last_refresh``. Returns, per month,
     the rows before and after, the critical rows, and whether the month was rewritten. Pass ``corrections``

@@ -5,13 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from droughtmart.errors import ConcurrentChangeError, DataQualityError
+from droughtmart.errors import DataQualityError
 from droughtmart.functions.dates import wall_clock
 from droughtmart.functions.numeric import total
 from droughtmart.operators import deliveries
 from droughtmart.operators.deliveries import FACT_GRAIN, REJECTED_LINES
 from droughtmart.operators.joins import lookup
-from droughtmart.operators.keys import repeated_keys, require_unique, superseded
+from droughtmart.operators.keys import issue_ids, repeated_keys, require_unique, superseded
 from droughtmart.operators.stations import REJECTED_STATIONS, check_station_lines, merge_stations
 from droughtmart.operators.validation import is_sound
 from droughtmart.plans.loads.steps import not_yet_quarantined, quarantine
@@ -23,6 +23,8 @@ from droughtmart.sources.tables import Tables, open_tables
 
 FINISHED_DELIVERIES = Table("livraisons_chargees", columns(recu_le=WALL_CLOCK, run_id=TEXT))
 
+_APPENDED = (FACTS, REJECTED_LINES, FINISHED_DELIVERIES)
+
 
 def checked_lines(lines: DataFrame, dimensions: Tables) -> DataFrame:
     """The lines under every fact rule, parsed once for all the steps that follow."""
@@ -36,24 +38,34 @@ def checked_lines(lines: DataFrame, dimensions: Tables) -> DataFrame:
     return materialise(checked, "checked-lines")
 
 
-def _as_new_facts(change: Change, checked: DataFrame) -> DataFrame:
-    return deliveries.as_facts(checked.where(is_sound()), deliveries.new_fact_id(change.read(FACTS), checked))
+def _as_new_facts(version: Version, checked: DataFrame) -> tuple[DataFrame, int]:
+    """The sound lines as facts with the next ids, in order of delivery, and the high-water mark after them."""
+    sound = checked.where(is_sound()).drop("texte", "violations")
+    numbered, highest = issue_ids(sound, ["recu_le", "id_ligne"], "id_releve", version.highest_id(FACTS))
+    return deliveries.as_facts(numbered, F.col("id_releve")), highest
 
 
-def _stage(draft: Change, checked: DataFrame) -> dict[str, list[tuple[Table, list[str]]]]:
-    """Write a backlog's facts, rejected lines and completion records, and list the folders of each delivery."""
+def _append_backlog(store: Store, draft: Change, checked: DataFrame) -> int:
+    """Write a backlog's facts, rejected lines and completion records at once, and publish them by delivery."""
     # The digits of a time sort as the time does.
     delivery = F.regexp_replace(F.col("recu_le").cast("string"), r"\D", "")
-    outputs = (
-        (FACTS, _as_new_facts(draft, checked)),
-        (REJECTED_LINES, not_yet_quarantined(draft, REJECTED_LINES, checked)),
-        (FINISHED_DELIVERIES, checked.select("recu_le", F.lit(draft.run_id).alias("run_id")).distinct()),
-    )
-    staged = together(draft.spark, *(partial(draft.stage, table, rows, delivery) for table, rows in outputs))
-    return {
-        name: [(table, folders[name]) for (table, _), folders in zip(outputs, staged, strict=True)]
+    facts, highest = _as_new_facts(draft, checked)
+    rejected = not_yet_quarantined(draft, REJECTED_LINES, checked)
+    finished = checked.select("recu_le", F.lit(draft.run_id).alias("run_id")).distinct()
+    outputs = zip(_APPENDED, (facts, rejected, finished), strict=True)
+    staged = together(store.spark, *(partial(draft.stage, table, rows, delivery) for table, rows in outputs))
+    backlog = [
+        {table.name: folders[name] for table, folders in zip(_APPENDED, staged, strict=True)}
         for name in sorted(staged[-1])
-    }
+    ]
+    if backlog:
+        for table in _APPENDED:
+            draft.adopt(table, backlog[0][table.name])
+        # The first delivery reserves the ids of all, so a run that stops leaves a gap and never a repeat.
+        draft.mark_ids(FACTS, highest)
+        store.publish(draft)
+        store.extend(draft, backlog[1:])
+    return len(backlog)
 
 
 def append_deliveries(store: Store, tables: Tables, strict: bool = False, stop_after: int | None = None) -> int:
@@ -61,7 +73,8 @@ def append_deliveries(store: Store, tables: Tables, strict: bool = False, stop_a
 
     A delivery is all lines with one ``recu_le``. Its facts, its rejected lines and the record that it
     is finished are published together, so a run can stop at any point and the next one neither loses
-    nor doubles a line. A backlog is parsed and written in one pass, however many deliveries it has.
+    nor doubles a line. A backlog is parsed and written in one pass, however many deliveries it has. Publishing
+    one costs the same after any number of others, and the run ends by merging the small folders that have gathered.
 
     If ``strict``, a bad line fails its whole delivery: those before it are kept, and the run raises.
     """
@@ -73,16 +86,13 @@ def append_deliveries(store: Store, tables: Tables, strict: bool = False, stop_a
         return 0
     checked = checked_lines(lookup(lines, due, "recu_le"), tables)
     failed = checked.where(~is_sound()).agg(F.min("recu_le")).first()[0] if strict else None
-    backlog = _stage(draft, checked.where(F.col("recu_le") < wall_clock(failed)) if failed else checked)
-    for number, delivery in enumerate(backlog.values(), start=draft.number):
-        with store.change() as change:
-            if change.number != number:
-                raise ConcurrentChangeError(f"{store.folder.root} changed during run {draft.run_id}")
-            for table, folders in delivery:
-                change.adopt(table, folders)
+    due_lines = checked.where(F.col("recu_le") < wall_clock(failed)) if failed else checked
+    count = _append_backlog(store, draft, due_lines)
+    with store.change() as change:
+        together(store.spark, *(partial(change.compact, table) for table in _APPENDED))
     if failed:
         raise DataQualityError(f"The delivery of {failed} has lines that break the fact rules.")
-    return len(backlog)
+    return count
 
 
 def delivery_report(version: Version) -> DataFrame:
@@ -130,12 +140,14 @@ def merge_lines(store: Store, checked: DataFrame) -> DataFrame:
     with store.change() as change:
         touched = partitions_touched(FACTS, checked.where(is_sound()))
         untouched = change.read(FACTS, change.partitions(FACTS) - touched)
-        merged = deliveries.merge_facts(change.read(FACTS, touched), _as_new_facts(change, checked))
+        new_facts, highest = _as_new_facts(change, checked)
+        merged = deliveries.merge_facts(change.read(FACTS, touched), new_facts)
         rewritten, _ = together(
             store.spark,
             partial(change.replace_partitions, FACTS, merged, "action"),
             partial(quarantine, change, REJECTED_LINES, checked),
         )
+        change.mark_ids(FACTS, highest)
     return rewritten.union(untouched.withColumn("action", F.lit("kept")))
 
 
@@ -156,6 +168,20 @@ def upsert_facts(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     return merge_lines(store, checked)
 
 
+def merge_station_lines(change: Change, target: DataFrame, checked: DataFrame) -> DataFrame:
+    """Store ``target`` merged with the sound lines as the stations, quarantine the others, and check the keys."""
+    merged, _ = together(
+        change.spark,
+        lambda: change.replace(STATIONS, merge_stations(target, checked.where(is_sound())), "action"),
+        partial(quarantine, change, REJECTED_STATIONS, checked),
+    )
+    # A code that the target already held twice is not this merge's doing; the dimension audit reports it.
+    inherited = repeated_keys(target, "code", "code_station").select(F.col("key_value").alias("code_station"))
+    others = merged.join(inherited, "code_station", "left_anti")
+    require_unique(others, STATIONS.name, ["id_station"], ["code_station"])
+    return merged
+
+
 def upsert_stations(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge delivered station lines by standardised code, and return the whole dimension with the action taken.
 
@@ -166,14 +192,4 @@ def upsert_stations(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
     checked = materialise(check_station_lines(tables.delivered_stations), "checked-stations")
     with Store(spark, warehouse_dir).change() as change:
         stored = change.read(STATIONS)
-        target = tables.stations if stored.isEmpty() else stored
-        merged, _ = together(
-            spark,
-            lambda: change.replace(STATIONS, merge_stations(target, checked.where(is_sound())), "action"),
-            partial(quarantine, change, REJECTED_STATIONS, checked),
-        )
-        # A code that the target already held twice is not this merge's doing; the dimension audit reports it.
-        inherited = repeated_keys(target, "code", "code_station").select(F.col("key_value").alias("code_station"))
-        others = merged.join(inherited, "code_station", "left_anti")
-        require_unique(others, STATIONS.name, ["id_station"], ["code_station"])
-    return merged
+        return merge_station_lines(change, tables.stations if stored.isEmpty() else stored, checked)

@@ -23,7 +23,7 @@ from droughtmart.sources.tables import Tables, open_tables
 DOCUMENTED_KPIS = Table("kpis_documentes")
 
 
-def store_dimensions(change: Change, given: Tables) -> DataFrame:
+def _store_dimensions(change: Change, given: Tables) -> DataFrame:
     """Replace the stations, fill the regions and alerts if empty, and return the stations with their ``rang`` by id."""
     stations, *_ = together(
         change.spark,
@@ -34,10 +34,10 @@ def store_dimensions(change: Change, given: Tables) -> DataFrame:
     return stations
 
 
-def store_facts(change: Change, totals: DataFrame, notices: DataFrame, stations: DataFrame, strict: bool) -> DataFrame:
+def _store_facts(change: Change, totals: DataFrame, notices: DataFrame, stations: DataFrame, strict: bool) -> DataFrame:
     """Replace the calendar, facts and dashboard by those of the readings' daily totals, and return the facts.
 
-    ``stations`` is what ``store_dimensions`` returned.
+    ``stations`` is what ``_store_dimensions`` returned.
     """
     change.replace(CALENDAR, calendar_of(with_station(totals, stations)))
     star = Tables(change.read).star._replace(stations=stations)
@@ -70,11 +70,11 @@ def load_warehouse(
         totals, stations = together(
             spark,
             partial(materialise, daily_totals(readings), "daily-totals"),
-            partial(store_dimensions, change, given),
+            partial(_store_dimensions, change, given),
         )
         facts, _ = together(
             spark,
-            partial(store_facts, change, totals, given.notifications, stations, strict),
+            partial(_store_facts, change, totals, given.notifications, stations, strict),
             lambda: change.replace(REJECTED_READINGS, unusable_readings(readings, totals, stations)),
         )
     return with_date(facts, change.read(CALENDAR)).select(

@@ -9,18 +9,21 @@ from pyspark.sql import functions as F
 from droughtmart.functions.dates import wall_clock
 from droughtmart.operators import landed
 from droughtmart.operators.calendar import FIRST_DAY, LAST_DAY
-from droughtmart.operators.daily import daily_totals, merge_totals
+from droughtmart.operators.changes import differing_rows
 from droughtmart.operators.facts import unusable_readings
 from droughtmart.operators.joins import lookup
-from droughtmart.operators.validation import VIOLATIONS, keeps_all
-from droughtmart.plans.loads.feeds import store_dimensions, store_facts
+from droughtmart.operators.star import STATION_DAY
+from droughtmart.operators.validation import VIOLATIONS
+from droughtmart.plans.loads.dashboard import follow_dimensions, store_dashboard
+from droughtmart.plans.loads.steps import audit_dimensions, check_integrity, fill_those_empty
+from droughtmart.plans.loads.upkeep import DAILY_NOTICES, DAILY_READINGS, MONTH_ENDS, absorb, update_facts
 from droughtmart.rules import Rule
-from droughtmart.schemas import DASHBOARD, Table, columns
-from droughtmart.session import setting, together
+from droughtmart.schemas import ALERTS, CALENDAR, DASHBOARD, FACTS, REGIONS, STAR_TABLES, STATIONS, Table, columns
+from droughtmart.session import together
+from droughtmart.sources import catalog, landing
 from droughtmart.sources.store import Change, Store
 from droughtmart.sources.tables import Tables, open_tables
 
-DAILY_TOTALS = Table("releves_recus_totaux")
 UNUSED_READINGS = Table("releves_recus_ecartes", columns(**landed.LANDED_READINGS.types(), violations=VIOLATIONS))
 
 DEFAULT_FIRST_RUN = datetime(2025, 3, 1)
@@ -35,14 +38,14 @@ def _take_in(change: Change, files: DataFrame, *feeds: landed.Feed) -> dict[str,
     """
     offered = landed.named(files, *(feed.ending for feed in feeds))
     new = lookup(offered, change.read(landed.INGESTED_FILES).select("nom_fichier"), "nom_fichier", "left_anti")
-    passes = F.col("motif").isNull()
-    # Otherwise one record that repeats a key would keep its whole JSON file from being read exactly.
-    with setting(change.spark, "spark.sql.variant.allowDuplicateKeys", "true"):
-        taken, *records = together(
-            change.spark,
-            partial(change.append, landed.INGESTED_FILES, new),
-            *(partial(change.split, feed.parse(new), passes, feed.accepted, feed.rejected) for feed in feeds),
-        )
+    if new.isEmpty():
+        return {}
+    new, passes = landing.only(new), F.col("motif").isNull()
+    taken, *records = together(
+        change.spark,
+        partial(change.append, landed.INGESTED_FILES, new),
+        *(partial(change.split, feed.parse(new), passes, feed.accepted, feed.rejected) for feed in feeds),
+    )
     added = {landed.INGESTED_FILES.name: taken}
     for feed, (accepted, rejected) in zip(feeds, records, strict=True):
         added |= {feed.accepted.name: accepted, feed.rejected.name: rejected}
@@ -66,47 +69,85 @@ def ingest_notifications_json(spark: SparkSession, data_dir: str, warehouse_dir:
     return _ingest(Store(spark, warehouse_dir), open_tables(spark, data_dir).landed_files, landed.NOTICE_FILES)
 
 
-def _add_to_totals(change: Change) -> DataFrame:
-    """Add to the daily totals the readings that they lack, whichever job took them in, and return those readings."""
-    readings = change.read_appended(landed.LANDED_READINGS, change.notes.get("totalled_folders", 0))
-    totals = daily_totals(readings.where(keeps_all([_OUTSIDE_CALENDAR])))
-    if change.has(DAILY_TOTALS):
-        totals = totals.unionByName(change.read(DAILY_TOTALS))
-    change.replace(DAILY_TOTALS, merge_totals(totals))
-    change.note(totalled_folders=len(change.paths(landed.LANDED_READINGS)))
-    return readings
+def _star_digest(change: Change) -> str:
+    entries = (change.tables.get(table.name, {}) for table in (*STAR_TABLES, DASHBOARD))
+    return catalog.digest(str([entry.get("folders") for entry in entries]))
+
 
+def _update_dimensions(change: Change, given: Tables, strict: bool) -> tuple[DataFrame, bool]:
+    """Store the given stations if they differ, and return those whose facts must all be derived anew.
 
-def _note_counts(change: Change, written: dict[str, DataFrame]) -> None:
-    counts = (rows.agg(F.lit(name), F.count("*")) for name, rows in written.items())
-    change.note(rows_written=dict(reduce(DataFrame.union, counts).collect()))
+    The flag says that the facts were emptied, because a station is gone or another job has changed the star.
+    """
+    is_foreign = change.notes.get("landed_star") != _star_digest(change)
+    before, offered = change.read(STATIONS), given.stations
+    has_new_lists, is_same = together(
+        change.spark,
+        partial(fill_those_empty, change, (REGIONS, given.regions), (ALERTS, given.alerts)),
+        differing_rows(before, offered).isEmpty,
+    )
+    stations = before if is_same and change.has(STATIONS) else change.replace(STATIONS, offered)
+    gone = lookup(before, stations.select("id_station"), "id_station", "left_anti")
+    is_reset = is_foreign or has_new_lists or not (is_same or gone.isEmpty())
+    if is_reset or strict or not is_same:
+        audit_dimensions(change, strict)
+    if is_reset:
+        change.truncate(FACTS, MONTH_ENDS, *([] if change.has(CALENDAR) else [CALENDAR]))
+        return stations.select("id_station"), True
+    zones = (version.select("id_station", "zone_geo") for version in (before, stations))
+    return differing_rows(*zones).select("id_station"), False
+
+
+def _refresh(change: Change, new_facts: DataFrame | None, is_reset: bool, strict: bool) -> None:
+    """Check the references of the facts just written, and then bring the dashboard up to date."""
+    stored = Tables(change.read)
+    star = stored.dimensions
+    check_integrity(change, star if new_facts is None else star._replace(facts=new_facts), strict)
+    if is_reset:
+        store_dashboard(change, stored.star)
+    else:
+        follow_dimensions(change, new_facts)
+
+
+def _note_counts(change: Change, written: dict[str, DataFrame | None]) -> None:
+    counts = (rows.agg(F.lit(name), F.count("*")) for name, rows in written.items() if rows is not None)
+    change.note(rows_written=dict.fromkeys(written, 0) | dict(reduce(DataFrame.union, counts).collect()))
 
 
 def load_new_files(store: Store, given: Tables, files: DataFrame, strict: bool = False) -> DataFrame:
-    """One run: take in those of ``files`` that are new, rebuild the star, and return the stored dashboard.
+    """One run: take in those of ``files`` that are new, update the star, and return the stored dashboard.
 
-    Earlier files and readings are not read again, since their totals per station-day are stored. The facts are
-    derived anew from these, so a late record corrects its own day and the dry spell after it.
+    Earlier files and records are not read again. A late record corrects its own day and the dry spell after it, and
+    only the partitions of facts and dashboard in which a value changes are rewritten; without news, none is. No id
+    ever changes. A station that is new or has changed its zone is derived over its whole history.
 
     The records, the list of files taken in, the star and the dashboard are published together. A run that stops
     has therefore taken in nothing, and the next one neither loses nor doubles a record.
     """
     spark = store.spark
     with store.change() as change:
-        written, stations = together(
+        run, shown_before = change.notes.get("landed_runs", 0) + 1, set(change.paths(DASHBOARD))
+        written, (renewed, is_reset) = together(
             spark,
             partial(_take_in, change, files, landed.READINGS_FILES, landed.NOTICE_FILES),
-            partial(store_dimensions, change, given),
+            partial(_update_dimensions, change, given, strict),
+        )
+        (readings, totals), (_, notices) = together(
+            spark, partial(absorb, change, DAILY_READINGS), partial(absorb, change, DAILY_NOTICES)
         )
-        readings, totals = _add_to_totals(change), change.read(DAILY_TOTALS)
-        unused, _ = together(
+        news = (totals, notices, renewed.withColumn("date_complete", F.lit(FIRST_DAY)))
+        unusable = partial(unusable_readings, readings, totals, change.read(STATIONS), _OUTSIDE_CALENDAR)
+        facts, unused = together(
             spark,
-            lambda: change.append(UNUSED_READINGS, unusable_readings(readings, totals, stations, _OUTSIDE_CALENDAR)),
-            partial(store_facts, change, totals, change.read(landed.LANDED_NOTICES), stations, strict),
+            partial(update_facts, change, reduce(DataFrame.union, (days.select(*STATION_DAY) for days in news)), run),
+            lambda: None if readings.isEmpty() else change.append(UNUSED_READINGS, unusable()),
         )
-        shown = change.read(DASHBOARD)
-        _note_counts(change, written | {UNUSED_READINGS.name: unused, DAILY_TOTALS.name: totals, DASHBOARD.name: shown})
-    return shown
+        _refresh(change, facts, is_reset, strict)
+        shown = change.read_appended(DASHBOARD, len(shown_before.intersection(change.paths(DASHBOARD))))
+        days = {DAILY_READINGS.table.name: totals, DAILY_NOTICES.table.name: notices}
+        _note_counts(change, written | days | {UNUSED_READINGS.name: unused, FACTS.name: facts, DASHBOARD.name: shown})
+        change.note(landed_runs=run, landed_star=_star_digest(change))
+    return change.read(DASHBOARD)
 
 
 def load_landed_files(

@@ -1,18 +1,22 @@
 """Steps that several loads share. Each works inside a change, so it shows only once the load is published."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from droughtmart.errors import DataQualityError
 from droughtmart.operators import reports
 from droughtmart.operators.checks import dimension_findings
-from droughtmart.operators.dashboard import dashboard
+from droughtmart.operators.joins import lookup
+from droughtmart.operators.star import Star
 from droughtmart.operators.validation import is_sound
-from droughtmart.schemas import DASHBOARD, Table
+from droughtmart.plans.loads.dashboard import store_dashboard
+from droughtmart.schemas import Table
 from droughtmart.session import together
 from droughtmart.sources import audit
-from droughtmart.sources.store import Change
+from droughtmart.sources.formats import conform
+from droughtmart.sources.store import Change, stored_alongside
 from droughtmart.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -26,6 +30,18 @@ def fill_if_empty(change: Change, table: Table, offered: DataFrame) -> bool:
     return empty
 
 
+def fill_those_empty(change: Change, *offers: tuple[Table, DataFrame]) -> bool:
+    """``fill_if_empty`` several tables at once, and say whether any of them gained rows."""
+    were_empty = together(change.spark, *(partial(fill_if_empty, change, *offer) for offer in offers))
+    return any(empty and not rows.isEmpty() for empty, (_, rows) in zip(were_empty, offers, strict=True))
+
+
+def upsert(change: Change, table: Table, rows: DataFrame, keys: DataFrame) -> None:
+    """Store ``rows`` in place of those with their distinct ``keys``, which must also tell their partitions."""
+    others = lookup(stored_alongside(change, table, keys), keys, keys.columns, "left_anti")
+    change.replace_partitions(table, others.unionByName(conform(rows, table)))
+
+
 def not_yet_quarantined(change: Change, table: Table, checked: DataFrame) -> DataFrame:
     """The failing lines with their violations, except those that an earlier run has already set aside."""
     return checked.where(~is_sound()).join(change.read(table).select("id_ligne"), "id_ligne", "left_anti")
@@ -45,21 +61,24 @@ def audit_dimensions(change: Change, strict: bool) -> None:
         raise DataQualityError(f"{flaw.table_name} breaks a {flaw.rule} rule: {flaw.column_name} = {flaw.bad_value}")
 
 
-def validate_and_refresh(change: Change, strict: bool = True) -> None:
-    """Note the table counts and the referential integrity of the new star, and rebuild its dashboard.
-
-    Facts without their date, station or region fail the load if ``strict``, and are only logged if not.
-    """
-    star = Tables(change.read).star
-    statistics, integrity, _ = together(
-        change.spark,
-        reports.load_statistics(star).first,
-        reports.integrity_report(star.facts, star.calendar, star.stations, star.regions).first,
-        lambda: change.replace(DASHBOARD, dashboard(star)),
-    )
-    change.note(statistics=statistics.asDict(), integrity=integrity.asDict())
+def check_integrity(change: Change, star: Star, strict: bool) -> None:
+    """Note how many facts lack their date, station or region. Any such fact fails the load if ``strict``."""
+    integrity = reports.integrity_report(star.facts, star.calendar, star.stations, star.regions).first()
+    change.note(integrity=integrity.asDict())
     if not integrity.integre:
         problem = f"Some facts lack their date, station or region: {integrity.asDict()}"
         if strict:
             raise DataQualityError(problem)
         log.warning(problem)
+
+
+def validate_and_refresh(change: Change, strict: bool = True) -> None:
+    """Note the table counts of the new star, ``check_integrity``, and rebuild its dashboard."""
+    star = Tables(change.read).star
+    statistics, *_ = together(
+        change.spark,
+        reports.load_statistics(star).first,
+        partial(check_integrity, change, star, strict),
+        partial(store_dashboard, change, star),
+    )
+    change.note(statistics=statistics.asDict())

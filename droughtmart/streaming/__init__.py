@@ -1,6 +1,7 @@
 """Live tables, kept current by Structured Streaming as feed files arrive.
 
-Readings and notices can be weeks late and must still count, so no stream can have a watermark, and
-Spark's state store could never drop anything. The stored table is therefore the state: each batch
-merges into the part of it that the batch touches, and history lies in Parquet, not on the executors.
+Readings and notices can be weeks late and must still count, so no stream can have a watermark. A status with one
+row per station needs only a small state for each, which Spark's state store keeps. A table that grows with time
+would fill that store for ever, so it is its own state: each batch merges into the part of it that the batch touches,
+and history lies in Parquet, not on the executors.
 """

@@ -1,25 +1,28 @@
 """Running a live table, with each batch taking effect exactly once."""
 
+import time
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DataType
 
 from droughtmart.functions.dates import wall_clock
-from droughtmart.operators.joins import lookup
-from droughtmart.schemas import Table, columns
+from droughtmart.operators.keys import latest
+from droughtmart.schemas import BIGINT, Table, columns
 from droughtmart.session import together
 from droughtmart.sources.filesystem import Folder
 from droughtmart.sources.formats import conform
 from droughtmart.sources.scratch import fresh_folder, materialise
-from droughtmart.sources.store import Change, Store, Version, partitions_touched
+from droughtmart.sources.store import Change, Store, Version
 
 # A backlog is worked off in batches of this size per feed, so that a failure repeats little.
 MAX_BATCH_BYTES = 64 * 1024**3
-_STATION_FOLDERS = 16
+_POLL_SECONDS = 0.05
 
 
 def feed(table: Table, *names: str) -> Table:
@@ -32,34 +35,25 @@ def by_day(column: str) -> dict[str, str]:
     return {"periode": f"year({column}) * 10000 + month({column}) * 100 + day({column})"}
 
 
-def by_station(column: str) -> dict[str, str]:
-    """A table layout that spreads the stations over a few folders."""
-    return {"lot": f"pmod(hash({column}), {_STATION_FOLDERS})"}
+def status_table(name: str, **types: DataType) -> Table:
+    """The table of a ``StationStatus``: the station, its status, and the version of the store that wrote the row."""
+    return Table(name, columns(**types, version=BIGINT))
 
 
-def stored_alongside(version: Version, table: Table, rows: DataFrame) -> DataFrame:
-    """The stored rows of the partitions that ``rows`` fall in; the rest of history is not read."""
-    return version.read(table, partitions_touched(table, rows) if version.has(table) else None)
-
-
-def update_stations(
-    change: Change, table: Table, key: str, news: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
-) -> None:
-    """Replace the rows of the stations in ``news`` by ``merge`` of their stored rows and the news.
+class LiveTable(ABC):
+    """A stored table that follows one or more feeds.
 
-    Only those stations' folders are read. The other stations there are copied, without being merged.
+    With a ``relay``, each batch of its one feed is first reduced by ``condense`` to rows of that table, and the
+    streaming query follows those. Spark allows no aggregation ahead of a stateful step within one query.
     """
-    news = materialise(news, "news")
-    stored, touched = stored_alongside(change, table, news), news.select(key).distinct()
-    merged = conform(merge(lookup(stored, touched, key, "left_semi"), news), table)
-    change.replace_partitions(table, merged.unionByName(lookup(stored, touched, key, "left_anti")))
-
-
-class LiveTable(ABC):
-    """A stored table that follows one or more feeds."""
 
     feeds: tuple[Table, ...]
     table: Table
+    relay: Table | None = None
+
+    def condense(self, batch: DataFrame) -> DataFrame:
+        """The rows of the relay for one batch of the feed."""
+        return batch
 
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
@@ -74,34 +68,96 @@ class LiveTable(ABC):
         return version.read(self.table)
 
 
-def start(live: LiveTable, inbox_dir: str, store: Store, every: str | None = None) -> StreamingQuery:
+class StationStatus(LiveTable):
+    """A live table with one row per station, whose query keeps each station's state in Spark's state store.
+
+    A batch updates the state of its own stations only, and appends their new rows. Readers get each station's latest
+    row, and the outdated ones go when the appended folders are merged.
+    """
+
+    def update(self, change: Change, batch: DataFrame) -> None:
+        change.append(self.table, batch.withColumn("version", F.lit(change.number)))
+        change.compact(self.table, self._current)
+
+    def read(self, version: Version) -> DataFrame:
+        return self._current(version.read(self.table)).drop("version")
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        return latest(rows, self.table.schema.names[:1], "version")
+
+
+class Run:
+    """The streaming queries behind one live table, in the order in which rows pass them, handled as one."""
+
+    def __init__(self, queries: list[StreamingQuery]):
+        self.queries = queries
+
+    def catch_up(self) -> None:
+        """Wait until the files that have landed so far show in the table."""
+        for query in self.queries:
+            query.processAllAvailable()
+
+    def stop(self) -> None:
+        for query in self.queries:
+            query.stop()
+
+    def wait(self) -> None:
+        """Wait until the table stops following its feeds, and raise the error that stopped it, if any."""
+        while all(query.isActive for query in self.queries):
+            time.sleep(_POLL_SECONDS)
+        self.stop()
+        for query in self.queries:
+            query.awaitTermination()
+
+
+def _files(spark: SparkSession, table: Table, inbox_dir: str) -> DataFrame:
+    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": MAX_BATCH_BYTES}
+    return spark.readStream.schema(table.schema).options(**options).parquet(f"{inbox_dir}/{table.name}")
+
+
+def _query(rows: DataFrame, sink: Callable, table: Table, store: Store, every: str | None) -> StreamingQuery:
+    return (
+        rows.writeStream.foreachBatch(sink)
+        .outputMode("update")
+        .option("checkpointLocation", store.folder.path(f"_checkpoints/{table.name}"))
+        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        .start()
+    )
+
+
+def start(live: LiveTable, inbox_dir: str, store: Store, every: str | None = None) -> Run:
     """Follow the Parquet files that land under ``<inbox_dir>/<feed name>``, resuming where the last run stopped.
 
-    With ``every``, such as ``"5 minutes"``, the query keeps running; without, it stops once it has caught
+    With ``every``, such as ``"5 minutes"``, the run keeps going; without, it stops once it has caught
     up. The batch number is published together with the batch's rows, so a batch that Spark repeats after
     a crash is recognised and changes nothing. Each running live table needs a store of its own.
     """
-    spark = store.spark
+    spark, folder = store.spark, store.folder
     progress = f"last_batch_of_{live.table.name}"
 
+    def hand_on(batch: DataFrame, number: int) -> None:
+        draft, target = (f"_relays/{live.relay.name}/{name}" for name in (f"_{uuid.uuid4().hex}", number))
+        if not folder.exists(target):
+            conform(live.condense(batch), live.relay).write.parquet(folder.path(draft))
+            folder.rename(draft, target)
+
     def publish(batch: DataFrame, number: int) -> None:
         with store.change() as change:
             if number > change.notes.get(progress, -1):
                 live.update(change, batch)
                 change.note(**{progress: number})
+            else:
+                # The state store takes a batch in only as its rows are computed.
+                batch.write.format("noop").mode("append").save()
 
-    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": MAX_BATCH_BYTES}
-    streams = (
-        spark.readStream.schema(table.schema).options(**options).parquet(f"{inbox_dir}/{table.name}")
-        for table in live.feeds
-    )
-    return (
-        live.transform(*streams)
-        .writeStream.foreachBatch(publish)
-        .option("checkpointLocation", store.folder.path(f"_checkpoints/{live.table.name}"))
-        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        .start()
-    )
+    streams, running = [_files(spark, table, inbox_dir) for table in live.feeds], []
+    if live.relay:
+        folder.make(f"_relays/{live.relay.name}")
+        running.append(_query(*streams, hand_on, live.relay, store, every))
+        if not every:
+            running.pop().awaitTermination()
+        streams = [_files(spark, live.relay, folder.path("_relays"))]
+    return Run([*running, _query(live.transform(*streams), publish, live.table, store, every)])
 
 
 def _arrival_spans(rows: DataFrame, count: int) -> list[Column]:
@@ -135,5 +191,5 @@ def replay(live: LiveTable, *recorded: DataFrame, batches: int = 3) -> DataFrame
     for number in range(len(spans)):
         for table in live.feeds:
             inbox.rename(f"{table.name}/_{number}", f"{table.name}/{number}")
-        start(live, inbox.root, store).awaitTermination()
+        start(live, inbox.root, store).wait()
     return live.read(store.current())

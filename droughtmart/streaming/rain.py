@@ -1,19 +1,25 @@
 """Live tables that follow the rain notifications."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DecimalType
+from pyspark.sql.streaming.state import GroupStateTimeout
 
+from droughtmart import kernels
 from droughtmart.functions import kpis
 from droughtmart.operators.daily import daily_et0, located
 from droughtmart.operators.joins import join_large, lookup_skewed
 from droughtmart.operators.star import STATION_DAY
 from droughtmart.rules import in_range
 from droughtmart.schemas import BIGINT, DATE, FACTS, INT, NOTIFICATIONS, READINGS, TEXT, Table, columns
-from droughtmart.sources.store import Change, Version
-from droughtmart.streaming.live import LiveTable, by_day, by_station, feed, stored_alongside, update_stations
+from droughtmart.sources.store import Change, stored_alongside
+from droughtmart.streaming.live import LiveTable, StationStatus, by_day, feed, status_table
 
 _RAIN_FEED = feed(NOTIFICATIONS, "station_code", "date_notif", "precip_mm")
+# One row per station-day of a batch, however many notices it had, so no station can flood the task with its state.
+_DAY_VALUES = columns(station_code=BIGINT, day=INT, value=INT)
 
 
 def _keyed(notifications: DataFrame) -> DataFrame:
@@ -22,114 +28,94 @@ def _keyed(notifications: DataFrame) -> DataFrame:
     return renamed.where(F.col("id_station").isNotNull() & F.col("date_complete").isNotNull())
 
 
-class DrySpell(LiveTable):
+def _daily_rain(notifications: DataFrame) -> DataFrame:
+    valid = _keyed(notifications.where(in_range("precip_mm")))
+    return valid.groupBy(*STATION_DAY).agg(F.max("precip_mm").alias("precip_mm"))
+
+
+def _day_values(days: DataFrame, value: str) -> DataFrame:
+    return days.selectExpr("id_station AS station_code", "unix_date(date_complete) AS day", f"{value} AS value")
+
+
+def _tracked(day_values: DataFrame, first_needed: Callable) -> DataFrame:
+    """For each station of a batch, a summary of the days that its state holds after ``kernels.track_days``."""
+    summaries = day_values.groupBy("station_code").applyInPandasWithState(
+        lambda key, news, state: kernels.track_days(key, news, state, first_needed),
+        outputStructType="station_code bigint, first_day bigint, last_day bigint, count bigint, total bigint",
+        stateStructType="days array<int>, values array<int>",
+        outputMode="update",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+    dates = {name: F.date_from_unix_date(F.col(name).cast("int")) for name in ("first_day", "last_day")}
+    return summaries.withColumns(dates).withColumnRenamed("last_day", "derniere_date")
+
+
+class DrySpell(StationStatus):
     """Each station's dry days since its last rain.
 
-    The last rain can only move forward, so earlier days never matter again. A station's row keeps just
-    the dry dates after it, which is all that a late or repeated notice needs to be counted rightly.
+    The last rain can only move forward, so earlier days never matter again. A station's state is just that day and
+    the dry ones after it, which is all that a late or repeated notice needs to be counted rightly.
     """
 
     feeds = (_RAIN_FEED,)
-    table = Table(
+    relay = Table("jours_secs", _DAY_VALUES)
+    table = status_table(
         "etat_secheresse",
-        columns(
-            station_code=BIGINT,
-            derniere_date=DATE,
-            derniere_pluie=DATE,
-            jours_sans_pluie=INT,
-            statut_secheresse=TEXT,
-            jours_secs=ArrayType(DATE),
-        ),
-        by_station("station_code"),
+        station_code=BIGINT,
+        derniere_date=DATE,
+        derniere_pluie=DATE,
+        jours_sans_pluie=INT,
+        statut_secheresse=TEXT,
     )
 
-    def transform(self, notifications: DataFrame) -> DataFrame:
-        day, wet = F.col("date_complete"), F.col("precip_mm") > 0
-        return _keyed(notifications.where(in_range("precip_mm"))).select(
-            F.col("id_station").alias("station_code"), F.when(wet, day).alias("wet"), F.when(~wet, day).alias("dry")
-        )
-
-    def update(self, change: Change, batch: DataFrame) -> None:
-        update_stations(change, self.table, "station_code", batch.distinct(), self._merge)
-
-    @staticmethod
-    def _merge(stored: DataFrame, news: DataFrame) -> DataFrame:
-        last_rain, dry_days = F.col("derniere_pluie"), F.col("jours_secs")
-        return (
-            stored.select("station_code", last_rain.alias("wet"), F.explode_outer(dry_days).alias("dry"))
-            .unionByName(news)
-            .groupBy("station_code")
-            .agg(F.max("wet").alias("derniere_pluie"), F.sort_array(F.collect_set("dry")).alias("jours_secs"))
-            .withColumn("jours_secs", F.filter(dry_days, lambda day: last_rain.isNull() | (day > last_rain)))
-            .withColumn("derniere_date", F.greatest(last_rain, F.array_max(dry_days)))
-            .withColumn("jours_sans_pluie", F.size(dry_days))
-            .withColumn("statut_secheresse", kpis.drought_status(F.col("jours_sans_pluie")))
+    def condense(self, batch: DataFrame) -> DataFrame:
+        return _day_values(_daily_rain(batch), "int(precip_mm = 0)")
+
+    def transform(self, day_values: DataFrame) -> DataFrame:
+        dry_days = F.col("total")
+        return _tracked(day_values, kernels.since_last_zero).withColumns(
+            {
+                "derniere_pluie": F.when(dry_days < F.col("count"), F.col("first_day")),
+                "jours_sans_pluie": dry_days,
+                "statut_secheresse": kpis.drought_status(dry_days),
+            }
         )
 
-    def read(self, version: Version) -> DataFrame:
-        return version.read(self.table).drop("jours_secs")
-
 
-class WaterDeficit(LiveTable):
+class WaterDeficit(StationStatus):
     """Each station's 30-day deficit as of its latest day with both rain and evapotranspiration.
 
-    That day can only move forward, so a station's row keeps the balance of at most 30 days. A day's
+    That day can only move forward, so a station's state is the balance, in hundredths, of at most 30 days. A day's
     largest rain counts, which is the same as its smallest balance.
     """
 
     feeds = (_RAIN_FEED,)
-    table = Table(
+    relay = Table("bilans", _DAY_VALUES)
+    table = status_table(
         "etat_deficit",
-        columns(
-            station_code=BIGINT,
-            derniere_date=DATE,
-            nb_jours=BIGINT,
-            **FACTS.types("idhc_30j"),
-            categorie_idhc=TEXT,
-            bilans=ArrayType(columns(date_complete=DATE, bilan=DecimalType(7, 2))),
-        ),
-        by_station("station_code"),
+        station_code=BIGINT,
+        derniere_date=DATE,
+        nb_jours=BIGINT,
+        **FACTS.types("idhc_30j"),
+        categorie_idhc=TEXT,
     )
 
     def __init__(self, et0: DataFrame):
         self.et0 = et0
 
-    def transform(self, notifications: DataFrame) -> DataFrame:
-        return _keyed(notifications.where(in_range("precip_mm")))
+    def condense(self, batch: DataFrame) -> DataFrame:
+        first, last = batch.agg(F.min("date_notif"), F.max("date_notif")).first()
+        served = daily_et0(self.et0.where(F.col("date_et0").between(first, last)))
+        return _day_values(join_large(_daily_rain(batch), served, STATION_DAY), "100 * (et0_mm - precip_mm)")
 
-    def _balances(self, batch: DataFrame) -> DataFrame:
-        first, last = batch.agg(F.min("date_complete"), F.max("date_complete")).first()
-        rain = batch.groupBy(*STATION_DAY).agg(F.max("precip_mm").alias("precip_mm"))
-        days = join_large(rain, daily_et0(self.et0.where(F.col("date_et0").between(first, last))), STATION_DAY)
-        return days.selectExpr("id_station AS station_code", "date_complete", "et0_mm - precip_mm AS bilan")
-
-    def update(self, change: Change, batch: DataFrame) -> None:
-        update_stations(change, self.table, "station_code", self._balances(batch), self._merge)
-
-    @staticmethod
-    def _merge(stored: DataFrame, news: DataFrame) -> DataFrame:
-        window_start = F.date_sub("derniere_date", kpis.DEFICIT_WINDOW_DAYS - 1)
-        amount = F.lit(0).cast("decimal(9,2)")
-        deficit = F.aggregate("bilans.bilan", amount, lambda so_far, balance: (so_far + balance).cast("decimal(9,2)"))
+    def transform(self, day_values: DataFrame) -> DataFrame:
+        deficit = F.greatest("total", F.lit(0)).cast("decimal(10,0)") / 100
         return (
-            stored.select("station_code", F.inline("bilans"))
-            .unionByName(news)
-            .repartition("station_code")
-            .groupBy("station_code", "date_complete")
-            .agg(F.min("bilan").alias("bilan"))
-            .groupBy("station_code")
-            .agg(
-                F.max("date_complete").alias("derniere_date"),
-                F.sort_array(F.collect_list(F.struct("date_complete", "bilan"))).alias("bilans"),
-            )
-            .withColumn("bilans", F.filter("bilans", lambda day: day["date_complete"] >= window_start))
-            .withColumns({"nb_jours": F.size("bilans"), "idhc_30j": F.greatest(deficit, amount)})
+            _tracked(day_values, partial(kernels.within_last, length=kpis.DEFICIT_WINDOW_DAYS))
+            .withColumns({"nb_jours": F.col("count"), "idhc_30j": deficit})
             .withColumn("categorie_idhc", kpis.deficit_category(F.col("idhc_30j")))
         )
 
-    def read(self, version: Version) -> DataFrame:
-        return version.read(self.table).drop("bilans")
-
 
 class ReadingsUnderAlert(LiveTable):
     """Every pair of a reading and a rain alert for its station and date, whichever came first.

@@ -1,7 +1,5 @@
 """Live tables that follow the readings feed."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType
@@ -13,8 +11,8 @@ from droughtmart.operators.star import STATION_DAY, with_station
 from droughtmart.rules import in_range
 from droughtmart.schemas import BIGINT, DATE, FACTS, READINGS, SENSORS, TEXT, WALL_CLOCK, Table, columns
 from droughtmart.sources.scratch import materialise
-from droughtmart.sources.store import Change, Version
-from droughtmart.streaming.live import LiveTable, by_day, by_station, feed, stored_alongside, update_stations
+from droughtmart.sources.store import Change, Version, stored_alongside
+from droughtmart.streaming.live import LiveTable, StationStatus, by_day, feed, status_table
 
 _DAILY_MEASURES = ("temperature_max", "temperature_min", "temperature_moy", "humidite_moyenne", "wind_speed_max")
 
@@ -132,19 +130,12 @@ class ZoneHeatWindows(LiveTable):
         return version.read(self.table).drop("temperature_somme")
 
 
-class LatestReading(LiveTable):
+class LatestReading(StationStatus):
     """Each station's newest reading with a valid temperature; an older one that comes late cannot displace it."""
 
     feeds = (READINGS,)
-    table = Table("derniers_releves", READINGS.schema, by_station("st_id"))
+    table = status_table("derniers_releves", **READINGS.types())
 
     def transform(self, readings: DataFrame) -> DataFrame:
-        return keyed(readings).where(in_range("temp_c"))
-
-    @staticmethod
-    def _newest(*readings: DataFrame) -> DataFrame:
         newest = F.max(F.struct("horodatage", "recu_le", *SENSORS)).alias("reading")
-        return reduce(DataFrame.unionByName, readings).groupBy("st_id").agg(newest).select("st_id", "reading.*")
-
-    def update(self, change: Change, batch: DataFrame) -> None:
-        update_stations(change, self.table, "st_id", self._newest(batch), self._newest)
+        return keyed(readings).where(in_range("temp_c")).groupBy("st_id").agg(newest).select("st_id", "reading.*")

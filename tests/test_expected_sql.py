@@ -9,8 +9,8 @@ from droughtmart.session import together
 from tests.support import assert_same_rows, run_sql
 
 WITH_SQL = [name for name, job in JOBS.items() if expected_sql(job)]
-# A session has one set of view names, so a job that reads by name cannot run beside itself.
-READ_BY_NAME = {"serve_live_views"}
+# A database has one set of view names, so a job that reads by name cannot run beside itself.
+READ_BY_NAME = {"propagate_station_changes", "serve_live_views"}
 
 
 @pytest.mark.parametrize("name", WITH_SQL)

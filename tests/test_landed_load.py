@@ -7,12 +7,15 @@ import pytest
 
 from droughtmart.errors import DataQualityError
 from droughtmart.operators import landed
+from droughtmart.operators.star import with_date
 from droughtmart.operators.validation import listed
 from droughtmart.plans import loads
 from droughtmart.plans.loads.landed import UNUSED_READINGS, load_new_files
-from droughtmart.schemas import CALENDAR, FACTS
+from droughtmart.schemas import CALENDAR, DASHBOARD, FACTS
+from droughtmart.sources.store import Store
 from droughtmart.sources.tables import open_tables
-from tests.support import tuples
+from tests.builders import day, region, station
+from tests.support import assert_same_rows, tuples
 
 
 def readings_file(name: str, *lines: str, landed_at: str = "2025-01-05 00:00") -> dict:
@@ -61,3 +64,61 @@ def test_a_file_is_known_by_its_name_and_a_failed_run_takes_in_nothing(spark, da
     for _ in range(2):
         assert tuples(run_once(store, folder), "temperature_moy") == [(30,)]
         assert store.read(landed.LANDED_READINGS).count() == 3
+
+
+def noon_readings(name: str, numbers, *stations: int) -> dict:
+    return readings_file(name, *(f"{day(number)} 12:00:00,{one},30,50,4" for number in numbers for one in stations))
+
+
+def dated_facts(store):
+    return with_date(store.read(FACTS), store.read(CALENDAR))
+
+
+def assert_equals_a_full_rebuild(store, data_dir: str) -> None:
+    rebuilt = Store(store.spark)
+    for job in (loads.ingest_readings_csv, loads.ingest_notifications_json, loads.load_warehouse):
+        job(store.spark, data_dir, rebuilt.folder.root)
+    own_to_a_load = ("id_releve", "id_temps", "date_chargement", "date_maj")
+    assert_same_rows(dated_facts(store).drop(*own_to_a_load), dated_facts(rebuilt).drop(*own_to_a_load))
+    assert_same_rows(store.read(DASHBOARD), rebuilt.read(DASHBOARD))
+
+
+def test_a_run_rewrites_only_what_its_records_change_and_keeps_every_id(data, store):
+    def rewritten_by(*more_files: dict) -> list[list[str]]:
+        files.extend(more_files)
+        before = store.current()
+        run_once(store, data(fichiers_sources=files))
+        new = (set(store.current().paths(table)) - set(before.paths(table)) for table in (FACTS, DASHBOARD))
+        return [sorted(path.rpartition("/")[2] for path in paths) for paths in new]
+
+    def ids() -> set[tuple]:
+        return set(tuples(dated_facts(store), "id_station", "date_complete", "id_temps", "id_releve", "date_chargement"))
+
+    rain = {str(day(number)): 5 * (number == 100) for number in range(1, 181)}
+    files = [noon_readings("a.csv", range(1, 181), 1, 2), rain_file("a.json", rain)]
+    rewritten_by()
+    issued = ids()
+    assert rewritten_by() == [[], []]
+    late_rain = rain_file("b.json", {str(day(70)): 1})
+    assert rewritten_by(late_rain) == [["bloc_temps=2", "bloc_temps=3"], ["mois=3", "mois=4"]]
+    assert store.current().notes["rows_written"][FACTS.name] == 30
+    assert store.read(FACTS).where("date_maj > date_chargement").count() == 30
+    assert rewritten_by(noon_readings("c.csv", [-40], 2)) == [["bloc_temps=5"], ["mois=11"]]
+    assert [row[:4] for row in ids() ^ issued] == [(2, day(-40), 181, 361)]
+    assert_equals_a_full_rebuild(store, data(fichiers_sources=files))
+
+
+def test_the_dry_day_count_crosses_an_outage_and_the_facts_follow_the_stations(data, store):
+    dry = {str(day(number)): 0 for number in (1, 2, 200)}
+    files = [noon_readings("a.csv", [1, 2], 1, 2, 3), rain_file("a.json", dry), noon_readings("b.csv", [200], 1)]
+    regions = [region(1, "Varzane"), region(2, "Oumbrel")]
+    run_once(store, data(fichiers_sources=files[:2], dim_region=regions))
+    network = [station(1), station(2, zone_geo="Oumbrel"), station(3)]
+    run_once(store, data(fichiers_sources=files, dim_region=regions, dim_station=network))
+    facts = [(1, 1, 1, 1), (2, 2, 2, 0), (3, 1, 1, 2), (4, 2, 2, 0), (5, 3, 1, 0), (6, 3, 1, 0), (7, 1, 1, 3)]
+    shown = ("id_releve", "id_station", "id_region", "jours_sans_pluie")
+    assert sorted(tuples(store.read(FACTS), *shown)) == facts
+    smaller = data(fichiers_sources=files, dim_region=regions, dim_station=network[::2])
+    run_once(store, smaller)
+    assert sorted(tuples(store.read(FACTS), *shown)) == [row for row in facts if row[1] != 2]
+    assert_equals_a_full_rebuild(store, smaller)

@@ -19,8 +19,7 @@ from droughtmart.plans.loads.deliveries import FINISHED_DELIVERIES, append_deliv
 from droughtmart.plans.loads.feeds import DOCUMENTED_KPIS
 from droughtmart.plans.loads.files import StarFiles, load_csv_star
 from droughtmart.plans.loads.setup import set_up
-from droughtmart.schemas import ALERTS, CALENDAR, DASHBOARD, FACTS, REGIONS, STATIONS
-from droughtmart.sources.audit import AUDIT
+from droughtmart.schemas import ALERTS, AUDIT, CALENDAR, DASHBOARD, FACTS, REGIONS, STATIONS
 from droughtmart.sources.filesystem import Folder
 from droughtmart.sources.store import Store
 from droughtmart.sources.tables import open_tables
@@ -206,7 +205,7 @@ def test_appending_resumes_after_a_stop_or_crash_with_each_line_stored_once(stor
     assert append_deliveries(store, three_deliveries) == 0
     report = delivery_report(store.current()).orderBy("recu_le")
     assert tuples(report, "nb_charges", "nb_rejets", "pluie_totale") == [(1, 0, 1), (1, 1, 2), (1, 0, 4)]
-    assert sorted(tuples(store.read(FACTS), "id_releve", "precipitations_jour")) == [(1, 1), (2, 4), (4, 2)]
+    assert sorted(tuples(store.read(FACTS), "id_releve", "precipitations_jour")) == [(1, 1), (2, 2), (3, 4)]
     assert tuples(store.read(REJECTED_LINES), "texte.precipitations_jour", "violations.rule") == [
         ("2,5", ["format", "reference"])
     ]

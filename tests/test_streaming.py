@@ -39,7 +39,7 @@ def after(land, store):
     """Lands rows, runs the live table until it has caught up, and returns what is stored."""
 
     def catch_up(live, readings=(), notices=()):
-        start(live, land(readings, notices), store).awaitTermination()
+        start(live, land(readings, notices), store).wait()
         return live.read(store.current())
 
     return catch_up
@@ -128,22 +128,48 @@ def test_a_new_alert_reads_only_the_readings_of_its_date(after, store):
     assert tuples(after(live, notices=[notice(1, day(2), 20, severity_index="Jaune")]), "temp_c") == [(20,)]
 
 
-def test_a_notice_rewrites_only_the_folder_of_its_station(after, store):
-    live = DrySpell()
-    after(live, notices=[notice(number, day(1), 0) for number in range(60)])
-    before = set(store.current().paths(live.table))
-    status = dict(tuples(after(live, notices=[notice(7, day(2), 0)]), "station_code", "jours_sans_pluie"))
-    assert status == {**dict.fromkeys(range(60), 1), 7: 2}
-    assert len(before) > 10 and len(before - set(store.current().paths(live.table))) == 1
+@pytest.mark.parametrize("make", [lambda et0: DrySpell(), WaterDeficit, lambda et0: LatestReading()])
+def test_a_batch_writes_state_and_rows_for_its_own_stations_only(spark, after, land, store, make):
+    served = [{"id_station": number, "date_et0": day(when), "et0_mm": 3} for number in range(60) for when in (1, 2)]
+    live = make(frame(spark, ET0, served))
+
+    def feeds(when: int, stations) -> tuple[list, list]:
+        readings = [reading(number, f"{day(when)} 10:00", 9) for number in stations]
+        return readings, [notice(number, day(when), 0) for number in stations]
+
+    before, folders = set(tuples(after(live, *feeds(1, range(60))))), len(store.current().paths(live.table))
+    run = start(live, land(*feeds(2, [7] * 500)), store)
+    run.wait()
+    (state,) = run.queries[-1].lastProgress.stateOperators
+    assert (state.numRowsUpdated, state.numRowsTotal) == (1, 60)
+    assert store.current().read_appended(live.table, folders).count() == 1
+    now = set(tuples(live.read(store.current())))
+    assert [row[0] for row in now ^ before] == [7, 7]
+
+
+def test_a_status_takes_any_lateness_survives_a_crash_and_sheds_outdated_rows(after, store, monkeypatch):
+    monkeypatch.setattr("droughtmart.sources.store.MAX_FOLDERS_PER_PARTITION", 2)
+    live, create_text = DrySpell(), Folder.create_text
+
+    def crash(*arguments):
+        create_text(*arguments)
+        raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Folder, "create_text", crash)
+        after(live, notices=[notice(1, day(9000), 0)])
+    after(live, notices=[notice(1, day(3), 0), notice(1, day(1), 0)])
+    assert tuples(after(live, notices=[notice(1, day(2), 4)])) == [(1, day(9000), day(2), 2, "Normal")]
+    assert store.read(live.table).count() == 1
 
 
 def test_a_running_stream_picks_up_files_as_they_land(land, store):
     live = DrySpell()
     query = start(live, land(notices=[notice(1, day(1), 0)]), store, every="100 milliseconds")
     try:
-        query.processAllAvailable()
+        query.catch_up()
         land(notices=[notice(1, day(2), 0)])
-        query.processAllAvailable()
+        query.catch_up()
     finally:
         query.stop()
     assert tuples(live.read(store.current()), "jours_sans_pluie") == [(2,)]
