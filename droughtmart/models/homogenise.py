@@ -4,12 +4,17 @@ Within a zone, a day's maximum is modelled as a station effect plus a date effec
 station effects leaves one equation per zone and date. Their matrix is never built: conjugate gradients
 only need its product with a vector, which is one pass over the stations, spread over any number of tasks.
 The solver and each task hold a few numbers per zone and date, however many stations there are.
+
+A pass carries information across one station, so a long chain of barely overlapping stations would take a pass for
+each. If the first passes do not suffice, the solve is therefore preconditioned by a spanning forest of the dates, on
+which the equations are solved exactly.
 """
 
 from collections.abc import Callable
 from functools import partial
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +28,8 @@ from droughtmart.sources.scratch import materialise
 
 # The solve ends when no date's mean residual is above this, in degrees.
 _TOLERANCE = 1e-10
+# Stations that mostly overlap need fewer passes than this, and are spared the making of the forest.
+_PLAIN_PASSES = 16
 
 
 def _by_date(totals: DataFrame, size: int) -> np.ndarray:
@@ -31,21 +38,68 @@ def _by_date(totals: DataFrame, size: int) -> np.ndarray:
     return np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), size)
 
 
-def _conjugate_gradients(product: Callable, target: np.ndarray, scale: np.ndarray, max_passes: int) -> np.ndarray:
-    """A solution of ``product(x) = target`` for a semidefinite product whose diagonal is about ``scale``."""
+def _conjugate_gradients(
+    product: Callable, target: np.ndarray, scale: np.ndarray, precondition: Callable, passes: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Approach a solution of ``product(x) = target`` for a semidefinite product; return it and what it leaves over."""
     solution, direction, residual, previous = np.zeros(len(target)), np.zeros(len(target)), target, 1.0
-    for _ in range(max_passes):
-        if np.abs(residual / scale).max(initial=0) <= _TOLERANCE:
-            return solution
-        energy = residual @ (residual / scale)
-        direction = residual / scale + energy / previous * direction
+    for _ in range(passes):
+        if _is_solved(residual, scale):
+            break
+        guess = precondition(residual)
+        energy = residual @ guess
+        direction = guess + energy / previous * direction
         image = product(direction)
         step = energy / (direction @ image)
         solution, residual, previous = solution + step * direction, residual - step * image, energy
-    raise ArithmeticError(f"The date effects did not converge in {max_passes} passes.")
+    return solution, residual
+
+
+def _is_solved(residual: np.ndarray, scale: np.ndarray) -> bool:
+    return np.abs(residual / scale).max(initial=0) <= _TOLERANCE
+
 
+def _spanning_forest(series: DataFrame) -> pd.DataFrame:
+    """The strongest links between a station's successive dates that close no cycle.
 
-def _date_effects(series: DataFrame, reporters: np.ndarray, max_passes: int) -> np.ndarray:
+    A link weighs as much as the pairs of the station's dates that it lies between.
+    """
+    links = (
+        series.selectExpr("dates", "size(dates) AS n")
+        .selectExpr("n", "posexplode(arrays_zip(slice(dates, 1, n - 1), slice(dates, 2, n - 1))) AS (place, link)")
+        .groupBy(F.col("link.`0`").alias("left"), F.col("link.`1`").alias("right"))
+        .agg(F.expr("sum((place + 1) * (n - place - 1) / 2)").alias("weight"))
+    )
+    return kernels.heaviest_forest(links.mapInPandas(kernels.task_forest, links.schema).toArrow().to_pandas())
+
+
+def _forest_solver(forest: pd.DataFrame, size: int) -> Callable[[np.ndarray], np.ndarray]:
+    """Solves the equations as if the forest's links were the only ones: each carries the total of the dates below."""
+    neighbours = [[] for _ in range(size)]
+    for left, right, weight in forest.itertuples(index=False):
+        neighbours[left].append((right, weight))
+        neighbours[right].append((left, weight))
+    downwards, reached = [], set()
+    for root in range(size):
+        waiting = [] if root in reached else [root]
+        while waiting:
+            reached.add(parent := waiting.pop())
+            children = [(child, parent, weight) for child, weight in neighbours[parent] if child not in reached]
+            downwards += children
+            waiting += (child for child, *_ in children)
+
+    def solve(residual: np.ndarray) -> np.ndarray:
+        below, effects = residual.tolist(), [0.0] * size
+        for child, parent, _ in reversed(downwards):
+            below[parent] += below[child]
+        for child, parent, weight in downwards:
+            effects[child] = effects[parent] + below[child] / weight
+        return np.array(effects)
+
+    return solve
+
+
+def _date_effects(series: DataFrame, reporters: np.ndarray) -> np.ndarray:
     """The effect of each numbered date, averaging 0 within each group of dates that stations link."""
     size, lists = len(reporters), series.select("dates")
 
@@ -61,14 +115,27 @@ def _date_effects(series: DataFrame, reporters: np.ndarray, max_passes: int) ->
     def centred(values: np.ndarray) -> np.ndarray:
         return values - np.bincount(group, values)[group] / np.bincount(group)[group]
 
-    return centred(_conjugate_gradients(product, centred(target), reporters, max_passes))
+    solve = partial(_conjugate_gradients, product, scale=reporters)
+    effects, rest = solve(centred(target), precondition=lambda residual: residual / reporters, passes=_PLAIN_PASSES)
+    if _is_solved(rest, reporters):
+        return centred(effects)
+    along_forest = _forest_solver(_spanning_forest(series), size)
+
+    def precondition(residual: np.ndarray) -> np.ndarray:
+        return residual / reporters + centred(along_forest(centred(residual)))
+
+    # In exact arithmetic there is one pass per unknown at most, so only a numerical breakdown gets beyond this.
+    correction, rest = solve(centred(rest), precondition=precondition, passes=10 * size)
+    if not _is_solved(rest, reporters):
+        raise ArithmeticError("The date effects did not converge.")
+    return centred(effects + correction)
 
 
-def adjusted_means(days: DataFrame, stations: DataFrame, max_passes: int = 500) -> DataFrame:
+def adjusted_means(days: DataFrame, stations: DataFrame) -> DataFrame:
     """Each known station's raw mean maximum, and the mean it would have over all the dates of its group.
 
     A group is the stations of a zone that shared dates link, directly or through others. Stations that
-    mostly overlap need about ten passes; if ``max_passes`` do not suffice, ``ArithmeticError`` is raised.
+    mostly overlap need about ten passes, and a chain of any length a few dozen.
     """
     heat = F.col("temperature_max")
     placed = with_station(days.where(in_range("temperature_max")), stations, "zone_geo")
@@ -77,12 +144,12 @@ def adjusted_means(days: DataFrame, stations: DataFrame, max_passes: int = 500)
     series = (
         lookup(kept, numbered.select("key", "date"), "key")
         .groupBy("id_station")
-        .agg(mean(heat).alias("moyenne_brute"), F.collect_list(F.struct("date", heat)).alias("history"))
+        .agg(mean(heat).alias("moyenne_brute"), F.sort_array(F.collect_list(F.struct("date", heat))).alias("history"))
         .selectExpr("id_station", "moyenne_brute", "history.date AS dates", "history.temperature_max AS maxima")
         .transform(materialise, "station-series")
     )
     reporters = numbered.select("date", "count").toArrow().sort_by("date")["count"].to_numpy()
-    effects = _date_effects(series, reporters, max_passes)
+    effects = _date_effects(series, reporters)
     return series.select(
         "id_station",
         F.size("dates").cast("bigint").alias("nb_jours"),

@@ -142,13 +142,26 @@ def test_adjusted_means_follow_long_chains_and_separate_groups_across_many_batch
     kept["value"] = [draw.randrange(400) / 10 for _ in range(len(kept))]
     facts = [fact(row.day, row.id_station, temperature_max=row.value) for row in kept.itertuples()]
     stations = frame(spark, STATIONS, [station(number) for number in range(70)])
-    with pytest.raises(ArithmeticError, match="3 passes"):
-        homogenise.adjusted_means(days_of(spark, facts), stations, max_passes=3)
     found = homogenise.adjusted_means(days_of(spark, facts), stations).toPandas().set_index("id_station")
     assert found.moyenne_ajustee.to_dict() == pytest.approx(adjusted_by_brute_force(kept), rel=1e-7)
     np.testing.assert_allclose(found.moyenne_ajustee[[50, 51, 60]], found.moyenne_brute[[50, 51, 60]])
 
 
+def test_a_chain_of_two_thousand_stations_is_solved_in_a_few_dozen_passes(spark, monkeypatch):
+    passes, by_date = [], homogenise._by_date
+    monkeypatch.setattr(homogenise, "_by_date", lambda *arguments: passes.append(1) or by_date(*arguments))
+    draw = np.random.default_rng(0)
+    own, weather, when = draw.integers(0, 20, 2000), draw.integers(0, 30, 2001), draw.permutation(2001)
+    rows = [(n, int(when[n + step]), int(own[n] + weather[n + step])) for n in range(2000) for step in (0, 1)]
+    days = spark.createDataFrame(rows, "id_station bigint, day int, heat int").selectExpr(
+        "id_station", "date_from_unix_date(day) AS date_complete", "CAST(heat AS DECIMAL(5, 2)) AS temperature_max"
+    )
+    stations = spark.range(2000).selectExpr("id AS id_station", "'Varzane' AS zone_geo")
+    found = homogenise.adjusted_means(days, stations).toPandas().sort_values("id_station")
+    np.testing.assert_allclose(found.moyenne_ajustee, own + weather.mean(), atol=1e-6)
+    assert len(passes) < 50
+
+
 def test_risk_outlook_is_the_power_of_the_observed_transitions(spark, data_dir):
     moves = run_sql(
         f"""
