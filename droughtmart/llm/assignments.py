@@ -26,7 +26,10 @@ _CONCATENATION = re.compile(r"""[ \t]*(?:\+|\|\||\.\.)\s*|[ \t]+\.[ \t]+|(?<=["'
 _OPENING = re.compile(r"\(\s*")
 _INTERPOLATION = re.compile(r"\$?\{([\w.]+)\}|\$(\w+)")
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
-_PLACEHOLDER = re.compile(r"(?is)true|false|null|none|change_?me|redacted|your[_ -].*|<.*>|\[.*\]|\$?\{.*\}|\$\w+|%s")
+# Placeholders: whole values, openings, and the brackets that they may stand in. An opening has 16 characters at most.
+_PLACEHOLDER = re.compile(r"(?is)true|false|null|none|change_?me|redacted|%s|your[_ -].*")
+_BRACKETS = {">": "<", "]": "[", "}": ("{", "${")}
+_OPENING_CHARACTERS = 16
 
 # How surely a name holds a secret, by its words; "key" and "string" also count with the word before.
 SENSITIVE_WORDS = {
@@ -40,29 +43,61 @@ SENSITIVE_WORDS = {
 DESCRIBING_WORDS = frozenset(
     "count dir env field file format header hint id label length limit name path prefix prompt size type url".split()
 )
-# A value of this many bits is as likely to be a secret as any; no more characters are needed to tell.
-_FULL_BITS, _FOLDED_CHARACTERS = 40, 256
+# A value of this many bits is as likely to be a secret as any.
+_FULL_BITS = 40
+# Beside this many of one character, a single other one has the full bits, so higher counts would change no weight.
+_AMPLE_COUNT = 2**_FULL_BITS
 
 
 @dataclass
+class Value:
+    """All that scoring needs to know of a whole text. It stays small even if the text doubles on every line."""
+
+    counts: Counter = field(default_factory=Counter)
+    opening: str = ""
+    last: str = ""
+
+    @classmethod
+    def of(cls, text: str) -> "Value":
+        return cls(Counter(text), text[:_OPENING_CHARACTERS], text[-1:])
+
+    def extend(self, more: "Value") -> None:
+        for character, count in more.counts.items():
+            self.counts[character] = min(self.counts[character] + count, _AMPLE_COUNT)
+        self.opening, self.last = (self.opening + more.opening)[:_OPENING_CHARACTERS], more.last or self.last
+
+    @property
+    def is_placeholder(self) -> bool:
+        if _PLACEHOLDER.fullmatch(self.opening) or self.opening.startswith(_BRACKETS.get(self.last, ())):
+            return True
+        return self.opening.startswith("$") and bool(re.fullmatch(r"\w+", "".join(self.counts - Counter("$"))))
+
+
+@dataclass(eq=False)
 class Assignment:
-    """A name with its constant-folded value, the spans of its own literals and the earlier assignments it uses."""
+    """A name with the ``parts`` of its value in order: spans of its own literals, and earlier assignments."""
 
     name: str
-    value: str = ""
     quoted: bool = False
-    literals: list[tuple[int, int]] = field(default_factory=list)
-    uses: list["Assignment"] = field(default_factory=list)
+    parts: list["tuple[int, int] | Assignment"] = field(default_factory=list)
+    value: Value | None = None
     score: float = 0.0
 
-    def add_literal(self, text: str, start: int, end: int) -> None:
+    @property
+    def uses(self) -> list["Assignment"]:
+        return [part for part in self.parts if isinstance(part, Assignment)]
+
+    @property
+    def literals(self) -> list[tuple[int, int]]:
+        return [part for part in self.parts if not isinstance(part, Assignment)]
+
+    def add_literal(self, start: int, end: int) -> None:
         if start < end:
-            self.literals.append((start, end))
-            self.value = (self.value + text[start:end])[:_FOLDED_CHARACTERS]
+            self.parts.append((start, end))
 
     def add_constant(self, earlier: "Assignment") -> None:
-        self.uses.append(earlier)
-        self.value, self.quoted = (self.value + earlier.value)[:_FOLDED_CHARACTERS], self.quoted or earlier.quoted
+        self.parts.append(earlier)
+        self.quoted |= earlier.quoted
 
 
 def _add_term(assignment: Assignment, term: re.Match, constants: dict[str, Assignment]) -> None:
@@ -75,10 +110,10 @@ def _add_term(assignment: Assignment, term: re.Match, constants: dict[str, Assig
     start, end = term.span(term.lastindex)
     for reference in _INTERPOLATION.finditer(term.string, start, end):
         if earlier := constants.get(reference[reference.lastindex]):
-            assignment.add_literal(term.string, start, reference.start())
+            assignment.add_literal(start, reference.start())
             assignment.add_constant(earlier)
             start = reference.end()
-    assignment.add_literal(term.string, start, end)
+    assignment.add_literal(start, end)
 
 
 def read_assignments(text: str) -> list[Assignment]:
@@ -107,20 +142,35 @@ def name_weight(name: str) -> float:
     return max(SENSITIVE_WORDS.get(word, 0.0) for word in (*words, *compounds))
 
 
-def value_weight(value: str, quoted: bool) -> float:
+def value_weight(value: Value, quoted: bool) -> float:
     """From 0 to 1, how much a value looks like a secret: by its entropy, unless it is a placeholder or prose."""
-    if _PLACEHOLDER.fullmatch(value):
+    if value.is_placeholder:
         return 0.0
-    bits = sum(count * math.log2(len(value) / count) for count in Counter(value).values())
-    only_words = not re.search(r"[\d@#$%^*+=/]", value) and (" " in value or not quoted)
+    length, characters = value.counts.total(), "".join(value.counts)
+    bits = sum(count * math.log2(length / count) for count in value.counts.values())
+    only_words = not re.search(r"[\d@#$%^*+=/]", characters) and (" " in characters or not quoted)
     return math.sqrt(min(1.0, bits / _FULL_BITS)) * (0.4 if only_words else 1.0)
 
 
+def _fold_values(text: str, assignments: list[Assignment], weights: list[float]) -> None:
+    """Work out the whole value of each assignment that has a weight, and of all that flow into one."""
+    needed = set()
+    for assignment, weight in zip(reversed(assignments), reversed(weights), strict=True):
+        if weight or assignment in needed:
+            needed.update([assignment, *assignment.uses])
+    for assignment in filter(needed.__contains__, assignments):
+        assignment.value = Value()
+        for part in assignment.parts:
+            assignment.value.extend(part.value if isinstance(part, Assignment) else Value.of(text[slice(*part)]))
+
+
 def scored_literals(text: str) -> list[tuple[int, int, float]]:
     """The start, end and score of each literal: the best score of any assignment that its value flows into."""
     assignments = read_assignments(text)
-    for assignment in reversed(assignments):
-        if weight := name_weight(assignment.name):
+    weights = [name_weight(assignment.name) for assignment in assignments]
+    _fold_values(text, assignments, weights)
+    for assignment, weight in zip(reversed(assignments), reversed(weights), strict=True):
+        if weight:
             assignment.score = max(assignment.score, weight * value_weight(assignment.value, assignment.quoted))
         for earlier in assignment.uses:
             earlier.score = max(earlier.score, assignment.score)

@@ -69,7 +69,8 @@ def with_secrets(docs: DataFrame, threshold: float = 0.45) -> DataFrame:
     (``access``) and 16 or more hexadecimal digits (``hex``). A ``literal`` is a constant that reaches a sensitive
     name, directly or through variables, concatenation or interpolation, with a score above ``threshold``.
 
-    Every row is scanned alone and returned once. A null or empty text has an empty list.
+    Every row is scanned alone and returned once, so an empty table gives no rows. A null or empty text has an empty
+    list. Texts and values of any length are judged whole.
     """
     fields = zip(Finding._fields, (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.float64()), strict=True)
     lists = pa.list_(pa.struct(list(fields)))
