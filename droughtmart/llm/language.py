@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from droughtmart.llm.arrays import reduce_each, run_bounds
 from droughtmart.llm.frames import stored, with_fields
 from droughtmart.llm.texts import over_slices, per_text, text_bytes
+from droughtmart.operators.joins import lookup_skewed
 
 UNDETERMINED = "und"
 MAX_ORDER = 6
@@ -26,7 +27,7 @@ MAX_ORDER = 6
 _START = 0xFF
 _SLICE_BYTES = 3 * 2**20
 _PENDING_COUNTS = 2**21
-_GRADES_PER_DOUBLING = 8
+_GRADES_PER_HALVING = 16
 
 
 def byte_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -140,40 +141,47 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
     yield from flush()
 
 
-def _lowest_grade(entries: DataFrame, max_entries: int) -> int:
-    """The lowest grade of context from which on all entries fit. There are some 500 grades at most."""
-    for grade, count in sorted(entries.groupBy("grade").count().collect(), reverse=True):
-        max_entries -= count
-        if max_entries < 0:
-            return grade + 1
-    return 0
+def sample_by_language(docs: DataFrame, max_bytes: int) -> DataFrame:
+    """A uniform sample of each language's whole texts, of an equal share of ``max_bytes`` at most.
+
+    A language with less than its share keeps all its texts, and none is left without a text. Rows are graded by the
+    logarithm of a hash, so a few hundred totals a language find the cut in a corpus of any size.
+    """
+    lot = (F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1) + 1.0) / 2.0**63
+    grade = F.floor(F.log2(lot) * _GRADES_PER_HALVING).alias("grade")
+    graded = docs.select("lang", "text", grade).where(F.col("lang").isNotNull() & (F.col("text") != ""))
+    sizes = stored(graded.groupBy("lang", "grade").agg(F.sum(F.octet_length("text")).alias("bytes")), "language-sizes")
+    share = max_bytes / max(1, sizes.select("lang").distinct().count())
+    so_far = sizes.withColumn("so_far", F.sum("bytes").over(Window.partitionBy("lang").orderBy("grade")))
+    fitting = so_far.where((F.col("so_far") <= share) | (F.col("so_far") == F.col("bytes")))
+    cuts = stored(fitting.groupBy("lang").agg(F.max("grade").alias("cut")), "language-cuts")
+    return lookup_skewed(graded, cuts, "lang").where("grade <= cut").select("lang", "text")
 
 
-def fit_languages(docs: DataFrame, order: int = 3, max_entries: int = 2_000_000) -> LanguageModel:
-    """Count every byte of every ``text`` in its contexts of up to ``order`` bytes, by ``lang``.
+def fit_languages(docs: DataFrame, order: int = 3, max_bytes: int | None = 64 * 2**20) -> LanguageModel:
+    """Count every byte of the training texts in its contexts of up to ``order`` bytes, by ``lang``.
 
-    The trees go to every executor, so beside their roots they hold ``max_entries`` counts at most. If the corpus
-    has more, its rarest contexts are folded into their shorter suffixes, which have counted the same bytes.
+    The training texts are ``sample_by_language`` with ``max_bytes``, or all texts if that is ``None``. They are counted
+    exactly and every context is kept. The trees, which go to every executor, have ``order + 1`` counts a training
+    byte at most.
 
     Rows with a null language or without text teach nothing, repeated rows count again, and other columns are
     ignored. An empty table gives a model without languages.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be from 0 to {MAX_ORDER}.")
-    labelled, count = docs.select("lang", "text").dropna(), partial(_count_grams, order=order)
+    labelled = docs.select("lang", "text").dropna() if max_bytes is None else sample_by_language(docs, max_bytes)
+    count = partial(_count_grams, order=order)
     shares = over_slices(labelled, count, "lang string, gram bigint, count bigint", _SLICE_BYTES)
     total = F.sum("count").alias("count")
-    context = Window.partitionBy("lang", "depth", F.shiftright("gram", 8))
-    entries = (
+    kept = (
         shares.groupBy("lang", "gram")
         .agg(total)
         .withColumn("depth", F.explode(F.lit(list(range(order + 1)))))
         .groupBy("lang", "depth", F.expr("gram & (shiftleft(1L, 8 * (depth + 1)) - 1)").alias("gram"))
         .agg(total)
-        .withColumn("grade", F.floor(F.log2(F.sum("count").over(context)) * _GRADES_PER_DOUBLING))
-        .transform(stored, "contexts")
+        .toArrow()
     )
-    kept = entries.where((F.col("depth") == 0) | (F.col("grade") >= _lowest_grade(entries, max_entries))).toArrow()
     languages = sorted(kept["lang"].unique().to_pylist())
     return LanguageModel(order, {lang: ContextTree(kept.filter(pc.equal(kept["lang"], lang))) for lang in languages})
 

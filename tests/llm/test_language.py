@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from droughtmart.llm.language import fit_languages, with_language
+from droughtmart.llm.language import fit_languages, sample_by_language, with_language
 from tests.llm.corpus import SYLLABLES, WITHOUT_WORDS, documents, prose, with_clashing_columns
 from tests.support import tuples
 
@@ -49,9 +49,14 @@ def test_code_lengths_are_exact(spark, order):
         assert bits == pytest.approx([code_length(text, known, order) for text in texts])
 
 
-def test_pruned_trees_keep_their_bound_and_still_give_probabilities(spark):
-    model = fit_languages(documents(spark, TRAINING), max_entries=500)
-    assert 0 < sum(len(level.grams) for tree in model.trees.values() for level in tree._levels[1:]) <= 500
+def test_the_training_bound_spares_a_rare_language_and_no_counted_context_is_dropped(spark):
+    common = [(100 + seed, prose(40, seed), "north") for seed in range(400)]
+    docs = documents(spark, [*common, *TRAINING[20:23], (99, prose(4000, 1, "east"), "east")])
+    sample, model = tuples(sample_by_language(docs, 30_000)), fit_languages(docs, max_bytes=30_000)
+    learned = {lang: [text for its_lang, text in sample if its_lang == lang] for lang in model.trees}
+    assert 8_000 < len("".join(learned["north"])) <= 10_000 and (len(learned["south"]), len(learned["east"])) == (3, 1)
+    for lang, (bits,) in zip(model.trees, model.code_lengths(pa.array([prose(300, 999)])), strict=True):
+        assert bits == pytest.approx(code_length(prose(300, 999), learned[lang], 3))
     for context in (b"the", b"g e", b"\xff\xff\xff", b"zzz"):
         grams = int.from_bytes(context, "big") * 256 + np.arange(256)
         assert np.exp2(-model.trees["north"].code_lengths(grams)).sum() == pytest.approx(1)
