@@ -1,5 +1,6 @@
 """A small convolutional text classifier over hashed word embeddings (Kim 2014; Svenstrup et al. 2017)."""
 
+import re
 import string
 from dataclasses import dataclass
 
@@ -8,13 +9,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from droughtmart.llm.arrays import bounds_of, owners, reduce_each, scramble, sigmoid
-from droughtmart.llm.texts import hash_strings, slices, split_words, text_bytes, texts_of
+from droughtmart.llm.texts import SLICE_BYTES, hash_strings, slices, split_words, text_bytes, texts_of
 
 # A word is embedded as itself and as its stem. Each is the minimum of two hashed rows, as in a count-min sketch,
 # so that sharing one row with a telling word does not make a harmless one look like it.
 _FORMS = 2
 _STEM_LETTERS = 5
 _BLANK_PUNCTUATION = np.array([ord(" ") if chr(byte) in string.punctuation else byte for byte in range(256)], np.uint8)
+_WORD_END = re.compile(rf"[\s{re.escape(string.punctuation)}]|\Z".encode())
 _OTHER_PUNCTUATION = "«»“”„‘’‹›¿¡…–—"
 # A bucket's first evidence is weighed against this many imaginary documents at the base rate.
 _PRIOR_DOCUMENTS = 10
@@ -92,6 +94,28 @@ class ConvNet:
         """The probability of label 1 for each text."""
         return self._output(reduce_each(np.maximum, self._responses(tokens), tokens.bounds))[1]
 
+    def _predict_in_pieces(self, text: pa.Buffer, piece_bytes: int) -> float:
+        """A piece ends with a word and hands its last words on to the next, so the maxima are those of the whole."""
+        reach, start, peaks = len(self.kernels), 0, []
+        rows = np.zeros((0, _FORMS, 2), np.int32)
+        while start < len(text):
+            end = _WORD_END.search(text, min(start + piece_bytes, len(text))).end()
+            padded = self.tokens(pa.array([text[start:end].to_pybytes()], pa.string())).rows
+            handed_on = rows[max(0, len(rows) - reach + 1) :]
+            rows = np.concatenate([handed_on, padded[:-reach] if end < len(text) else padded])
+            if len(rows) >= reach:
+                peaks.append(self._responses(Tokens(rows, bounds_of([len(rows)]))).max(axis=1, keepdims=True))
+            start = end
+        return self._output(np.max(peaks, axis=0))[1].item()
+
+    def score(self, texts: pa.Array, piece_bytes: int = SLICE_BYTES) -> np.ndarray:
+        """``predict`` for whole texts. One of more than ``piece_bytes`` is convolved a piece at a time."""
+        is_long = pc.greater(pc.binary_length(texts), piece_bytes).fill_null(False)
+        scores = self.predict(self.tokens(pc.if_else(is_long, "", texts)))
+        for row in pc.indices_nonzero(is_long).to_pylist():
+            scores[row] = self._predict_in_pieces(texts[row].as_buffer(), piece_bytes)
+        return scores
+
     def gradients(self, tokens: Tokens, labels: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
         """The gradient of the mean log loss: for the dense parameters, and as embedding rows with their slopes.
 

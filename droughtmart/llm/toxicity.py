@@ -46,7 +46,7 @@ def fit_toxicity(
 def with_toxicity(docs: DataFrame, net: ConvNet) -> DataFrame:
     """Add ``score``, from 0 to 1, which depends on the whole ``text`` alone. Null scores as the empty text does."""
     # The last digits of single-precision sums vary with a text's place in its batch.
-    score = per_text(lambda texts: pa.array(net.predict(net.tokens(texts)).round(5)), "double")
+    score = per_text(lambda texts: pa.array(net.score(texts).round(5)), "double")
     return docs.withColumn("score", score("text"))
 
 
@@ -80,7 +80,7 @@ def screen_toxicity(docs: DataFrame, labels: DataFrame, **fitting) -> DataFrame:
 
     Every row is returned once, a null text scored as the empty one. A null or unseen language has the default
     threshold. Null labels and ids teach nothing, and the highest of a document's labels counts. Without a toxic
-    example nothing is rejected.
+    example nothing is rejected, and an empty table gives no rows. A very long text is scored whole, in bounded memory.
     """
     known = labels.select("doc_id", "label").dropna().groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
     labelled = lookup(docs.select("doc_id", "text", "lang"), stored(known, "labels"), "doc_id")

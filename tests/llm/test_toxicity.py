@@ -1,6 +1,7 @@
 """The convolutional classifier and its thresholds. The insults are nonsense words made up for these tests."""
 
 import random
+import tracemalloc
 from dataclasses import astuple
 
 import numpy as np
@@ -44,6 +45,38 @@ def test_gradients_match_finite_differences():
         assert loss() - before == pytest.approx((gradient * nudge).sum(), rel=1e-3)
 
 
+def random_net() -> ConvNet:
+    draw = np.random.default_rng(1)
+    net = ConvNet(*(draw.normal(0, 0.3, shape) for shape in ((5000, 2), (3, 4, 6), (6,), (6,), ())))
+    net.embeddings[0] = 0
+    return net
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 25, 10**6])
+def test_scores_equal_a_plain_loop_over_the_windows_however_a_text_is_cut(piece_bytes):
+    net, texts = random_net(), ["", "one", "é, ü!   " + "." * 60, *(prose(30, seed, "south") for seed in range(9))]
+
+    def plain_score(whole: str) -> float:
+        rows = [net.tokens(pa.array([word])).rows[0] for word in whole.split() if word.strip(".")]
+        inputs = [np.concatenate([net.embeddings[pair].min(axis=0) for pair in forms]) for forms in rows]
+        logit = float(net.intercept)
+        for one, (bias, weight) in enumerate(zip(net.biases, net.weights, strict=True)):
+            windows = (zip(inputs[start:], net.kernels[:, :, one], strict=False) for start in range(len(inputs) + 1))
+            logit += weight * max(0, bias + max(sum(word @ kernel for word, kernel in window) for window in windows))
+        return 1 / (1 + np.exp(-logit))
+
+    assert net.score(pa.array(texts), piece_bytes) == pytest.approx(list(map(plain_score, texts)))
+
+
+def test_a_text_of_32_mib_is_scored_in_little_memory():
+    net, unit = random_net(), f"{prose(2000, 1)} "
+    texts = pa.array([unit * (2**25 // len(unit) + 1)])
+    tracemalloc.start()
+    score, (_, peak) = net.score(texts), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 64 * 2**20 and score == pytest.approx(net.score(pa.array([unit * 2])))
+
+
 def test_wide_filters_learn_a_phrase_whose_words_are_harmless_apart():
     def example(number: int) -> str:
         found, place = words(12, number % 7), random.Random(number).randrange(5)
