@@ -121,7 +121,8 @@ def plan_mix(
     words. Nothing is random: reruns agree, whatever the partitioning.
 
     Every row is returned once, and repeated rows are rounded one by one. A null source is a source of its own. A null
-    or empty text has size 0 and one copy. Ties in size are ordered by a hash of id and text.
+    or empty text has size 0 and one copy. Ties in size are ordered by a hash of id and text. A very long text is
+    counted whole, and an empty table gives no rows.
     """
     sized = docs.withColumn("size", per_text(count_words, "bigint")("text"))
     histogram = stored(sized.groupBy("source", "size").count(), "sizes")

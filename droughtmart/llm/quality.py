@@ -116,7 +116,8 @@ def preferences_from_labels(labels: DataFrame, rivals: int = 3) -> DataFrame:
     shuffled = _one_label_each(labels).withColumn("order", F.struct("good", F.xxhash64("doc_id"), "doc_id"))
     numbered = stored(number_rows(shuffled, "order", "number").drop("order"), "labels")
     losers = numbered.where(~F.col("good")).select(F.col("doc_id").alias("loser"), (F.col("number") - 1).alias("turn"))
-    turns = F.array(*((F.col("number") * rivals + rival) % max(1, losers.count()) for rival in range(rivals)))
+    in_turn = max(1, losers.count())
+    turns = F.array(*((F.col("number") * rivals + rival) % in_turn for rival in range(rivals)))
     winners = numbered.where("good").select(F.col("doc_id").alias("winner"), F.explode(turns).alias("turn"))
     return lookup_skewed(winners, losers, "turn").select("winner", "loser")
 
@@ -219,7 +220,8 @@ def rank_quality(docs: DataFrame, labels: DataFrame, quantile: float | None = No
 
     The weakest ``quantile`` of the corpus is not kept; by default, the share that suits the labels best. The options
     in ``fitting`` go to ``fit_ranker``. Every row is returned once, a null text scored as the empty one, and equal
-    texts tie. Other columns are ignored. Unless both labels occur, all rows tie and are kept.
+    texts tie. Other columns are ignored. Unless both labels occur, all rows tie and are kept. A very long text is
+    measured whole, and an empty table gives no rows.
     """
     features = document_features(docs)
     rated = strengths(features, fit_ranker(features, preferences_from_labels(labels), **fitting))

@@ -11,6 +11,24 @@ from tests.llm.corpus import WITHOUT_WORDS, documents, with_clashing_columns
 from tests.support import tuples
 
 
+def plain_targets(sizes: list[int], weights: list[int], scale: float = 1.5, cap: int = 2) -> list[float]:
+    """Share out, cut what is above its cap, and share that out again, until nothing is cut."""
+    targets, excess = [0.0] * len(sizes), scale * sum(sizes)
+    while excess > 1e-9:
+        open_weights = [weight * (target < cap * size) for weight, target, size in zip(weights, targets, sizes)]
+        offered = [target + excess * weight / sum(open_weights) for target, weight in zip(targets, open_weights)]
+        targets = [min(target, cap * size) for target, size in zip(offered, sizes)]
+        excess = sum(offered) - sum(targets)
+    return targets
+
+
+def test_targets_equal_those_of_resharing_round_after_round():
+    draw = random.Random(0)
+    for count in list(range(1, 12)) * 30:
+        sizes, weights = [int(draw.lognormvariate(2, 2)) for _ in range(count)], draw.choices([1, 2, 3, 50], k=count)
+        assert capped_targets(sizes, weights, 1.5, 2) == pytest.approx(plain_targets(sizes, weights))
+
+
 def test_the_excess_is_reshared_until_no_target_is_above_its_cap():
     assert capped_targets([10, 60, 130, 0], [3, 2, 1, 5], 1.5, 2) == [20, 120, 160, 0]
     assert capped_targets([100, 100, 100], [3, 1, 0], 0.5, 2) == [112.5, 37.5, 0]
@@ -33,8 +51,8 @@ def test_rates_meet_the_targets_and_copies_come_near_whatever_the_partitioning(s
 
     by_source = [[row for row in plan if row.source == source] for source in ("Z", "a", "b", "é", None)]
     sizes = [sum(row.size for row in members) for members in by_source]
-    for members, size, target in zip(by_source, sizes, capped_targets(sizes, [3, 1, 2, 3, 1], 1.5, 2), strict=True):
-        assert {(row.source_size, row.target) for row in members} == {(size, target)}
+    for members, size, target in zip(by_source, sizes, plain_targets(sizes, [3, 1, 2, 3, 1]), strict=True):
+        assert list({(row.source_size, row.target) for row in members}) == [(size, pytest.approx(target, rel=1e-12))]
         assert sum(row.rate * row.size for row in members) == pytest.approx(target, abs=0.5)
         assert sum(row.copies * row.size for row in members) == pytest.approx(target, rel=0.005)
         shortest = min((row for row in members if row.size), key=lambda row: row.size)

@@ -34,6 +34,23 @@ def test_a_swap_of_two_for_one_is_found_where_no_other_step_helps():
     assert fills(improve([[0, 1], [2, 3, 4], [5]], lengths, 20), lengths) == [20, 20]
 
 
+def fewest_bins(lengths: list[int], capacity: int, loads: tuple[int, ...] = ()) -> int:
+    if not lengths:
+        return len(loads)
+    *rest, length = lengths
+    tried = {loads[:at] + (load + length,) + loads[at + 1 :] for at, load in enumerate((*loads, 0))}
+    return min(fewest_bins(rest, capacity, option) for option in tried if max(option) <= capacity)
+
+
+def test_small_packings_reach_the_exhaustive_optimum_where_best_fit_does_not():
+    draw, excess = random.Random(0), []
+    for lengths in (draw.choices(range(20, 56), k=8) for _ in range(300)):
+        start, optimum = best_fit(lengths, 100), fewest_bins(lengths, 100)
+        excess.append((len(start) - optimum, len(improve(start, lengths, 100)) - optimum))
+    before, after = zip(*excess, strict=True)
+    assert sum(before) > 20 and set(after) == {0}
+
+
 def test_on_hard_lengths_the_search_closes_most_of_the_gap():
     lengths = random.Random(0).choices(range(800, 1700), k=900)
     start, fewest = best_fit(lengths, 4096), sum(lengths) / 4096

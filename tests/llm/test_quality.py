@@ -58,6 +58,16 @@ def test_the_ranker_recovers_the_strengths_behind_noisy_preferences():
     assert np.std(ranker.strengths(one) - one @ weights) < 0.1
 
 
+def test_the_fit_is_the_minimum_that_plain_descent_over_the_pairs_finds():
+    winners, losers = np.random.default_rng(1).random((2, 40, 2)) + [[[0.3, 0]], [[0, 0.1]]]
+    ranker = Ranker.fit(winners, losers, ridge=1.0)
+    weights, pairs = np.zeros(len(ranker.weights)), list(zip(ranker.ramps(winners), ranker.ramps(losers), strict=True))
+    for _ in range(1500):
+        slope = weights - sum((better - worse) / (1 + np.exp((better - worse) @ weights)) for better, worse in pairs)
+        weights = weights - 0.01 * slope
+    assert ranker.weights == pytest.approx(weights, abs=1e-4)
+
+
 def test_preferences_use_every_label_evenly(spark):
     labels = [(n, int(n >= 4)) for n in range(24)] + [(None, 0), (30, None), (5, 0)]
     winners, losers = zip(*preferences_from_labels(spark.createDataFrame(labels, LABELS), rivals=2).collect())
