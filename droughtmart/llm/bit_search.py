@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from droughtmart.llm.frames import deal, stored
 from droughtmart.llm.vectors import (
     SHARD_ROWS,
     Leaders,
+    Search,
     as_matrix,
     finite_vectors,
     search_in_waves,
@@ -22,6 +24,7 @@ from droughtmart.llm.vectors import (
 )
 
 _CODED = "vec_id bigint, embedding array<double>, code binary, gain double, spread double, offset double"
+_MOST_BITS_IN_SHORT_SUMS = 2_048
 
 
 @dataclass(frozen=True)
@@ -53,17 +56,35 @@ class Quantiser:
         code = np.packbits(rotated > 0, axis=1)
         return {"code": code, "gain": gain, "spread": spread, "offset": residuals @ self.centre}
 
-    def query_terms(self, queries: np.ndarray, errors: float) -> np.ndarray:
-        """Rows whose product with ``code_terms`` is the estimate plus so many standard errors."""
-        residuals = queries - self.centre
+
+class Estimator:
+    """Estimates some queries' inner products from packed codes, plus so many standard ``errors``.
+
+    A rotated query is rounded to small integers. For each byte of a code, a table holds the query's signed sum under
+    all 256 values of that byte, so an estimate takes one lookup a byte and no bit is ever unpacked.
+    """
+
+    def __init__(self, quantiser: Quantiser, queries: np.ndarray, errors: float):
+        residuals = queries - quantiser.centre
+        rotated, bits = residuals @ quantiser.rotation, quantiser.rotation.shape[1]
+        number = np.int16 if bits <= _MOST_BITS_IN_SHORT_SUMS else np.int32
+        self._unit = np.abs(rotated).sum(axis=1).clip(1e-290) / (np.iinfo(number).max - bits)
+        by_bit = np.rint(rotated.T / self._unit).astype(number, order="C").reshape(bits // 8, 8, len(queries))
+        self._tables = np.zeros((bits // 8, 1, len(queries)), number)
+        for bit in reversed(range(8)):
+            self._tables = np.hstack([self._tables - by_bit[:, bit, None], self._tables + by_bit[:, bit, None]])
         margin = errors * np.linalg.norm(residuals, axis=1)
-        return np.column_stack([residuals @ self.rotation, margin, np.ones(len(queries)), queries @ self.centre])
+        self._terms = np.stack([margin, np.ones(len(queries)), queries @ quantiser.centre])
 
-    @staticmethod
-    def code_terms(code: np.ndarray, gain: np.ndarray, spread: np.ndarray, offset: np.ndarray) -> np.ndarray:
-        """The other factor of the estimate, made from the output of ``encode`` alone."""
-        signs = 2.0 * np.unpackbits(code, axis=1) - 1
-        return np.column_stack([signs * gain[:, None], spread, offset, np.ones(len(code))])
+    def bounds(self, code: np.ndarray, gain: np.ndarray, spread: np.ndarray, offset: np.ndarray) -> np.ndarray:
+        """A row for each vector and a column for each query, from the output of ``Quantiser.encode`` alone."""
+        sums = np.zeros((len(code), len(self._unit)), self._tables.dtype)
+        for table, byte in zip(self._tables, code.T, strict=True):
+            sums += table.take(byte, axis=0)
+        bounds = sums * gain[:, None]
+        bounds *= self._unit
+        bounds += np.column_stack([spread, offset, np.ones(len(code))]) @ self._terms
+        return bounds
 
 
 @dataclass(frozen=True)
@@ -97,21 +118,21 @@ def build_index(vectors: DataFrame, bits: int = 256, seed: int = 0, shard_rows:
 
     shards = max(1, math.ceil(count / shard_rows))
     coded_rows = vectors.mapInArrow(encode, _CODED).withColumn("shard", deal(shards, "vec_id"))
-    return BitIndex(quantiser, stored(coded_rows, "bit-codes"), shards)
+    in_order = coded_rows.repartition("shard").sortWithinPartitions("shard")
+    return BitIndex(quantiser, stored(in_order, "bit-codes"), shards)
 
 
-def _scan(queries: pa.Table, shard: pa.Table, quantiser: Quantiser, k: int, errors: float) -> pa.Table:
-    shard = shard.sort_by([("vec_id", "ascending"), ("code", "ascending")])
+def _scan(rows: pa.RecordBatch, groups: list[Leaders], quantiser: Quantiser, errors: float) -> None:
     width, bits = quantiser.rotation.shape
-    leaders = Leaders(queries, shard, width, k, np.float64)
-    codes = np.frombuffer(b"".join(shard["code"].to_pylist()), np.uint8).reshape(-1, bits // 8)
-    coded = [codes, *(shard[name].to_numpy() for name in ("gain", "spread", "offset"))]
-    query_terms = quantiser.query_terms(leaders.queries, errors)
-    for tile in tiles(shard.num_rows):
-        bounds = query_terms @ quantiser.code_terms(*(column[tile] for column in coded)).T
-        query, row = np.nonzero(bounds >= leaders.floor[:, None])
-        leaders.offer(query, tile.start + row)
-    return leaders.table()
+    ids, vectors = rows["vec_id"].to_numpy(), as_matrix(rows["embedding"], width)
+    codes = np.frombuffer(b"".join(rows["code"].to_pylist()), np.uint8).reshape(-1, bits // 8)
+    coded = [codes, *(rows[name].to_numpy() for name in ("gain", "spread", "offset"))]
+    for leaders in groups:
+        estimator = Estimator(quantiser, leaders.queries, errors)
+        for tile in tiles(len(ids)):
+            bounds = estimator.bounds(*(column[tile] for column in coded))
+            row, query = np.divmod(np.flatnonzero(bounds >= leaders.floor), bounds.shape[1])
+            leaders.offer(query, tile.start + row, ids, vectors, bounds[row, query])
 
 
 def nearest(index: BitIndex, queries: DataFrame, k: int, errors: float = 1.9) -> DataFrame:
@@ -124,12 +145,6 @@ def nearest(index: BitIndex, queries: DataFrame, k: int, errors: float = 1.9) ->
     candidates all are returned. Queries are cleaned as the vectors are. Repeated candidate rows each take a rank;
     a repeated query id is searched once, with its greatest vector. An empty table gives no rows.
     """
-    quantiser = index.quantiser
-    return search_in_waves(
-        _usable(queries).withColumn("embedding", F.slice("embedding", 1, len(quantiser.centre))),
-        index.rows,
-        index.shards,
-        k,
-        lambda block, shard: _scan(block, shard, quantiser, k, errors),
-        "double",
-    )
+    scan = partial(_scan, quantiser=index.quantiser, errors=errors)
+    search = Search(index.rows, index.shards, len(index.quantiser.centre), np.float64, scan)
+    return search_in_waves(search, _usable(queries), k)

@@ -1,14 +1,27 @@
 """Exact largest inner products, by a norm-sorted scan that skips what cannot win (Li et al., SIGMOD 2017)."""
 
 import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from droughtmart.llm.frames import stored
-from droughtmart.llm.vectors import SHARD_ROWS, Leaders, finite_vectors, norm, search_in_waves, shape, summed, tiles
+from droughtmart.llm.vectors import (
+    SHARD_ROWS,
+    Leaders,
+    Queries,
+    Search,
+    as_matrix,
+    finite_vectors,
+    norm,
+    search_in_waves,
+    shape,
+    summed,
+    tiles,
+)
 from droughtmart.operators.keys import number_rows
 
 # Bounds are widened by this share of the two lengths' product, far more than rounding can take from them.
@@ -42,19 +55,28 @@ def bound_terms(vectors: np.ndarray, axes: np.ndarray, head: int) -> np.ndarray:
     return np.column_stack([rotated[:, :head], residual, math.sqrt(_SLACK) * whole])
 
 
-def _scan(queries: pa.Table, shard: pa.Table, axes: np.ndarray, head: int, k: int) -> pa.Table:
-    shard = shard.sort_by([("norm", "descending"), ("vec_id", "ascending")])
-    leaders = Leaders(queries, shard, len(axes), k, np.int64)
-    reach, lengths = (1 + _SLACK) * np.linalg.norm(leaders.queries, axis=1), shard["norm"].to_numpy()
-    query_terms = bound_terms(leaders.queries, axes, head)
-    for tile in tiles(shard.num_rows):
-        active = np.flatnonzero(reach * lengths[tile.start] >= leaders.floor)
-        if not len(active):
-            break
-        bounds = query_terms[active] @ bound_terms(leaders.vectors[tile], axes, head).T
-        query, row = np.nonzero(bounds >= leaders.floor[active, None])
-        leaders.offer(active[query], tile.start + row)
-    return leaders.table()
+def _reach(queries: np.ndarray) -> np.ndarray:
+    """The highest score that each query can have with a vector of length 1."""
+    return (1 + _SLACK) * np.linalg.norm(queries, axis=1)
+
+
+def _scan(rows: pa.RecordBatch, groups: list[Leaders], axes: np.ndarray, head: int) -> None:
+    rows = rows.sort_by([("norm", "descending")])
+    ids, lengths = rows["vec_id"].to_numpy(), rows["norm"].to_numpy()
+    vectors = as_matrix(rows["embedding"], len(axes)).astype(np.int64)
+    terms = bound_terms(vectors, axes, head)
+    for leaders in groups:
+        reach, query_terms = _reach(leaders.queries), bound_terms(leaders.queries, axes, head)
+        for tile in tiles(len(ids)):
+            active = np.flatnonzero(reach * lengths[tile.start] >= leaders.floor)
+            if not len(active):
+                break
+            query, row = np.nonzero(query_terms[active] @ terms[tile].T >= leaders.floor[active, None])
+            leaders.offer(active[query], tile.start + row, ids, vectors)
+
+
+def _within_reach(queries: Queries, wave: DataFrame) -> np.ndarray:
+    return _reach(queries.vectors) * wave.agg(F.max("norm")).first()[0] >= queries.floor
 
 
 def top_inner_products(
@@ -81,17 +103,6 @@ def top_inner_products(
     axes, head = principal_axes(summed(vectors, width, lambda matrix: matrix.T @ matrix), energy)
     numbered = number_rows(vectors.withColumn("order", F.struct(-F.col("norm"), "vec_id")), "order", "place")
     index = stored(numbered.selectExpr("vec_id", "embedding", "norm", f"(place - 1) div {shard_rows} shard"), "shards")
-
-    def within_reach(wave: DataFrame) -> Column:
-        longest = wave.agg(F.max("norm")).scalar()
-        return F.col("floor").isNull() | ((1 + _SLACK) * norm("embedding") * longest >= F.col("floor"))
-
-    return search_in_waves(
-        _quantised(queries, scale).withColumn("embedding", F.slice("embedding", 1, width)),
-        index,
-        math.ceil(count / shard_rows),
-        k,
-        lambda block, shard: _scan(block, shard, axes, head, k),
-        "bigint",
-        within_reach,
-    )
+    scan = partial(_scan, axes=axes, head=head)
+    search = Search(index, math.ceil(count / shard_rows), width, np.int64, scan, _within_reach)
+    return search_in_waves(search, _quantised(queries, scale), k)

@@ -1,7 +1,8 @@
-"""What the two inner-product searches share: clean vectors, running top lists and the meeting of blocks."""
+"""What the two inner-product searches share: clean vectors, running top lists and the scan of a stored index."""
 
 import math
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -11,12 +12,14 @@ from pyspark.sql import functions as F
 
 from droughtmart.llm.arrays import positions, run_bounds
 from droughtmart.llm.frames import deal, stored
+from droughtmart.sources.scratch import fresh_folder
 
 SHARD_ROWS = 16_384
-QUERY_BLOCK_ROWS = 2_048
+# The queries are broadcast in blocks of about this size, one block at a time.
+QUERY_BLOCK_BYTES = 16 * 2**20
 
 _WAVE_GROWTH = 8
-_FIRST_TILE_ROWS, _TILE_ROWS = 32, 512
+_FIRST_TILE_ROWS, _TILE_ROWS, _TILE_QUERIES = 32, 1024, 256
 _VALUES_PER_GATHER = 2**20
 
 
@@ -66,77 +69,124 @@ def tiles(count: int) -> Iterator[slice]:
         start, size = start + size, min(2 * size, _TILE_ROWS)
 
 
-class Leaders:
-    """The best ``k`` vectors of one shard for each query of one block, among those offered so far.
+class Queries(NamedTuple):
+    """Some queries by ascending id. ``floor`` is each one's score to reach: its k-th best so far."""
 
-    ``floor`` holds each query's score to reach: the k-th best here or in an earlier wave.
-    """
+    ids: np.ndarray
+    vectors: np.ndarray
+    floor: np.ndarray
+
+    def part(self, chosen: slice | np.ndarray) -> "Queries":
+        return Queries(*(column[chosen] for column in self))
 
-    def __init__(self, queries: pa.Table, shard: pa.Table, width: int, k: int, number: type):
-        self.queries = as_matrix(queries["embedding"], width).astype(number, copy=False)
-        self.vectors = as_matrix(shard["embedding"], width).astype(number, copy=False)
-        self.floor = queries["floor"].fill_null(-math.inf).to_numpy().copy()
-        self._query_ids, self._vec_ids = queries["query_id"].to_numpy(), shard["vec_id"].to_numpy()
-        self._k = k
-        self._best = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, number))
-
-    def offer(self, query: np.ndarray, row: np.ndarray) -> None:
-        """Score these pairs of a query and a shard row exactly, and keep the best."""
-        step = max(1, _VALUES_PER_GATHER // self.vectors.shape[1])
-        rivals = [self._best]
-        for start in range(0, len(query), step):
-            asking, rows = query[start : start + step], row[start : start + step]
+
+class Leaders:
+    """The best ``k`` vectors for each of some queries, among those offered so far."""
+
+    def __init__(self, queries: Queries, k: int):
+        self._query_ids, self.queries, self.floor, self._k = queries.ids, queries.vectors, queries.floor.copy(), k
+        self._best = tuple(np.empty(0, kind) for kind in (np.int64, np.int64, *[self.queries.dtype] * 2))
+
+    def offer(
+        self, query: np.ndarray, row: np.ndarray, ids: np.ndarray, vectors: np.ndarray, bound: np.ndarray | None = None
+    ) -> None:
+        """Score these pairs of a query and a row of ``vectors`` exactly, and keep the best.
+
+        A pair that was chosen by a ``bound`` that may fail competes with the lower of score and bound, its *credit*.
+        Skipping the pairs whose bound is under the floor then has the same outcome in any order of scanning.
+        """
+        step, rivals = max(1, _VALUES_PER_GATHER // vectors.shape[1]), [self._best]
+        for some in (slice(start, start + step) for start in range(0, len(query), step)):
+            asking, vec_id = query[some], ids[row[some]]
             # Adding from left to right makes a score independent of how the pairs are batched.
-            score = (self.queries[asking] * self.vectors[rows]).cumsum(axis=1)[:, -1]
-            good = (score >= self.floor[asking]) & (self._vec_ids[rows] != self._query_ids[asking])
-            rivals.append((asking[good], self._vec_ids[rows[good]], score[good]))
-        query, vec_id, score = map(np.concatenate, zip(*rivals, strict=True))
-        order = np.lexsort((vec_id, -score, query))
+            score = (self.queries[asking] * vectors[row[some]]).cumsum(axis=1)[:, -1]
+            credit = score if bound is None else np.minimum(score, bound[some])
+            good = (credit >= self.floor[asking]) & (vec_id != self._query_ids[asking])
+            rivals.append((asking[good], vec_id[good], score[good], credit[good]))
+        query, vec_id, score, credit = map(np.concatenate, zip(*rivals, strict=True))
+        order = np.lexsort((vec_id, -credit, query))
         place = positions(run_bounds(query[order]))
         kept, last = order[place < self._k], order[place == self._k - 1]
-        self.floor[query[last]] = score[last]
-        self._best = (query[kept], vec_id[kept], score[kept])
-
-    def table(self) -> pa.Table:
-        query, vec_id, score = self._best
-        return pa.table({"query_id": self._query_ids[query], "vec_id": vec_id, "score": score})
-
-
-def search_in_waves(
-    queries: DataFrame,
-    index: DataFrame,
-    shards: int,
-    k: int,
-    scan: Callable[[pa.Table, pa.Table], pa.Table],
-    score_type: str,
-    hopeful: Callable[[DataFrame], Column] = lambda wave: F.lit(True),
-) -> DataFrame:
-    """Let ``scan`` see every block of queries with every ``shard`` of the index, and rank what it finds.
-
-    Each wave takes eight times as many shards as the last, and a query brings its k-th best score so far as
-    its ``floor``. So it gathers about ``7 * k`` rows a wave instead of ``k`` a shard. ``hopeful`` says
-    which queries can still gain from a wave or those after it. A task holds one block and one shard.
+        self.floor[query[last]] = credit[last]
+        self._best = (query[kept], vec_id[kept], score[kept], credit[kept])
+
+    def found(self) -> pa.RecordBatch:
+        query, *others = self._best
+        return pa.record_batch([self._query_ids[query], *others], ["query_id", "vec_id", "score", "credit"])
+
+
+class Search(NamedTuple):
+    """How to search an ``index`` whose rows are stored in the order of their ``shard``, from 0 to ``shards - 1``.
+
+    ``scan`` offers one batch of those rows to some leaders. Vectors have ``width`` components of type ``number``.
+    ``hopeful`` says which queries can still gain from a wave of shards or from those after it.
+    """
+
+    index: DataFrame
+    shards: int
+    width: int
+    number: type
+    scan: Callable[[pa.RecordBatch, list[Leaders]], None]
+    hopeful: Callable[[Queries, DataFrame], np.ndarray | slice] = lambda queries, wave: slice(None)
+
+    @property
+    def found_schema(self) -> str:
+        score = "bigint" if self.number is np.int64 else "double"
+        return f"query_id bigint, vec_id bigint, score {score}, credit {score}"
+
+
+def _rank(by: str) -> Column:
+    return F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc(by), "vec_id"))
+
+
+def _scan_wave(search: Search, wave: DataFrame, queries: Queries, best: DataFrame, k: int) -> DataFrame:
+    """The leaders among the ``best`` so far and one wave. The queries go to the tasks; the index stays where it is."""
+    resident, scan = wave.sparkSession.sparkContext.broadcast(tuple(queries)), search.scan
+
+    def scan_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asking = Queries(*resident.value)
+        starts = range(0, len(asking.ids), _TILE_QUERIES)
+        groups = [Leaders(asking.part(slice(start, start + _TILE_QUERIES)), k) for start in starts]
+        for batch in batches:
+            scan(batch, groups)
+        yield from map(Leaders.found, groups)
+
+    rivals = wave.mapInArrow(scan_task, search.found_schema).unionByName(best.drop("rank"))
+    best = stored(rivals.withColumn("rank", _rank("credit")).where(F.col("rank") <= k), "leaders")
+    resident.destroy()
+    return best
+
+
+def _search_block(search: Search, block: pa.Table, k: int) -> DataFrame:
+    vectors = as_matrix(block["embedding"], search.width).astype(search.number, copy=False)
+    queries = Queries(block["query_id"].to_numpy(), vectors, np.full(len(vectors), -math.inf))
+    best, first, end = search.index.sparkSession.createDataFrame([], search.found_schema).limit(0), 0, 1
+    while first < search.shards:
+        wave = search.index.where(F.col("shard").between(first, end - 1))
+        if not len((asking := queries.part(search.hopeful(queries, wave)) if first else queries).ids):
+            break
+        best, first, end = _scan_wave(search, wave, asking, best, k), end, end * _WAVE_GROWTH
+        if first < search.shards:
+            last = best.where(F.col("rank") == k).select("query_id", "credit").toArrow()
+            queries.floor[np.searchsorted(queries.ids, last["query_id"].to_numpy())] = last["credit"].to_numpy()
+    return best
+
+
+def search_in_waves(search: Search, queries: DataFrame, k: int) -> DataFrame:
+    """Scan the index for every query, and rank what is found.
+
+    The index is never shuffled or copied. One bounded block of queries at a time is broadcast, and the tasks stream
+    the index past it from its files. Each wave takes eight times as many shards as the last, and a query brings its
+    k-th best score so far as its floor. So it gathers about ``7 * k`` rows a wave instead of ``k`` a task.
     """
-    distinct = queries.groupBy(F.col("vec_id").alias("query_id")).agg(F.max("embedding").alias("embedding"))
-    asking = stored(distinct.withColumn("floor", F.lit(None).cast("double")), "queries")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    best, first, end = None, 0, 1
-    while True:
-        wave = index.where(F.col("shard").between(first, end - 1))
-        if best is not None:
-            floors = best.where(F.col("rank") == k).select("query_id", F.col("score").cast("double").alias("floor"))
-            asking = stored(asking.drop("floor").join(floors, "query_id", "left").where(hopeful(wave)), "queries")
-        blocks = max(1, math.ceil(asking.count() / QUERY_BLOCK_ROWS))
-        sent = asking.withColumn("block", deal(blocks, "query_id")).withColumn("shard", _each(first, end))
-        copied = wave.withColumn("block", _each(0, blocks))
-        met = sent.groupBy("shard", "block").cogroup(copied.groupBy("shard", "block"))
-        found = met.applyInArrow(scan, f"query_id bigint, vec_id bigint, score {score_type}")
-        rivals = found if best is None else found.unionByName(best.drop("rank"))
-        ranked = rivals.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-        if end >= shards:
-            return ranked
-        best, first, end = stored(ranked, "leaders"), end, min(end * _WAVE_GROWTH, shards)
-
-
-def _each(first: int, end: int) -> Column:
-    return F.explode(F.sequence(F.lit(first).cast("bigint"), F.lit(end - 1).cast("bigint")))
+    spark, fitted = queries.sparkSession, F.slice(F.max("embedding"), 1, search.width).alias("embedding")
+    blocks = max(1, math.ceil(queries.count() * 8 * (search.width + 2) / QUERY_BLOCK_BYTES))
+    dealt = queries.groupBy(F.col("vec_id").alias("query_id")).agg(fitted).withColumn("block", deal(blocks, "query_id"))
+    if blocks > 1:
+        dealt = stored(dealt.repartitionByRange("block").sortWithinPartitions("block"), "queries")
+    folder = fresh_folder(spark, "neighbours")
+    for number in range(blocks):
+        block = dealt.where(F.col("block") == number).toArrow().sort_by("query_id")
+        _search_block(search, block, k).write.parquet(folder, mode="append")
+    found = spark.read.schema(search.found_schema).parquet(folder)
+    return found.select("query_id", _rank("score").alias("rank"), "vec_id", "score")

@@ -4,11 +4,13 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from droughtmart.llm import exact_search, vectors
-from droughtmart.llm.bit_search import Quantiser, build_index, nearest
+from droughtmart.llm import exact_search, jobs, vectors
+from droughtmart.llm.bit_search import Estimator, Quantiser, build_index, nearest
 from droughtmart.llm.exact_search import bound_terms, principal_axes, top_inner_products
+from droughtmart.llm.frames import stored
 from tests.llm.corpus import with_clashing_columns
 from tests.support import tuples
 
@@ -39,7 +41,7 @@ def whole(x: float) -> int:
 
 
 def test_exact_search_over_many_shards_and_blocks_with_a_third_of_the_vectors_equal(spark, monkeypatch):
-    monkeypatch.setattr(vectors, "QUERY_BLOCK_ROWS", 16)
+    monkeypatch.setattr(vectors, "QUERY_BLOCK_BYTES", 2048)
     rows = [(n, [0.7] * 6 if n % 3 == 0 else vector) for n, vector in random_rows(400, 6)]
     rows += [(400, [0.0] * 6), (401, []), (402, [5.0]), (402, [5.0])]
     queries = [*rows[:400:10], *rows[400:403]]
@@ -62,10 +64,11 @@ def test_bounds_hold_and_spare_most_pairs_their_exact_score(monkeypatch):
     assert head < 8 and (terms @ terms.T >= matrix[:300] @ matrix[:300].T).all()
 
     scored, offer = [], vectors.Leaders.offer
-    monkeypatch.setattr(vectors.Leaders, "offer", lambda self, q, row: (scored.append(len(q)), offer(self, q, row)))
-    shard = pa.table({"vec_id": range(5000), "embedding": list(matrix), "norm": np.linalg.norm(matrix, axis=1)})
-    block = pa.table({"query_id": range(50), "embedding": list(matrix[:50]), "floor": pa.nulls(50, pa.float64())})
-    assert exact_search._scan(block, shard, axes, head, 5).num_rows == 250
+    monkeypatch.setattr(vectors.Leaders, "offer", lambda self, q, *rest: (scored.append(len(q)), offer(self, q, *rest)))
+    rows = pa.record_batch({"vec_id": range(5000), "embedding": list(matrix), "norm": np.linalg.norm(matrix, axis=1)})
+    leaders = vectors.Leaders(vectors.Queries(np.arange(50), np.int64(matrix[:50]), np.full(50, -np.inf)), 5)
+    exact_search._scan(rows, [leaders], axes, head)
+    assert leaders.found().num_rows == 250
     assert sum(scored) < 0.05 * 50 * 5000
 
 
@@ -74,7 +77,7 @@ def test_bit_estimates_are_unbiased_and_keep_their_error_bound():
     points, queries = random.normal(1, 1, (500, 64)), random.normal(1, 1, (100, 64))
     quantiser = Quantiser.random(points.mean(axis=0), 64, seed=0)
     coded = quantiser.encode(points)
-    estimate, bound = (quantiser.query_terms(queries, n) @ quantiser.code_terms(**coded).T for n in (0, 1.9))
+    estimate, bound = (Estimator(quantiser, queries, n).bounds(**coded).T for n in (0, 1.9))
     error = estimate - queries @ points.T
     assert coded["code"].shape == (500, 8)
     assert abs(error.mean()) < 0.05 * error.std()
@@ -93,6 +96,33 @@ def test_bit_search_has_high_recall_and_exact_scores(spark):
     assert all(math.isclose(score, exact[query, row], rel_tol=1e-12) for query, _, row, score in found)
 
 
+def test_recall_on_the_sample_embeddings(spark, data_root):
+    table = pq.read_table(data_root / "sf0.1" / "embeddings.parquet")
+    ids, matrix = table["vec_id"].to_numpy(), np.array(table["embedding"].to_pylist())
+    exact = matrix @ matrix.T - np.diag(np.full(len(ids), np.inf))
+    queries = np.flatnonzero(ids % 20 == 0)
+    truth = {(ids[query], ids[row]) for query in queries for row in np.argsort(-exact[query])[:20]}
+    found = set(tuples(jobs.approximate_neighbours(spark, str(data_root / "sf0.1")), "query_id", "vec_id"))
+    assert len(found) == len(truth) and len(found & truth) >= 0.98 * len(truth)
+
+
+def test_no_block_of_queries_shuffles_a_vector_or_changes_what_is_found(spark, monkeypatch):
+    rows, plans = random_rows(600, 16), []
+    queries, whole_index = frame(spark, rows[::5]), build_index(frame(spark, rows[::-1]), bits=16)
+    at_once = tuples(nearest(whole_index, queries, 10, errors=0.5))
+
+    def recording(rows, label):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return stored(rows, label)
+
+    monkeypatch.setattr(vectors, "QUERY_BLOCK_BYTES", 6000)
+    monkeypatch.setattr(vectors, "stored", recording)
+    sharded = build_index(frame(spark, rows), bits=16, shard_rows=200)
+    assert sorted(tuples(nearest(sharded, queries, 10, errors=0.5))) == sorted(at_once)
+    scans = [plan.partition("MapInArrow")[2] for plan in plans if "MapInArrow" in plan]
+    assert len(scans) == 3 * 2 and not any("Exchange" in below for below in scans)
+
+
 def test_bit_search_with_ties_repeats_and_unusable_rows_returns_all_candidates(spark):
     rows = [(0, [1.0, 2.0]), (1, [3.0, 1.0]), (2, [3.0, 1.0]), (2, [3.0, 1.0]), (3, [-1.0]), (4, [1.0, 2.0])]
     table = frame(spark, [*rows, *UNUSABLE, (5, [0.0, 0.0]), (6, [])])
