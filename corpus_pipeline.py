@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before kept, and the folder of tables. All but the last
-return the columns of ``documents``.
+return the columns of ``documents``. Every stage takes texts of any length whole and gives no rows for an empty table.
+Further columns, whatever their names, pass through the first four unchanged and are ignored by the last.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from droughtmart.llm import jobs
 from droughtmart.llm.frames import stored
 from droughtmart.llm.mixing import mix
 from droughtmart.llm.near_duplicates import Similarity, drop_near_duplicates
+from droughtmart.llm.packing import pack_documents
 from droughtmart.llm.secret_scan import redact_secrets
 from droughtmart.llm.toxicity import drop_toxic
 
@@ -26,7 +28,9 @@ def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group of documents whose five-word shingles are 80% alike.
 
-    Texts without words and rows without an id are in no group and stay. Of repeated rows, one stays.
+    Dropping a document cannot be undone, so the shingles are long: texts that only share their vocabulary and stock
+    phrases stay apart. Texts without words and rows without an id are in no group and stay. Of repeated rows, one
+    stays.
     """
     return drop_near_duplicates(docs, Similarity(shingle_words=5, percent=80))
 
@@ -45,8 +49,13 @@ def rebalance(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row, copies included, in sequences. A null or empty text is its end token alone."""
-    return jobs.sequence_layout(docs)
+    """Place the tokens of every row, copies included, in sequences. A null or empty text is its end token alone.
+
+    There is a row for each ``piece`` of each ``copy`` of a document, with its token ``ids``, their checksum and their
+    place. ``packing.assemble_sequences`` joins them up.
+    """
+    pieces = pack_documents(docs, jobs.tokenizer_file(), jobs.SEQUENCE_TOKENS, jobs.END_OF_DOCUMENT, by_word=True)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

@@ -128,16 +128,16 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.selectExpr("doc_id", "size", "source_size", "target", "copies * size AS taken", "rate", "copies")
 
 
-def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of the documents goes, with a checksum of its ids. The folder defaults to TOKENIZER_DIR."""
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = token_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT, by_word=True)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+def tokenizer_file(tokenizer_dir: str | None = None) -> str:
+    """The tokenizer that the jobs pack with. Its folder defaults to TOKENIZER_DIR."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
 def pack_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into as few sequences of 4,096 tokens as possible, cutting only the longer ones."""
-    return sequence_layout(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    docs = read_table(spark, data_dir, "documents")
+    pieces = token_pieces(docs, tokenizer_file(tokenizer_dir), SEQUENCE_TOKENS, END_OF_DOCUMENT, by_word=True)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def _digest_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,12 +5,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from droughtmart.llm.arrays import bounds_of, owners, run_bounds
 from droughtmart.llm.bins import best_fit, improve
 from droughtmart.llm.frames import deal, spare_name, stored
+from droughtmart.llm.texts import per_text
+from droughtmart.llm.tokens import token_pieces
 from droughtmart.operators.joins import join_large
 
 GROUP_PIECES = 8_192
@@ -20,6 +22,7 @@ _FULL_ENOUGH = 0.98
 # Another round follows only if such sequences hold no more than this share of the pieces.
 _WORTH_A_ROUND = 0.9
 _PLACES = "row bigint, length bigint, sequence_id bigint, offset bigint, fill bigint"
+_CODEC = "zstd"
 
 
 def _pack_group(pieces: pa.Table, capacity: int) -> pa.Table:
@@ -52,6 +55,15 @@ def _places(pieces: DataFrame, count: int, capacity: int, group_pieces: int, aga
     return placed.where(full).union(_places(placed.where(~full), left, capacity, group_pieces, again=True))
 
 
+def _place_rows(numbered: DataFrame, row: str, capacity: int, group_pieces: int) -> DataFrame:
+    """The ``sequence_id`` and ``offset`` of stored pieces, by their unique column ``row``."""
+    count, fitting = numbered.agg(F.count("*"), F.count_if(F.col("length").between(1, capacity))).first()
+    if fitting < count:
+        raise ValueError(f"{count - fitting} piece(s) have no length from 1 to {capacity}.")
+    loose = numbered.selectExpr(f"{row} AS row", "bigint(length) AS length", "bigint(NULL) AS sequence_id")
+    return _places(loose, count, capacity, group_pieces).select(F.col("row").alias(row), "sequence_id", "offset")
+
+
 def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIECES) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there. Sequences have no gaps and ``capacity`` at most.
 
@@ -64,12 +76,29 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIEC
     """
     row = spare_name(pieces, "row")
     numbered = stored(pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id()), "pieces")
-    count, fitting = numbered.agg(F.count("*"), F.count_if(F.col("length").between(1, capacity))).first()
-    if fitting < count:
-        raise ValueError(f"{count - fitting} piece(s) have no length from 1 to {capacity}.")
-    loose = numbered.selectExpr(f"{row} AS row", "bigint(length) AS length", "bigint(NULL) AS sequence_id")
-    places = _places(loose, count, capacity, group_pieces)
-    return join_large(numbered, places.select(F.col("row").alias(row), "sequence_id", "offset"), row).drop(row)
+    return join_large(numbered, _place_rows(numbered, row, capacity, group_pieces), row).drop(row)
+
+
+def _decompress(ids: pa.Array, lengths: pa.Array) -> pa.Array:
+    pieces = zip(ids.to_pylist(), lengths.to_pylist(), strict=True)
+    return pa.array([pa.decompress(piece, 4 * length, _CODEC, asbytes=True) for piece, length in pieces], pa.binary())
+
+
+def pack_documents(
+    docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int, by_word: bool = False
+) -> DataFrame:
+    """``pack_pieces`` of the documents' ``token_pieces``, where ``copy`` numbers the rows of one ``doc_id`` from 0.
+
+    Token ids take more room than the text did, so they stay compressed while they wait for their places.
+    """
+    pieces = token_pieces(docs, tokenizer_file, capacity, end_id, by_word, _CODEC)
+    numbered = stored(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
+    # The pieces of one row come one after the other, so their numbers lead back to that of the first.
+    copy = F.dense_rank().over(Window.partitionBy("doc_id").orderBy(F.col("row") - F.col("piece"))) - 1
+    places = _place_rows(numbered, "row", capacity, GROUP_PIECES)
+    places = join_large(numbered.select("row", copy.alias("copy")), places, "row")
+    ids = per_text(_decompress, "binary")("ids", "length")
+    return join_large(numbered, places, "row").withColumn("ids", ids).drop("row")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

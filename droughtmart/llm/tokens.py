@@ -145,13 +145,16 @@ class _WordEncoder(_TextEncoder):
         return by_word.flatten().to_numpy(), by_word.offsets.to_numpy()[words.bounds]
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int, by_word: bool = False) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int, by_word: bool = False, codec: str | None = None
+) -> DataFrame:
     """Encode each whole ``text``, append ``end_id``, and cut what exceeds ``capacity`` into pieces of that length.
 
     A piece has its ``doc_id``, its number ``piece`` from 0, the ``start`` and ``length`` of its tokens in the document,
     and its ``ids`` as little-endian unsigned 32-bit integers. Executors need no access to ``tokenizer_file``.
 
     ``by_word`` is several times faster. Set it only for a tokenizer that drops white space and lets no token span it.
+    With an Arrow ``codec``, each piece's ids are compressed.
 
     A null or empty text is the end token alone. Repeated rows each give their pieces, a null id is passed on, and
     other columns are ignored.
@@ -169,6 +172,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
             length = np.minimum(sizes[text] - number * capacity, capacity)
             buffers = [None, pa.py_buffer(4 * bounds_of(length)), pa.py_buffer(ids)]
             packed = pa.Array.from_buffers(pa.large_binary(), len(length), buffers).cast(pa.binary())
+            if codec:
+                packed = pa.array([pa.compress(one.as_buffer(), codec, asbytes=True) for one in packed], pa.binary())
             columns = [batch["doc_id"].take(text), number.astype(np.int32), number * capacity, length, packed]
             yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
 

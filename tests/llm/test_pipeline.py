@@ -1,7 +1,7 @@
 """The pipeline, stage by stage. The insult and the credential are made up for this test."""
 
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from droughtmart.llm.frames import stored
+from droughtmart.llm.packing import assemble_sequences
 from tests.llm.corpus import document_table, prose, with_clashing_columns, words_of
 
 
@@ -46,6 +47,11 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
     pieces = [(n, zlib.crc32(ids[at : at + 4096])) for n, ids in encoded for at in range(0, len(ids), 4096)]
     assert Counter((row.doc_id, row.ids_crc32) for row in after["packing"]) == Counter(pieces)
 
+    sequences, rebuilt = {row.sequence_id: row.ids for row in assemble_sequences(docs).collect()}, defaultdict(bytes)
+    for row in sorted(after["packing"], key=lambda row: row.piece):
+        rebuilt[row.doc_id, row["copy"]] += sequences[row.sequence_id][4 * row.offset :][: 4 * row.length]
+    assert Counter((n, ids) for (n, _), ids in rebuilt.items()) == Counter((n, ids.tobytes()) for n, ids in encoded)
+
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], range(0))).collect() == []
