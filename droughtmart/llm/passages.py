@@ -10,6 +10,8 @@ A *window* is a fixed number of consecutive words. The work has three steps:
    which end wherever some occurrence does. Each such window is in one passage and never occurs without it.
 3. **Locate.** The passages are compiled into automata of bounded size, and the stretches stream through them.
    This match on the words themselves is what reports an occurrence; a hash alone never removes anything.
+   A common phrase gives unrelated passages one owner. Where those overfill an automaton they are dealt out by their
+   first window, and an automaton is sent only the parts of stretches that open with one of its own.
 """
 
 import math
@@ -19,7 +21,7 @@ from functools import partial
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from droughtmart.llm.arrays import owners, positions, run_bounds, sliding, window_hashes
@@ -120,15 +122,31 @@ def _fingerprints(stretches: pa.RecordBatch, window: int) -> pa.RecordBatch:
     )
 
 
-def _confirm(stretches: DataFrame, window: int) -> DataFrame:
-    """The passages that several documents have, each cut from the earliest stretch that holds it."""
-    windows = map_slices(
+def _windows(stretches: DataFrame, window: int) -> DataFrame:
+    return map_slices(
         stretches.select("owner", "doc_id", "stretch", "text"),
         partial(_fingerprints, window=window),
         "owner bigint, doc_id bigint, fingerprint bigint, place bigint, word_before bigint",
     )
+
+
+def _excerpts(stretches: DataFrame, cuts: DataFrame, *carried: str) -> DataFrame:
+    """Each of the ``cuts`` with its ``text``: ``n_words`` of its ``stretch``, from word ``head`` on."""
+    fields = cuts.drop("stretch").columns
+    by_stretch = cuts.groupBy("stretch").agg(F.collect_list(F.struct(*fields)).alias("cuts"))
+    return (
+        join_large(stretches, by_stretch, "stretch")
+        .select(*carried, "cuts", F.split("text", " ").alias("words"))
+        .select(*carried, "words", F.inline("cuts"))
+        .selectExpr(*carried, *fields, "array_join(slice(words, head + 1, n_words), ' ') AS text")
+    )
+
+
+def _confirm(stretches: DataFrame, window: int) -> DataFrame:
+    """The passages that several documents have, each cut from the earliest stretch that holds it."""
     recurring = (
-        windows.groupBy("owner", "fingerprint")
+        _windows(stretches, window)
+        .groupBy("owner", "fingerprint")
         .agg(
             F.min("doc_id").alias("first_doc_id"),
             F.max("doc_id").alias("last"),
@@ -147,17 +165,9 @@ def _confirm(stretches: DataFrame, window: int) -> DataFrame:
         recurring.withColumn("head", F.when(~chained, F.col("offset")))
         .withColumn("head", F.max("head").over(along))
         .groupBy("stretch", "head", "first_doc_id")
-        .agg((F.count("*") + window - 1).cast("int").alias("n_words"))
-        .groupBy("stretch")
-        .agg(F.collect_list(F.struct("head", "n_words", "first_doc_id")).alias("chains"))
+        .agg(F.expr(f"int(count(*) + {window - 1}) AS n_words"), F.min_by("fingerprint", "offset").alias("fingerprint"))
     )
-    passages = (
-        join_large(stretches, chains, "stretch")
-        .select("owner", "chains", F.split("text", " ").alias("words"))
-        .select("owner", "words", F.inline("chains"))
-        .selectExpr("owner", "first_doc_id", "n_words", "array_join(slice(words, head + 1, n_words), ' ') AS text")
-    )
-    return stored(passages, "passages")
+    return stored(_excerpts(stretches, chains, "owner").drop("head"), "passages")
 
 
 def _match(passages: pa.Table, stretches: pa.Table) -> pa.Table:
@@ -177,25 +187,43 @@ def _match(passages: pa.Table, stretches: pa.Table) -> pa.Table:
     return pa.table({**key, "start": start, **{n: passages[n].take(number) for n in ("n_words", "first_doc_id")}})
 
 
-def _locate(passages: DataFrame, stretches: DataFrame, shard_characters: int) -> DataFrame:
-    """Stream the stretches through their shard's automaton; an overfull shard is split on either side."""
-    shards = math.ceil((passages.agg(F.sum(F.length("text"))).first()[0] or 1) * 2 / shard_characters)
-    passages, stretches = (side.withColumn("shard", deal(shards, "owner")) for side in (passages, stretches))
-    size = F.sum(F.length("text"))
-    automata = passages.groupBy("shard").agg(parts(size, shard_characters).alias("automata"))
-    feeds = stretches.groupBy("shard").agg(parts(size, _TEXT_PER_PATTERN * shard_characters).alias("feeds"))
-    grid = stored(automata.join(feeds, "shard"), "automata")
-    compiled = (
-        lookup_skewed(passages, grid, "shard")
-        .withColumn("automaton", deal(F.col("automata"), "text"))
-        .select("shard", "automaton", F.expr("explode(sequence(0, feeds - 1)) feed"), "text", "n_words", "first_doc_id")
-    )
-    streamed = (
-        lookup_skewed(stretches, grid, "shard")
-        .withColumn("feed", deal(F.col("feeds"), "stretch"))
-        .select("shard", F.expr("explode(sequence(0, automata - 1)) automaton"), "feed", "text", "start", *_TEXT_KEY)
-    )
-    cell = ["shard", "automaton", "feed"]
+def _reroute(passages: DataFrame, stretches: DataFrame, window: int) -> DataFrame:
+    """The parts of the stretches that open with the first window of a passage, each for that passage's automaton."""
+    heads = stored(passages.select("owner", "fingerprint", "n_words", "automaton"), "first-windows")
+    windows = stored(_windows(stretches, window).select("owner", "fingerprint", "place"), "windows")
+    place = (f"shiftright(place, {_OFFSET_BITS}) AS stretch", f"int(place % {2**_OFFSET_BITS}) AS head")
+    cuts = lookup_skewed(windows, heads, ["owner", "fingerprint"]).selectExpr(*place, "n_words", "automaton")
+    excerpts = _excerpts(stretches, cuts, "stretch", "start", *_TEXT_KEY)
+    return stored(excerpts.withColumn("start", F.col("start") + F.col("head")), "excerpts")
+
+
+def _assign(passages: DataFrame, stretches: DataFrame, window: int, limit: int) -> tuple[DataFrame, DataFrame]:
+    """Give each passage an ``automaton`` of about ``limit`` characters at most, and each text the one to meet."""
+    shards = math.ceil((passages.agg(_characters()).first()[0] or 1) * 2 / limit)
+    passages, stretches = (side.withColumn("automaton", deal(shards, "owner")) for side in (passages, stretches))
+    ways = passages.groupBy("automaton").agg(parts(_characters(), limit).alias("ways"))
+    crowded, streamed = stored(ways.where("ways > 1"), "crowded"), ["automaton", "stretch", "text", "start", *_TEXT_KEY]
+    if crowded.isEmpty():
+        return passages, stretches.select(*streamed)
+    passages, stretches = (lookup_skewed(side, crowded, "automaton", "left") for side in (passages, stretches))
+    part = deal(F.coalesce("ways", F.lit(1)), "fingerprint")
+    passages = passages.withColumn("automaton", F.col("automaton") + shards * part)
+    rerouted = _reroute(passages.where("ways > 1"), stretches.where("ways > 1"), window)
+    return passages, stretches.where("ways IS NULL").select(*streamed).union(rerouted.select(*streamed))
+
+
+def _characters() -> Column:
+    return F.sum(F.length("text"))
+
+
+def _locate(passages: DataFrame, stretches: DataFrame, window: int, shard_characters: int) -> DataFrame:
+    """Stream the texts through their automaton. One that has much text to read is compiled for several feeds."""
+    passages, texts = _assign(passages, stretches, window, shard_characters)
+    needed = parts(_characters(), _TEXT_PER_PATTERN * shard_characters).alias("feeds")
+    feeds, cell = stored(texts.groupBy("automaton").agg(needed), "feeds"), ["automaton", "feed"]
+    each_feed = F.expr("explode(sequence(0, feeds - 1)) AS feed")
+    compiled = lookup_skewed(passages, feeds, "automaton").select(cell[0], each_feed, "text", "n_words", "first_doc_id")
+    streamed = lookup_skewed(texts, feeds, "automaton").withColumn("feed", deal(F.col("feeds"), "stretch"))
     occurrence = "doc_id bigint, text_hash bigint, start bigint, n_words int, first_doc_id bigint"
     return compiled.groupBy(cell).cogroup(streamed.groupBy(cell)).applyInArrow(_match, occurrence)
 
@@ -208,7 +236,7 @@ def find_repeats(docs: DataFrame, window: int = 50, shard_characters: int = SHAR
     """
     stretches = _route(docs, window)
     passages = _confirm(stretches, window)
-    return Repeats(passages.drop("owner"), _locate(passages, stretches, shard_characters))
+    return Repeats(passages.drop("owner", "fingerprint"), _locate(passages, stretches, window, shard_characters))
 
 
 def _cut_spans(texts: pa.Array, spans: pa.Array) -> pa.StructArray:
@@ -224,7 +252,8 @@ def remove_repeats(docs: DataFrame, window: int = 50, shard_characters: int = SH
 
     Windows are judged on the input, and ``n_words`` counts the input's. What stays keeps its layout, and so does a
     passage that only repeats within its first document. Every row is returned once. A row with a null id, or a null
-    or short text, is unchanged. Rows of one id remove nothing from each other.
+    or short text, is unchanged. Rows of one id remove nothing from each other. A very long text is searched whole,
+    and an empty table gives no rows.
     """
     later = find_repeats(docs, window, shard_characters).occurrences.where(F.col("first_doc_id") < F.col("doc_id"))
     text_hash, spans = spare_name(docs, "text_hash"), spare_name(docs, "spans")

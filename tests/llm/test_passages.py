@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from droughtmart.llm import passages
 from droughtmart.llm.passages import find_repeats, remove_repeats
 from droughtmart.operators import joins
 from tests.llm.corpus import WITHOUT_WORDS, documents, prose, with_clashing_columns, words, words_of
@@ -60,6 +61,20 @@ def test_dense_overlaps_with_overfull_shards_and_no_broadcast(spark, monkeypatch
     assert_as_brute_force(spark, rows, window, shard_characters=600)
 
 
+def test_twice_the_documents_with_a_common_phrase_send_twice_the_text_to_the_automata(spark):
+    def rows(count: int) -> list[tuple]:
+        return [(n, f"{prose(10, n // 2)} {prose(45, 10**6)} {prose(10, 10**5 + n // 2)}") for n in range(count)]
+
+    def work(count: int) -> tuple[int, int]:
+        stretches = passages._route(documents(spark, rows(count)), 50)
+        compiled, streamed = passages._assign(passages._confirm(stretches, 50), stretches, 50, limit=4000)
+        return compiled.select("automaton").distinct().count(), streamed.selectExpr("sum(length(text))").first()[0]
+
+    (few_automata, less_text), (more_automata, more_text) = work(200), work(400)
+    assert more_automata > 1.7 * few_automata > 10 and more_text < 2.2 * less_text
+    assert_as_brute_force(spark, rows(200), 50, shard_characters=4000)
+
+
 def test_what_stays_keeps_its_layout(spark):
     rows = [(1, "one two three"), (2, " Title\n\none  two\tthree\nThe  end.\n"), (3, None)]
     cleaned = remove_repeats(documents(spark, rows), window=3)
