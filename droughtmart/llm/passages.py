@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from droughtmart.llm.arrays import owners, positions, run_bounds, sliding, window_hashes
 from droughtmart.llm.frames import deal, parts, spare_name, stored, with_fields
 from droughtmart.llm.texts import Words, count_words, map_slices, per_text, split_words, without_words
-from droughtmart.operators.joins import join_large, lookup, lookup_skewed
+from droughtmart.operators.joins import join_large, lookup_skewed
 
 SHARD_CHARACTERS = 2**20
 
@@ -261,6 +261,6 @@ def remove_repeats(docs: DataFrame, window: int = 50, shard_characters: int = SH
         F.collect_set(F.struct("start", "n_words")).alias(spans)
     )
     keyed = docs.withColumn(text_hash, F.xxhash64("text"))
-    marked = lookup(keyed, stored(by_text, "spans"), ["doc_id", text_hash], "left")
+    marked = join_large(keyed, stored(by_text, "spans"), ["doc_id", text_hash], "left")
     cut = per_text(_cut_spans, "text string, n_words bigint, n_removed bigint")
     return with_fields(marked, cut("text", spans), "text", "n_words", "n_removed").drop(text_hash, spans)
