@@ -69,9 +69,9 @@ def ingest_notifications_json(spark: SparkSession, data_dir: str, warehouse_dir:
     return _ingest(Store(spark, warehouse_dir), open_tables(spark, data_dir).landed_files, landed.NOTICE_FILES)
 
 
-def _star_digest(change: Change) -> str:
-    entries = (change.tables.get(table.name, {}) for table in (*STAR_TABLES, DASHBOARD))
-    return catalog.digest(str([entry.get("folders") for entry in entries]))
+def _state_of(change: Change, *tables: Table) -> str:
+    """A digest of the tables' folders. A run notes it, so that the next can tell whether another job wrote since."""
+    return catalog.digest(str([change.tables.get(table.name, {}).get("folders") for table in tables]))
 
 
 def _update_dimensions(change: Change, given: Tables, strict: bool) -> tuple[DataFrame, bool]:
@@ -79,7 +79,7 @@ def _update_dimensions(change: Change, given: Tables, strict: bool) -> tuple[Dat
 
     The flag says that the facts were emptied, because a station is gone or another job has changed the star.
     """
-    is_foreign = change.notes.get("landed_star") != _star_digest(change)
+    is_foreign = change.notes.get("landed_star") != _state_of(change, *STAR_TABLES)
     before, offered = change.read(STATIONS), given.stations
     has_new_lists, is_same = together(
         change.spark,
@@ -98,12 +98,12 @@ def _update_dimensions(change: Change, given: Tables, strict: bool) -> tuple[Dat
     return differing_rows(*zones).select("id_station"), False
 
 
-def _refresh(change: Change, new_facts: DataFrame | None, is_reset: bool, strict: bool) -> None:
+def _refresh(change: Change, new_facts: DataFrame | None, in_full: bool, strict: bool) -> None:
     """Check the references of the facts just written, and then bring the dashboard up to date."""
     stored = Tables(change.read)
     star = stored.dimensions
     check_integrity(change, star if new_facts is None else star._replace(facts=new_facts), strict)
-    if is_reset:
+    if in_full:
         store_dashboard(change, stored.star)
     else:
         follow_dimensions(change, new_facts)
@@ -142,11 +142,12 @@ def load_new_files(store: Store, given: Tables, files: DataFrame, strict: bool =
             partial(update_facts, change, reduce(DataFrame.union, (days.select(*STATION_DAY) for days in news)), run),
             lambda: None if readings.isEmpty() else change.append(UNUSED_READINGS, unusable()),
         )
-        _refresh(change, facts, is_reset, strict)
+        _refresh(change, facts, is_reset or change.notes["landed_dashboard"] != _state_of(change, DASHBOARD), strict)
         shown = change.read_appended(DASHBOARD, len(shown_before.intersection(change.paths(DASHBOARD))))
         days = {DAILY_READINGS.table.name: totals, DAILY_NOTICES.table.name: notices}
         _note_counts(change, written | days | {UNUSED_READINGS.name: unused, FACTS.name: facts, DASHBOARD.name: shown})
-        change.note(landed_runs=run, landed_star=_star_digest(change))
+        left_as = {"landed_star": _state_of(change, *STAR_TABLES), "landed_dashboard": _state_of(change, DASHBOARD)}
+        change.note(landed_runs=run, **left_as)
     return change.read(DASHBOARD)
 
 

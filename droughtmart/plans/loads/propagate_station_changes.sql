@@ -17,7 +17,8 @@ WITH coded AS (
 ), ids AS (
     SELECT code_station AS code, id_station FROM dim_station
     UNION ALL
-    SELECT code, (SELECT coalesce(max(id_station), 0) FROM dim_station) + row_number() OVER (ORDER BY min(recu_le), code)
+    SELECT code,
+        (SELECT coalesce(max(id_station), 0) FROM dim_station) + row_number() OVER (ORDER BY min(recu_le), code)
     FROM sound ANTI JOIN dim_station ON code = code_station
     GROUP BY code
 ), versions AS (

@@ -118,8 +118,9 @@ class Version:
 
     def highest_id(self, table: Table) -> int:
         """The table's high-water mark: no id above it is in use. Without a stored mark, the ids are scanned."""
-        marked = self.tables.get(table.name, {}).get("highest_id")
-        return self.read(table).agg(F.max(table.schema.names[0])).first()[0] or 0 if marked is None else marked
+        if (marked := self.tables.get(table.name, {}).get("highest_id")) is not None:
+            return marked
+        return self.read(table).agg(F.max(table.schema.names[0])).first()[0] or 0
 
     def _buckets(self, table: Table) -> int | None:
         return self.tables[table.name].get("buckets") if self._folders(table) else None

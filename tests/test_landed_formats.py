@@ -73,10 +73,10 @@ def test_several_tasks_read_one_csv_file_with_the_results_of_reading_it_whole(sp
     lines = (f"2025-01-01 10:00:00,{number},2.5,,{'é' if number % 97 == 0 else 4}" for number in range(3000))
     header, good = landed.READINGS_HEADER, "2025-01-01 10:00:00,1,2,3,4"
     contents = {
-        "relevés [1] 100%.csv": "﻿" + "\r\n".join([header, "", *lines, f"{good}\r{good}", header, good]),
-        "cut.csv": f"﻿{header}\n{good}\r\n{good}\r",
-        "twice.csv": f"﻿﻿{header}",
-        "mark.csv": "﻿",
+        "relevés [1] 100%.csv": "\N{BOM}" + "\r\n".join([header, "", *lines, f"{good}\r{good}", header, good]),
+        "cut.csv": f"\N{BOM}{header}\n{good}\r\n{good}\r",
+        "twice.csv": f"\N{BOM}\N{BOM}{header}",
+        "mark.csv": "\N{BOM}",
         "late.csv": "\n".join(["x", *[header] * 3000]),
     }
     settings({"spark.sql.files.maxPartitionBytes": "16k", "spark.sql.files.openCostInBytes": "1k"})
@@ -89,7 +89,7 @@ def test_several_tasks_read_one_csv_file_with_the_results_of_reading_it_whole(sp
     )
     assert [row for row in split if row[2]] == [row for row in whole if row[2]]
     assert [row[:4] for row in split] == [row[:4] for row in whole] and len(split) == 3008
-    assert [row[4] for row in split if not row[2]] == ["x", "", f"﻿{header}"]
+    assert [row[4] for row in split if not row[2]] == ["x", "", f"\N{BOM}{header}"]
 
 
 @pytest.mark.parametrize(

@@ -92,7 +92,8 @@ def test_a_run_rewrites_only_what_its_records_change_and_keeps_every_id(data, st
         return [sorted(path.rpartition("/")[2] for path in paths) for paths in new]
 
     def ids() -> set[tuple]:
-        return set(tuples(dated_facts(store), "id_station", "date_complete", "id_temps", "id_releve", "date_chargement"))
+        lasting = ("id_station", "date_complete", "id_temps", "id_releve", "date_chargement")
+        return set(tuples(dated_facts(store), *lasting))
 
     rain = {str(day(number)): 5 * (number == 100) for number in range(1, 181)}
     files = [noon_readings("a.csv", range(1, 181), 1, 2), rain_file("a.json", rain)]

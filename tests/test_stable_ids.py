@@ -55,7 +55,8 @@ def test_a_load_opens_only_its_own_months(spark, store):
 
 def test_any_two_line_ids_can_be_merged_while_there_is_room_above_the_facts(spark, data):
     lines = [line(2, id_ligne=-(2**63)), line(3, id_ligne=2**63 - 1)]
-    merged = loads.upsert_facts(spark, data(fait_releves_climatiques=[fact(1, id_releve=2**63 - 3)], faits_livres=lines))
+    folder = data(fait_releves_climatiques=[fact(1, id_releve=2**63 - 3)], faits_livres=lines)
+    merged = loads.upsert_facts(spark, folder)
     assert sorted(tuples(merged, "id_releve")) == [(2**63 - 3,), (2**63 - 2,), (2**63 - 1,)]
     with pytest.raises(DataQualityError, match="no room"):
         loads.upsert_facts(spark, data(fait_releves_climatiques=[fact(1, id_releve=2**63 - 2)], faits_livres=lines))
