@@ -38,13 +38,14 @@ def with_shown_dimensions(star: Star, shown: DataFrame) -> Star:
     return star._replace(**{part: shown.select(*names).dropna(subset=names[0]) for part, names in _SHOWN.items()})
 
 
-def facts_showing_changes(star: Star, shown: DataFrame) -> DataFrame | None:
-    """The keys of the facts that refer to a row that differs from ``shown``, as facts; ``None`` if no row does.
-
-    The facts are not opened unless a dimension has changed, and then only their four key columns are read.
-    """
+def changed_ids(star: Star, shown: DataFrame) -> list[DataFrame]:
+    """For each dimension that differs from ``shown``, the key column of its added, removed and changed rows."""
     changed = materialise(differing_rows(shown, shown_dimensions(star)).select(*_KEYS), "changed-ids")
     counts = changed.agg(*(F.count(key).alias(key) for key in _KEYS)).first()
-    keys = star.facts.select(*_KEYS)
-    affected = [lookup_skewed(keys, changed.select(key), key, "left_semi") for key in _KEYS if counts[key]]
-    return conform(materialise(reduce(DataFrame.unionByName, affected), "affected-facts"), FACTS) if affected else None
+    return [changed.select(key) for key in _KEYS if counts[key]]
+
+
+def facts_referring_to(facts: DataFrame, changed: list[DataFrame]) -> DataFrame:
+    """The facts that refer to any of the ``changed_ids``. Only their four keys are read; the other columns are null."""
+    affected = (lookup_skewed(facts.select(*_KEYS), ids, ids.columns, "left_semi") for ids in changed)
+    return conform(materialise(reduce(DataFrame.unionByName, affected), "affected-facts"), FACTS)

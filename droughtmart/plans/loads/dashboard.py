@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from droughtmart.functions.dates import wall_clock
-from droughtmart.operators.changes import facts_showing_changes, shown_dimensions, with_shown_dimensions
+from droughtmart.operators.changes import changed_ids, facts_referring_to, shown_dimensions, with_shown_dimensions
 from droughtmart.operators.dashboard import DASHBOARD_KEY, dashboard, displaced_facts
 from droughtmart.operators.joins import lookup
 from droughtmart.operators.keys import require_unique
@@ -48,17 +48,18 @@ def follow_dimensions(change: Change, changed_facts: DataFrame | None = None, gi
     recomputed, so repeating the update is harmless, and the files of other months are neither read nor written.
     The star is the change's own unless one is ``given``. Returns the partition names of the rebuilt months.
     """
-    star = given or Tables(change.read).star
+    stored = Tables(change.read)
     if not change.has(SHOWN_DIMENSIONS):
-        store_dashboard(change, star)
+        store_dashboard(change, given or stored.star)
         return change.partitions(DASHBOARD)
-    months, shown = set(), change.read(SHOWN_DIMENSIONS)
+    # The folders of all stored facts are listed only if a dimension has changed.
+    star, months, shown = given or stored.dimensions, set(), change.read(SHOWN_DIMENSIONS)
     if changed_facts is not None:
         months |= partitions_touched(DASHBOARD, with_date(changed_facts, star.calendar, "annee", "mois"))
-    if (affected := facts_showing_changes(star, shown)) is not None:
-        now = star._replace(facts=affected)
+    if changed := changed_ids(star, shown):
+        now = star._replace(facts=facts_referring_to((given or stored).facts, changed))
         months |= partitions_touched(DASHBOARD, dashboard(now).union(dashboard(with_shown_dimensions(now, shown))))
-    if months or affected is not None:
+    if months or changed:
         period = star.calendar.where(partition_name(DASHBOARD).isin(months))
         part = given or star._replace(facts=stored_alongside(change, FACTS, period))
         _replace_months(change, months, dashboard(part.during(period)), star)

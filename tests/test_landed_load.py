@@ -100,6 +100,8 @@ def test_a_run_rewrites_only_what_its_records_change_and_keeps_every_id(data, st
     rewritten_by()
     issued = ids()
     assert rewritten_by() == [[], []]
+    loads.refresh_dashboard(store.spark, store.folder.root, store.folder.root)
+    assert rewritten_by()[0] == []
     late_rain = rain_file("b.json", {str(day(70)): 1})
     assert rewritten_by(late_rain) == [["bloc_temps=2", "bloc_temps=3"], ["mois=3", "mois=4"]]
     assert store.current().notes["rows_written"][FACTS.name] == 30
