@@ -4,10 +4,12 @@ import json
 import re
 import sys
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql.streaming.state import GroupState
 
@@ -17,6 +19,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _JSON_PUNCTUATION = re.compile(r"[ \t\r\n]*([\[,\]]?)[ \t\r\n]*")
 _JSON_STRING_OR_BRACKET = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"|[\[\]{}]')
 _ELEMENTS_PER_BATCH = 10_000
+_JSON_CHUNK_BYTES = 2**18
 
 
 def lowest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -168,6 +171,37 @@ def split_arrays(batches: Iterator[pa.RecordBatch], field: str) -> Iterator[pa.R
             yield batch_of(files, rows)
 
 
+def json_outline(text: bytes) -> dict:
+    """What a stretch of JSON that starts at a comma does to quotes and brackets, whatever comes before it.
+
+    It has a number of ``quotes`` and two ``nestings``: for a start outside a string, and inside one. Each gives the
+    ``change`` of depth, the ``lowest`` depth at a comma outside strings, and the ``offset`` of the first such comma.
+    """
+    data = np.frombuffer(text.replace(rb"\\", b"__").replace(rb'\"', b"__"), "S1")
+    offsets = np.flatnonzero(np.isin(data.view(np.uint8), list(b'",[]{}')))
+    marks, nestings = data[offsets], []
+    is_quote, steps = marks == b'"', np.isin(marks, [b"[", b"{"]).astype(int) - np.isin(marks, [b"]", b"}"])
+    after_odd_quotes = np.logical_xor.accumulate(is_quote)
+    for outside in (~after_odd_quotes, after_odd_quotes):
+        depth, commas = np.cumsum(steps * outside), np.flatnonzero(outside & (marks == b","))
+        nestings.append({"change": int(depth[-1]), "lowest": None, "offset": None})
+        if len(commas):
+            comma = commas[depth[commas].argmin()]
+            nestings[-1] |= {"lowest": int(depth[comma]), "offset": int(offsets[comma])}
+    return {"quotes": int(is_quote.sum()), "nestings": nestings}
+
+
+def json_chunks(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Join each block's pieces of ``text``, with a comma before each, into chunks, and add their ``json_outline``."""
+    for pieces in batches:
+        stretch = np.cumsum(pieces["bytes"].to_numpy(), dtype=np.int64) // _JSON_CHUNK_BYTES
+        keys = np.stack([pc.dictionary_encode(pieces["uri"]).indices.to_numpy(), pieces["block"].to_numpy(), stretch])
+        for start, end in pairwise([0, *(np.flatnonzero(np.diff(keys).any(axis=0)) + 1).tolist(), len(pieces)]):
+            text = b",".join([b"", *pieces["text"][start:end].cast(pa.large_binary()).to_pylist()])
+            chunk = {name: pieces[name][start].as_py() for name in ("uri", "block", "place")}
+            yield pa.RecordBatch.from_pylist([chunk | {"bytes": len(text), "text": text} | json_outline(text)], schema)
+
+
 def since_last_zero(days: np.ndarray, values: np.ndarray) -> int:
     """The place of the last day whose value is zero, or of the first day if there is none."""
     return int(np.flatnonzero(values == 0).max(initial=0))

@@ -1,24 +1,24 @@
 """Reading landed feed files, given as one row per file, into typed records.
 
 Each parser returns one row per record, or one row for a file rejected whole. ``motif`` is null on an
-accepted record; on the others it gives the reason, and ``texte`` the text at fault. A CSV file in a
-folder may be of any size and is read by as many tasks as it has blocks. Any other file is one value of at most 2 GB.
+accepted record; on the others it gives the reason, and ``texte`` the text at fault. A file in a folder may be of
+any size and is read by as many tasks as it has blocks. A file given as a table's row is one value of at most 2 GB.
 """
 
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import reduce
 from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from droughtmart import kernels
 from droughtmart.functions.fields import NO_NUMBER, read_date, read_field, read_id, read_time
 from droughtmart.operators.joins import lookup_skewed
 from droughtmart.schemas import BIGINT, LANDED_FILES, NOTIFICATIONS, READINGS, SENSORS, TEXT, Table, columns
 from droughtmart.sizing import spread
 from droughtmart.sources import landing
+from droughtmart.sources.json_arrays import array_elements
 from droughtmart.sources.scratch import materialise
 
 READINGS_HEADER = "timestamp,st_id,temp_c,hum_pct,wind_speed"
@@ -43,7 +43,6 @@ REJECTED_NOTICES = Table("notifications_recues_rejetees", _REJECTED)
 # A bigint field takes only an unquoted integer.
 _NOTICE = columns(date=TEXT, station_code=BIGINT, **NOTIFICATIONS.types(*_NOTICE_TEXTS))
 _FILE = LANDED_FILES.types("nom_fichier", "recu_le")
-_ELEMENTS = columns(**_FILE, numero=BIGINT, texte=TEXT, digits=TEXT)
 
 
 def named(files: DataFrame, *endings: str) -> DataFrame:
@@ -95,7 +94,8 @@ def parse_readings_files(files: DataFrame) -> DataFrame:
     a full CSV parser would, and an unclosed quote cannot swallow the lines after it.
     """
     files, line, fields = named(files, ".csv"), F.col("texte"), F.col("fields")
-    lines = _lines_in_folder(files, paths) if (paths := landing.paths_of(files)) else _lines_of_values(files)
+    paths = landing.paths_of(files)
+    lines = _lines_in_folder(files, paths) if paths else _lines_of_values(landing.only(files))
     names = READINGS_HEADER.split(",")
     raw = {name: F.col(f"_raw_{name}") for name in names}
     records = (
@@ -134,8 +134,7 @@ def parse_notification_files(files: DataFrame) -> DataFrame:
     record cannot spoil its neighbours, and nothing depends on the size of the file. Spark's reader would take the
     rain through a double or from a quoted text, so that is rounded from its digits as they were sent.
     """
-    split, notice = partial(kernels.split_arrays, field="precip_mm"), F.col("notice")
-    elements = landing.only(named(files, ".json")).select(*_FILE, "contenu").mapInArrow(split, _ELEMENTS)
+    elements, notice = array_elements(named(files, ".json"), "precip_mm"), F.col("notice")
     records = (
         spread(elements, "nom_fichier", "numero")
         .withColumn("notice", F.from_json("texte", _NOTICE))

@@ -22,32 +22,47 @@ def read_whole_files(spark: SparkSession, *paths: str) -> DataFrame:
     )
 
 
+def are_in_folder(files: DataFrame) -> bool:
+    """Whether the rows stand for files in a folder, rather than holding their contents as stored values."""
+    return "file" in files.columns
+
+
 def paths_of(files: DataFrame) -> list[str]:
     """The paths that select just these files, if they lie in a folder. Spark's driver lists that folder anyway."""
-    if "file" not in files.columns:
+    if not are_in_folder(files):
         return []
     return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in files.select("file.path").collect()]
 
 
 def only(files: DataFrame) -> DataFrame:
     """The same rows from a scan that opens no other file, as a join or filter on a whole folder would."""
-    paths = paths_of(files)
-    return read_whole_files(files.sparkSession, *paths) if paths else files
+    if not are_in_folder(files):
+        return files
+    return read_whole_files(files.sparkSession, *paths) if (paths := paths_of(files)) else files.limit(0)
 
 
-def read_lines(files: DataFrame, paths: list[str]) -> DataFrame:
-    """Each line of the files at ``paths`` as ``texte``, with its ``numero`` from 1 and the offset of its ``block``.
+def read_pieces(spark: SparkSession, paths: list[str], separator: str) -> DataFrame:
+    """The ``text`` between one-byte separators, with its file's ``uri`` and its ``bytes``, a separator included.
 
-    Lines end in LF or CRLF, and a byte-order mark is dropped. Spark splits a file of any size into blocks, each read
-    by its own task. A line's number follows from its place in its block and the lines of the blocks before.
+    Spark splits a file of any size into blocks, each read by its own task. The offset of a piece's ``block`` and then
+    its ``place`` give the order within a file. A byte-order mark is dropped.
     """
-    scan = files.sparkSession.read.text(paths, lineSep="\n").select(
+    return spark.read.text(paths, lineSep=separator).select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"),
         (F.octet_length("value") + 1).alias("bytes"),
-        F.make_valid_utf8("value").alias("line"),
+        F.make_valid_utf8("value").alias("text"),
     )
+
+
+def read_lines(files: DataFrame, paths: list[str]) -> DataFrame:
+    """Each line of the files at ``paths`` as ``texte``, with its ``numero`` from 1 and the offset of its ``block``.
+
+    Lines end in LF or CRLF, and a byte-order mark is dropped. A line's number follows from its place in its block and
+    the lines of the blocks before.
+    """
+    scan = read_pieces(files.sparkSession, paths, "\n")
     lines, in_file, count = materialise(scan, "lines"), Window.partitionBy("uri"), F.col("count")
     blocks = (
         lines.groupBy("uri", "block")
@@ -58,7 +73,7 @@ def read_lines(files: DataFrame, paths: list[str]) -> DataFrame:
         .withColumn("cut_off", F.when(F.col("unread").isin(-1, _BYTE_ORDER_MARK_BYTES - 1), F.sum(count).over(in_file)))
         .select("uri", "block", "nom_fichier", "recu_le", "shift", "cut_off")
     )
-    line, number = F.col("line"), F.col("place") + F.col("shift")
+    line, number = F.col("text"), F.col("place") + F.col("shift")
     # A carriage return belongs to the line's end only if a line feed follows it.
     is_crlf = line.endswith("\r") & ~number.eqNullSafe(F.col("cut_off"))
     text = F.when(is_crlf, F.left(line, F.length(line) - 1)).otherwise(line)

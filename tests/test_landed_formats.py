@@ -2,6 +2,7 @@
 
 import json
 import os
+import random
 from contextlib import suppress
 
 import hypothesis
@@ -69,6 +70,36 @@ def test_records_get_the_same_verdicts_and_digits_in_a_small_and_a_140_mb_file(s
     assert large == small + [(None, 0, None)] * 140
 
 
+def test_several_tasks_read_one_json_file_with_the_results_of_reading_it_whole(spark, tmp_path, settings):
+    draw = random.Random(0)
+
+    def message() -> str:
+        return json.dumps("".join(draw.choices([*',,"\\[]{}é\n', '"},{"'], k=draw.choice([3, 60]))), ensure_ascii=False)
+
+    records = [record(f"{n}.005", alert_msg=message(), more=f"[[1, {message()}], {{}}]") for n in range(120)]
+    items, few = " ,\n".join([*records, "1", '","', "[0,0]", *records]), ",".join(records[:40])
+    blank = " " * 5_000
+    sound = {"relevés [1].json": f"\n [{items}]\n", "empty.json": f"[{blank}]", "small.json": f"[{records[0]}]"}
+    flawed = [f"[{few},]", f"[,{few}]", f"[{few}],", f"[{few}],[{few}]", f"[{few},,{few}]", f"[{few},x,{few}]"]
+    flawed += [f"[{few}", f'["{few}]', f'{{"all": [{few}]}}', f"\N{BOM}[{few}]", f"[{few}}}", f"[{blank},{blank}]"]
+    contents = sound | {f"flawed {number}.json": text for number, text in enumerate(flawed)}
+    shown = ("nom_fichier", "numero", "motif", "precip_mm", "alert_msg")
+    whole = tuples(landed.parse_notification_files(as_values(spark, contents)), *shown)
+    blocks = {"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.openCostInBytes": "1"}
+    settings(blocks | {"spark.sql.execution.arrow.maxRecordsPerBatch": "17"})
+    files = in_folder(spark, tmp_path, contents)
+    assert files.where("file.length > 4096").count() == len(contents) - 1
+    assert sorted(tuples(landed.parse_notification_files(files), *shown)) == sorted(whole)
+    assert len(whole) == 244 + len(flawed) and [row[2] for row in whole].count("not a JSON array") == len(flawed)
+
+
+def test_a_feed_without_files_opens_none_of_the_other_feed(spark, tmp_path):
+    in_folder(spark, tmp_path, {"huge.txt": ""})
+    os.truncate(tmp_path / LANDED_FILES.name / "huge.txt", 3 * 2**30)
+    files = in_folder(spark, tmp_path, {})
+    assert landed.parse_readings_files(files).collect() == landed.parse_notification_files(files).collect() == []
+
+
 def test_several_tasks_read_one_csv_file_with_the_results_of_reading_it_whole(spark, tmp_path, settings):
     lines = (f"2025-01-01 10:00:00,{number},2.5,,{'é' if number % 97 == 0 else 4}" for number in range(3000))
     header, good = landed.READINGS_HEADER, "2025-01-01 10:00:00,1,2,3,4"
