@@ -67,6 +67,13 @@ def lookup_skewed(rows: DataFrame, dimension: DataFrame, on: str | list[str], ho
     return rows.join(F.broadcast(dimension), on, how) if _is_small(dimension) else join_skewed(rows, dimension, on, how)
 
 
+def lookup_costly(rows: DataFrame, dimension: DataFrame, on: str, count: int | None = None) -> DataFrame:
+    """``lookup_skewed`` for rows that are costly to compute. Salting reads them twice, so they are then stored."""
+    if _is_small(dimension, count):
+        return rows.join(F.broadcast(dimension), on)
+    return join_skewed(materialise(rows, "rows-to-salt"), dimension, on)
+
+
 def mark_known(rows: DataFrame, dimension: DataFrame, key: str, flag: str, skewed: bool = False) -> DataFrame:
     """Add the never-null column ``flag``: whether the dimension, unique by ``key``, has the row's key.
 

@@ -3,13 +3,14 @@
 The candidates are put in nested grids, each splitting the cells of the one before 4 by 4. Every site
 walks down the grids and keeps only the cells that can still hold one of its neighbours. That is a few
 cells per level, whether the site lies in a dense cluster, beside one, or alone in the desert.
+A cell that a large part of all sites must look into is salted, so that many tasks share those sites.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from droughtmart.functions.geo import great_circle_km, position_km
-from droughtmart.operators.joins import lookup, lookup_skewed
+from droughtmart.operators.joins import lookup_costly, lookup_skewed
 from droughtmart.sources.scratch import materialise
 
 _AXES = ("x", "y", "z")
@@ -94,7 +95,7 @@ def _walk(sites: DataFrame, cells: DataFrame, grids: dict[int, int], wanted: int
     frontier = _within_reach(start.select("*", F.inline("cells")), wanted)
     for grid, size in list(grids.items())[1:]:
         children = cells.where(F.col("grid") == grid).withColumn("cell", _cell("child", grid + _BITS_PER_LEVEL))
-        frontier = _within_reach(lookup(frontier, children, "cell", count=size), wanted)
+        frontier = _within_reach(lookup_costly(frontier, children, "cell", count=size), wanted)
     return frontier
 
 
@@ -119,7 +120,7 @@ def nearest_stations(stations: DataFrame, count: int = 3) -> DataFrame:
     members = candidates.select("id_voisin", "their_site", _cell("their_site", min(grids)).alias("cell"))
     ranking = Window.partitionBy("site").orderBy(F.floor(F.col("distance_km") * 1000 + 0.5), "id_voisin")
     nearest_to_site = (
-        lookup(_walk(sites, cells, grids, wanted), members, "cell")
+        lookup_costly(_walk(sites, cells, grids, wanted), members, "cell")
         .select("site", "id_voisin", _distance_km().alias("distance_km"))
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= wanted)

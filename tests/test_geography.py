@@ -8,6 +8,7 @@ from itertools import product
 
 import pytest
 
+from droughtmart.operators import joins
 from droughtmart.operators.events import connected_components
 from droughtmart.plans import indicators, stations
 from droughtmart.plans.catalogue import expected_sql
@@ -40,6 +41,23 @@ def test_neighbours_are_exact_among_clusters_twins_poles_and_the_date_line(spark
     assert_same_rows(stations.nearest_stations(spark, folder), run_sql(expected_sql(stations.nearest_stations), folder))
 
 
+def test_a_cell_that_most_sites_look_into_is_shared_between_tasks(spark, tmp_path, monkeypatch):
+    def measured_join(left, right, on, how="inner"):
+        if "cell" in on:
+            sizes = [size for *_, size in tuples(left.groupBy(on).count())]
+            largest_shares.append(max(sizes) / sum(sizes))
+        return join_large(left, right, on, how)
+
+    largest_shares, join_large = [], joins.join_large
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    monkeypatch.setattr(joins, "join_large", measured_join)
+    retired = [station(n, latitude=25 + n % 40 / 8, longitude=-12 + n // 40 / 8, actif=False) for n in range(2_000)]
+    town = [station(-n, latitude=31, longitude=-8) for n in range(1, 6)]
+    folder = write_tables(tmp_path, {"dim_station": retired + town})
+    assert_same_rows(stations.nearest_stations(spark, folder), run_sql(expected_sql(stations.nearest_stations), folder))
+    assert max(largest_shares) < 0.6
+
+
 def test_a_station_gets_fewer_neighbours_only_when_there_are_no_more(spark, tmp_path):
     rows = [station(1, latitude=0, longitude=0), station(2, latitude=0, longitude=180, actif=False)]
     found = stations.nearest_stations(spark, write_tables(tmp_path, {"dim_station": rows}))
