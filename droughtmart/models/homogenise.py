@@ -3,7 +3,8 @@
 Within a zone, a day's maximum is modelled as a station effect plus a date effect. Eliminating the
 station effects leaves one equation per zone and date. Their matrix is never built: conjugate gradients
 only need its product with a vector, which is one pass over the stations, spread over any number of tasks.
-The solver and each task hold a few numbers per zone and date, however many stations there are.
+The solver and each task hold a few numbers per zone and date, however many stations there are. Zones do not
+affect one another, so they are solved in batches, which bounds those numbers however many zones there are.
 
 A pass carries information across one station, so a long chain of barely overlapping stations would take a pass for
 each. If the first passes do not suffice, the solve is therefore preconditioned by a spanning forest of the dates, on
@@ -11,7 +12,7 @@ which the equations are solved exactly.
 """
 
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -26,6 +27,9 @@ from droughtmart.operators.star import with_station
 from droughtmart.rules import in_range
 from droughtmart.sources.scratch import materialise
 
+# A batch of zones has this many dates at most, beside those of its last zone, which the calendar bounds.
+DATES_AT_ONCE = 500_000
+
 # The solve ends when no date's mean residual is above this, in degrees.
 _TOLERANCE = 1e-10
 # Stations that mostly overlap need fewer passes than this, and are spared the making of the forest.
@@ -131,7 +135,28 @@ def _date_effects(series: DataFrame, reporters: np.ndarray) -> np.ndarray:
     return centred(effects + correction)
 
 
-def adjusted_means(days: DataFrame, stations: DataFrame) -> DataFrame:
+def _batches(numbered: DataFrame, dates_at_once: int) -> list[tuple[int, int]]:
+    """The first and last numbered date of each batch of whole zones. Without dates there is one empty batch."""
+    zones = numbered.groupBy("key.zone_geo").agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    batches = zones.groupBy(F.floor(F.col("first") / dates_at_once)).agg(F.min("first"), F.max("last")).collect()
+    return [(first, last) for _, first, last in batches] or [(0, -1)]
+
+
+def _adjust_batch(series: DataFrame, numbered: DataFrame, first: int, last: int) -> DataFrame:
+    """The means of the stations whose dates are numbered from ``first`` to ``last``."""
+    dates = numbered.where(F.col("date").between(first, last)).select("date", "count")
+    series = series.where(F.col("dates")[0].between(first, last))
+    series = series.withColumn("dates", F.transform("dates", lambda date: date - first))
+    effects = _date_effects(series, dates.toArrow().sort_by("date")["count"].to_numpy())
+    return series.select(
+        "id_station",
+        F.size("dates").cast("bigint").alias("nb_jours"),
+        "moyenne_brute",
+        (F.col("moyenne_brute") - F.pandas_udf(kernels.mean_of(effects), "double")("dates")).alias("moyenne_ajustee"),
+    )
+
+
+def adjusted_means(days: DataFrame, stations: DataFrame, dates_at_once: int = DATES_AT_ONCE) -> DataFrame:
     """Each known station's raw mean maximum, and the mean it would have over all the dates of its group.
 
     A group is the stations of a zone that shared dates link, directly or through others. Stations that
@@ -148,11 +173,6 @@ def adjusted_means(days: DataFrame, stations: DataFrame) -> DataFrame:
         .selectExpr("id_station", "moyenne_brute", "history.date AS dates", "history.temperature_max AS maxima")
         .transform(materialise, "station-series")
     )
-    reporters = numbered.select("date", "count").toArrow().sort_by("date")["count"].to_numpy()
-    effects = _date_effects(series, reporters)
-    return series.select(
-        "id_station",
-        F.size("dates").cast("bigint").alias("nb_jours"),
-        "moyenne_brute",
-        (F.col("moyenne_brute") - F.pandas_udf(kernels.mean_of(effects), "double")("dates")).alias("moyenne_ajustee"),
-    )
+    *earlier, last = _batches(numbered, dates_at_once)
+    solved = [materialise(_adjust_batch(series, numbered, *batch), "adjusted-means") for batch in earlier]
+    return reduce(DataFrame.union, solved, _adjust_batch(series, numbered, *last))

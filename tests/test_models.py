@@ -147,6 +147,19 @@ def test_adjusted_means_follow_long_chains_and_separate_groups_across_many_batch
     np.testing.assert_allclose(found.moyenne_ajustee[[50, 51, 60]], found.moyenne_brute[[50, 51, 60]])
 
 
+def test_zones_are_solved_in_batches_of_bounded_size_with_the_same_means(spark, monkeypatch):
+    sizes, by_date = set(), homogenise._by_date
+    monkeypatch.setattr(homogenise, "_by_date", lambda totals, size: sizes.add(size) or by_date(totals, size))
+    draw = random.Random(2)
+    rows = [(n, when, f"Zone {n // 2}", draw.randrange(400) / 10) for n in range(10) for when in (1, 2 + n % 2)]
+    kept = pd.DataFrame(rows, columns=["id_station", "day", "zone_geo", "value"])
+    days = days_of(spark, [fact(when, n, temperature_max=value) for n, when, _, value in rows])
+    stations = frame(spark, STATIONS, [station(n, zone_geo=f"Zone {n // 2}") for n in range(10)])
+    found = homogenise.adjusted_means(days, stations, dates_at_once=8).toPandas().set_index("id_station")
+    assert found.moyenne_ajustee.to_dict() == pytest.approx(adjusted_by_brute_force(kept), rel=1e-8)
+    assert len(found) == 10 and sizes == {9, 6}
+
+
 def test_a_chain_of_two_thousand_stations_is_solved_in_a_few_dozen_passes(spark, monkeypatch):
     passes, by_date = [], homogenise._by_date
     monkeypatch.setattr(homogenise, "_by_date", lambda *arguments: passes.append(1) or by_date(*arguments))
