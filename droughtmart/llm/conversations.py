@@ -1,14 +1,18 @@
 """The trie of conversation prefixes: which openings are shared, and how much text sharing them would save.
 
-A turn's id is a 128-bit digest of its role and text, and a conversation's *path* is its turn ids as big-endian
-bytes, one after the other. Equal paths are counted first. The distinct ones are cut into ranges of bounded size, so
-an opening that most conversations share is spread over many tasks like any other. Each range becomes an adaptive
-radix tree, of which only the depths between two turns are nodes of the trie. A node that several ranges have lies on
-the first or last path of each, and Spark adds up its parts.
+Conversations become paths of turn ids (see ``turn_paths``), and equal paths are counted first. The distinct ones are
+cut into ranges of bounded size, so an opening that most conversations share is spread over many tasks like any other.
+Each range becomes an adaptive radix tree, of which only the depths between two turns are nodes of the trie. A node that
+several ranges have lies on the first or last path of each, and Spark adds up its parts.
+
+The later segments of long conversations make a small trie under each anchor. These are summed up first, all at once,
+and each sum then stands for everything below the node at which the segment before it ends.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +23,15 @@ from pyspark.sql import functions as F
 from droughtmart.llm.arrays import bounds_of
 from droughtmart.llm.frames import stored
 from droughtmart.llm.radix import RadixTree, shared_length
-from droughtmart.llm.texts import count_words, per_text
-from droughtmart.operators.joins import lookup_skewed
+from droughtmart.llm.turn_paths import SEGMENT_TURNS, TURN_ID_BYTES, digest, turn_paths
+from droughtmart.operators.joins import join_large, lookup_skewed
 
-TURN_ID_BYTES = 16
 RANGE_TURNS = 250_000
 
-_IDENTITY = ["node_id", "parent_id", "depth", "turn_id", "n_words"]
-_TOTALS = ["n_convs", "n_children", "n_leaves", "saved_tokens"]
+# One task sorts about this many turns, which it may spill.
+_PARTITION_TURNS = 2_000_000
+# The totals over a subtree. On a path they are those of what lies below its end; a last segment ends in one leaf.
+_BELOW = ("n_leaves", "saved_tokens")
 _PARTS = (
     "node_id binary, parent_id binary, depth bigint, turn_id binary, n_words bigint, conv_id bigint, "
     "parent_conv_id bigint, n_convs bigint, n_children bigint, n_leaves bigint, saved_tokens bigint, "
@@ -48,83 +53,59 @@ class PrefixTrie:
     endings: DataFrame
 
 
-def _digest(value: Column) -> Column:
-    return F.unhex(F.substring(F.sha2(value, 256), 1, 2 * TURN_ID_BYTES))
-
-
-def turn_id(role: Column, text: Column) -> Column:
-    """The id under which the trie knows a turn. A null role or text counts as empty."""
-    role, text = (F.coalesce(part, F.lit("")) for part in (role, text))
-    return _digest(F.concat_ws(":", F.length(role), role, text))
+def _turn_nodes(tree: RadixTree, next_ids: list[bytes | None]) -> tuple[np.ndarray, list[bytes], list[bytes | None]]:
+    """The tree's prefixes of an anchor and whole turns, parents first, with their node ids and their last turns' ids.
 
-
-def _paths(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
-    """Each conversation's ``path`` and its turns' ``words``. A text is shuffled only where it has to break a tie."""
-    conv_id = F.col("conv_id").cast("bigint")
-    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    turns = turns.select(conv_id, "turn", role, text).dropna(subset="conv_id")
-    tied = turns.groupBy("conv_id", "turn").count().where("count > 1").selectExpr("conv_id", "true AS tied").distinct()
-    step = F.struct(
-        "turn",
-        F.when(F.col("tied"), F.struct("role", "text")),
-        turn_id(F.col("role"), F.col("text")).alias("id"),
-        per_text(count_words, "bigint")("text").alias("words"),
-    )
-    steps = lookup_skewed(turns, stored(tied, "tied-turns"), "conv_id", "left").select("conv_id", step.alias("step"))
-    if conversations is not None:
-        steps = steps.unionByName(conversations.select(conv_id).dropna(), allowMissingColumns=True)
-    path = F.unhex(F.array_join(F.transform("steps.id", lambda one: F.hex(one)), ""))
-    in_order = steps.groupBy("conv_id").agg(F.sort_array(F.collect_list("step")).alias("steps"))
-    return stored(in_order.select("conv_id", path.alias("path"), "steps.words"), "paths")
-
-
-def _turn_nodes(tree: RadixTree) -> tuple[np.ndarray, list[bytes], list[bytes | None]]:
-    """The tree's prefixes of whole turns, parents first, with their node ids and the ids of their last turns.
-
-    The array's rows are each node's depth, its parent, the end of its subtree, a path that opens with it, and the
-    path that ends there or -1.
+    The array's rows are each node's turns after its anchor, its parent, the end of its subtree, a path that opens with
+    it, and the path that ends there or -1. An anchor is its own id, and that of the node where the segment before ends.
     """
     nodes, node_ids, turn_ids, ancestors = [], [], [], []
     for above, reached in tree.walk():
-        for depth in range(above // TURN_ID_BYTES + 1, reached.depth // TURN_ID_BYTES + 1):
-            while len(ancestors) > depth:
+        for level in range(max(above, 0) // TURN_ID_BYTES, reached.depth // TURN_ID_BYTES):
+            while len(ancestors) > level:
                 nodes[ancestors.pop()][2] = len(nodes)
-            parent, end = ancestors[-1] if depth else 0, depth * TURN_ID_BYTES
-            turn_ids.append(tree.keys[reached.witness][end - TURN_ID_BYTES : end] if depth else None)
-            node_ids.append(xxhash.xxh3_128_digest(node_ids[parent] + turn_ids[-1] if depth else b""))
+            parent = ancestors[-1] if level else len(nodes)
+            last = tree.keys[reached.witness][level * TURN_ID_BYTES : (level + 1) * TURN_ID_BYTES]
+            turn_ids.append(last if level else None)
+            node_ids.append(xxhash.xxh3_128_digest(node_ids[parent] + last) if level else last)
             ancestors.append(len(nodes))
-            nodes.append([depth, parent, 0, reached.witness, -1])
+            nodes.append([level, parent, 0, reached.witness, -1])
         if reached.ending is not None:
-            nodes[-1][4] = reached.ending
+            nodes[-1][4], node_ids[-1] = reached.ending, next_ids[reached.ending] or node_ids[-1]
     for node in ancestors:
         nodes[node][2] = len(nodes)
     return np.array(nodes).T, node_ids, turn_ids
 
 
 def _shared_turns(path: bytes, neighbour: pa.Scalar) -> int:
-    """The depth down to which a neighbouring range has the same nodes; -1 without a neighbour."""
-    return shared_length(path, neighbour.as_py()) // TURN_ID_BYTES if neighbour.is_valid else -1
+    """The turns after the anchor down to which a neighbouring range has the same nodes; -1 if it has none."""
+    return shared_length(path, neighbour.as_py() or b"") // TURN_ID_BYTES - 1
 
 
 def _range_nodes(paths: pa.Table, neighbours: pa.Table) -> pa.Table:
     """One range's part of every node on its paths. A node counts as a node only in the first range that has it."""
     tree = RadixTree(paths["path"].to_pylist())
-    (depth, parent, subtree_end, witness, ending), node_ids, turn_ids = _turn_nodes(tree)
-    node, is_root, ends_here = np.arange(len(depth)), depth == 0, ending >= 0
-    is_own = (node > depth) | (depth > _shared_turns(min(tree.keys), neighbours["before"][0]))
-    goes_on = (subtree_end == len(node)) & (depth <= _shared_turns(max(tree.keys), neighbours["after"][0]))
+    (level, parent, subtree_end, witness, ending), node_ids, turn_ids = _turn_nodes(tree, paths["next_id"].to_pylist())
+    node, is_anchor, ends_here = np.arange(len(level)), level == 0, ending >= 0
+    depth = paths["start"].to_numpy()[witness] + level
+    is_own = (node > level) | (level > _shared_turns(min(tree.keys), neighbours["before"][0]))
+    goes_on = (subtree_end == len(node)) & (level <= _shared_turns(max(tree.keys), neighbours["after"][0]))
+    is_joint = (is_anchor & (depth > 0)) | (ends_here & paths["next_id"].is_valid().to_numpy()[ending])
+
+    def of_ending(name: str) -> np.ndarray:
+        return paths[name].to_numpy()[ending] * ends_here
 
     def over_subtrees(values: np.ndarray) -> np.ndarray:
         before = bounds_of(values)
         return before[subtree_end] - before[:-1]
 
     words = paths["words"].combine_chunks()
-    n_words = np.append(0, words.flatten().to_numpy())[words.offsets.to_numpy()[witness] + depth] * ~is_root
-    n_convs = over_subtrees(paths["n_convs"].to_numpy()[ending] * ends_here)
+    n_words = np.append(0, words.flatten().to_numpy())[words.offsets.to_numpy()[witness] + level] * ~is_anchor
+    n_convs = over_subtrees(of_ending("n_convs"))
     smallest = paths["conv_id"].to_numpy()[np.where(ends_here, ending, witness)].tolist()
     for child, above in zip(node[::-1].tolist(), parent[::-1].tolist(), strict=True):
         smallest[above] = min(smallest[above], smallest[child])
-    node_ids, smallest, parents = pa.array(node_ids), pa.array(smallest), pa.array(parent, mask=is_root)
+    node_ids, smallest, parents = pa.array(node_ids), pa.array(smallest), pa.array(parent, mask=is_anchor)
     return pa.table(
         {
             "node_id": node_ids,
@@ -135,48 +116,127 @@ def _range_nodes(paths: pa.Table, neighbours: pa.Table) -> pa.Table:
             "conv_id": smallest,
             "parent_conv_id": smallest.take(parents),
             "n_convs": n_convs,
-            "n_children": np.bincount(parent[is_own & ~is_root], minlength=len(node)),
-            "n_leaves": over_subtrees((subtree_end == node + 1) & ~goes_on),
-            "saved_tokens": over_subtrees((n_convs - is_own) * n_words),
+            "n_children": np.bincount(parent[is_own & ~is_anchor], minlength=len(node)),
+            "n_leaves": over_subtrees(of_ending("n_leaves") * ((subtree_end == node + 1) & ~goes_on)),
+            "saved_tokens": over_subtrees((n_convs - is_own) * n_words + of_ending("saved_tokens")),
             "path_id": paths["path_id"].take(pa.array(ending, mask=~ends_here)),
-            "is_split": ~is_own | goes_on,
+            "is_split": ~is_own | goes_on | is_joint,
         }
     )
 
 
-def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, range_turns: int = RANGE_TURNS) -> PrefixTrie:
-    """Build the trie of the rows of ``conv_id``, ``turn``, ``role`` and ``text``. A task holds about ``range_turns``.
+def _path_id() -> Column:
+    return F.when(F.col("next_id").isNull(), digest(F.col("path"))).alias("path_id")
 
-    ``conversations`` may list further values of ``conv_id``; those without turns are members of the root alone.
 
-    Turns are ordered by ``turn``, null first, and ties by role and then text. A null role or text is empty, and a
-    repeated row is a further turn. Rows with a null id take no part, and other columns are ignored. Texts of any
-    length count whole, and a conversation takes 24 bytes a turn. Without conversations there is not even a root.
+def _ranges(kinds: list[DataFrame], range_turns: int) -> DataFrame:
+    """The distinct paths, in ranges of ``range_turns`` turns and one path at most.
+
+    Spark balances its partitions by rows, so each of the ``kinds`` of path, which must share no anchor, is dealt out
+    by its own size. Each sorted partition is then cut into ranges by a running count of its turns.
     """
-    paths = _paths(turns, conversations)
-    all_turns = paths.agg(F.sum(F.size("words"))).first()[0] or 0
-    count = max(math.ceil(all_turns / range_turns), turns.sparkSession.sparkContext.defaultParallelism)
-    path_id = _digest(F.col("path")).alias("path_id")
-    distinct = paths.groupBy("path", "words").agg(F.count("*").alias("n_convs"), F.min("conv_id").alias("conv_id"))
-    ranged = distinct.repartitionByRange(count, "path").select("*", path_id, F.spark_partition_id().alias("range"))
-    ranges, in_order = stored(ranged, "path-ranges"), Window.orderBy("range")
+
+    def number_in_partition(lengths: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        so_far = 0
+        for some in lengths:
+            before = so_far + bounds_of(some.to_numpy())
+            so_far = before[-1]
+            yield pa.array(before[:-1] // range_turns, pa.int64())
+
+    # The numbers depend on the order of the rows; marking them so keeps Spark from dropping the sort below.
+    number = F.arrow_udf(number_in_partition, "bigint").asNondeterministic()
+
+    def ranged(kind: int, paths: DataFrame) -> DataFrame:
+        all_turns = paths.agg(F.sum(F.size("words") + 1)).first()[0] or 0
+        count = max(math.ceil(all_turns / _PARTITION_TURNS), paths.sparkSession.sparkContext.defaultParallelism)
+        partition = F.lit(kind << 60) + F.shiftleft(F.spark_partition_id().cast("bigint"), 28)
+        return (
+            paths.groupBy("path", "words", "start", "next_id", *_BELOW)
+            .agg(F.count("*").alias("n_convs"), F.min("conv_id").alias("conv_id"))
+            .repartitionByRange(count, "path")
+            .sortWithinPartitions("path")
+            .withColumn("range", number(F.size("words")))
+            .withColumns({"range": partition + F.col("range"), "path_id": _path_id()})
+            .transform(stored, "path-ranges")
+        )
+
+    return reduce(DataFrame.unionByName, (ranged(kind, paths) for kind, paths in enumerate(kinds)))
+
+
+def _node_parts(kinds: list[DataFrame], range_turns: int) -> DataFrame:
+    ranges, in_order = _ranges(kinds, range_turns), Window.orderBy("range")
     neighbours = (
         ranges.groupBy("range")
         .agg(F.min("path").alias("first"), F.max("path").alias("last"))
         .select("range", F.lag("last").over(in_order).alias("before"), F.lead("first").over(in_order).alias("after"))
     )
     met = ranges.groupBy("range").cogroup(stored(neighbours, "range-ends").groupBy("range"))
-    parts = stored(met.applyInArrow(_range_nodes, _PARTS), "trie-parts")
-    merged = (
-        parts.where("is_split")
-        .groupBy(*_IDENTITY)
-        .agg(*(F.min(name).alias(name) for name in ("conv_id", "path_id")), *(F.sum(n).alias(n) for n in _TOTALS))
-        .transform(stored, "split-nodes")
+    return met.applyInArrow(_range_nodes, _PARTS)
+
+
+def _with_nothing_below(paths: DataFrame) -> DataFrame:
+    ends = F.col("next_id").isNull()
+    return paths.withColumns({"n_leaves": ends.cast("bigint"), "saved_tokens": F.lit(0).cast("bigint")})
+
+
+def _with_totals_below(paths: DataFrame, range_turns: int) -> DataFrame:
+    """Give each full segment the totals of all that lies below its end, in a fixed number of steps.
+
+    The small trie under an anchor is booked to its smallest member. Below a node lie just the small tries that are
+    booked to its members from there on.
+    """
+    later, sums = paths.where("start > 0"), [F.sum(name).alias(name) for name in _BELOW]
+    anchors = _node_parts([_with_nothing_below(later)], range_turns).where("parent_id IS NULL")
+    booked = anchors.groupBy("node_id", F.col("depth").alias("start")).agg(F.min("conv_id").alias("conv_id"), *sums)
+    members = later.select("conv_id", "start", F.substring("path", 1, TURN_ID_BYTES).alias("next_id"))
+    from_the_end = Window.partitionBy("conv_id").orderBy(F.desc("start"))
+    below = (
+        join_large(members, booked, ["conv_id", "start"], "left")
+        .withColumns({name: F.sum(name).over(from_the_end) for name in _BELOW})
+        .groupBy("next_id")
+        .agg(*sums)
     )
-    whole = parts.where("NOT is_split").drop("is_split").unionByName(merged, allowMissingColumns=True)
+    return lookup_skewed(paths, stored(below, "below"), "next_id", "left").fillna({"n_leaves": 1, "saved_tokens": 0})
+
+
+def _merged(parts: DataFrame) -> DataFrame:
+    """The nodes that several ranges or two segments have. The earlier segment knows the members and the totals."""
+    knows_totals = F.col("parent_id").isNotNull() | (F.col("depth") == 0)
+    return parts.groupBy("node_id", "depth").agg(
+        *(F.min(name).alias(name) for name in ("parent_id", "turn_id", "conv_id", "parent_conv_id", "path_id")),
+        *(F.sum(F.when(knows_totals, F.col(name))).alias(name) for name in ("n_convs", *_BELOW)),
+        F.max("n_words").alias("n_words"),
+        F.sum("n_children").alias("n_children"),
+    )
+
+
+def prefix_trie(
+    turns: DataFrame,
+    conversations: DataFrame | None = None,
+    range_turns: int = RANGE_TURNS,
+    segment_turns: int = SEGMENT_TURNS,
+) -> PrefixTrie:
+    """Build the trie of the rows of ``conv_id``, ``turn``, ``role`` and ``text``. A task holds about ``range_turns``.
+
+    ``conversations`` may list further values of ``conv_id``; those without turns are members of the root alone.
+    A conversation may have any number of turns, as it is handled ``segment_turns`` at a time. That number changes
+    the ids of the nodes from that depth on, and nothing else.
+
+    Turns are ordered by ``turn``, null first, and ties by role and then text. A null role or text is empty, and a
+    repeated row is a further turn. Rows with a null id take no part, and other columns are ignored. Texts of any
+    length count whole. Without conversations there is not even a root.
+    """
+    paths, cut = turn_paths(turns, conversations, segment_turns)
+    kinds = [paths := _with_nothing_below(paths)]
+    if cut is not None:
+        paths = paths.unionByName(_with_totals_below(cut, range_turns))
+        kinds = [paths.where("start = 0"), paths.where("start > 0")]
+    parts = stored(_node_parts(kinds, range_turns), "trie-parts")
+    merged = stored(_merged(parts.where("is_split")), "split-nodes")
+    whole = parts.where("NOT is_split").drop("is_split").unionByName(merged)
     nodes = (
         lookup_skewed(whole, merged.selectExpr("node_id AS parent_id", "conv_id AS overall"), "parent_id", "left")
         .withColumn("parent_conv_id", F.coalesce("overall", "parent_conv_id"))
         .select(*whole.columns)
     )
-    return PrefixTrie(nodes, paths.select("conv_id", path_id))
+    return PrefixTrie(nodes, paths.where("next_id IS NULL").select("conv_id", _path_id()))

@@ -21,7 +21,8 @@ WITHOUT_WORDS = (None, "", " \t\r\n\x0b\x0c ")
 _CLASHING = (
     "row plan group shuffle source_key spans text_hash key node root label bucket shard block floor norm order place "
     "count size score rank threshold rejected kept copies rate target n_words secrets lang_pred features piece "
-    "runs start length period path path_id step steps tied words depth range host page blocks slot verdict"
+    "runs start length period path path_id step steps tied words depth range host page blocks slot verdict lot change "
+    "number owed segment anchor"
 ).split()
 
 

@@ -4,15 +4,17 @@ import hashlib
 import random
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from droughtmart.llm import conversations, jobs
-from droughtmart.llm.conversations import prefix_trie, turn_id
+from droughtmart.llm import conversations, jobs, turn_paths
+from droughtmart.llm.conversations import prefix_trie
 from droughtmart.llm.frames import stored
 from droughtmart.llm.radix import RadixTree
+from droughtmart.llm.turn_paths import turn_id
 from tests.llm.corpus import with_clashing_columns, words_of
 from tests.support import tuples
 
@@ -105,3 +107,38 @@ def test_an_opening_that_all_conversations_share_is_spread_over_the_ranges(spark
     nodes = prefix_trie(turns, range_turns=1_500).nodes
     assert tuples(nodes.where("depth = 2"), "n_convs", "n_children", "saved_tokens") == [(9_000, 6_001, 23_996)]
     assert max(size for _, size in tuples(written["path-ranges"].groupBy("range").count())) < 600
+
+
+@pytest.mark.parametrize("segment_turns", [1, 3])
+def test_conversations_may_part_and_end_at_every_place_of_a_segment(spark, segment_turns):
+    draw, chats = random.Random(segment_turns), [[]]
+    for _ in range(250):
+        earlier = draw.choice(chats)
+        kept = draw.choice([len(earlier), len(earlier), draw.randint(0, len(earlier))])
+        chats.append(earlier[:kept] + draw.choices(["hi", "so what", None], k=draw.randint(0, 5)))
+    ids = draw.sample(range(-9_000, 9_000), len(chats))
+    rows = [(one, turn, "user", text) for one, chat in zip(ids, chats, strict=True) for turn, text in enumerate(chat)]
+    rows += [(9_000, None, "user", text) for text in ("so what", "hi", None, "hi") * 3]
+    turns = spark.createDataFrame(pa.table(list(zip(*rows, strict=True)), names=["conv_id", "turn", "role", "text"]))
+    listed = spark.createDataFrame(pa.table({"conv_id": ids}))
+    trie = prefix_trie(with_clashing_columns(turns), listed, range_turns=15, segment_turns=segment_turns)
+    assert sorted(tuples(jobs.trie_report(trie))) == plain_report(dict.fromkeys(ids, ()) | in_order(rows))
+
+
+def test_a_conversation_with_a_third_of_all_turns_is_spread_over_rows_and_ranges(spark, monkeypatch):
+    written = defaultdict(list)
+
+    def noted(rows, label):
+        written[label].append(stored(rows, label))
+        return written[label][-1]
+
+    for module in (conversations, turn_paths):
+        monkeypatch.setattr(module, "stored", noted)
+    turns = spark.range(60_000).selectExpr("if(id < 20000, 0, id div 2) conv_id", "id turn", "'' role", "'go on' text")
+    nodes = prefix_trie(turns, range_turns=2_000, segment_turns=100).nodes
+    shown = tuples(nodes.where("depth IN (0, 2, 3, 20000)").orderBy("depth"), "n_convs", "n_children", "saved_tokens")
+    assert shown == [(20_001, 1, 80_000), (20_001, 1, 40_000), (1, 1, 0), (1, 0, 0)]
+    assert tuples(nodes.groupBy("n_leaves").count()) == [(1, 20_001)]
+    assert tuples(written["cut-paths"][0].agg(F.max(F.size("words")))) == [(100,)]
+    for ranges in written["path-ranges"]:
+        assert max(size for _, size in tuples(ranges.groupBy("range").agg(F.sum(F.size("words"))))) <= 2_100
