@@ -3,10 +3,13 @@
 Of all rates that give each source its target in words and repeat no document too often, this takes those nearest
 to "everything once" in relative entropy. They are ``min(max_copies, exp(tilt * size))`` with one tilt per source,
 and the tilts minimise a convex dual whose gradient is each source's words less its target.
+
+Every row rounds its own rate by lot, and a few rows of each source are then rounded the other way to meet the target.
+Both are worked out on sizes and hashes alone, so the texts stay where they are.
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from itertools import cycle
 
@@ -18,12 +21,13 @@ from pyspark.sql import functions as F
 from droughtmart.llm.frames import deal, spare_name, stored
 from droughtmart.llm.texts import count_words, per_text
 from droughtmart.operators.joins import lookup_skewed
+from droughtmart.operators.keys import issue_ids
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
 # Spark's driver holds a few numbers per source, so more sources than this are refused.
 MAX_SOURCES = 1_000_000
-ROUNDING_GROUP_ROWS = 4_096
+BALANCING_GROUP_ROWS = 4_096
 
 _MAX_NEWTON_STEPS = 200
 _TOLERANCE = 1e-7
@@ -91,24 +95,71 @@ def _solve_tilts(histogram: DataFrame, sources: list, sizes: np.ndarray, targets
     raise ArithmeticError(f"The tilts did not converge in {_MAX_NEWTON_STEPS} steps.")
 
 
-def _round_in_order(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    """Round each rate down or up, whichever leaves its group's words so far nearer to their expected number."""
-    current, owed = None, 0.0
-    for columns in batches:
-        copies = []
-        for group, size, rate in zip(*(column.to_pylist() for column in columns), strict=True):
-            if group != current:
-                current, owed = group, 0.0
-            whole = math.floor(rate)
-            owed += (rate - whole) * size
-            if rate > whole and 2 * owed >= size:
-                whole, owed = whole + 1, owed - size
-            copies.append(whole)
-        yield pa.array(copies, pa.int32())
+def _uniform(lot: str, purpose: str) -> Column:
+    """A number from 0 up to 1 that follows from a row's lot, independently for each purpose."""
+    return deal(2**40, lot, F.lit(purpose)) / 2**40
+
+
+def _copies_by_lot(lot: str) -> Column:
+    whole = F.floor("rate").cast("int")
+    return whole + (_uniform(lot, "rounding") < F.col("rate") - whole).cast("int")
+
+
+def _with_lots(sized: DataFrame, lot: str) -> tuple[DataFrame, DataFrame]:
+    """Give each row a hash of its own as its ``lot``. Also return just the ``source``, ``size`` and ``lot`` of each.
+
+    Rows with the same id, text and source are told apart by numbering them, so only their texts are shuffled.
+    """
+
+    def narrowed(rows: DataFrame) -> DataFrame:
+        return stored(rows.select("source", "size", F.col(lot).alias("lot")), "lots")
+
+    drawn = sized.withColumn(lot, F.xxhash64("doc_id", "text", "source"))
+    lots = narrowed(drawn)
+    shared = stored(lots.groupBy(F.col("lot").alias(lot)).count().where("count > 1").select(lot), "shared-lots")
+    if shared.isEmpty():
+        return drawn, lots
+    place, number = spare_name(drawn, "place"), spare_name(drawn, "number")
+    twins = lookup_skewed(drawn, shared, lot, "left_semi").withColumn(place, F.monotonically_increasing_id())
+    twins, _ = issue_ids(stored(twins, "repeated-rows"), [lot, "source", "size", place], number, 0)
+    twins = twins.withColumn(lot, F.xxhash64(lot, number)).drop(place, number)
+    drawn = lookup_skewed(drawn, shared, lot, "left_anti").unionByName(twins)
+    return drawn, narrowed(drawn)
+
+
+def _settle(group: pa.Table) -> pa.Table:
+    """The rows to round the other way, so that their source gets the words that it is ``owed``.
+
+    They are taken longest first as far as they fit in what is owed, and then shortest first wherever that lessens it.
+    """
+    group = group.sort_by([("size", "descending"), ("lot", "ascending")])
+    owed, chosen = group["owed"][0].as_py(), np.zeros(len(group), bool)
+    gains = list(enumerate((group["size"].to_numpy() * group["change"].to_numpy()).tolist()))
+    for row, words in gains:
+        if owed / words >= 1:
+            chosen[row], owed = True, owed - words
+    for row, words in reversed(gains):
+        if not chosen[row] and abs(owed - words) < abs(owed):
+            chosen[row], owed = True, owed - words
+    return group.filter(chosen).select(["lot", "change"])
+
+
+def _corrections(rated: DataFrame, group_rows: int) -> DataFrame:
+    """The ``change`` in copies, by ``lot``, that brings each source from what its lots gave to its target.
+
+    A row is in its source's balancing group with a chance that grows with its size, so the long ones all are.
+    """
+    rate, size, copies = F.col("rate"), F.col("size"), _copies_by_lot("lot")
+    owed = stored(rated.groupBy("plan.number").agg(_exact_sum((rate - copies) * size).alias("owed")), "owed")
+    share = F.greatest(1 / F.col("plan.count"), F.try_divide(size, F.col("plan.size")))
+    groups = rated.where((rate != copies) & (_uniform("lot", "balancing") < group_rows * share)).select(
+        "plan.number", "lot", "size", F.when(rate > copies, 1).otherwise(-1).alias("change")
+    )
+    return lookup_skewed(groups, owed, "number").groupBy("number").applyInArrow(_settle, "lot bigint, change int")
 
 
 def plan_mix(
-    docs: DataFrame, weights: Weights, scale: float = 1.0, max_copies: int = 2, group_rows: int = ROUNDING_GROUP_ROWS
+    docs: DataFrame, weights: Weights, scale: float = 1.0, max_copies: int = 2, group_rows: int = BALANCING_GROUP_ROWS
 ) -> DataFrame:
     """Add each row's ``size`` in words, its source's ``source_size`` and ``target``, its ``rate`` and its ``copies``.
 
@@ -116,16 +167,18 @@ def plan_mix(
     sequence that repeats over them in code point order, null last. Since rates are tilted by size, a source that
     grows repeats its long documents first, and one that shrinks drops them first.
 
-    A source is rounded in groups of about ``group_rows``, longest documents first, carrying the error along. The
-    short documents at the end absorb it, so a group misses its share by half a document at worst and mostly by a few
-    words. Nothing is random: reruns agree, whatever the partitioning.
+    ``copies`` is the rate rounded down or up by lot. The error that this leaves in a source is settled by a group of
+    one to two times ``group_rows`` of its rows. A source that fits in its group misses its target by half a document
+    at worst and mostly by a few words. Only one of many millions of rows can be left with more, and that is then a
+    tiny share of it. The lots are hashes: reruns agree, whatever the partitioning.
 
     Every row is returned once, and repeated rows are rounded one by one. A null source is a source of its own. A null
-    or empty text has size 0 and one copy. Ties in size are ordered by a hash of id and text. A very long text is
-    counted whole, and an empty table gives no rows.
+    or empty text has size 0 and one copy. Ties in size are ordered by lot. A very long text is counted whole, other
+    columns are unchanged, and an empty table gives no rows.
     """
-    sized = docs.withColumn("size", per_text(count_words, "bigint")("text"))
-    histogram = stored(sized.groupBy("source", "size").count(), "sizes")
+    plan, lot, change = (spare_name(docs, stem) for stem in ("plan", "lot", "change"))
+    drawn, lots = _with_lots(docs.withColumn("size", per_text(count_words, "bigint")("text")), lot)
+    histogram = stored(lots.groupBy("source", "size").count(), "sizes")
     totals = histogram.groupBy("source").agg(F.expr("sum(size * count)"), F.sum("count")).take(MAX_SOURCES + 1)
     if len(totals) > MAX_SOURCES:
         raise ValueError(f"There are more than {MAX_SOURCES} sources; group them first.")
@@ -133,38 +186,20 @@ def plan_mix(
     sources, sizes, counts = ([total[column] for total in totals] for column in range(3))
     shares = (weights.get(source, 0) for source in sources) if isinstance(weights, Mapping) else cycle(weights)
     targets = np.array(capped_targets(sizes, [next(shares) for _ in sources], scale, max_copies))
-    sizes, groups = np.array(sizes, np.int64), -(-np.array(counts, np.int64) // group_rows)
+    sizes, counts = np.array(sizes, np.int64), np.array(counts, np.int64)
     tilts = _solve_tilts(histogram, sources, sizes, targets, max_copies)
-
-    plan, shuffle, group = (spare_name(docs, stem) for stem in ("plan", "shuffle", "group"))
-    planned = _with_plan(
-        sized.withColumn(shuffle, F.xxhash64("doc_id", "text")),
-        plan,
-        sources,
-        size=sizes,
-        target=targets,
-        tilt=tilts,
-        groups=groups,
-        first_group=np.cumsum(groups) - groups,
-    )
-    of_source = F.col(plan)
-    # The rounding depends on the order of the rows; marking it so keeps Spark from moving filters below it.
-    rounded = F.arrow_udf(_round_in_order, "int").asNondeterministic()
-    return (
-        planned.withColumns(
-            {
-                "source_size": of_source["size"],
-                "target": of_source["target"],
-                "rate": _rate(of_source["tilt"], max_copies),
-                group: of_source["first_group"] + deal(of_source["groups"], shuffle),
-            }
-        )
-        .drop(plan)
-        .repartition(group)
-        .sortWithinPartitions(group, F.desc("size"), shuffle)
-        .withColumn("copies", rounded(group, "size", "rate"))
-        .drop(group, shuffle)
-    )
+    by_source = {"number": np.arange(len(sources)), "count": counts, "size": sizes, "target": targets, "tilt": tilts}
+
+    def rated(rows: DataFrame, name: str) -> DataFrame:
+        return _with_plan(rows, name, sources, **by_source).withColumn("rate", _rate(F.col(name)["tilt"], max_copies))
+
+    corrections = stored(_corrections(rated(lots, "plan"), group_rows).toDF(lot, change), "corrections")
+    outcome = {
+        "source_size": F.col(plan)["size"],
+        "target": F.col(plan)["target"],
+        "copies": _copies_by_lot(lot) + F.coalesce(change, F.lit(0)),
+    }
+    return lookup_skewed(rated(drawn, plan), corrections, lot, "left").withColumns(outcome).drop(plan, lot, change)
 
 
 def mix(docs: DataFrame, weights: Weights, scale: float = 1.0, max_copies: int = 2) -> DataFrame:

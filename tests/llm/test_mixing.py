@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from droughtmart.llm.frames import stored
 from droughtmart.llm.mixing import capped_targets, mix, plan_mix
 from tests.llm.corpus import WITHOUT_WORDS, documents, with_clashing_columns
 from tests.support import tuples
@@ -66,3 +67,27 @@ def test_the_mix_repeats_and_drops_whole_rows(spark):
     mixed = mix(docs, {"up": 1, "silent": 1})
     assert mixed.dtypes == docs.dtypes
     assert sorted(tuples(mixed, "doc_id", "copies")) == [(n, "mine") for n in (1, 1, 2, 2, 4)]
+
+
+def words_by_source(rows) -> dict[str, int]:
+    return dict(tuples(rows.selectExpr("source", "length(text) div 2 AS size").groupBy("source").sum("size")))
+
+
+def test_a_large_source_is_settled_by_a_small_group_and_no_text_is_shuffled(spark):
+    size = "if(id % 5000 = 0, 30000, 1 + pmod(hash(id), 60))"
+    docs = spark.range(60_000).selectExpr("id doc_id", f"repeat('w ', {size}) text", "string(id % 9 div 7) source")
+    docs, weights = stored(docs, "documents"), {"0": 3, "1": 1}
+    before = words_by_source(docs)
+    plan = plan_mix(docs, weights, 1.2, group_rows=1_000)
+    assert "Exchange hashpartitioning" not in plan._jdf.queryExecution().executedPlan().toString()
+    taken = dict(tuples(plan.selectExpr("source", "copies * size AS taken").groupBy("source").sum("taken")))
+    targets = dict(zip("01", plain_targets([before["0"], before["1"]], [3, 1], 1.2), strict=True))
+    assert taken == pytest.approx(targets, abs=2)
+    assert words_by_source(mix(docs, weights, 1.2)) == pytest.approx(targets, abs=2)
+    by_size = tuples(plan.where("size < 100").groupBy("size").avg("rate", "copies"))
+    assert all(copies == pytest.approx(rate, abs=0.12) for _, rate, copies in by_size)
+
+
+def test_a_source_that_is_one_row_over_and_over_meets_its_target(spark):
+    docs = with_clashing_columns(documents(spark, [(7, "w w w ", None, "echo")] * 1_000))
+    assert words_by_source(mix(docs, {"echo": 1}, 1.5)) == {"echo": 4_500}
