@@ -24,6 +24,15 @@ _CHUNK_KEY, _PART_KEY = ["uri", "block", "place"], ["uri", "part"]
 _ELEMENT = columns(numero=BIGINT, texte=TEXT, digits=TEXT)
 _OUTLINE = {"quotes": BIGINT, "nestings": ArrayType(columns(change=BIGINT, lowest=BIGINT, offset=BIGINT))}
 _CHUNKS = columns(uri=TEXT, block=BIGINT, place=BIGINT, bytes=BIGINT, text=BinaryType(), **_OUTLINE)
+# Spark reads thousands of values at once, however long they are, but never more than a row group. Stored as they
+# are, those of a group take no more memory than its size.
+_SMALL_ROW_GROUPS = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": str(8 * 1024**2),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "8",
+}
 
 
 def _split(arrays: DataFrame, field: str) -> DataFrame:
@@ -79,9 +88,10 @@ def _as_arrays(chunks: DataFrame, cuts: DataFrame) -> DataFrame:
 
 def _elements_by_block(files: DataFrame, paths: list[str], field: str) -> DataFrame:
     outline = partial(kernels.json_chunks, schema=to_arrow_schema(_CHUNKS))
-    chunks = materialise(landing.read_pieces(files.sparkSession, paths, ",").mapInArrow(outline, _CHUNKS), "chunks")
+    pieces = landing.read_pieces(files.sparkSession, paths, ",")
+    chunks = materialise(pieces.mapInArrow(outline, _CHUNKS), "chunks", **_SMALL_ROW_GROUPS)
     cuts = materialise(_cuts(chunks, files), "cuts")
-    elements = materialise(_split(_as_arrays(chunks, cuts), field), "elements")
+    elements = materialise(_split(_as_arrays(chunks, cuts), field), "elements", **_SMALL_ROW_GROUPS)
     whole, count = Window.partitionBy("uri"), F.col("count")
     # A part that is no array has one row without a number. One without rows is empty, which only a whole file may be.
     is_sound = F.coalesce(count > 0, F.col("parts") == 1)

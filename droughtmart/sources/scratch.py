@@ -25,13 +25,13 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialise(rows: DataFrame, label: str) -> DataFrame:
+def materialise(rows: DataFrame, label: str, **options: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them from there.
 
     This cuts the lineage, survives the loss of any executor, lets each later reader prune columns,
-    and gives Spark the true size of the rows for its choice of join.
+    and gives Spark the true size of the rows for its choice of join. The ``options`` go to the Parquet writer.
     """
     spark = rows.sparkSession
     folder = fresh_folder(spark, label)
-    rows.write.parquet(folder)
+    rows.write.options(**options).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
