@@ -74,7 +74,8 @@ def test_several_tasks_read_one_json_file_with_the_results_of_reading_it_whole(s
     draw = random.Random(0)
 
     def message() -> str:
-        return json.dumps("".join(draw.choices([*',,"\\[]{}é\n', '"},{"'], k=draw.choice([3, 60]))), ensure_ascii=False)
+        pieces = draw.choices([*',,"\\[]{}é\n', '"},{"'], k=draw.choice([3, 60]))
+        return json.dumps("".join(pieces), ensure_ascii=False)
 
     records = [record(f"{n}.005", alert_msg=message(), more=f"[[1, {message()}], {{}}]") for n in range(120)]
     items, few = " ,\n".join([*records, "1", '","', "[0,0]", *records]), ",".join(records[:40])
