@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +17,19 @@ from droughtmart.operators.star import STATION_DAY
 from droughtmart.operators.validation import VIOLATIONS
 from droughtmart.plans.loads.dashboard import follow_dimensions, store_dashboard
 from droughtmart.plans.loads.steps import audit_dimensions, check_integrity, fill_those_empty
-from droughtmart.plans.loads.upkeep import DAILY_NOTICES, DAILY_READINGS, MONTH_ENDS, absorb, update_facts
+from droughtmart.plans.loads.upkeep import (
+    DAILY_NOTICES,
+    DAILY_READINGS,
+    MONTH_ENDS,
+    absorb,
+    update_facts,
+    withdraw_facts,
+)
 from droughtmart.rules import Rule
 from droughtmart.schemas import ALERTS, CALENDAR, DASHBOARD, FACTS, REGIONS, STAR_TABLES, STATIONS, Table, columns
 from droughtmart.session import together
 from droughtmart.sources import catalog, landing
+from droughtmart.sources.scratch import materialise
 from droughtmart.sources.store import Change, Store
 from droughtmart.sources.tables import Tables, open_tables
 
@@ -74,11 +83,19 @@ def _state_of(change: Change, *tables: Table) -> str:
     return catalog.digest(str([change.tables.get(table.name, {}).get("folders") for table in tables]))
 
 
-def _update_dimensions(change: Change, given: Tables, strict: bool) -> tuple[DataFrame, bool]:
-    """Store the given stations if they differ, and return those whose facts must all be derived anew.
+class _NetworkUpdate(NamedTuple):
+    """The stations whose facts must all be ``renewed``, and the facts ``withdrawn`` with those that are gone.
 
-    The flag says that the facts were emptied, because a station is gone or another job has changed the star.
+    ``is_reset`` says that the facts were emptied, because the lists are new or another job has changed the star.
     """
+
+    renewed: DataFrame
+    withdrawn: DataFrame | None = None
+    is_reset: bool = False
+
+
+def _update_dimensions(change: Change, given: Tables, strict: bool) -> _NetworkUpdate:
+    """Store the given stations if they differ, and take out the facts of those that are no longer among them."""
     is_foreign = change.notes.get("landed_star") != _state_of(change, *STAR_TABLES)
     before, offered = change.read(STATIONS), given.stations
     has_new_lists, is_same = together(
@@ -87,26 +104,30 @@ def _update_dimensions(change: Change, given: Tables, strict: bool) -> tuple[Dat
         differing_rows(before, offered).isEmpty,
     )
     stations = before if is_same and change.has(STATIONS) else change.replace(STATIONS, offered)
-    gone = lookup(before, stations.select("id_station"), "id_station", "left_anti")
-    is_reset = is_foreign or has_new_lists or not (is_same or gone.isEmpty())
+    is_reset = is_foreign or has_new_lists
     if is_reset or strict or not is_same:
         audit_dimensions(change, strict)
     if is_reset:
         change.truncate(FACTS, MONTH_ENDS, *([] if change.has(CALENDAR) else [CALENDAR]))
-        return stations.select("id_station"), True
+        return _NetworkUpdate(stations.select("id_station"), is_reset=True)
+    if is_same:
+        return _NetworkUpdate(stations.select("id_station").limit(0))
+    gone = lookup(before.select("id_station"), stations.select("id_station"), "id_station", "left_anti")
+    withdrawn = None if gone.isEmpty() else withdraw_facts(change, materialise(gone, "gone-stations"))
     zones = (version.select("id_station", "zone_geo") for version in (before, stations))
-    return differing_rows(*zones).select("id_station"), False
+    return _NetworkUpdate(differing_rows(*zones).select("id_station"), withdrawn)
 
 
-def _refresh(change: Change, new_facts: DataFrame | None, in_full: bool, strict: bool) -> None:
+def _refresh(change: Change, new_facts: DataFrame | None, network: _NetworkUpdate, strict: bool) -> None:
     """Check the references of the facts just written, and then bring the dashboard up to date."""
     stored = Tables(change.read)
     star = stored.dimensions
     check_integrity(change, star if new_facts is None else star._replace(facts=new_facts), strict)
-    if in_full:
+    if network.is_reset or change.notes["landed_dashboard"] != _state_of(change, DASHBOARD):
         store_dashboard(change, stored.star)
     else:
-        follow_dimensions(change, new_facts)
+        dates = [facts.select("id_temps") for facts in (new_facts, network.withdrawn) if facts is not None]
+        follow_dimensions(change, reduce(DataFrame.union, dates) if dates else None)
 
 
 def _note_counts(change: Change, written: dict[str, DataFrame | None]) -> None:
@@ -119,7 +140,8 @@ def load_new_files(store: Store, given: Tables, files: DataFrame, strict: bool =
 
     Earlier files and records are not read again. A late record corrects its own day and the dry spell after it, and
     only the partitions of facts and dashboard in which a value changes are rewritten; without news, none is. No id
-    ever changes. A station that is new or has changed its zone is derived over its whole history.
+    ever changes. A station that is new or has changed its zone is derived over its whole history. One that is gone
+    loses its facts, which leaves the partitions without any as they are.
 
     The records, the list of files taken in, the star and the dashboard are published together. A run that stops
     has therefore taken in nothing, and the next one neither loses nor doubles a record.
@@ -127,7 +149,7 @@ def load_new_files(store: Store, given: Tables, files: DataFrame, strict: bool =
     spark = store.spark
     with store.change() as change:
         run, shown_before = change.notes.get("landed_runs", 0) + 1, set(change.paths(DASHBOARD))
-        written, (renewed, is_reset) = together(
+        written, network = together(
             spark,
             partial(_take_in, change, files, landed.READINGS_FILES, landed.NOTICE_FILES),
             partial(_update_dimensions, change, given, strict),
@@ -135,14 +157,14 @@ def load_new_files(store: Store, given: Tables, files: DataFrame, strict: bool =
         (readings, totals), (_, notices) = together(
             spark, partial(absorb, change, DAILY_READINGS), partial(absorb, change, DAILY_NOTICES)
         )
-        news = (totals, notices, renewed.withColumn("date_complete", F.lit(FIRST_DAY)))
+        news = (totals, notices, network.renewed.withColumn("date_complete", F.lit(FIRST_DAY)))
         unusable = partial(unusable_readings, readings, totals, change.read(STATIONS), _OUTSIDE_CALENDAR)
         facts, unused = together(
             spark,
             partial(update_facts, change, reduce(DataFrame.union, (days.select(*STATION_DAY) for days in news)), run),
             lambda: None if readings.isEmpty() else change.append(UNUSED_READINGS, unusable()),
         )
-        _refresh(change, facts, is_reset or change.notes["landed_dashboard"] != _state_of(change, DASHBOARD), strict)
+        _refresh(change, facts, network, strict)
         shown = change.read_appended(DASHBOARD, len(shown_before.intersection(change.paths(DASHBOARD))))
         days = {DAILY_READINGS.table.name: totals, DAILY_NOTICES.table.name: notices}
         _note_counts(change, written | days | {UNUSED_READINGS.name: unused, FACTS.name: facts, DASHBOARD.name: shown})

@@ -3,13 +3,14 @@
 Readings and notices are stored reduced to station-days, by month. A new record can change its own day and, through
 the dry-day count, its station's later days. So a station is derived anew from the month of its earliest change on,
 starting from the count that it had at the end of the month before. Only the facts that then differ are written.
+The files are sorted by station, so deriving a few stations skips the rows of the others.
 """
 
 from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from droughtmart.operators import landed
@@ -25,15 +26,16 @@ from droughtmart.schemas import BIGINT, DATE, FACTS, INT, STATIONS, Table, by_mo
 from droughtmart.session import together
 from droughtmart.sources.formats import conform
 from droughtmart.sources.scratch import materialise
-from droughtmart.sources.store import Change, stored_alongside
+from droughtmart.sources.store import Change, partitions_touched, stored_alongside
 from droughtmart.sources.tables import Tables
 
+# A scan is told up to this many stations by id, and of any more just the range of their ids.
+MAX_LISTED_STATIONS = 256
+
+_by_day = partial(Table, partition_by=by_month("date_complete"), cluster_by=tuple(STATION_DAY))
+
 # Each station's dry-day count on its last fact of a month, dated by that month's first day.
-MONTH_ENDS = Table(
-    "secheresse_fin_de_mois",
-    columns(id_station=BIGINT, date_complete=DATE, jours_sans_pluie=INT),
-    by_month("date_complete"),
-)
+MONTH_ENDS = _by_day("secheresse_fin_de_mois", columns(id_station=BIGINT, date_complete=DATE, jours_sans_pluie=INT))
 
 _DERIVED = [name for name in FACTS.schema.names if name not in ("id_releve", "date_chargement", "date_maj")]
 
@@ -47,7 +49,6 @@ class DailyFeed(NamedTuple):
     merge: Callable[[DataFrame], DataFrame]
 
 
-_by_day = partial(Table, partition_by=by_month("date_complete"))
 DAILY_READINGS = DailyFeed(landed.LANDED_READINGS, _by_day("releves_recus_par_jour"), daily_totals, merge_totals)
 DAILY_NOTICES = DailyFeed(landed.LANDED_NOTICES, _by_day("notifications_par_jour"), daily_notices, merge_notices)
 
@@ -65,6 +66,15 @@ def absorb(change: Change, feed: DailyFeed) -> tuple[DataFrame, DataFrame]:
     return records, news
 
 
+def may_be_among(stations: DataFrame) -> Column:
+    """A test of ``id_station`` that holds for all of ``stations``. Unlike a join, it lets Parquet skip other rows."""
+    station = F.col("id_station")
+    listed = [value for (value,) in stations.select(station).take(MAX_LISTED_STATIONS + 1)]
+    if len(listed) <= MAX_LISTED_STATIONS:
+        return station.isin(listed)
+    return station.between(*stations.agg(F.min(station), F.max(station)).first())
+
+
 def _derive(change: Change, changed_days: DataFrame) -> DataFrame | None:
     """The facts, without ids, of each known station from the month of its earliest changed day on."""
     since = F.trunc(F.min("date_complete"), "month").alias("since")
@@ -72,12 +82,13 @@ def _derive(change: Change, changed_days: DataFrame) -> DataFrame | None:
     starts, is_open = materialise(starts, "changed-stations"), F.col("date_complete") >= F.col("since")
     if (earliest := starts.agg(F.min("since")).first()[0]) is None:
         return None
+    wanted = may_be_among(starts)
 
     def open_days(feed: DailyFeed) -> DataFrame:
         months = {name for name in change.partitions(feed.table) if name >= f"periode={earliest:%Y%m}"}
-        return lookup(change.read(feed.table, months), starts, "id_station").where(is_open).drop("since")
+        return lookup(change.read(feed.table, months).where(wanted), starts, "id_station").where(is_open).drop("since")
 
-    earlier = lookup(change.read(MONTH_ENDS), starts, "id_station").where(~is_open)
+    earlier = lookup(change.read(MONTH_ENDS).where(wanted), starts, "id_station").where(~is_open)
     carried = earlier.groupBy("id_station").agg(F.max_by("jours_sans_pluie", "date_complete").alias("carried"))
     weather = join_large(open_days(DAILY_READINGS), open_days(DAILY_NOTICES), STATION_DAY, "left")
     weather, star = join_large(weather, carried, "id_station", "left"), Tables(change.read).dimensions
@@ -120,3 +131,18 @@ def update_facts(change: Change, changed_days: DataFrame, run: int) -> DataFrame
         partial(upsert, change, MONTH_ENDS, month_ends, month_ends.select(*STATION_DAY)),
     )
     return written
+
+
+def withdraw_facts(change: Change, stations: DataFrame) -> DataFrame | None:
+    """Take out the facts of some stations, rewriting only the partitions that have any; return them, or ``None``.
+
+    The stations' daily feeds and the ids of their facts stay, so one that comes back gets the same facts again.
+    """
+    theirs = lookup(change.read(FACTS).where(may_be_among(stations)), stations, "id_station", "left_semi")
+    theirs = materialise(theirs, "withdrawn-facts")
+    if not (touched := partitions_touched(FACTS, theirs)):
+        return None
+    others = lookup(change.read(FACTS, touched), stations, "id_station", "left_anti")
+    change.drop_partitions(FACTS, touched)
+    change.append(FACTS, others)
+    return theirs

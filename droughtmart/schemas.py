@@ -39,8 +39,8 @@ class Table:
 
     Without a ``schema`` the table takes that of the rows written to it. ``partition_by`` maps each
     folder level to an integer SQL expression. ``defaults`` are SQL values for columns that a writer leaves out.
-    With ``bucket_by``, a partition has a file for each hash bucket of that column, ordered by the SQL expressions in
-    ``cluster_by``. A table's id, if it has one, is its first column.
+    With ``bucket_by``, a partition has a file for each hash bucket of that column. Every file is ordered by the SQL
+    expressions in ``cluster_by``. A table's id, if it has one, is its first column.
     """
 
     name: str

@@ -270,7 +270,10 @@ class Change(Version):
         if buckets:
             catalog.write_bucketed(laid_out, table, buckets, f"{self.folder.location()}/{target}", levels)
         else:
-            writer = formats.writer(laid_out.hint("rebalance", *levels) if gather else laid_out, table.file_format)
+            gathered = laid_out.hint("rebalance", *levels) if gather else laid_out
+            if table.cluster_by:
+                gathered = gathered.sortWithinPartitions(*levels, *map(F.expr, table.cluster_by))
+            writer = formats.writer(gathered, table.file_format)
             writer.save(self.folder.path(target), mode="append", partitionBy=levels or None)
         return buckets
 

@@ -11,6 +11,7 @@ from droughtmart.operators.star import with_date
 from droughtmart.operators.validation import listed
 from droughtmart.plans import loads
 from droughtmart.plans.loads.landed import UNUSED_READINGS, load_new_files
+from droughtmart.plans.loads.upkeep import MAX_LISTED_STATIONS, MONTH_ENDS, may_be_among
 from droughtmart.schemas import CALENDAR, DASHBOARD, FACTS
 from droughtmart.sources.store import Store
 from droughtmart.sources.tables import open_tables
@@ -83,13 +84,18 @@ def assert_equals_a_full_rebuild(store, data_dir: str) -> None:
     assert_same_rows(store.read(DASHBOARD), rebuilt.read(DASHBOARD))
 
 
+def partitions_written(store, data_dir: str) -> list[list[str]]:
+    """Run once, and name the partitions of the facts and of the dashboard that got new files."""
+    before = store.current()
+    run_once(store, data_dir)
+    new = (set(store.current().paths(table)) - set(before.paths(table)) for table in (FACTS, DASHBOARD))
+    return [sorted(path.rpartition("/")[2] for path in paths) for paths in new]
+
+
 def test_a_run_rewrites_only_what_its_records_change_and_keeps_every_id(data, store):
     def rewritten_by(*more_files: dict) -> list[list[str]]:
         files.extend(more_files)
-        before = store.current()
-        run_once(store, data(fichiers_sources=files))
-        new = (set(store.current().paths(table)) - set(before.paths(table)) for table in (FACTS, DASHBOARD))
-        return [sorted(path.rpartition("/")[2] for path in paths) for paths in new]
+        return partitions_written(store, data(fichiers_sources=files))
 
     def ids() -> set[tuple]:
         lasting = ("id_station", "date_complete", "id_temps", "id_releve", "date_chargement")
@@ -125,3 +131,43 @@ def test_the_dry_day_count_crosses_an_outage_and_the_facts_follow_the_stations(d
     run_once(store, smaller)
     assert sorted(tuples(store.read(FACTS), *shown)) == [row for row in facts if row[1] != 2]
     assert_equals_a_full_rebuild(store, smaller)
+
+
+def test_a_station_that_goes_costs_only_its_partitions_and_comes_back_under_its_ids(data, store):
+    def facts() -> set[tuple]:
+        return set(tuples(dated_facts(store), "id_station", "date_complete", "id_releve", "jours_sans_pluie"))
+
+    def months_shown() -> set[tuple]:
+        return set(tuples(store.read(DASHBOARD).groupBy("mois").count()))
+
+    its_days = [40, 41, 200]
+    dry = rain_file("a.json", {str(day(number)): 0 for number in its_days})
+    files = [noon_readings("a.csv", range(1, 101), 2), noon_readings("b.csv", its_days, 1), dry]
+    whole, without_it = data(fichiers_sources=files), data(fichiers_sources=files, dim_station=[station(2)])
+    run_once(store, whole)
+    all_facts, all_months = facts(), months_shown()
+    assert all_months == {(1, 31), (2, 31), (3, 31), (4, 9), (7, 1)}
+    # Its days have the calendar ids 40, 41 and 101, in two of the four blocks. July shows no other station.
+    its_blocks = ["bloc_temps=1", "bloc_temps=3"]
+    assert partitions_written(store, without_it) == [its_blocks, ["mois=2"]]
+    assert facts() == {row for row in all_facts if row[0] == 2}
+    assert months_shown() == {(1, 31), (2, 29), (3, 31), (4, 9)}
+    assert partitions_written(store, whole) == [its_blocks, ["mois=2", "mois=7"]]
+    assert (facts(), months_shown()) == (all_facts, all_months)
+    assert run_once(store, data(fichiers_sources=files, dim_station=[])).isEmpty() and not facts()
+
+
+@pytest.mark.parametrize("ids", [[], [7, 399_000], range(90_000, 90_001 + MAX_LISTED_STATIONS)])
+def test_reading_the_history_of_some_stations_skips_most_other_rows(spark, store, settings, ids):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    count = 400_000
+    unsorted = spark.range(count, numPartitions=1).selectExpr(
+        f"id * 7919 % {count} AS id_station", "DATE '2024-01-01' AS date_complete", "1 AS jours_sans_pluie"
+    )
+    with store.change() as change:
+        change.replace(MONTH_ENDS, unsorted)
+    stations = spark.createDataFrame([(one,) for one in ids], "id_station bigint")
+    theirs = store.read(MONTH_ENDS).where(may_be_among(stations))
+    assert sorted(theirs.toArrow()["id_station"].to_pylist()) == list(ids)
+    scan = theirs._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= count / 8
