@@ -1,6 +1,7 @@
 """What the layout of the stored facts spares their readers."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -114,3 +115,11 @@ def test_compaction_spares_a_large_folder_and_gives_a_grown_table_more_buckets(s
     add_facts(store, frame(spark, FACTS, [fact(4)]))
     assert len(store.read(FACTS).inputFiles()) == 16
     assert sorted(tuples(reads.facts_of_station(store.current(), 1), "id_temps")) == [(1,), (2,), (3,), (4,)]
+
+
+def test_gigabytes_of_facts_meet_their_stations_in_many_small_tasks(spark, store, monkeypatch):
+    monkeypatch.setattr("droughtmart.sources.store.input_size", lambda rows: 2 * 10**9)
+    add_facts(store, frame(spark, FACTS, [fact(1, number) for number in range(3200)]))
+    joined = joins.join_large(store.read(FACTS), spark.range(3200).toDF("id_station").repartition(2), "id_station")
+    shares = Counter(tuples(joined.select(F.spark_partition_id())))
+    assert shares.total() == 3200 and max(shares.values()) < 3200 / 16
